@@ -6,7 +6,7 @@ is small and otherwise joins by a shuffle whose hot partitions adaptive executio
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
@@ -18,24 +18,26 @@ def with_catalog(rows: DataFrame, catalog: DataFrame, columns: Sequence[str] = (
     return rows.join(catalog.select("item_id", *columns), "item_id", "left").select(*rows.columns, *columns)
 
 
-def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """For each of ``keys``, a stored table of its distinct values."""
-    return concurrently(rows.sparkSession, lambda key: materialize(rows.select(key).distinct()), keys)
+def flag_known(rows: DataFrame, held: Column, keys: Sequence[str]) -> DataFrame:
+    """The ``held`` rows with ``known``: whether each of their whole-number ``keys`` occurs in a row that is not held.
 
-
-def flag_known(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append ``known``: whether each of the row's ``keys``, taken separately, occurs in ``train``."""
-    flagged = rows.withColumn("known", F.lit(True))
-    for key, values in zip(keys, distinct_keys(train, keys)):
-        flagged = flagged.join(values.withColumn("_seen", F.lit(True)), key, "left")
-        flagged = flagged.select(*rows.columns, (F.col("known") & F.col("_seen").isNotNull()).alias("known"))
+    The keys are taken separately and must not be null. One scan finds the few values that only held
+    rows have, and only the held rows are joined with those.
+    """
+    values = rows.select(held.alias("held"), F.posexplode(F.array(*keys)).alias("place", "value"))
+    unseen = materialize(values.groupBy("place", "value").agg(F.bool_and("held").alias("_unseen")).where("_unseen"))
+    flagged = rows.where(held).withColumn("known", F.lit(True))
+    for place, key in enumerate(keys):
+        flagged = flagged.join(unseen.where(F.col("place") == place).select(F.col("value").alias(key), "_unseen"), key, "left")
+        flagged = flagged.select(*rows.columns, (F.col("known") & F.col("_unseen").isNull()).alias("known"))
     return flagged
 
 
 def only_known(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows each of whose ``keys``, taken separately, occurs in ``train``."""
+    known = concurrently(rows.sparkSession, materialize, [train.select(key).distinct() for key in keys])
     kept = rows
-    for key, values in zip(keys, distinct_keys(train, keys)):
+    for key, values in zip(keys, known):
         kept = kept.join(values, key, "left_semi")
     return kept.select(*rows.columns)
 

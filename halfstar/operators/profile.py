@@ -38,8 +38,8 @@ def summarise_columns(rows: DataFrame) -> DataFrame:
             present, number = F.col(column.name), F.lit(None).cast("double")
         figures.append(F.struct(F.count(present), F.min(number), F.avg(number), F.max(number)))
     n, *found = rows.agg(F.count("*"), *figures).collect()[0]
-    bounds = {name: (low, high) for name, (_, low, _, high) in zip(rows.columns, found) if low is not None}
-    quartiles = exact_quantiles(rows, bounds, QUARTILES)
+    ranges = {name: (low, high) for name, (_, low, _, high) in zip(rows.columns, found) if low is not None}
+    quartiles = exact_quantiles(rows, ranges, QUARTILES)
 
     summary = []
     for name, (n_present, low, mean, high) in zip(rows.columns, found):

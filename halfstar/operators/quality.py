@@ -24,6 +24,12 @@ def valid_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_valid())
 
 
+def invalid_rows(ratings: DataFrame, dated: bool = False) -> DataFrame:
+    """All other rows."""
+    # Parquet statistics leave NaN out, so a range test alone could skip a row group that holds one.
+    return ratings.where(~is_valid(dated) | F.isnan("rating"))
+
+
 def dated_rows(ratings: DataFrame) -> DataFrame:
     """The valid ratings that have a calendar date, with ``year_idx`` and ``month_idx``."""
     return with_time_features(ratings.where(is_valid(dated=True)))

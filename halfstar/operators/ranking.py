@@ -50,13 +50,17 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
 def number_copies(rows: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:
     """Append ``copy``, which counts identical rows from 0 and so makes every row unique.
 
-    Copies are counted rather than sorted. A large group of them is stored as several runs, spread
-    over all files, so that no single task has to expand it.
+    Copies are counted rather than sorted. A large group of them is stored as several runs, in
+    files of their own, so that no single task has to expand it.
     """
+    first, last = F.col("_first"), F.col("_last")
     runs = materialize(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last")))
     runs = runs.withColumn("_first", F.lit(0).cast("bigint"))
-    if not runs.where(F.col("_last") >= copies_per_row).isEmpty():
-        runs = runs.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(copies_per_row))))
-        runs = runs.withColumn("_last", F.least("_last", F.col("_first") + copies_per_row - 1))
-        runs = materialize(runs.repartition(*rows.columns, "_first"))
-    return runs.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias("copy"))
+    large = runs.where(last >= copies_per_row)
+    if not large.isEmpty():
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        length = F.greatest(F.lit(copies_per_row), F.ceil((last + 1) / tasks))
+        pieces = large.withColumn("_first", F.explode(F.sequence(first, last, length)))
+        pieces = pieces.withColumn("_last", F.least(last, first + length - 1))
+        runs = runs.where(last < copies_per_row).unionByName(materialize(pieces.repartition(tasks)))
+    return runs.select(*rows.columns, F.explode(F.sequence(first, last)).alias("copy"))

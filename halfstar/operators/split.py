@@ -25,11 +25,13 @@ VALIDATION_SHARE = Fraction(1, 10)
 TEST_SHARE = Fraction(1, 5)
 
 # The keys that a held-out row must share with the remaining rows.
-VALIDATION_KEYS = ("item_id", "user_id")
-TEST_KEYS = ("item_id", "user_id", "year_idx", "month_idx")
+VALIDATION_KEYS = ("user_id", "item_id")
+TEST_KEYS = ("user_id", "item_id", "year_idx", "month_idx")
 
 # Tickets are whole numbers that a double holds exactly.
 TICKET_BITS = 53
+TICKET_MARGIN = 0.01
+TICKET_BUCKETS = 16_384
 
 
 def stratified_draw(ratings: DataFrame, share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -45,10 +47,11 @@ def repair(train: DataFrame, held: DataFrame, keys: Sequence[str] = TEST_KEYS) -
 
     Keys are checked once, against ``train`` as given, so a moved row makes no key known.
     """
-    checked = flag_known(held, train, keys)
+    both = train.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
+    checked = flag_known(both, F.col("held"), keys)
     labels = {"split": _choose("known", "test", "train"), "moved": ~F.col("known")}
     unmoved = train.withColumns({"split": F.lit("train"), "moved": F.lit(False)})
-    return unmoved.unionByName(checked.withColumns(labels).drop("known"))
+    return unmoved.unionByName(checked.withColumns(labels).drop("held", "known"))
 
 
 def dev_and_validation(ratings: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = VALIDATION_SHARE) -> DataFrame:
@@ -96,8 +99,7 @@ def _unique(ratings: DataFrame) -> DataFrame:
 def _hold_out(rows: DataFrame, share: Fraction, salt: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The undrawn and the drawn rows; ``known`` marks those that may be held out. Only drawn rows are joined."""
     marked = _draw(rows, share, salt)
-    undrawn = marked.where(~F.col("drawn"))
-    return undrawn.withColumn("known", F.lit(False)), flag_known(marked.where("drawn"), undrawn, keys)
+    return marked.where(~F.col("drawn")).withColumn("known", F.lit(False)), flag_known(marked, F.col("drawn"), keys)
 
 
 def _draw(rows: DataFrame, share: Fraction, salt: str) -> DataFrame:
@@ -123,8 +125,10 @@ def _last_winners(rows: DataFrame, strata: int, share: Fraction, salt: str) -> l
         return quota - 1, quota
 
     tickets = rows.select(F.col("stratum").alias("group"), _ticket(salt).cast("double").alias("value"))
+    # Tickets are uniform, so in a large stratum the last winner lies close to the share itself.
+    guess = ((share - TICKET_MARGIN) * 2**TICKET_BITS, (share + TICKET_MARGIN) * 2**TICKET_BITS)
     last = [-1] * strata
-    for stratum, found in order_statistics(tickets, [(0.0, 2.0**TICKET_BITS)] * strata, cut).items():
+    for stratum, found in order_statistics(tickets, [guess] * strata, cut, TICKET_BUCKETS).items():
         winner, loser = (found.at.get(rank) for rank in cut(found.n))
         if winner == loser:
             return None

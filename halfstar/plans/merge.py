@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.quality import is_valid, valid_rows
+from halfstar.operators.quality import invalid_rows, valid_rows
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.sources.text import last_entries, parse_catalog_lines
@@ -29,7 +29,7 @@ class CurrentRatings:
 
     def merge_feed(self, events: DataFrame) -> None:
         """Merge the valid events and quarantine the others."""
-        self.quarantine.upsert(events.where(~is_valid()).distinct())
+        self.quarantine.upsert(invalid_rows(events).distinct())
         self._merge(valid_rows(events))
 
     def read(self) -> DataFrame:

@@ -4,3 +4,23 @@ A query that writes does so in a new folder inside the session's shared folder;
 ``plans`` or ``streaming`` to choose the place. Where SQL can state a query's result, the constant
 ``<QUERY>_SQL`` beside it does, in DuckDB's dialect, and the tests hold the two against each other.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_HELPER_MODULES = ("inputs", "sql")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function that a module of this package defines, by name."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name not in _HELPER_MODULES)
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -42,6 +42,11 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.showConsoleProgress": "false",
+        # On small data, building plans and compiling them takes longer than running them.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     return build_session({**local, **(settings or {})})
 

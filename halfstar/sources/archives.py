@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.sources import files
+from halfstar.sources.tables import small_table
 from halfstar.sources.text import relative_path
 
 CHUNK_BYTES = 1024**2
@@ -29,7 +31,12 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ov
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``content`` of the zip files below ``folder``, each under 2 GB."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.zip")
-    return reader.load(folder).select(relative_path(spark, folder).alias("file_name"), "content")
+    found = reader.load(folder)
+    archives = found.select(relative_path(spark, folder).alias("file_name"), "content")
+    # Spark lists empty files but gives no row for them, and an empty download must not go unnoticed.
+    listed = small_table(spark, zip(files.input_files(found)), "uri string")
+    listed = listed.select(relative_path(spark, folder, "uri").alias("file_name"))
+    return archives.unionByName(listed.join(archives, "file_name", "left_anti"), allowMissingColumns=True)
 
 
 def unpack_lines(archives: DataFrame, key: str, names: Collection[str]) -> DataFrame:

@@ -52,10 +52,10 @@ def fingerprint(spark: SparkSession, folder: str) -> int:
     return inputs.agg(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).collect()[0][0]
 
 
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """The path below ``folder`` of the file that a row was read from."""
+def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path below ``folder`` of the column ``uri``, by default that of the file that a row was read from."""
     depth = files.absolute_path(spark, folder).rstrip("/").count("/")
-    encoded = F.regexp_extract("_metadata.file_path", rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
+    encoded = F.regexp_extract(uri, rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
     # In a URI, unlike in a form, a plus sign is not a space.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
@@ -72,7 +72,8 @@ def parse_rating_lines(lines: DataFrame, text: Column | None = None) -> DataFram
     reason = F.when(F.trim(text) == "", "blank").when(F.size("_fields") != len(RATING_FIELDS), "field_count")
     for name in RATING_FIELDS:
         reason = reason.when(F.col(name).isNull(), name)
-    return split.withColumns(values).withColumn("reason", reason).drop("_fields")
+    # The explode keeps a later filter on the reason above the parse; pushed below, it would split each line many times.
+    return split.withColumns(values).withColumn("reason", F.explode(F.array(reason))).drop("_fields")
 
 
 def parse_catalog_lines(lines: DataFrame, text: Column | None = None) -> DataFrame:

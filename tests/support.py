@@ -5,16 +5,31 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.tables import SCHEMAS, small_table
 
+ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+
 
 def table(spark: SparkSession, name: str, rows) -> DataFrame:
     """``rows`` with the schema of the input table ``name``."""
     return small_table(spark, rows, SCHEMAS[name])
 
 
+def write_parquet(path: Path, name: str, rows) -> None:
+    """Write ``rows`` as one file with the schema of the input table ``name``."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
+def write_lines(path: Path, lines) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
     selected = frame.select(*columns) if columns else frame
@@ -30,9 +45,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
-        return connection.execute(statement).to_arrow_table()
+            if name in statement:
+                # Not a view: DuckDB answers range tests from Parquet statistics, which leave NaN out.
+                connection.execute(f"CREATE TABLE {name} AS FROM '{path}'")
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:

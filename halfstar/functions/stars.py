@@ -1,8 +1,13 @@
 """The star scale, and the arithmetic that models of it share."""
 
+from typing import TypeVar
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 STEP = 0.5
@@ -32,6 +37,11 @@ def shrunk_mean(total: Column, n: Column, shrinkage: Column | float) -> Column:
     return F.try_divide(total, n + shrinkage)
 
 
+def change_in_squares(shift: Numbers, n: Numbers, total: Numbers) -> Numbers:
+    """How the sum of squares of ``n`` errors that add up to ``total`` changes when each loses ``shift``."""
+    return shift * (n * shift - 2 * total)
+
+
 def rmse(prediction: Column, observed: Column) -> Column:
     """Aggregate: the root mean squared error over the rows that have both values."""
     error = prediction - observed

@@ -7,7 +7,7 @@ in which its user is active, so it is repeated for those alone rather than for e
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.stars import shrunk_mean
+from halfstar.functions.stars import change_in_squares, shrunk_mean
 from halfstar.models.effects import DEFAULT_SHRINKAGE, item_effect
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
@@ -41,7 +41,7 @@ def backtest_by_year(dated: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) ->
         F.sum(F.when(is_held, deviation * deviation)).alias("mean_squares"),
     )
     b_user = F.zeroifnull(shrunk_mean(F.col("left_before"), F.col("n_before"), shrinkage))
-    squares = F.col("left_squares") + b_user * (F.col("n") * b_user - 2 * F.col("left"))
+    squares = F.col("left_squares") + change_in_squares(b_user, F.col("n"), F.col("left"))
     errors = users.groupBy("target").agg(
         F.sum("n").alias("n"),
         F.sum(F.when(F.col("n_before") == 0, F.col("n")).otherwise(F.col("n_new_items"))).alias("n_cold"),

@@ -71,6 +71,11 @@ def count_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of ``rows`` ahead of work that is heavy for their size, which Spark cannot foresee."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring the rows of each key together, but spread a key that is too large for one task.
 

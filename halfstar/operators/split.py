@@ -88,8 +88,9 @@ def train_test_validation(
 
 
 def deal_folds(ratings: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Valid ``ratings`` with a random, repeatable ``fold`` from 0. Copies of a row are dealt one by one."""
-    return _unique(ratings).withColumn("fold", (_ticket(f"{seed}:folds") % folds).cast("int")).drop("copy")
+    """Valid ``ratings`` with a random, repeatable ``ticket`` and ``fold`` from 0. Copies are dealt one by one."""
+    tickets = _unique(ratings).withColumn("ticket", _ticket(f"{seed}:folds")).drop("copy")
+    return tickets.withColumn("fold", (F.col("ticket") % folds).cast("int"))
 
 
 def _unique(ratings: DataFrame) -> DataFrame:

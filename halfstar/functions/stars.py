@@ -22,6 +22,11 @@ def on_scale(rating: Column) -> Column:
     return rating.between(MIN_RATING, MAX_RATING)
 
 
+def clip(score: Column) -> Column:
+    """A score kept within the scale."""
+    return F.least(F.greatest(score, F.lit(MIN_RATING)), F.lit(MAX_RATING))
+
+
 def nearest_half_star(value: Column) -> Column:
     """The nearest multiple of 0.5. Midpoints go down, so 3.25 becomes 3."""
     return F.ceil(value / STEP - 0.5) * STEP

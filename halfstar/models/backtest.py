@@ -19,7 +19,8 @@ def backtest_by_year(dated: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) ->
     A user or item without earlier ratings has the effect 0, and its ratings count as cold.
     """
     item_years = dated.groupBy("item_id", "year_idx").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    user_years = dated.select("user_id", "year_idx").distinct().groupBy("user_id").agg(F.collect_list("year_idx").alias("active"))
+    active_years = F.collect_list("year_idx").alias("active")
+    user_years = dated.select("user_id", "year_idx").distinct().groupBy("user_id").agg(active_years)
     item_years, user_years = concurrently(dated.sparkSession, materialize, [item_years, user_years])
     # At most 9,999 rows.
     years = F.broadcast(materialize(_history_before(item_years)))
@@ -27,7 +28,12 @@ def backtest_by_year(dated: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) ->
     views = dated.join(user_years, "user_id").withColumn("target", F.explode("active"))
     views = views.where(F.col("target") >= F.col("year_idx")).join(years.select("target", "mu"), "target")
     views = views.join(materialize(_item_effects_before(item_years, years, shrinkage)), ["item_id", "target"], "left")
+    errors = _errors(views, shrinkage).join(years, "target")
+    return errors.select(F.col("target").alias("year_idx"), "n_train", "n", "n_cold", "mu", "rmse_mean", "rmse")
 
+
+def _errors(views: DataFrame, shrinkage: float) -> DataFrame:
+    """Each target year's errors. One aggregate gives both a user's effect and what it does to their errors."""
     is_held = F.col("year_idx") == F.col("target")
     deviation = F.col("rating") - F.col("mu")
     left = deviation - F.zeroifnull("b_item")
@@ -42,14 +48,12 @@ def backtest_by_year(dated: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) ->
     )
     b_user = F.zeroifnull(shrunk_mean(F.col("left_before"), F.col("n_before"), shrinkage))
     squares = F.col("left_squares") + change_in_squares(b_user, F.col("n"), F.col("left"))
-    errors = users.groupBy("target").agg(
+    return users.groupBy("target").agg(
         F.sum("n").alias("n"),
         F.sum(F.when(F.col("n_before") == 0, F.col("n")).otherwise(F.col("n_new_items"))).alias("n_cold"),
         F.sqrt(F.sum("mean_squares") / F.sum("n")).alias("rmse_mean"),
         F.sqrt(F.abs(F.sum(squares)) / F.sum("n")).alias("rmse"),
     )
-    year = F.col("target").alias("year_idx")
-    return errors.join(years, "target").select(year, "n_train", "n", "n_cold", "mu", "rmse_mean", "rmse")
 
 
 def _history_before(item_years: DataFrame) -> DataFrame:

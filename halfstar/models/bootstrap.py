@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import over_all_cores
 from halfstar.operators.split import DEFAULT_SEED
 from halfstar.sources.scratch import materialize
 
@@ -30,7 +31,8 @@ def rmse_interval(
     The same seed draws the same resamples in any row order.
     """
     error = F.col("prediction") - F.col("rating")
-    rows = materialize(scored.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"), F.avg(error * error).alias("square")))
+    rows = scored.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"), F.avg(error * error).alias("square"))
+    rows = materialize(rows)
     rmse = F.sqrt(F.sum(F.col("copies") * F.col("square")) / F.sum("copies"))
     n_distinct, n, exact = rows.agg(F.count("*"), F.zeroifnull(F.sum("copies")), rmse).collect()[0]
 
@@ -43,9 +45,7 @@ def rmse_interval(
 
     buckets = max(1, math.ceil(n_distinct / ROWS_PER_BUCKET))
     bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*_IDENTITY), buckets))
-    # The work per byte is high, so the partitions are fixed rather than merged by size.
-    tasks = min(buckets, 4 * scored.sparkSession.sparkContext.defaultParallelism)
-    parts = bucketed.repartition(tasks, "bucket").groupBy("bucket")
+    parts = over_all_cores(bucketed, "bucket").groupBy("bucket")
     parts = parts.applyInArrow(resample, "resample bigint, n bigint, squares double")
     errors = parts.groupBy("resample").agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("n"))).alias("resampled"))
     tail = (1 - confidence) / 2

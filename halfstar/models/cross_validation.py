@@ -21,7 +21,9 @@ from halfstar.sources.scratch import materialize
 
 DEFAULT_FOLDS = 5
 
+# A user's rows outside and inside a fold, what the item effects leave of each, and the squared errors so far.
 _SUMS = ("train_n", "n", "train_sum", "held_sum", "squares")
+_PARTS = "user_id bigint, fold int, step int, " + ", ".join(f"{name} double" for name in _SUMS)
 
 
 def cross_validated_curve(
@@ -42,7 +44,7 @@ def cross_validated_curve(
             yield from (_fold_sums(batch, fold, mu, np.array(grid)) for fold, mu in enumerate(means) if mu is not None)
 
     by_user = dealt.join(items, "item_id").drop("item_id", "ts").orderBy("user_id", "ticket").drop("ticket")
-    parts = by_user.mapInArrow(settle, ", ".join(["user_id bigint, fold int, step int", *(f"{s} double" for s in _SUMS)]))
+    parts = by_user.mapInArrow(settle, _PARTS)
     users = parts.groupBy("user_id", "fold", "step").agg(*(F.sum(name).alias(name) for name in _SUMS))
     b_user = F.zeroifnull(shrunk_mean(F.col("train_sum"), F.col("train_n"), double_array(grid)[F.col("step")]))
     squares = F.col("squares") + change_in_squares(b_user, F.col("n"), F.col("held_sum"))

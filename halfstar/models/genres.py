@@ -68,7 +68,9 @@ def fit_genres(
 
 def _solve_directly(members: DataFrame, genres: list[str], shrinkage: float) -> DataFrame:
     shared = F.array(*(F.sum(F.col("n") * F.array_contains("labels", genre).cast("int")) for genre in genres))
-    equations = members.groupBy("genre").agg(F.sum("n").alias("n"), F.sum("deviation").alias("rhs"), shared.alias("shared"))
+    equations = members.groupBy("genre").agg(
+        F.sum("n").alias("n"), F.sum("deviation").alias("rhs"), shared.alias("shared")
+    )
     rows = sorted(equations.collect(), key=lambda row: genres.index(row.genre))
     matrix = np.array([row.shared for row in rows]).reshape(len(rows), len(rows)) + shrinkage * np.eye(len(rows))
     weights = np.linalg.solve(matrix, [row.rhs for row in rows])
@@ -82,7 +84,7 @@ def _solve_iteratively(members: DataFrame, shrinkage: float) -> DataFrame:
 
     def through_mixes(vector: DataFrame) -> DataFrame:
         sums = members.join(vector, "genre").groupBy("labels").agg(F.sum(F.col("n") * F.col("value")).alias("sum"))
-        return sums.select(F.explode("labels").alias("genre"), "sum").groupBy("genre").agg(F.sum("sum").alias("product"))
+        return sums.withColumn("genre", F.explode("labels")).groupBy("genre").agg(F.sum("sum").alias("product"))
 
     solution = conjugate_gradient(system, "genre", through_mixes, TOLERANCE)
     return solution.values.select("genre", "n", F.col("x").alias("weight"))

@@ -17,6 +17,7 @@ from halfstar.sources.scratch import materialize
 
 CORE_DEGREE = 10
 EDGES_PER_SHARD = 200_000
+WEAK_EDGES_PER_SHARD = 20_000
 
 # A node with fewer than this many times the required degree may be lost in a cascade.
 FRAGILE_FACTOR = 3
@@ -42,7 +43,9 @@ def dense_core(ratings: DataFrame, min_degree: int = CORE_DEGREE, edges_per_shar
         n_weak, n_at_risk = graded.agg(F.count_if(lowest < min_degree), F.count_if(at_risk)).collect()[0]
         if n_weak == 0:
             return graded
-        shard = F.pmod(F.xxhash64(light_end), math.ceil(n_at_risk / edges_per_shard))
+        # Few shards let a cascade run far; while much is plainly weak, sharing out the work matters more.
+        shards = max(math.ceil(n_at_risk / edges_per_shard), n_weak // WEAK_EDGES_PER_SHARD)
+        shard = F.pmod(F.xxhash64(light_end), shards)
         survivors = graded.where(at_risk).withColumn("shard", shard).groupBy("shard").applyInArrow(peel, edges.schema)
         edges = graded.where(~at_risk).select("user_id", "item_id").unionByName(materialize(survivors))
 
@@ -54,10 +57,11 @@ def components(ratings: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Da
     their totals as they do, until no link is left.
     """
     users = materialize(ratings.groupBy("user_id").agg(F.min("item_id").alias("node"), F.count("*").alias("n")))
-    links = materialize(ratings.join(users, "user_id").select(F.col("node").alias("a"), F.col("item_id").alias("b")).distinct())
-    user_totals = users.select("node", "user_id", F.lit(1), F.lit(0), "n")
-    item_totals = links.select("b").distinct().select("b", F.lit(None), F.lit(0), F.lit(1), F.lit(0))
-    nodes = _add_up(user_totals.union(item_totals).toDF("node", "component_id", "n_users", "n_items", "n_ratings"))
+    links = ratings.join(users, "user_id").select(F.col("node").alias("a"), F.col("item_id").alias("b"))
+    links = materialize(links.distinct())
+    user_totals = users.selectExpr("node", "user_id AS component_id", "1 AS n_users", "n AS n_ratings")
+    item_totals = links.selectExpr("b AS node", "1 AS n_items").distinct()
+    nodes = _add_up(user_totals.unionByName(item_totals, allowMissingColumns=True))
 
     edges = links.where(F.col("a") != F.col("b"))
     for step in count():
@@ -67,7 +71,8 @@ def components(ratings: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Da
         leaders = materialize(_leaders(edges, math.ceil(n_edges / edges_per_shard), step))
         merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        nodes, edges = concurrently(ratings.sparkSession, materialize, [_add_up(_follow(nodes, "node", leaders)), merged])
+        totals = _add_up(_follow(nodes, "node", leaders))
+        nodes, edges = concurrently(ratings.sparkSession, materialize, [totals, merged])
     return nodes.drop("node")
 
 
@@ -76,7 +81,8 @@ def _with_degrees(edges: DataFrame) -> DataFrame:
         return materialize(edges.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree")))
 
     users, items = concurrently(edges.sparkSession, degrees, ("user", "item"))
-    return edges.join(items, "item_id").join(users, "user_id").select("user_id", "item_id", "user_degree", "item_degree")
+    graded = edges.join(items, "item_id").join(users, "user_id")
+    return graded.select("user_id", "item_id", "user_degree", "item_degree")
 
 
 def _peel(shard: pa.Table, min_degree: int) -> pa.Table:
@@ -103,6 +109,7 @@ def _leaders(edges: DataFrame, shards: int, step: int) -> DataFrame:
 
 
 def _local_leaders(shard: pa.Table) -> pa.Table:
+    """Union-find on arrays, with the nodes numbered by priority: hook roots onto lower ones, then flatten."""
     ends = np.concatenate([shard["a"].to_numpy(), shard["b"].to_numpy()])
     nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
     priorities = np.concatenate([shard["priority_a"].to_numpy(), shard["priority_b"].to_numpy()])[first]
@@ -119,6 +126,7 @@ def _local_leaders(shard: pa.Table) -> pa.Table:
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its leader, if it has one."""
     joined = rows.join(leaders.withColumnRenamed("member", column), column, "left")
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
 

@@ -61,6 +61,7 @@ def _grid(values: DataFrame, bins: int, width: float | None) -> DataFrame:
     """One value: the struct of the bins' ``width`` and ``origin``, the lower edge of bin 0."""
     counted = F.when(F.col("weight") > 0, F.col("x"))
     low, high = F.min(counted), F.max(counted)
-    step = F.when(high > low, (high - low) / (bins - 1)).otherwise(FALLBACK_WIDTH) if width is None else F.lit(float(width))
+    from_range = F.when(high > low, (high - low) / (bins - 1)).otherwise(FALLBACK_WIDTH)
+    step = from_range if width is None else F.lit(float(width))
     origin = step / 2 + F.floor((low - step / 2) / step) * step
     return values.agg(F.struct(step.alias("width"), origin.alias("origin")))

@@ -28,8 +28,9 @@ def flag_known(rows: DataFrame, held: Column, keys: Sequence[str]) -> DataFrame:
     unseen = materialize(values.groupBy("place", "value").agg(F.bool_and("held").alias("_unseen")).where("_unseen"))
     flagged = rows.where(held).withColumn("known", F.lit(True))
     for place, key in enumerate(keys):
-        flagged = flagged.join(unseen.where(F.col("place") == place).select(F.col("value").alias(key), "_unseen"), key, "left")
-        flagged = flagged.select(*rows.columns, (F.col("known") & F.col("_unseen").isNull()).alias("known"))
+        of_key = unseen.where(F.col("place") == place).select(F.col("value").alias(key), "_unseen")
+        known = F.col("known") & F.col("_unseen").isNull()
+        flagged = flagged.join(of_key, key, "left").select(*rows.columns, known.alias("known"))
     return flagged
 
 
@@ -43,11 +44,15 @@ def only_known(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``other``, null equalling null. Unmatched repeats all stay."""
-    # Copies in ``other`` collapse before the shuffle; rebalancing lets a hot row of ``rows`` be split.
-    distinct = other.select(*rows.columns).distinct().hint("rebalance").alias("other")
+    """The rows that equal no row of ``other``, null equalling null. Unmatched repeats all stay.
+
+    Hashes first narrow ``other``, usually much the larger table, to the rows that could match.
+    """
+    digest = F.xxhash64(*rows.columns).alias("_digest")
+    digests = materialize(rows.select(digest).distinct())
+    suspects = other.select(*rows.columns, digest).join(digests, "_digest", "left_semi").drop("_digest")
     equal = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in rows.columns]
-    return rows.alias("own").join(distinct, equal, "left_anti")
+    return rows.alias("own").join(materialize(suspects.distinct()).alias("other"), equal, "left_anti")
 
 
 def with_group_size(rows: DataFrame, key: str, details: DataFrame | None = None) -> DataFrame:

@@ -39,7 +39,8 @@ class Matrix:
 
 def only_value(value: str) -> Column:
     """Aggregate: the value of a cell that must hold no more than one."""
-    return F.when(F.count(value) > 1, F.raise_error("several values for one cell; pass an aggregate")).otherwise(F.max(value))
+    refusal = F.raise_error("several values for one cell; pass an aggregate")
+    return F.when(F.count(value) > 1, refusal).otherwise(F.max(value))
 
 
 def spread(
@@ -59,5 +60,5 @@ def spread(
         return Matrix(rows.select(index), index, labels)
     # Labels may hold any character, so the pivot runs on their places instead.
     place = F.coalesce(F.array_position(F.lit(labels).cast("array<string>"), F.col(label)), F.lit(len(labels)))
-    places = list(range(1, len(labels) + 1))
-    return Matrix(rows.withColumn("_place", place).groupBy(index).pivot("_place", places).agg(aggregate(value)), index, labels)
+    cells = rows.withColumn("_place", place).groupBy(index).pivot("_place", list(range(1, len(labels) + 1)))
+    return Matrix(cells.agg(aggregate(value)), index, labels)

@@ -82,7 +82,8 @@ def rating_stats(ratings: DataFrame, *keys: str) -> DataFrame:
 
 def item_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every rated item with its title, genres, ``n`` and ``avg_rating``."""
-    return with_catalog(rating_stats(ratings, "item_id"), catalog).select("item_id", "title", "genres", "n", "avg_rating")
+    items = with_catalog(rating_stats(ratings, "item_id"), catalog)
+    return items.select("item_id", "title", "genres", "n", "avg_rating")
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
@@ -95,8 +96,9 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     user = Window.partitionBy("user_id")
-    values = values.withColumns({"n": F.sum("copies").over(user), "through": F.sum("copies").over(user.orderBy("rating"))})
-    rating, past_half = F.col("rating"), 2 * F.col("through") - F.col("n")
+    at_or_below, in_all = F.sum("copies").over(user.orderBy("rating")), F.sum("copies").over(user)
+    values = values.withColumn("past_half", 2 * at_or_below - in_all)
+    rating, past_half = F.col("rating"), F.col("past_half")
     profiles = values.groupBy("user_id").agg(
         F.sum("copies").alias("n"),
         (F.sum(rating * F.col("copies")) / F.sum("copies")).alias("avg_rating"),
@@ -144,8 +146,9 @@ def title_matrix(
 def position_matrix(ratings: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
     """Each user's mean rating of the ``k`` most-rated items, as ``rating_1`` and onwards."""
     top = top_k(count_by(ratings, "item_id"), k, F.desc("n"), "item_id")
-    cells = (F.avg(F.when(F.col("position") == place, F.col("rating"))).alias(f"rating_{place}") for place in range(1, k + 1))
-    return ratings.join(F.broadcast(top), "item_id").groupBy("user_id").agg(*cells)
+    places = list(range(1, k + 1))
+    wide = ratings.join(F.broadcast(top), "item_id").groupBy("user_id").pivot("position", places).agg(F.avg("rating"))
+    return wide.toDF("user_id", *(f"rating_{place}" for place in places))
 
 
 def star_matrix(ratings: DataFrame) -> DataFrame:

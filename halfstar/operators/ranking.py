@@ -57,7 +57,7 @@ def number_copies(rows: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> Data
     runs = materialize(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last")))
     runs = runs.withColumn("_first", F.lit(0).cast("bigint"))
     large = runs.where(last >= copies_per_row)
-    if not large.isEmpty():
+    if large.count() > 0:
         tasks = rows.sparkSession.sparkContext.defaultParallelism
         length = F.greatest(F.lit(copies_per_row), F.ceil((last + 1) / tasks))
         pieces = large.withColumn("_first", F.explode(F.sequence(first, last, length)))

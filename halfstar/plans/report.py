@@ -1,6 +1,6 @@
 """Every table behind the exploratory report, written in one run."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,7 @@ def write_report(version: Version, ratings: DataFrame, catalog: DataFrame) -> No
 
 def control_totals(report: Version) -> DataFrame:
     """``table_name`` and ``total``, the sum of ``n`` as read back, for each of ``COUNTED_TABLES``."""
-    counts = (report.read(name).select(F.lit(name).alias("table_name"), "n") for name in COUNTED_TABLES)
-    totals = (F.zeroifnull(F.sum(F.when(F.col("table_name") == name, F.col("n")))).alias(name) for name in COUNTED_TABLES)
-    return reduce(DataFrame.unionByName, counts).agg(*totals).unpivot([], list(COUNTED_TABLES), "table_name", "total")
+    counts = (report.read(name).select(F.col("n").alias(name)) for name in COUNTED_TABLES)
+    side_by_side = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    totals = side_by_side.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in COUNTED_TABLES))
+    return totals.unpivot([], list(COUNTED_TABLES), "table_name", "total")

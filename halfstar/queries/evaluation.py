@@ -54,7 +54,8 @@ FROM (SELECT effect, pow(e, 2) - pow(e - b, 2) AS gain FROM steps) GROUP BY effe
 
 def cold_start_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-user model's error on new users and new items, which repaired hold-outs hide."""
-    return evaluation.errors_by_novelty(fit_effects(valid_log(spark, data_dir), "item_user"), valid_probe(spark, data_dir))
+    model = fit_effects(valid_log(spark, data_dir), "item_user")
+    return evaluation.errors_by_novelty(model, valid_probe(spark, data_dir))
 
 
 COLD_START_ERROR_SQL = f"""

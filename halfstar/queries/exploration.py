@@ -65,7 +65,8 @@ SELECT item_id, n, CAST(rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank FROM {
 
 def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users 13 to 20 gave the most-rated titles: written as a wide table and returned cell by cell."""
-    matrix = profile.title_matrix(valid_log(spark, data_dir), top_items_with_ties(spark, data_dir), catalog(spark, data_dir))
+    top_items = top_items_with_ties(spark, data_dir)
+    matrix = profile.title_matrix(valid_log(spark, data_dir), top_items, catalog(spark, data_dir))
     return export_matrix(matrix, new_folder(spark, "matrix")).cells("title", "rating")
 
 

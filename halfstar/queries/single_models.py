@@ -83,15 +83,20 @@ def training_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.agg(F.count("*").alias("n"), strict_rmse(F.col("prediction"), F.col("rating")).alias("rmse"))
 
 
-TRAINING_ERROR_SQL = f"WITH {sql.fit(sql.valid(), effects=2)} SELECT count(*) AS n, sqrt(avg(e * e)) AS rmse FROM left_2"
+TRAINING_ERROR_SQL = f"""
+WITH {sql.fit(sql.valid(), effects=2)} SELECT count(*) AS n, sqrt(avg(e * e)) AS rmse FROM left_2"""
 
 
 def overfitting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unshrunk models' errors on the log and on the probe in one table; the gap is what they overfit."""
-    splits = {"train": dated_log(spark, data_dir), "test": dated_probe(spark, data_dir)}
-    model = fit_effects(splits["train"], shrinkage=0.0)
-    errors = (nested_model_errors(model, rows, known_only=True).withColumn("split", F.lit(name)) for name, rows in splits.items())
-    return DataFrame.unionByName(*errors).select("split", "position", "model", "n", "rmse")
+    train = dated_log(spark, data_dir)
+    model = fit_effects(train, shrinkage=0.0)
+
+    def errors(split: str, rows: DataFrame) -> DataFrame:
+        found = nested_model_errors(model, rows, known_only=True)
+        return found.select(F.lit(split).alias("split"), "position", "model", "n", "rmse")
+
+    return errors("train", train).unionByName(errors("test", dated_probe(spark, data_dir)))
 
 
 _BOTH_SPLITS = "(SELECT *, 'train' AS split FROM ratings UNION ALL SELECT *, 'test' FROM probe_ratings)"
@@ -149,7 +154,8 @@ SELECT year_idx, month_idx, count(*) AS n, avg(e) AS avg_residual FROM left_2 GR
 
 def shrunk_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's effect at the default shrinkage."""
-    return with_item_effects(item_totals(valid_log(spark, data_dir)), DEFAULT_SHRINKAGE).select("item_id", "n", "b_item")
+    items = with_item_effects(item_totals(valid_log(spark, data_dir)), DEFAULT_SHRINKAGE)
+    return items.select("item_id", "n", "b_item")
 
 
 SHRUNK_ITEM_EFFECTS_SQL = f"WITH {sql.fit(sql.valid(), effects=1)} SELECT item_id, n, b AS b_item FROM item_effect"
@@ -171,7 +177,9 @@ def item_effect_range(spark: SparkSession, data_dir: str) -> DataFrame:
     items = with_item_effects(item_totals(valid_log(spark, data_dir)), shrinkage=0.0).drop("b_item")
     items = items.withColumn("lam", F.explode(double_array(DEFAULT_GRID)))
     effects = items.select("lam", item_effect(F.col("mu"), F.col("lam"))).groupBy("lam")
-    return effects.agg(F.min("b_item").alias("minimum"), F.max("b_item").alias("maximum"), F.stddev_pop("b_item").alias("spread"))
+    return effects.agg(
+        F.min("b_item").alias("minimum"), F.max("b_item").alias("maximum"), F.stddev_pop("b_item").alias("spread")
+    )
 
 
 ITEM_EFFECT_RANGE_SQL = f"""

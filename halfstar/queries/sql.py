@@ -46,7 +46,8 @@ def stats(key: str) -> str:
 
 def position(order: str, group: str | None = None) -> str:
     """A column that numbers rows from 1."""
-    return f"CAST(row_number() OVER ({f'PARTITION BY {group} ' if group else ''}ORDER BY {order}) AS INTEGER) AS position"
+    within = f"PARTITION BY {group}" if group else ""
+    return f"CAST(row_number() OVER ({within} ORDER BY {order}) AS INTEGER) AS position"
 
 
 def rmse(prediction: str = "prediction") -> str:
@@ -58,12 +59,14 @@ def fit(train: str, lams: str = "[5]", effects: int = 4, mean_of: str | None = N
     """Table expressions ``mean``, ``item_effect`` and onwards: the first ``effects`` for each of ``lams``."""
     tables = [
         f"mean AS (SELECT avg(rating) AS mu FROM {mean_of or train})",
-        f"left_0 AS (SELECT *, rating - (SELECT mu FROM mean) AS e, CAST(unnest({lams}) AS DOUBLE) AS lam FROM {train})",
+        f"""left_0 AS (
+            SELECT *, rating - (SELECT mu FROM mean) AS e, CAST(unnest({lams}) AS DOUBLE) AS lam FROM {train})""",
     ]
     for step, (name, key) in enumerate(_EFFECTS[:effects]):
         tables += [
             f"""{name}_effect AS (
-                SELECT lam, {key}, count(*) AS n, sum(e) / (count(*) + lam) AS b FROM left_{step} GROUP BY lam, {key})""",
+                SELECT lam, {key}, count(*) AS n, sum(e) / (count(*) + lam) AS b
+                FROM left_{step} GROUP BY lam, {key})""",
             f"""left_{step + 1} AS (
                 SELECT r.* REPLACE (e - b AS e) FROM left_{step} r JOIN {name}_effect USING (lam, {key}))""",
         ]
@@ -71,13 +74,14 @@ def fit(train: str, lams: str = "[5]", effects: int = 4, mean_of: str | None = N
 
 
 def score(train: str, held: str, lams: str = "[5]", effects: int = 4) -> str:
-    """:func:`fit`, then ``scored``: ``held`` with ``lam``, ``mu``, the effects and a ``prediction`` that needs them all."""
+    """:func:`fit`, then ``scored``: ``held`` with ``lam``, ``mu``, the effects and their ``prediction``."""
     used = _EFFECTS[:effects]
     columns = "".join(f", {name}_effect.b AS b_{name}" for name, _ in used)
     terms = "".join(f" + {name}_effect.b" for name, _ in used)
     joins = "".join(f" LEFT JOIN {name}_effect USING (lam, {key})" for name, key in used)
     rows = f"(SELECT *, (SELECT mu FROM mean) AS mu, CAST(unnest({lams}) AS DOUBLE) AS lam FROM {held})"
-    return f"{fit(train, lams, effects)},\nscored AS (SELECT h.*{columns}, mu{terms} AS prediction FROM {rows} h{joins})"
+    scored = f"scored AS (SELECT h.*{columns}, mu{terms} AS prediction FROM {rows} h{joins})"
+    return f"{fit(train, lams, effects)},\n{scored}"
 
 
 def histogram(values: str, width: float | None = None, log10: bool = False) -> str:

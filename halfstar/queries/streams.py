@@ -50,7 +50,8 @@ FROM scored GROUP BY user_id HAVING n_new > 0"""
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every request, from whichever of its effects the stored model knows."""
     requests = load_stream(spark, data_dir, "score_requests")
-    return answer_requests(requests, _store_model(dated_log(spark, data_dir)), new_folder(spark, "live-answers")).result()
+    model_folder = _store_model(dated_log(spark, data_dir))
+    return answer_requests(requests, model_folder, new_folder(spark, "live-answers")).result()
 
 
 STREAM_SCORE_REQUESTS_SQL = f"""

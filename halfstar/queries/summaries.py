@@ -122,7 +122,7 @@ USER_MEAN_HISTOGRAM_SQL = sql.histogram(f"SELECT avg_rating AS x FROM {_USERS}")
 
 
 def monthly_volume_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar months binned by their number of ratings on a logarithmic scale; wrong clocks stand out at the low end."""
+    """Calendar months binned by their number of ratings on a logarithmic scale, where wrong clocks stand out."""
     return histogram(count_by(dated_log(spark, data_dir), "year_idx", "month_idx"), "n", log10=True)
 
 

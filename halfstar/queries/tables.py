@@ -65,7 +65,8 @@ SELECT *, {sql.RATED_AT} AS rated_at, {sql.YEAR_IDX} AS year_idx, {sql.MONTH_IDX
 
 def export_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated item's count and mean, exported as Parquet and CSV and read back from the CSV files."""
-    return export_table(item_stats(valid_log(spark, data_dir), catalog(spark, data_dir)), new_folder(spark, "item-stats"))
+    items = item_stats(valid_log(spark, data_dir), catalog(spark, data_dir))
+    return export_table(items, new_folder(spark, "item-stats"))
 
 
 EXPORT_ITEM_STATS_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -24,4 +25,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """Read files written by :func:`write_csv`."""
     # Spark reads bare empty fields as this marker and then as null; by default "" would become null too.
     null_marker = uuid4().hex
-    return spark.read.schema(schema).options(multiLine="true", nullValue=null_marker, mode="FAILFAST", **_DIALECT).csv(path)
+    reader = spark.read.options(multiLine="true", nullValue=null_marker, mode="FAILFAST", **_DIALECT)
+    return reader.schema(schema).csv(path)

@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +59,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
-    system, location = _locate(spark, path)
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder inside ``parent``. It, and nothing else, is removed when the application ends."""
+    folder = f"{parent}/scratch-{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -10,6 +10,8 @@ from halfstar.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,7 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     above it the join has a shuffle on both sides, which lets adaptive execution split hot keys.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    parent = f"{shared_folder(spark)}/halfstar"
+    if parent not in _scratch_folders:
+        _scratch_folders[parent] = files.make_scratch_folder(spark, parent)
+    path = f"{_scratch_folders[parent]}/{uuid4().hex}"
     rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

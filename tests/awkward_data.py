@@ -1,6 +1,7 @@
 """Small input tables with hot keys and every kind of bad value. All of it, the corrupt lines too, is made up."""
 
 from datetime import UTC, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,7 @@ TITLES = [
     "Return\r\nand\rmore (2003)",
     "﻿Marked (１９９９)",
     "# null",
+    '"\0"',
     '""',
     " ",
     "Long " * 3000,
@@ -93,13 +95,15 @@ def awkward_feed(n: int = 300) -> list[tuple]:
         ts = int(received.timestamp()) // 43_200 * 43_200 - int(random.choice([0, 0, 86_400, 400_000_000]))
         user, item = int(random.choice([1, 2, 15, 16, 7777])), int(random.choice([1, 2, 3, 8888]))
         events.append((event_id, user, item, int(random.integers(1, 11)) / 2, ts, received))
-    odd = [(None, 1, 3.0, 5), (1, 1, float("nan"), 5), (1, 1, 3.0, None), (16, 3, 1.0, 900_000_000), (1, 9, 3.25, 2**63 - 1)]
+    odd = [(None, 1, 3.0, 5), (1, 1, float("nan"), 5), (1, 1, 3.0, None)]
+    odd += [(16, 3, 1.0, 900_000_000), (1, 9, 3.25, 2**63 - 1)]
     return events + [(n + place, *values, FEED_START) for place, values in enumerate(odd)] + events[::7]
 
 
 def awkward_requests() -> list[tuple]:
     """Requests at, just inside and just outside a day before some events, and some that cannot be scored."""
-    asks = [(user, item, ts - gap) for _, user, item, _, ts, _ in awkward_feed()[:20] for gap in (-1, 0, 86_400, 86_401)]
+    gaps = (-1, 0, 86_400, 86_401)
+    asks = [(user, item, ts - gap) for _, user, item, _, ts, _ in awkward_feed()[:20] for gap in gaps]
     asks += [(None, 1, 5), (1, None, 5), (1, 1, None), (1, 9, 2**63 - 2), (1, 9, -(2**63)), (1, 1, 900_000_000)]
     return [(request_id, *values) for request_id, values in enumerate(asks)]
 
@@ -108,7 +112,7 @@ def write_awkward_tables(folder: Path) -> None:
     tables = {
         "ratings": awkward_ratings(1, 2500),
         "probe_ratings": awkward_ratings(2, 300),
-        "movies": [(item, TITLES[(item - 1) % len(TITLES)], GENRES[(item - 1) % len(GENRES)]) for item in range(1, 120)],
+        "movies": zip(range(1, 120), cycle(TITLES), cycle(GENRES)),
         "rating_feed": awkward_feed(),
         "score_requests": awkward_requests(),
         "rating_lines": [(place, f"a b+{place // 8}%/ratings.dat", line) for place, line in enumerate(RATING_LINES)],

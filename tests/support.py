@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.tables import SCHEMAS, small_table
 
-ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def table(spark: SparkSession, name: str, rows) -> DataFrame:
@@ -58,7 +63,7 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _comparable(actual), _comparable(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     frames = (rows.to_pandas(integer_object_nulls=True) for rows in (actual, expected))
     pd.testing.assert_frame_equal(*frames, rtol=1e-12, atol=1e-8)
 

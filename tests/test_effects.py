@@ -8,11 +8,12 @@ from halfstar.models.evaluation import nested_model_errors
 from halfstar.models.genres import DIRECT_GENRES, fit_genres
 from halfstar.models.joint import fit_jointly
 from halfstar.operators.quality import dated_rows
+from halfstar.queries.effects import genre_weight_regression, unrated_item_estimates
 from halfstar.queries.evaluation import rmse_bootstrap_interval
 from halfstar.queries.inputs import catalog, valid_log, valid_probe
 from halfstar.sources.store import current
 from tests import brute_force
-from tests.support import rows_of, table, to_pandas
+from tests.support import rows_of, table, to_pandas, write_parquet
 
 JAN_95, FEB_95, JAN_96, FEB_96 = 790128000, 792806400, 821664000, 824342400
 TRAIN = [
@@ -93,12 +94,21 @@ def test_genre_weights_solve_the_ridge_regression(spark, awkward_dir, tmp_path,
     weights = np.linalg.solve(x.T @ x + 5 * np.eye(x.shape[1]), x.T @ (rows.rating - rows.rating.mean()))
 
     model = fit_genres(ratings, items, direct_genres=direct_genres).save(str(tmp_path))
-    assert rows_of(model.weights) == [(genre, x[genre].sum(), pytest.approx(w, abs=1e-6)) for genre, w in zip(x, weights)]
+    assert rows_of(model.weights) == [
+        (genre, x[genre].sum(), pytest.approx(weight, abs=1e-6)) for genre, weight in zip(x, weights)
+    ]
     unrated = table(spark, "movies", [(1, "", "Space|Unheard-of"), (2, "", None)])
     expected = {1: model.mu + weights[x.columns.get_loc("Space")], 2: model.mu}
     assert dict(model.estimate(unrated).collect()) == pytest.approx(expected)
 
 
+def test_only_unrated_items_get_a_starting_estimate(spark, tmp_path):
+    write_parquet(tmp_path / "ratings.parquet", "ratings", [(1, 1, 5.0, 0), (1, 2, 2.0, 0), (1, 3, 99.0, 0)])
+    write_parquet(tmp_path / "movies.parquet", "movies", [(1, "", "Space"), (2, "", ""), (3, "", "Space"), (4, "", "")])
+    assert rows_of(genre_weight_regression(spark, str(tmp_path))) == [("Space", 1, 0.25)]
+    assert rows_of(unrated_item_estimates(spark, str(tmp_path))) == [(3, 3.75), (4, 3.5)]
+
+
 def test_bootstrap_agrees_with_the_normal_approximation(spark, any_dir):
     train, held = to_pandas(valid_log(spark, any_dir)), to_pandas(valid_probe(spark, any_dir))
     squares = ((brute_force.predict(train, held, 2, 5) - held.rating) ** 2).dropna()
@@ -110,4 +120,5 @@ def test_bootstrap_agrees_with_the_normal_approximation(spark, any_dir):
 
 def test_bootstrap_is_repeatable_in_any_row_order(spark, data_dir):
     scored = valid_log(spark, data_dir).selectExpr("*", "3.5D AS prediction")
-    assert rows_of(rmse_interval(scored))[0] == pytest.approx(rows_of(rmse_interval(scored.repartition(5)))[0], rel=1e-12)
+    first, second = (tuple(rmse_interval(rows).first()) for rows in (scored, scored.repartition(5)))
+    assert first == pytest.approx(second, rel=1e-12)

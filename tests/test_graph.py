@@ -12,6 +12,10 @@ def ratings_of(spark, pairs):
     return table(spark, "ratings", [(user, item, 3.0, 0) for user, item in pairs])
 
 
+def pairs_of(spark, data_dir):
+    return rows_of(valid_log(spark, data_dir), "user_id", "item_id")
+
+
 def peeled(pairs, k):
     pairs = set(pairs)
     while True:
@@ -41,14 +45,15 @@ def flooded(pairs):
 
 
 def test_core_of_the_log(spark, any_dir):
-    assert rows_of(dense_rating_core(spark, any_dir)) == peeled(rows_of(valid_log(spark, any_dir), "user_id", "item_id"), 10)
+    assert rows_of(dense_rating_core(spark, any_dir)) == peeled(pairs_of(spark, any_dir), 10)
 
 
 @pytest.mark.parametrize("length, edges_per_shard", [(500, EDGES_PER_SHARD), (5, 8)], ids=["deep", "sharded"])
 def test_a_cascade_unravels_a_chain_up_to_the_dense_block(spark, length, edges_per_shard):
     block = [(user, item) for user in range(4) for item in range(4)]
     chain = [(user, user - back) for user in range(4, 4 + length) for back in range(3)]
-    assert rows_of(dense_core(ratings_of(spark, block + chain), 3, edges_per_shard)) == [(*pair, 4, 4) for pair in block]
+    core = dense_core(ratings_of(spark, block + chain), 3, edges_per_shard)
+    assert rows_of(core) == [(*pair, 4, 4) for pair in block]
 
 
 def test_the_core_may_be_empty(spark):
@@ -56,7 +61,7 @@ def test_the_core_may_be_empty(spark):
 
 
 def test_components_of_the_log(spark, any_dir):
-    assert rows_of(rating_graph_components(spark, any_dir)) == flooded(rows_of(valid_log(spark, any_dir), "user_id", "item_id"))
+    assert rows_of(rating_graph_components(spark, any_dir)) == flooded(pairs_of(spark, any_dir))
 
 
 @pytest.mark.parametrize("edges_per_shard", [EDGES_PER_SHARD, 150])

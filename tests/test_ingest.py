@@ -59,7 +59,8 @@ def test_every_rating_line_is_loaded_or_quarantined_once(spark, tmp_path):
 
     assert rows_of(ratings) == [(1, 10, 5.0, 790128000)] * 2 + [(7, 10, 0.5, 0), (10**18 - 1, 1, 4.75, 10**10 - 1)]
     rejects = quarantined(current(spark, output).read("ratings"))
-    assert rows_of(rejects, "file_name", "line") == [("drop 1+1%/ratings.dat", line) for line in sorted(RATING_LINES[4:])]
+    expected = [("drop 1+1%/ratings.dat", line) for line in sorted(RATING_LINES[4:])]
+    assert rows_of(rejects, "file_name", "line") == expected
     reasons = dict(rows_of(rejects, "line", "reason"))
     lines = ["  \r", "1::2::3::4::", "1234567890123456789::2::3::4", "1:::2::3::4", "1::2::4d::4", "1::2::3::4\r\r"]
     assert [reasons[line] for line in lines] == ["blank", "field_count", "user_id", "item_id", "rating", "ts"]

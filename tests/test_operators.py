@@ -55,8 +55,8 @@ def test_quantiles_are_exact_even_from_a_wrong_guess(spark, values):
 
 
 def test_column_summary_interpolates_and_counts_missing_values(spark):
-    rows = small_table(spark, [(1, None, ""), (2, math.nan, None), (3, None, "a"), (4, None, "b")], "a int, b double, c string")
-    assert rows_of(summarise_columns(rows)) == [
+    rows = [(1, None, ""), (2, math.nan, None), (3, None, "a"), (4, None, "b")]
+    assert rows_of(summarise_columns(small_table(spark, rows, "a int, b double, c string"))) == [
         ("a", 4, 0, 1, 1.75, 2.5, 2.5, 3.25, 4),
         ("b", 4, 4, *[None] * 6),
         ("c", 4, 1, *[None] * 6),

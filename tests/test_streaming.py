@@ -93,5 +93,8 @@ def test_rating_files_are_loaded_once_as_they_land(spark, tmp_path):
     judged = watch_rating_files(spark, str(folder), output).result()
 
     n_bad = len(RATING_LINES) - 4
-    assert rows_of(file_accounts(judged)) == [("a/ratings.dat", 0, 1, None, None), ("b/ratings.dat", 4, n_bad, 3.8125, 10**10 - 1)]
+    assert rows_of(file_accounts(judged)) == [
+        ("a/ratings.dat", 0, 1, None, None),
+        ("b/ratings.dat", 4, n_bad, 3.8125, 10**10 - 1),
+    ]
     assert (loaded(judged).count(), quarantined(judged).count()) == (4, n_bad + 1)

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def double_array(values: Iterable[float | None]) -> Column:
+def literal_array(values: Iterable[float], element_type: str = "double") -> Column:
     """A literal array. Unlike ``lit`` of a list, it takes one call to the JVM rather than several per element."""
-    elements = ", ".join("NULL" if value is None else f"'{value}'" for value in values)
-    return F.expr(f"CAST(array({elements}) AS array<double>)")
+    elements = ", ".join(f"'{value}'" for value in values)
+    return F.expr(f"CAST(array({elements}) AS array<{element_type}>)")
 
 
 def dot(left: str, right: str, length: int) -> Column:

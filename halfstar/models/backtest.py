@@ -1,14 +1,16 @@
 """How well the item-user model predicts each year from the years before it.
 
 All years are fitted together, with the target year as data. A rating is needed only for the years
-in which its user is active, so it is repeated for those alone rather than for every later year.
+in which its user is active, so it is repeated for those alone, and only after its last join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import literal_array
 from halfstar.functions.stars import change_in_squares, shrunk_mean
-from halfstar.models.effects import DEFAULT_SHRINKAGE, item_effect
+from halfstar.models.effects import DEFAULT_SHRINKAGE
+from halfstar.operators.joins import join_before_grouping, over_all_cores
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 
@@ -22,16 +24,43 @@ def backtest_by_year(dated: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) ->
     active_years = F.collect_list("year_idx").alias("active")
     user_years = dated.select("user_id", "year_idx").distinct().groupBy("user_id").agg(active_years)
     item_years, user_years = concurrently(dated.sparkSession, materialize, [item_years, user_years])
-    # At most 9,999 rows.
-    years = F.broadcast(materialize(_history_before(item_years)))
 
-    views = dated.join(user_years, "user_id").withColumn("target", F.explode("active"))
-    views = views.where(F.col("target") >= F.col("year_idx")).join(years.select("target", "mu"), "target")
-    views = views.join(materialize(_item_effects_before(item_years, years, shrinkage)), ["item_id", "target"], "left")
-    errors = _errors(views, shrinkage).join(years, "target")
+    years, sizes, means = _history(item_years)
+    items = materialize(_item_effects(item_years, years, means, shrinkage))
+    step = F.array_position(years, F.col("target")).cast("int") - 1
+
+    views = join_before_grouping(dated, user_years, "user_id").join(items, "item_id")
+    views = views.withColumn("target", F.explode("active"))
+    views = views.where((F.col("target") >= F.col("year_idx")) & (F.col("target") > F.array_min(years)))
+    views = views.withColumns({"mu": means[step], "b_item": F.col("effects")[step]})
+    errors = _errors(views, shrinkage).withColumns({"n_train": sizes[step], "mu": means[step]})
     return errors.select(F.col("target").alias("year_idx"), "n_train", "n", "n_cold", "mu", "rmse_mean", "rmse")
 
 
+def _history(item_years: DataFrame) -> tuple[Column, Column, Column]:
+    """Arrays of the years with ratings, at most 9,999, and of the number and mean of the ratings before each."""
+    totals = item_years.groupBy("year_idx").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    before = totals.toArrow().to_pandas().set_index("year_idx").sort_index().cumsum().shift(fill_value=0)
+    means = before["total"] / before["n"]
+    return literal_array(before.index, "int"), literal_array(before["n"], "bigint"), literal_array(means)
+
+
+def _item_effects(item_years: DataFrame, years: Column, means: Column, shrinkage: float) -> DataFrame:
+    """Each item's ``effects`` as of the start of each of ``years``; null until it has been rated."""
+
+    def effect(year: Column, mu: Column) -> Column:
+        def sum_before(name: str) -> Column:
+            earlier = F.filter("history", lambda entry: entry["year_idx"] < year)
+            return F.aggregate(earlier[name], F.lit(0.0), lambda total, value: total + value)
+
+        n = sum_before("n")
+        return F.when(F.col("first_year") < year, shrunk_mean(sum_before("total") - n * mu, n, shrinkage))
+
+    history = F.collect_list(F.struct("year_idx", "n", "total")).alias("history")
+    items = over_all_cores(item_years, "item_id").groupBy("item_id").agg(history, F.min("year_idx").alias("first_year"))
+    return items.select("item_id", F.zip_with(years, means, effect).alias("effects"))
+
+
 def _errors(views: DataFrame, shrinkage: float) -> DataFrame:
     """Each target year's errors. One aggregate gives both a user's effect and what it does to their errors."""
     is_held = F.col("year_idx") == F.col("target")
@@ -54,33 +83,3 @@ def _errors(views: DataFrame, shrinkage: float) -> DataFrame:
         F.sqrt(F.sum("mean_squares") / F.sum("n")).alias("rmse_mean"),
         F.sqrt(F.abs(F.sum(squares)) / F.sum("n")).alias("rmse"),
     )
-
-
-def _history_before(item_years: DataFrame) -> DataFrame:
-    """Per ``target`` year but the first: the ``previous`` year with ratings, and ``n_train`` and ``mu`` before it."""
-    years = item_years.groupBy("year_idx").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    in_order = Window.orderBy("year_idx")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    history = years.select(
-        F.col("year_idx").alias("target"),
-        F.lag("year_idx").over(in_order).alias("previous"),
-        F.row_number().over(in_order).alias("step"),
-        F.count("*").over(Window.partitionBy()).cast("int").alias("last_step"),
-        F.sum("n").over(before).alias("n_train"),
-        (F.sum("total").over(before) / F.sum("n").over(before)).alias("mu"),
-    )
-    return history.where(F.col("previous").isNotNull())
-
-
-def _item_effects_before(item_years: DataFrame, years: DataFrame, shrinkage: float) -> DataFrame:
-    """``b_item`` per item and ``target`` year: its running totals hold until it is next rated."""
-    takes_effect = years.select(F.col("previous").alias("year_idx"), "step", "last_step")
-    item = Window.partitionBy("item_id").orderBy("step")
-    running = item_years.join(takes_effect, "year_idx").select(
-        "item_id",
-        F.sum("n").over(item).alias("n"),
-        F.sum("total").over(item).alias("total"),
-        F.sequence("step", F.coalesce(F.lead("step").over(item) - 1, "last_step")).alias("steps"),
-    )
-    targets = running.withColumn("step", F.explode("steps")).join(years.select("step", "target", "mu"), "step")
-    return targets.select("item_id", "target", item_effect(F.col("mu"), shrinkage))

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import over_all_cores
 from halfstar.operators.split import DEFAULT_SEED
 from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import RATING_COLUMNS
 
 RESAMPLES = 1_000
 CONFIDENCE = 0.95
 ROWS_PER_BUCKET = 5_000
 
-_IDENTITY = ("user_id", "item_id", "ts", "rating")
-
 
 def rmse_interval(
     scored: DataFrame, resamples: int = RESAMPLES, confidence: float = CONFIDENCE, seed: int = DEFAULT_SEED
@@ -31,20 +30,20 @@ def rmse_interval(
     The same seed draws the same resamples in any row order.
     """
     error = F.col("prediction") - F.col("rating")
-    rows = scored.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"), F.avg(error * error).alias("square"))
-    rows = materialize(rows)
+    alike = scored.groupBy(F.xxhash64(*RATING_COLUMNS).alias("digest"))
+    rows = materialize(alike.agg(F.count("*").alias("copies"), F.avg(error * error).alias("square")))
     rmse = F.sqrt(F.sum(F.col("copies") * F.col("square")) / F.sum("copies"))
     n_distinct, n, exact = rows.agg(F.count("*"), F.zeroifnull(F.sum("copies")), rmse).collect()[0]
 
     def resample(key: tuple[pa.Scalar], bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by([(name, "ascending") for name in _IDENTITY])
+        bucket = bucket.sort_by("digest")
         random = np.random.default_rng([seed % 2**64, key[0].as_py()])
         times = random.poisson(bucket["copies"].to_numpy(), (resamples, bucket.num_rows))
         squares = np.einsum("ij,j->i", times, bucket["square"].to_numpy())
         return pa.table({"resample": np.arange(resamples), "n": times.sum(axis=1), "squares": squares})
 
     buckets = max(1, math.ceil(n_distinct / ROWS_PER_BUCKET))
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(*_IDENTITY), buckets))
+    bucketed = rows.withColumn("bucket", F.pmod("digest", buckets))
     parts = over_all_cores(bucketed, "bucket").groupBy("bucket")
     parts = parts.applyInArrow(resample, "resample bigint, n bigint, squares double")
     errors = parts.groupBy("resample").agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("n"))).alias("resampled"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import double_array
+from halfstar.functions.arrays import literal_array
 from halfstar.functions.stars import change_in_squares, shrunk_mean
 from halfstar.models.tuning import DEFAULT_GRID, curve_from_squares
 from halfstar.operators.split import DEFAULT_SEED, deal_folds
@@ -46,7 +46,7 @@ def cross_validated_curve(
     by_user = dealt.join(items, "item_id").drop("item_id", "ts").orderBy("user_id", "ticket").drop("ticket")
     parts = by_user.mapInArrow(settle, _PARTS)
     users = parts.groupBy("user_id", "fold", "step").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    b_user = F.zeroifnull(shrunk_mean(F.col("train_sum"), F.col("train_n"), double_array(grid)[F.col("step")]))
+    b_user = F.zeroifnull(shrunk_mean(F.col("train_sum"), F.col("train_n"), literal_array(grid)[F.col("step")]))
     squares = F.col("squares") + change_in_squares(b_user, F.col("n"), F.col("held_sum"))
     return curve_from_squares(users.select("step", F.col("n").cast("bigint"), squares.alias("squares")), grid)
 

@@ -1,7 +1,5 @@
 """Ways to judge a fitted additive model on held-out ratings."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,19 +77,6 @@ def errors_by_novelty(model: EffectsModel, held: DataFrame) -> DataFrame:
     )
 
 
-def errors_by_support(models: Mapping[str, EffectsModel], held: DataFrame) -> DataFrame:
-    """``rmse_<name>`` of models fitted on the same ratings, by the power of ten of ratings that the item had."""
-    scored = held
-    for name, model in models.items():
-        scored = model.predict(scored, unseen="drop").select(*scored.columns, F.col("prediction").alias(name))
-    # Counting digits is exact, unlike the floor of a logarithm.
-    support = F.rpad(F.lit("1"), F.length(F.col("n").cast("string")), "0").cast("bigint")
-    supports = next(iter(models.values())).tables["item"].select("item_id", support.alias("support"))
-    errors = (rmse(F.col(name), F.col("rating")).alias(f"rmse_{name}") for name in models)
-    classes = scored.join(supports, "item_id").groupBy("support")
-    return classes.agg(F.count("*").alias("n"), F.count_distinct("item_id").alias("n_items"), *errors)
-
-
 def ranking_gains(model: EffectsModel, held: DataFrame, depth: int = RANKING_DEPTH) -> DataFrame:
     """``dcg`` and ``ndcg`` of the model's order of each user's held-out items, for users with at least two."""
     gains = held.groupBy("user_id", "item_id").agg(F.avg("rating").alias("gain"))

@@ -14,11 +14,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import dot
 from halfstar.functions.stars import clip
 from halfstar.models.factors import FactorModel
 from halfstar.models.recommend import RECOMMENDATIONS, first_unrated
-from halfstar.operators.joins import cluster_by, over_all_cores
+from halfstar.operators.joins import join_before_grouping, with_catalog
 from halfstar.operators.ranking import top_k_per_group
 from halfstar.operators.split import DEFAULT_SEED
 from halfstar.sources.scratch import materialize
@@ -36,6 +35,7 @@ class _Shortlist(NamedTuple):
 def recommend_by_factors(
     model: FactorModel,
     ratings: DataFrame,
+    catalog: DataFrame,
     k: int = RECOMMENDATIONS,
     taste_groups: int = TASTE_GROUPS,
     shortlist: int = SHORTLIST,
@@ -50,13 +50,15 @@ def recommend_by_factors(
     users = materialize(_with_taken_places(users, shortlists, ratings))
 
     has_room = F.size("taken") <= shortlist - k
-    found = _pick_from_shortlists(users.where(has_room), shortlists, model.baseline.mu, k)
+    titles = F.broadcast(with_catalog(shortlists.select("item_id").distinct(), catalog, ["title"]))
+    found = _pick_from_shortlists(users.where(has_room), shortlists, model.baseline.mu, k).join(titles, "item_id")
     crowded = users.where(~has_room).select("user_id", "n")
     if crowded.count() > 0:
         unrated = first_unrated(crowded, model.factors["item"].select("item_id", "b_item"), ratings, max(k, shortlist))
         scored = model.score(unrated.select("user_id", "item_id")).drop("known")
-        found = found.unionByName(top_k_per_group(scored, "user_id", k, F.desc("score"), "item_id"))
-    return found.select("user_id", "position", "item_id", clip(F.col("score")).alias("prediction"))
+        best = top_k_per_group(scored, "user_id", k, F.desc("score"), "item_id")
+        found = found.unionByName(with_catalog(best, catalog, ["title"]))
+    return found.select("user_id", "position", "item_id", "title", clip(F.col("score")).alias("prediction"))
 
 
 def _with_taste_group(users: DataFrame, groups: int) -> DataFrame:
@@ -71,12 +73,20 @@ def _with_taste_group(users: DataFrame, groups: int) -> DataFrame:
 
 def _shortlists(model: FactorModel, users: DataFrame, length: int) -> DataFrame:
     """The best ``length`` items for the centre of each taste group, with their ``place`` from 0."""
-    centre = F.array(*(F.avg(F.col("user_factors")[place]) for place in range(model.rank)))
-    centres = users.groupBy("taste").agg(centre.alias("centre")).agg(F.collect_list(F.struct("taste", "centre")))
+    means = (F.avg(F.col("user_factors")[place]) for place in range(model.rank))
+    groups = users.groupBy("taste").agg(*means).toArrow().to_pandas().set_index("taste")
+    tastes, centres = groups.index.to_numpy(), groups.to_numpy()
+
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = batch["b_item"].to_numpy() + _affinities(centres, _matrix(batch["item_factors"]))
+            group, _, item = _best_columns(scores, length)
+            found = {"taste": tastes[group], "item_id": batch["item_id"].take(item), "score": scores[group, item]}
+            yield pa.record_batch(found)
+
     items = model.factors["item"]
-    score = (F.col("b_item") + dot("centre", "item_factors", model.rank)).alias("score")
-    scored = over_all_cores(items, "item_id").withColumn("centres", centres.scalar()).select("*", F.inline("centres"))
-    top = top_k_per_group(scored.select("taste", "item_id", score), "taste", length, F.desc("score"), "item_id")
+    scored = items.mapInArrow(contenders, "taste int, item_id bigint, score double")
+    top = top_k_per_group(scored, "taste", length, F.desc("score"), "item_id")
     places = top.select("taste", (F.col("position") - 1).alias("place"), "item_id")
     return items.drop("n").join(F.broadcast(places), "item_id")
 
@@ -85,8 +95,8 @@ def _with_taken_places(users: DataFrame, shortlists: DataFrame, ratings: DataFra
     """Append ``taken``, the places that the user has rated in their shortlist."""
     places = F.broadcast(shortlists.select("taste", "item_id", "place"))
     shortlisted = ratings.join(places.select("item_id"), "item_id", "left_semi")
-    hits = shortlisted.join(users.select("user_id", "taste"), "user_id").join(places, ["taste", "item_id"])
-    taken = cluster_by(hits, "user_id").groupBy("user_id").agg(F.collect_set("place").alias("taken"))
+    hits = join_before_grouping(shortlisted, users.select("user_id", "taste"), "user_id")
+    taken = hits.join(places, ["taste", "item_id"]).groupBy("user_id").agg(F.collect_set("place").alias("taken"))
     return users.join(taken, "user_id", "left").withColumn("taken", F.coalesce("taken", F.array()))
 
 
@@ -107,17 +117,31 @@ def _pick_from_shortlists(users: DataFrame, shortlists: DataFrame, mu: float, k:
 
 
 def _best_unrated(users: pa.RecordBatch, items: _Shortlist, mu: float, k: int) -> pa.RecordBatch:
-    factors = users["user_factors"].flatten().to_numpy().reshape(users.num_rows, -1)
-    scores = mu + users["b_user"].to_numpy()[:, None] + items.effects + np.einsum("uf,if->ui", factors, items.factors)
+    affinities = _affinities(_matrix(users["user_factors"]), items.factors)
+    scores = mu + users["b_user"].to_numpy()[:, None] + items.effects + affinities
     scores[users["taken"].value_parent_indices().to_numpy(), users["taken"].flatten().to_numpy()] = -np.inf
-    places = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    best = np.take_along_axis(scores, places, axis=1)
-    user, position = np.nonzero(np.isfinite(best))
+    user, position, place = _best_columns(scores, k)
     return pa.record_batch(
         {
             "user_id": users["user_id"].take(user),
             "position": (position + 1).astype(np.int32),
-            "item_id": items.item_ids[places[user, position]],
-            "score": best[user, position],
+            "item_id": items.item_ids[place],
+            "score": scores[user, place],
         }
     )
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _affinities(tastes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """All dot products. Unlike ``@``, this starts no threads to compete with the executor's other tasks."""
+    return np.einsum("uf,fi->ui", tastes, np.ascontiguousarray(factors.T))
+
+
+def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position from 0 and column of the ``k`` highest finite scores in each row."""
+    columns = np.argsort(-scores, axis=1)[:, :k]
+    row, position = np.nonzero(np.isfinite(np.take_along_axis(scores, columns, axis=1)))
+    return row, position, columns[row, position]

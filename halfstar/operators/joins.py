@@ -18,6 +18,16 @@ def with_catalog(rows: DataFrame, catalog: DataFrame, columns: Sequence[str] = (
     return rows.join(catalog.select("item_id", *columns), "item_id", "left").select(*rows.columns, *columns)
 
 
+def join_before_grouping(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner lookup whose result will be aggregated by the same ``key``.
+
+    Spark would run that aggregate inside the join's partitions and so refuse to split a hot key.
+    Joining on the key's hash as well gives the aggregate a merge step of its own.
+    """
+    rows, table = (side.withColumn("_hash", F.xxhash64(key)) for side in (rows, table))
+    return rows.join(table, [key, "_hash"]).drop("_hash")
+
+
 def flag_known(rows: DataFrame, held: Column, keys: Sequence[str]) -> DataFrame:
     """The ``held`` rows with ``known``: whether each of their whole-number ``keys`` occurs in a row that is not held.
 

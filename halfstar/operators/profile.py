@@ -175,23 +175,29 @@ def genre_years(dated: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def monthly_trend(dated: DataFrame) -> DataFrame:
-    """Per calendar month: ratings, active users, newcomers, the mean and the mean so far."""
+    """Per calendar month: ratings, active users, newcomers, the mean and the mean so far.
+
+    Both windows hold a row per month, of which the calendar has fewer than 120,000.
+    """
     rows = dated.withColumn("month", F.col("year_idx") * 12 + F.col("month_idx") - 1)
     user_months = rows.groupBy("user_id", "month").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    months = user_months.groupBy("month").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.count("*").alias("n_users")
+    is_first = F.col("month") == F.min("month").over(Window.partitionBy("user_id"))
+    months = user_months.withColumn("is_first", is_first).groupBy("month")
+    months = months.agg(
+        F.sum("n").alias("n"),
+        F.sum("total").alias("total"),
+        F.count("*").alias("n_users"),
+        F.count_if("is_first").alias("new_users"),
     )
-    for key, name in (("user_id", "new_users"), ("item_id", "new_items")):
-        first_months = rows.groupBy(key).agg(F.min("month").alias("month"))
-        months = months.join(first_months.groupBy("month").agg(F.count("*").alias(name)), "month", "left")
-    # One task is enough for this window: the calendar has fewer than 120,000 months.
+    item_starts = rows.groupBy("item_id").agg(F.min("month").alias("month"))
+    months = months.join(item_starts.groupBy("month").agg(F.count("*").alias("new_items")), "month", "left")
     so_far = Window.orderBy("month")
     return months.select(
         F.floor(F.col("month") / 12).cast("int").alias("year_idx"),
         (F.pmod("month", 12) + 1).alias("month_idx"),
         "n",
         "n_users",
-        F.zeroifnull("new_users").alias("new_users"),
+        "new_users",
         F.zeroifnull("new_items").alias("new_items"),
         (F.col("total") / F.col("n")).alias("avg_rating"),
         (F.sum("total").over(so_far) / F.sum("n").over(so_far)).alias("running_avg"),

@@ -43,10 +43,9 @@ def with_time_features(rows: DataFrame) -> DataFrame:
 def audit(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """``check_name`` and ``n`` for each fault that would distort splits and models.
 
-    The log is read once and narrowed to distinct rows, then pairs, then items, so the catalog
-    meets one row per item.
+    Faults of single rows are counted per item, so the catalog meets one row per item.
     """
-    rating, copies = F.col("rating"), F.col("copies")
+    rating, has_item = F.col("rating"), F.col("item_id").isNotNull()
     faults = {
         "rows": F.lit(True),
         **{f"null_{name}": F.col(name).isNull() for name in RATING_COLUMNS},
@@ -54,19 +53,18 @@ def audit(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         "off_step": on_scale(rating) & (rating % STEP != 0),
         "before_1995": F.col("ts") < SERVICE_START,
     }
+    items = ratings.groupBy("item_id").agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
+    items = items.join(catalog.select("item_id", F.lit(True).alias("listed")), "item_id", "left")
+    items = items.withColumn("unlisted_item", F.when(has_item & F.col("listed").isNull(), F.col("rows")))
+
     distinct_rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
     pairs = distinct_rows.groupBy("user_id", "item_id").agg(
-        *(F.sum(F.when(fault, copies)).alias(name) for name, fault in faults.items()),
-        F.sum(copies - 1).alias("repeated_row"),
+        (F.sum("copies") - F.count("*")).alias("repeated_row"),
+        F.when(has_item & F.col("user_id").isNotNull(), F.sum("copies") - 1).alias("repeated_pair"),
     )
-    has_item = F.col("item_id").isNotNull()
-    pairs = pairs.withColumn("repeated_pair", F.when(has_item & F.col("user_id").isNotNull(), F.col("rows") - 1))
+    return _totals(items, [*faults, "unlisted_item"]).union(_totals(pairs, ["repeated_row", "repeated_pair"]))
 
-    checks = [*faults, "repeated_row", "repeated_pair"]
-    items = pairs.groupBy("item_id").agg(*(F.sum(name).alias(name) for name in checks))
-    items = items.join(catalog.select("item_id", F.lit(True).alias("listed")), "item_id", "left")
-    items = items.withColumn("unlisted_item", F.when(has_item & F.col("listed").isNull(), F.col("rows")))
 
-    checks.append("unlisted_item")
-    totals = items.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in checks))
+def _totals(rows: DataFrame, checks: list[str]) -> DataFrame:
+    totals = rows.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in checks))
     return totals.unpivot([], checks, "check_name", "n")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import literal_array
 from halfstar.sources.scratch import materialize
 
 COPIES_PER_ROW = 10_000
@@ -44,7 +45,8 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     for index, first, size in ranges:
         shifts[index] = start - first
         start += size
-    return stored.select(*rows.columns, (F.col("_place") + F.lit(shifts)[F.col("_range")]).alias(name))
+    number = F.col("_place") + literal_array(shifts, "bigint")[F.col("_range")]
+    return stored.select(*rows.columns, number.alias(name))
 
 
 def number_copies(rows: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:

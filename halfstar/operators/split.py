@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import literal_array
 from halfstar.functions.stars import MAX_RATING, MIN_RATING
 from halfstar.operators.joins import flag_known
 from halfstar.operators.quality import with_time_features
@@ -110,7 +111,7 @@ def _draw(rows: DataFrame, share: Fraction, salt: str) -> DataFrame:
     rows = rows.withColumn("stratum", sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0)))
     while (last := _last_winners(rows, len(cuts) + 1, Fraction(str(share)), salt)) is None:
         salt += "+"
-    return rows.withColumn("drawn", _ticket(salt) <= F.lit(last).cast("array<bigint>")[F.col("stratum")])
+    return rows.withColumn("drawn", _ticket(salt) <= literal_array(last, "bigint")[F.col("stratum")])
 
 
 def _cut_points(rows: DataFrame) -> list[float]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import instant
-from halfstar.operators.joins import with_catalog
 from halfstar.operators.pivot import Matrix
 from halfstar.operators.quality import with_time_features
 from halfstar.sources.csv_files import read_csv, write_csv
@@ -25,12 +24,6 @@ def export_matrix(matrix: Matrix, output: str) -> Matrix:
     return replace(matrix, rows=publish_table(matrix.wide(), output, "matrix").toDF(*matrix.rows.columns))
 
 
-def export_recommendations(found: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
-    """Publish each user's recommended items with their titles, and return them as read back."""
-    titled = with_catalog(found, catalog, ["title"]).select("user_id", "position", "item_id", "title", "prediction")
-    return publish_table(titled, output, "recommendations")
-
-
 def store_by_year(ratings: DataFrame, output: str) -> DataFrame:
     """Publish all ``ratings`` with ``rated_at`` and time features, in a folder per ``year_idx``, and return them.
 

@@ -16,7 +16,7 @@ class IncrementalItemEffects:
 
     A batch publishes the new totals together with its name and the ids of the events it added. So
     a batch counts wholly or not at all, a finished batch is skipped, and an event that comes again
-    in any later batch is recognised.
+    in any later batch is recognised. Only batches with overlapping ids are read to find it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,12 +34,19 @@ class IncrementalItemEffects:
         earlier = [version for version in history(self._spark, self._folder) if "batch" in version.properties]
         if any(version.properties["batch"] == batch for version in earlier):
             return
+        first, last = events.agg(F.min("event_id"), F.max("event_id")).collect()[0]
+        if first is None:
+            return
         stored = current(self._spark, self._folder).read("totals")
         fresh = valid_rows(events).select("event_id", "item_id", "rating").distinct()
-        if earlier:
-            seen = reduce(DataFrame.union, (version.read("events") for version in earlier))
-            fresh = fresh.join(seen, "event_id", "left_anti")
-        with publish(self._spark, self._folder, batch=batch) as version:
+        overlapping = [
+            version.read("events")
+            for version in earlier
+            if version.properties["first_event"] <= last and first <= version.properties["last_event"]
+        ]
+        if overlapping:
+            fresh = fresh.join(reduce(DataFrame.union, overlapping), "event_id", "left_anti")
+        with publish(self._spark, self._folder, batch=batch, first_event=first, last_event=last) as version:
             added = item_totals(version.write("events", fresh)).withColumn("n_new", F.col("n"))
             sums = (F.sum(name).alias(name) for name in ("n", "total", "n_new"))
             version.write("totals", stored.unionByName(added).groupBy("item_id").agg(*sums))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models import evaluation
 from halfstar.models.backtest import backtest_by_year
 from halfstar.models.bootstrap import rmse_interval
-from halfstar.models.effects import DEFAULT_SHRINKAGE, fit_effects
+from halfstar.models.effects import fit_effects
+from halfstar.models.tuning import errors_by_support
 from halfstar.queries import sql
 from halfstar.queries.inputs import dated_log, dated_probe, valid_log, valid_probe
-from halfstar.session import concurrently
 
 
 def rmse_with_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,7 @@ FROM scored GROUP BY segment"""
 
 def error_by_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-user model's error with and without shrinkage, from rarely to often rated items."""
-    ratings = valid_log(spark, data_dir)
-    unshrunk, shrunk = concurrently(spark, lambda lam: fit_effects(ratings, "item_user", lam), (0.0, DEFAULT_SHRINKAGE))
-    return evaluation.errors_by_support({"unshrunk": unshrunk, "shrunk": shrunk}, valid_probe(spark, data_dir))
+    return errors_by_support(valid_log(spark, data_dir), valid_probe(spark, data_dir))
 
 
 ERROR_BY_ITEM_SUPPORT_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import double_array
+from halfstar.functions.arrays import literal_array
 from halfstar.functions.stars import rmse, strict_rmse
 from halfstar.models.effects import DEFAULT_SHRINKAGE, fit_effects, item_effect, item_totals, with_item_effects
 from halfstar.models.evaluation import nested_model_errors
@@ -163,7 +163,7 @@ SHRUNK_ITEM_EFFECTS_SQL = f"WITH {sql.fit(sql.valid(), effects=1)} SELECT item_i
 
 def shrinkage_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each value of the grid, the share of its unshrunk effect that the average item keeps."""
-    items = count_by(valid_log(spark, data_dir), "item_id").withColumn("lam", F.explode(double_array(DEFAULT_GRID)))
+    items = count_by(valid_log(spark, data_dir), "item_id").withColumn("lam", F.explode(literal_array(DEFAULT_GRID)))
     return items.groupBy("lam").agg(F.avg(F.col("n") / (F.col("n") + F.col("lam"))).alias("kept_share"))
 
 
@@ -175,7 +175,7 @@ SELECT lam, avg(n / (n + lam)) AS kept_share FROM item_effect GROUP BY lam"""
 def item_effect_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each value of the grid, the least and greatest item effect and their spread."""
     items = with_item_effects(item_totals(valid_log(spark, data_dir)), shrinkage=0.0).drop("b_item")
-    items = items.withColumn("lam", F.explode(double_array(DEFAULT_GRID)))
+    items = items.withColumn("lam", F.explode(literal_array(DEFAULT_GRID)))
     effects = items.select("lam", item_effect(F.col("mu"), F.col("lam"))).groupBy("lam")
     return effects.agg(
         F.min("b_item").alias("minimum"), F.max("b_item").alias("maximum"), F.stddev_pop("b_item").alias("spread")

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import fit_effects
-from halfstar.operators.joins import cluster_by, flag_known, rows_not_in, with_group_size
+from halfstar.operators.joins import cluster_by, flag_known, join_before_grouping, rows_not_in, with_group_size
 from halfstar.queries import all_queries
 
 # Thresholds at which a few hundred thousand rows behave like a table too large to broadcast.
 LIKE_A_LARGE_TABLE = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
@@ -49,6 +50,11 @@ def test_lookups_too_large_to_broadcast_split_their_hot_key(hot_ratings, capsys,
     assert final_plan(job(hot_ratings), capsys).count("SortMergeJoin(skew=true)") == joins
 
 
+def test_a_lookup_is_split_even_ahead_of_an_aggregate_on_its_key(spark, hot_ratings, capsys):
+    joined = join_before_grouping(hot_ratings, spark.range(5000).toDF("user_id"), "user_id")
+    assert "SortMergeJoin(skew=true)" in final_plan(joined.groupBy("user_id").sum("ts"), capsys)
+
+
 def test_clustering_spreads_a_hot_key_even_ahead_of_an_aggregate_on_it(hot_ratings):
     clustered = cluster_by(hot_ratings, "user_id").withColumn("task", F.spark_partition_id())
     users = clustered.groupBy("user_id").agg(F.collect_set("task").alias("tasks"), F.sum("ts"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.effects import DEFAULT_SHRINKAGE
 from halfstar.operators.split import DEFAULT_SEED
 from halfstar.plans import ingest
+from halfstar.plans.merge import CurrentRatings, StoredCatalog
 from halfstar.plans.report import publish_report
 from halfstar.plans.splits import publish_three_way
 from halfstar.plans.study import compare_models, run_study
@@ -29,6 +30,22 @@ def study(spark: SparkSession, folder: str, output: str, seed: int = DEFAULT_SEE
     return run_study(spark, folder, output, seed)
 
 
+def merge_ratings(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Merge the feed into the stored current ratings, which start from the log."""
+    ratings = CurrentRatings(spark, output)
+    ratings.start(load(spark, data, "ratings"))
+    ratings.merge_feed(load(spark, data, "rating_feed"))
+    return ratings.read()
+
+
+def merge_catalog(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Merge the delivered catalog lines into the stored catalog."""
+    catalog = StoredCatalog(spark, output)
+    catalog.start(load(spark, data, "movies"))
+    catalog.merge_lines(load(spark, data, "movie_lines"))
+    return catalog.read().groupBy("change").count()
+
+
 def report(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Write the tables of the exploratory report."""
     return publish_report(load(spark, data, "ratings"), load(spark, data, "movies"), output)
@@ -69,6 +86,28 @@ def watch_files(spark: SparkSession, folder: str, output: str, interval: str = "
     return ingest.file_accounts(feed.watch_rating_files(spark, folder, output, interval).result())
 
 
+def track_items(spark: SparkSession, data: str, output: str, interval: str = "") -> DataFrame:
+    """Keep each item's count and mean current from the feed."""
+    events = load_stream(spark, data, "rating_feed")
+    return feed.track_items(events, load(spark, data, "movies"), output, interval).result()
+
+
+def track_days(spark: SparkSession, data: str, output: str, interval: str = "") -> DataFrame:
+    """Keep each day's distribution of stars current from the feed."""
+    return feed.track_daily_stars(load_stream(spark, data, "rating_feed"), output, interval).result()
+
+
+def track_users(spark: SparkSession, data: str, model: str, output: str, interval: str = "") -> DataFrame:
+    """Keep a stored model's user effects current from the feed."""
+    return serving.track_users(load_stream(spark, data, "rating_feed"), model, output, interval).result()
+
+
+def match_outcomes(spark: SparkSession, data: str, output: str, interval: str = "") -> DataFrame:
+    """Match requests with the ratings that follow within a day."""
+    requests, events = load_stream(spark, data, "score_requests"), load_stream(spark, data, "rating_feed")
+    return serving.match_outcomes(requests, events, output, interval).result()
+
+
 def serve(spark: SparkSession, data: str, model: str, output: str, interval: str = "") -> DataFrame:
     """Answer the stream of requests with a stored model."""
     return serving.answer_requests(load_stream(spark, data, "score_requests"), model, output, interval).result()
@@ -84,6 +123,8 @@ JOBS = (
     ingest.ingest_ratings,
     ingest.ingest_catalog,
     ingest.ingest_archives,
+    merge_ratings,
+    merge_catalog,
     report,
     split,
     leaderboard,
@@ -92,6 +133,10 @@ JOBS = (
     score,
     query,
     watch_files,
+    track_items,
+    track_days,
+    track_users,
+    match_outcomes,
     serve,
     monitor,
 )

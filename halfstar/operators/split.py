@@ -107,9 +107,10 @@ def _hold_out(rows: DataFrame, share: Fraction, salt: str, keys: Sequence[str])
 def _draw(rows: DataFrame, share: Fraction, salt: str) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError(f"the share must lie above 0 and not above 1, but is {share}")
+    exact_share = Fraction(share).limit_denominator()
     cuts = _cut_points(rows)
     rows = rows.withColumn("stratum", sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0)))
-    while (last := _last_winners(rows, len(cuts) + 1, Fraction(str(share)), salt)) is None:
+    while (last := _last_winners(rows, len(cuts) + 1, exact_share, salt)) is None:
         salt += "+"
     return rows.withColumn("drawn", _ticket(salt) <= literal_array(last, "bigint")[F.col("stratum")])
 
@@ -122,19 +123,20 @@ def _cut_points(rows: DataFrame) -> list[float]:
 def _last_winners(rows: DataFrame, strata: int, share: Fraction, salt: str) -> list[int] | None:
     """Each stratum's highest winning ticket, or None in the rare case that a loser holds the same one."""
 
-    def cut(n: int) -> tuple[int, int]:
-        quota = math.ceil(n * share)
-        return quota - 1, quota
+    def last_winner_and_first_loser(n: Column) -> list[Column]:
+        quota = F.call_function("div", n * share.numerator + share.denominator - 1, F.lit(share.denominator))
+        return [quota - 1, quota]
 
     tickets = rows.select(F.col("stratum").alias("group"), _ticket(salt).cast("double").alias("value"))
     # Tickets are uniform, so in a large stratum the last winner lies close to the share itself.
     guess = ((share - TICKET_MARGIN) * 2**TICKET_BITS, (share + TICKET_MARGIN) * 2**TICKET_BITS)
     last = [-1] * strata
-    for stratum, found in order_statistics(tickets, [guess] * strata, cut, TICKET_BUCKETS).items():
-        winner, loser = (found.at.get(rank) for rank in cut(found.n))
-        if winner == loser:
+    cuts = order_statistics(tickets, [guess] * strata, last_winner_and_first_loser, TICKET_BUCKETS)
+    for stratum, cut in cuts.items():
+        quota = math.ceil(cut.n * share)
+        if cut.at[quota - 1] == cut.at.get(quota):
             return None
-        last[stratum] = int(winner)
+        last[stratum] = int(cut.at[quota - 1])
     return last
 
 

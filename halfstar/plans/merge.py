@@ -23,26 +23,24 @@ class CurrentRatings:
         self._ratings = KeyedTable(spark, f"{folder}/ratings", _PAIR)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["event_id"])
 
-    def merge_log(self, ratings: DataFrame) -> None:
-        """Merge the valid rows of a rating log."""
-        self._merge(valid_rows(ratings).withColumn("event_id", F.lit(None).cast("bigint")))
+    def start(self, ratings: DataFrame) -> None:
+        """Store the current ratings of a log, unless that has been done."""
+        if not self._ratings.exists():
+            self._store_winners(valid_rows(ratings).withColumn("event_id", F.lit(None).cast("bigint")))
 
     def merge_feed(self, events: DataFrame) -> None:
-        """Merge the valid events and quarantine the others."""
+        """Merge the valid events and quarantine the others. Only pairs with an event are written again."""
         self.quarantine.upsert(invalid_rows(events).distinct())
-        self._merge(valid_rows(events))
+        valid = valid_rows(events).select(*RATING_COLUMNS, "event_id")
+        contested = self._ratings.read().join(valid.select(*_PAIR).distinct(), _PAIR, "left_semi")
+        self._store_winners(valid.unionByName(contested))
 
     def read(self) -> DataFrame:
         """The current ratings, with their ``source``: ``feed`` or ``log``."""
         source = F.when(F.col("event_id").isNull(), "log").otherwise("feed")
         return self._ratings.read().select(*RATING_COLUMNS, source.alias("source"))
 
-    def _merge(self, rows: DataFrame) -> None:
-        """Only stored rows that a new row competes with are regrouped and written again."""
-        rivals = rows.select(*RATING_COLUMNS, "event_id")
-        if self._ratings.exists():
-            contested = self._ratings.read().join(rivals.select(*_PAIR).distinct(), _PAIR, "left_semi")
-            rivals = rivals.unionByName(contested)
+    def _store_winners(self, rivals: DataFrame) -> None:
         # The log's null event_id sorts below every event.
         winners = rivals.groupBy(*_PAIR).agg(F.max(F.struct("ts", "event_id", "rating")).alias("winner"))
         self._ratings.upsert(winners.select(*_PAIR, "winner.*"))
@@ -55,9 +53,10 @@ class StoredCatalog:
         self._entries = KeyedTable(spark, f"{folder}/catalog", ["item_id"])
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_name", "line_id"])
 
-    def store(self, catalog: DataFrame) -> None:
-        """Store entries as they are; they count as ``unchanged``."""
-        self._entries.upsert(catalog.select("item_id", "title", "genres", F.lit("unchanged").alias("change")))
+    def start(self, catalog: DataFrame) -> None:
+        """Store ``catalog``, with every entry ``unchanged``, unless a catalog has been stored already."""
+        if not self._entries.exists():
+            self._entries.upsert(catalog.select("item_id", "title", "genres", F.lit("unchanged").alias("change")))
 
     def merge_lines(self, lines: DataFrame) -> None:
         """Apply each item's last line where it differs from the stored entry; quarantine lines without an id."""

@@ -76,7 +76,7 @@ SELECT item_id, title, genres, n, avg_rating FROM {sql.stats('item_id')} LEFT JO
 def merge_feed_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each item, once the feed has been merged into the stored log."""
     ratings = CurrentRatings(spark, new_folder(spark, "current-ratings"))
-    ratings.merge_log(load(spark, data_dir, "ratings"))
+    ratings.start(load(spark, data_dir, "ratings"))
     ratings.merge_feed(load(spark, data_dir, "rating_feed"))
     return ratings.read()
 
@@ -91,7 +91,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, sourc
 def merge_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog once the delivered catalog lines have been merged into it, with what changed."""
     stored = StoredCatalog(spark, new_folder(spark, "catalog"))
-    stored.store(catalog(spark, data_dir))
+    stored.start(catalog(spark, data_dir))
     stored.merge_lines(load(spark, data_dir, "movie_lines"))
     return stored.read()
 

@@ -23,8 +23,12 @@ SCHEMAS = {
     "rating_archives": "archive_id bigint, file_name string, content binary",
 }
 
-# A stream takes in about this much per batch, which bounds what a hot key can put on one task.
-BATCH_BYTES = 2 * 1024**3
+STREAM_OPTIONS = {
+    # The size of a batch bounds what a hot key can put on one task.
+    "maxBytesPerTrigger": str(2 * 1024**3),
+    # By default, a file that lands with a modification time over a week old would be skipped.
+    "maxFileAge": "36500d",
+}
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,9 +36,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the same table as a stream that picks up files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -12,7 +12,7 @@ from halfstar.functions.fields import (
     split_fixed,
 )
 from halfstar.sources import files
-from halfstar.sources.tables import BATCH_BYTES
+from halfstar.sources.tables import STREAM_OPTIONS
 
 # The names under which deliveries hold their two kinds of file.
 RATINGS_FILE = "ratings.dat"
@@ -38,9 +38,9 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return text.select(line_id.alias("line_id"), file_name, "line")
 
 
-def stream_lines(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``file_name`` and ``line`` of the same files, as a stream that picks them up as they land."""
-    text = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **_OPTIONS).text(folder)
+    text = spark.readStream.options(**STREAM_OPTIONS, **_OPTIONS).text(folder)
     named = text.where(_is_called(spark, folder, name))
     return named.select(relative_path(spark, folder).alias("file_name"), F.col("value").alias("line"))
 

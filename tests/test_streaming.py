@@ -1,5 +1,6 @@
 """Each stream gets its input in pieces and out of order, is stopped in between, and replays a batch."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -83,13 +84,14 @@ def test_outcomes_match_whichever_side_comes_first(awkward_dir, run_in_pieces):
     assert_matches_sql(result, streams.STREAM_REQUEST_OUTCOMES_SQL, awkward_dir)
 
 
-def test_rating_files_are_loaded_once_as_they_land(spark, tmp_path):
+def test_rating_files_are_loaded_once_as_they_land_however_old(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     write_lines(folder / "b" / "ratings.dat", RATING_LINES)
     write_lines(folder / "b" / "notes.txt", ["1::1::1::1"])
     watch_rating_files(spark, str(folder), output).result()
     forget_last_commit(output)
     write_lines(folder / "a" / "ratings.dat", ["1::2::3::x"])
+    os.utime(folder / "a" / "ratings.dat", (10**9, 10**9))
     judged = watch_rating_files(spark, str(folder), output).result()
 
     n_bad = len(RATING_LINES) - 4

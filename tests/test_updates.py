@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, rows_of
 
 def test_the_feed_may_be_merged_in_overlapping_pieces_newest_first(spark, awkward_dir, tmp_path):
     feed, ratings = load(spark, awkward_dir, "rating_feed"), CurrentRatings(spark, str(tmp_path))
-    ratings.merge_log(load(spark, awkward_dir, "ratings"))
+    ratings.start(load(spark, awkward_dir, "ratings"))
     for piece in ("event_id >= 100", "event_id < 200", "event_id >= 100"):
         ratings.merge_feed(feed.where(piece))
     assert_matches_sql(ratings.read(), MERGE_FEED_INTO_RATINGS_SQL, awkward_dir)
@@ -23,8 +23,8 @@ def test_the_feed_may_be_merged_in_overlapping_pieces_newest_first(spark, awkwar
 
 def test_merging_catalog_lines_again_changes_nothing(spark, awkward_dir, tmp_path):
     catalog = StoredCatalog(spark, str(tmp_path))
-    catalog.store(load(spark, awkward_dir, "movies"))
     for _ in range(2):
+        catalog.start(load(spark, awkward_dir, "movies"))
         catalog.merge_lines(load(spark, awkward_dir, "movie_lines"))
     assert_matches_sql(catalog.read(), MERGE_MOVIE_CATALOG_SQL, awkward_dir)
     assert rows_of(catalog.quarantine.read(), "line") == [("",), ("\r",), ("x::Bad::Drama",)]

@@ -31,6 +31,8 @@ TEST_KEYS = ("user_id", "item_id", "year_idx", "month_idx")
 
 # Tickets are whole numbers that a double holds exactly.
 TICKET_BITS = 53
+
+# Tickets are uniform, so the search for a stratum's last winner starts in a narrow band around the share itself.
 TICKET_MARGIN = 0.01
 TICKET_BUCKETS = 16_384
 
@@ -128,7 +130,6 @@ def _last_winners(rows: DataFrame, strata: int, share: Fraction, salt: str) -> l
         return [quota - 1, quota]
 
     tickets = rows.select(F.col("stratum").alias("group"), _ticket(salt).cast("double").alias("value"))
-    # Tickets are uniform, so in a large stratum the last winner lies close to the share itself.
     guess = ((share - TICKET_MARGIN) * 2**TICKET_BITS, (share + TICKET_MARGIN) * 2**TICKET_BITS)
     last = [-1] * strata
     cuts = order_statistics(tickets, [guess] * strata, last_winner_and_first_loser, TICKET_BUCKETS)

@@ -68,10 +68,10 @@ def components(ratings: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Da
         n_edges = edges.count()
         if n_edges == 0:
             break
-        leaders = materialize(_leaders(edges, math.ceil(n_edges / edges_per_shard), step))
-        merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+        leaders = materialize(shard_leaders(edges, math.ceil(n_edges / edges_per_shard), step))
+        merged = follow(follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        totals = _add_up(_follow(nodes, "node", leaders))
+        totals = _add_up(follow(nodes, "node", leaders))
         nodes, edges = concurrently(ratings.sparkSession, materialize, [totals, merged])
     return nodes.drop("node")
 
@@ -97,7 +97,7 @@ def _peel(shard: pa.Table, min_degree: int) -> pa.Table:
     return shard.select(["user_id", "item_id"]).take(alive)
 
 
-def _leaders(edges: DataFrame, shards: int, step: int) -> DataFrame:
+def shard_leaders(edges: DataFrame, shards: int, step: int) -> DataFrame:
     """For each ``member``, the node of least random priority that any one shard connects it to.
 
     Fresh priorities in each step shrink even a bare chain by a constant share per step.
@@ -109,23 +109,27 @@ def _leaders(edges: DataFrame, shards: int, step: int) -> DataFrame:
 
 
 def _local_leaders(shard: pa.Table) -> pa.Table:
-    """Union-find on arrays, with the nodes numbered by priority: hook roots onto lower ones, then flatten."""
+    """Union-find inside one shard, with the nodes numbered by priority."""
     ends = np.concatenate([shard["a"].to_numpy(), shard["b"].to_numpy()])
     nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
     priorities = np.concatenate([shard["priority_a"].to_numpy(), shard["priority_b"].to_numpy()])[first]
     order = np.argsort(priorities)
     nodes, priorities = nodes[order], priorities[order]
-    left, right = np.argsort(order)[index].reshape(2, -1)
+    root = least_connected(len(nodes), *np.argsort(order)[index].reshape(2, -1))
+    return pa.table({"member": nodes, "leader": nodes[root], "priority": priorities[root]})
+
 
-    root = np.arange(len(nodes))
+def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node, the least one that links connect it to. Roots are hooked onto lower ones, then flattened."""
+    root = np.arange(n_nodes)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root[root] != root).any():
             root = root[root]
-    return pa.table({"member": nodes, "leader": nodes[root], "priority": priorities[root]})
+    return root
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its leader, if it has one."""
     joined = rows.join(leaders.withColumnRenamed("member", column), column, "left")
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")

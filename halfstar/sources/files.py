@@ -68,6 +68,12 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_scratch_table(spark: SparkSession, path: str) -> None:
+    """Remove a table that this application wrote into its own scratch folder."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,6 +3,7 @@
 import re
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from halfstar.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +33,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which lasts as long as the application.
+    """Compute ``rows`` once into a scratch table, which lasts until it is released or the application ends.
 
     This cuts the lineage and survives the loss of executors. It also makes ``rows`` a safe lookup
     table: Spark knows the size of the files, so it broadcasts them only below its threshold, and
@@ -43,4 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
         _scratch_folders[parent] = files.make_scratch_folder(spark, parent)
     path = f"{_scratch_folders[parent]}/{uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Anything not returned by ``materialize`` is left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            files.remove_scratch_table(table.sparkSession, path)

@@ -58,7 +58,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Spans are ordered by start, then by rule; those of different rules may overlap. A null or empty
     text has none. Rows without an id are ignored, repeated ids count once.
     """
-    return scan_index(_index_for(docs, rules), rules)
+    return scan_index(_index_for(docs.select("doc_id", "text"), rules), rules)
 
 
 def scan_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

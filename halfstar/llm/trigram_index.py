@@ -57,21 +57,22 @@ def build_index(docs: DataFrame, trigrams: Collection[bytes] | None = None) -> D
     """
     limit_batch_bytes(docs.sparkSession)
     docs = one_row_per_id(docs).withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    rows = docs.select(F.struct("*").alias("document"))
     codes = slice(None) if trigrams is None else [int.from_bytes(trigram) for trigram in trigrams]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(2**24, bool)
         wanted[codes] = True
         for batch in batches:
-            texts = batch["text"].fill_null("").cast(pa.binary()).to_pylist()
+            texts = batch["document"].field("text").fill_null("").cast(pa.binary()).to_pylist()
             starts = range(0, len(texts), SEGMENT_DOCUMENTS)
             keys, sets = zip(*(_postings(texts[start : start + SEGMENT_DOCUMENTS], wanted) for start in starts))
             postings = pa.MapArray.from_arrays(np.cumsum([0, *map(len, keys)]), np.hstack(keys), np.hstack(sets))
-            documents = pa.ListArray.from_arrays([*starts, len(texts)], batch.to_struct_array())
+            documents = pa.ListArray.from_arrays([*starts, len(texts)], batch["document"])
             yield pa.record_batch([documents, postings], names=["documents", "postings"])
 
     schema = StructType().add("documents", ArrayType(docs.schema)).add("postings", MapType(IntegerType(), LongType()))
-    return docs.mapInArrow(index, schema)
+    return rows.mapInArrow(index, schema)
 
 
 def search(index: DataFrame, queries: Sequence[Query]) -> DataFrame:

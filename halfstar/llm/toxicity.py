@@ -54,10 +54,13 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn ``labels`` (``doc_id``, ``label``) from the texts. Null labels are ignored."""
+    """Learn ``labels`` (``doc_id``, ``label``) from the texts.
+
+    Null labels are ignored. Without any toxic example, every score is 0.
+    """
     drawn = materialize(labelled_sample(document_texts(docs), labels, training.max_rows))
     n_rows, n_toxic = drawn.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    base_rate = (n_toxic + 0.5) / (n_rows + 2)
+    base_rate = n_toxic / (n_rows + 1)
     if n_toxic in (0, n_rows):
         return ToxicityModel(base_rate)
 

@@ -25,7 +25,7 @@ SECOND_PERSON = frozenset("you your yours yourself u ur tu toi vous du dich dir
 # Digits and signs that are written in place of letters.
 STAND_INS = str.maketrans("013457@$!", "oieastasi")
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(3, 9)
 NEARBY_WORDS = 4
 
 PUNCTUATION = string.punctuation.encode()
@@ -56,8 +56,8 @@ def words_of(text: bytes) -> list[str]:
 
 
 def terms_of(word: str) -> list[str]:
-    """The entries of a learned lexicon that would match a word: the word itself, and its stems, marked by a dash."""
-    return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if len(word) >= length)]
+    """The entries of a learned lexicon that would match a word: itself, and its shorter beginnings with a dash."""
+    return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if len(word) > length)]
 
 
 def family_of(words: list[str]) -> int:

@@ -11,6 +11,7 @@ Numbers = TypeVar("Numbers", Column, np.ndarray)
 MIN_RATING = 0.5
 MAX_RATING = 5.0
 STEP = 0.5
+LIKED_RATING = 4.0
 HALF_STARS = tuple(STEP * steps for steps in range(1, 11))
 
 # Scores are compared at this precision, so that the order of summation cannot decide a tie.

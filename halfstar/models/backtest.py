@@ -57,7 +57,8 @@ def _item_effects(item_years: DataFrame, years: Column, means: Column, shrinkage
         return F.when(F.col("first_year") < year, shrunk_mean(sum_before("total") - n * mu, n, shrinkage))
 
     history = F.collect_list(F.struct("year_idx", "n", "total")).alias("history")
-    items = over_all_cores(item_years, "item_id").groupBy("item_id").agg(history, F.min("year_idx").alias("first_year"))
+    by_item = over_all_cores(item_years, item_years.count(), "item_id").groupBy("item_id")
+    items = by_item.agg(history, F.min("year_idx").alias("first_year"))
     return items.select("item_id", F.zip_with(years, means, effect).alias("effects"))
 
 

@@ -44,7 +44,7 @@ def rmse_interval(
 
     buckets = max(1, math.ceil(n_distinct / ROWS_PER_BUCKET))
     bucketed = rows.withColumn("bucket", F.pmod("digest", buckets))
-    parts = over_all_cores(bucketed, "bucket").groupBy("bucket")
+    parts = over_all_cores(bucketed, n_distinct, "bucket").groupBy("bucket")
     parts = parts.applyInArrow(resample, "resample bigint, n bigint, squares double")
     errors = parts.groupBy("resample").agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("n"))).alias("resampled"))
     tail = (1 - confidence) / 2

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +11,9 @@ from halfstar.operators.joins import with_catalog
 from halfstar.operators.solver import conjugate_gradient
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import current, publish
-from halfstar.sources.tables import small_table
 
-# Up to this many genres the normal equations are collected and solved directly; beyond it, iteratively.
-DIRECT_GENRES = 90
-TOLERANCE = 1e-9
+# No weight is further than this from the exact solution.
+MAX_ERROR = 1e-3
 
 
 @dataclass(frozen=True)
@@ -47,12 +44,15 @@ class GenreModel:
 
 
 def fit_genres(
-    ratings: DataFrame, catalog: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE, direct_genres: int = DIRECT_GENRES
+    ratings: DataFrame, catalog: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE, max_error: float = MAX_ERROR
 ) -> GenreModel:
     """Minimise the squared errors plus ``shrinkage`` times the squared weights, with ``mu`` held fixed.
 
-    The ratings are read once and reduced to a row per distinct combination of genres.
+    The ratings are read once and reduced to a row per distinct combination of genres, on which
+    conjugate gradients run. Pairs of genres are never formed, so there may be any number of them.
     """
+    if shrinkage <= 0:
+        raise ValueError("without positive shrinkage the weights are not unique")
     items = with_catalog(item_totals(ratings), catalog, ["genres"])
     mixes = items.groupBy(F.sort_array(genre_list(F.col("genres"))).alias("labels"))
     mixes = materialize(mixes.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
@@ -60,25 +60,6 @@ def fit_genres(
     deviation = F.col("total") - F.col("n") * F.lit(mu).cast("double")
     members = mixes.select("labels", "n", deviation.alias("deviation"), F.explode("labels").alias("genre"))
 
-    genres = [row.genre for row in members.select("genre").distinct().limit(direct_genres + 1).collect()]
-    if len(genres) <= direct_genres:
-        return GenreModel(mu, _solve_directly(members, genres, shrinkage))
-    return GenreModel(mu, _solve_iteratively(members, shrinkage))
-
-
-def _solve_directly(members: DataFrame, genres: list[str], shrinkage: float) -> DataFrame:
-    shared = F.array(*(F.sum(F.col("n") * F.array_contains("labels", genre).cast("int")) for genre in genres))
-    equations = members.groupBy("genre").agg(
-        F.sum("n").alias("n"), F.sum("deviation").alias("rhs"), shared.alias("shared")
-    )
-    rows = sorted(equations.collect(), key=lambda row: genres.index(row.genre))
-    matrix = np.array([row.shared for row in rows]).reshape(len(rows), len(rows)) + shrinkage * np.eye(len(rows))
-    weights = np.linalg.solve(matrix, [row.rhs for row in rows])
-    solved = [(row.genre, row.n, weight) for row, weight in zip(rows, weights)]
-    return small_table(members.sparkSession, solved, "genre string, n bigint, weight double")
-
-
-def _solve_iteratively(members: DataFrame, shrinkage: float) -> DataFrame:
     system = members.groupBy("genre").agg(F.sum("n").alias("n"), F.sum("deviation").alias("rhs"))
     system = system.withColumns({"own": F.lit(float(shrinkage)), "diagonal": F.col("n") + shrinkage})
 
@@ -86,5 +67,7 @@ def _solve_iteratively(members: DataFrame, shrinkage: float) -> DataFrame:
         sums = members.join(vector, "genre").groupBy("labels").agg(F.sum(F.col("n") * F.col("value")).alias("sum"))
         return sums.withColumn("genre", F.explode("labels")).groupBy("genre").agg(F.sum("sum").alias("product"))
 
-    solution = conjugate_gradient(system, "genre", through_mixes, TOLERANCE)
-    return solution.values.select("genre", "n", F.col("x").alias("weight"))
+    # The error is at most the residual's length over the shrinkage, and each residual is a change times its diagonal.
+    scale = system.agg(F.sqrt(F.sum(F.pow("diagonal", 2)))).first()[0] or shrinkage
+    solution = conjugate_gradient(system, "genre", through_mixes, max_error * shrinkage / scale)
+    return GenreModel(mu, solution.values.select("genre", "n", F.col("x").alias("weight")))

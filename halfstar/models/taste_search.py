@@ -1,35 +1,36 @@
-"""An approximate search for each user's best items under a factor model.
+"""A search for each user's best items under a factor model, without scoring the whole catalog.
 
-Users are clustered by taste. The whole catalog is scored once per cluster, and each user is then
-scored exactly on their cluster's shortlist. The work grows with users plus items, not their product.
+An item's appeal to a user is its effect plus the product of their vectors, which is at most the
+product of their lengths. All items are ordered by the most that they could appeal to a typical
+user and cut into cells of a fixed size. A user probes the cells in that order, until no later item
+could beat the worst one on their list by more than a tolerance. Most stop after the first cell;
+someone who has rated much of it, or has an unusual taste, simply goes on.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import dot
 from halfstar.functions.stars import clip
 from halfstar.models.factors import FactorModel
-from halfstar.models.recommend import RECOMMENDATIONS, first_unrated
-from halfstar.operators.joins import join_before_grouping, with_catalog
-from halfstar.operators.ranking import top_k_per_group
-from halfstar.operators.split import DEFAULT_SEED
+from halfstar.models.recommend import RECOMMENDATIONS
+from halfstar.operators.joins import over_all_cores, with_catalog
+from halfstar.operators.ranking import number_rows, top_k_per_group
 from halfstar.sources.scratch import materialize
 
-TASTE_GROUPS = 64
-SHORTLIST = 200
+CELL_ITEMS = 512
+USERS_PER_TASK = 4_096
 
+# In stars. At 0 the search is exact.
+TOLERANCE = 0.01
 
-class _Shortlist(NamedTuple):
-    item_ids: np.ndarray
-    effects: np.ndarray
-    factors: np.ndarray
+# Each step probes this many times the cells of all steps before it.
+GROWTH = 3
 
 
 def recommend_by_factors(
@@ -37,111 +38,88 @@ def recommend_by_factors(
     ratings: DataFrame,
     catalog: DataFrame,
     k: int = RECOMMENDATIONS,
-    taste_groups: int = TASTE_GROUPS,
-    shortlist: int = SHORTLIST,
+    tolerance: float = TOLERANCE,
+    cell_items: int = CELL_ITEMS,
 ) -> DataFrame:
-    """About the ``k`` best unrated items of each user, by a stored model that was fitted on ``ratings``.
+    """Each user's ``k`` best unrated items, or all if fewer, by a stored model that was fitted on ``ratings``.
 
-    A user who has rated nearly all of their ``shortlist`` is scored instead on as many of the
-    generally best items that they have not rated, so nobody goes short.
+    No item that is left out scores more than ``tolerance`` above one that is listed.
     """
-    users = materialize(_with_taste_group(model.factors["user"], taste_groups))
-    shortlists = materialize(_shortlists(model, users, shortlist))
-    users = materialize(_with_taken_places(users, shortlists, ratings))
-
-    has_room = F.size("taken") <= shortlist - k
-    titles = F.broadcast(with_catalog(shortlists.select("item_id").distinct(), catalog, ["title"]))
-    found = _pick_from_shortlists(users.where(has_room), shortlists, model.baseline.mu, k).join(titles, "item_id")
-    crowded = users.where(~has_room).select("user_id", "n")
-    if crowded.count() > 0:
-        unrated = first_unrated(crowded, model.factors["item"].select("item_id", "b_item"), ratings, max(k, shortlist))
-        scored = model.score(unrated.select("user_id", "item_id")).drop("known")
-        best = top_k_per_group(scored, "user_id", k, F.desc("score"), "item_id")
-        found = found.unionByName(with_catalog(best, catalog, ["title"]))
-    return found.select("user_id", "position", "item_id", "title", clip(F.col("score")).alias("prediction"))
-
-
-def _with_taste_group(users: DataFrame, groups: int) -> DataFrame:
-    first_factor = F.col("user_factors")[0]
-    tastes_differ = users.agg(F.min(first_factor) < F.max(first_factor)).collect()[0][0]
-    if not tastes_differ:
-        return users.withColumn("taste", F.lit(0))
-    points = users.withColumn("features", array_to_vector("user_factors"))
-    k_means = KMeans(k=groups, predictionCol="taste", initSteps=1, maxIter=4, seed=DEFAULT_SEED)
-    return k_means.fit(points).transform(points).drop("features")
-
-
-def _shortlists(model: FactorModel, users: DataFrame, length: int) -> DataFrame:
-    """The best ``length`` items for the centre of each taste group, with their ``place`` from 0."""
-    means = (F.avg(F.col("user_factors")[place]) for place in range(model.rank))
-    groups = users.groupBy("taste").agg(*means).toArrow().to_pandas().set_index("taste")
-    tastes, centres = groups.index.to_numpy(), groups.to_numpy()
-
-    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = batch["b_item"].to_numpy() + _affinities(centres, _matrix(batch["item_factors"]))
-            group, _, item = _best_columns(scores, length)
-            found = {"taste": tastes[group], "item_id": batch["item_id"].take(item), "score": scores[group, item]}
-            yield pa.record_batch(found)
-
-    items = model.factors["item"]
-    scored = items.mapInArrow(contenders, "taste int, item_id bigint, score double")
-    top = top_k_per_group(scored, "taste", length, F.desc("score"), "item_id")
-    places = top.select("taste", (F.col("position") - 1).alias("place"), "item_id")
-    return items.drop("n").join(F.broadcast(places), "item_id")
-
-
-def _with_taken_places(users: DataFrame, shortlists: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Append ``taken``, the places that the user has rated in their shortlist."""
-    places = F.broadcast(shortlists.select("taste", "item_id", "place"))
-    shortlisted = ratings.join(places.select("item_id"), "item_id", "left_semi")
-    hits = join_before_grouping(shortlisted, users.select("user_id", "taste"), "user_id")
-    taken = hits.join(places, ["taste", "item_id"]).groupBy("user_id").agg(F.collect_set("place").alias("taken"))
-    return users.join(taken, "user_id", "left").withColumn("taken", F.coalesce("taken", F.array()))
-
-
-def _pick_from_shortlists(users: DataFrame, shortlists: DataFrame, mu: float, k: int) -> DataFrame:
-    """Each user's ``k`` best free places. Every task gets all shortlists: groups times length rows, at any scale."""
-    by_taste = {
-        taste: _Shortlist(items["item_id"].to_numpy(), items["b_item"].to_numpy(), np.stack(items["item_factors"]))
-        for taste, items in shortlists.toArrow().to_pandas().sort_values("place").groupby("taste")
-    }
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tastes = batch["taste"].to_numpy()
-            for taste in np.unique(tastes):
-                yield _best_unrated(batch.filter(tastes == taste), by_taste[taste], mu, k)
-
-    return users.mapInArrow(pick, "user_id bigint, position int, item_id bigint, score double")
-
-
-def _best_unrated(users: pa.RecordBatch, items: _Shortlist, mu: float, k: int) -> pa.RecordBatch:
-    affinities = _affinities(_matrix(users["user_factors"]), items.factors)
-    scores = mu + users["b_user"].to_numpy()[:, None] + items.effects + affinities
-    scores[users["taken"].value_parent_indices().to_numpy(), users["taken"].flatten().to_numpy()] = -np.inf
-    user, position, place = _best_columns(scores, k)
-    return pa.record_batch(
-        {
-            "user_id": users["user_id"].take(user),
-            "position": (position + 1).astype(np.int32),
-            "item_id": items.item_ids[place],
-            "score": scores[user, place],
-        }
+    users, items = (
+        model.factors[side].withColumn("length", F.sqrt(dot(f"{side}_factors", f"{side}_factors", model.rank)))
+        for side in ("user", "item")
+    )
+    typical = users.agg(F.avg("length")).first()[0] or 1.0
+    items = items.withColumn("promise", F.col("b_item") + typical * F.col("length"))
+    items = number_rows(items, "place", F.desc("promise"), "item_id")
+    items = items.withColumn("cell", F.expr(f"place div {cell_items}"))
+    rated = ratings.join(items.select("item_id", "cell"), "item_id")
+    n_cells = math.ceil(items.count() / cell_items)
+
+    lists, carried, first = [], [], 0
+    while not lists or not users.isEmpty():
+        cells = range(first, max(1, min((GROWTH + 1) * first, n_cells)))
+        found = reduce(DataFrame.unionByName, [_probe(users, items, rated, cells, k), *carried])
+        best = materialize(top_k_per_group(found, "user_id", k, F.desc("appeal"), "item_id"))
+        if cells.stop >= n_cells:
+            lists.append(best)
+            break
+        worst = users.join(best.where(F.col("position") == k).select("user_id", "appeal"), "user_id", "left")
+        settled = F.col("appeal") + tolerance >= _ceiling(items.where(F.col("cell") >= cells.stop), typical)
+        users = materialize(worst.where(~settled.eqNullSafe(True)).drop("appeal"))
+        lists.append(best.join(users, "user_id", "left_anti"))
+        carried, first = [best.join(users, "user_id", "left_semi").drop("position")], cells.stop
+
+    titled = with_catalog(reduce(DataFrame.unionByName, lists), catalog, ["title"])
+    prediction = clip(model.baseline.prediction(["user"]) + F.col("appeal"))
+    return titled.select("user_id", "position", "item_id", "title", prediction.alias("prediction"))
+
+
+def _ceiling(later_items: DataFrame, typical: float) -> Column:
+    """The most that any of ``later_items`` can appeal to a user whose vector has this ``length``.
+
+    That bound is convex in the length, so it lies below the chord up to ``typical`` and the steepest slope beyond.
+    """
+    effect, promise, longest = later_items.agg(F.max("b_item"), F.max("promise"), F.max("length")).first()
+    beyond = F.col("length") - typical
+    return promise + beyond * F.when(beyond > 0, longest).otherwise((promise - effect) / typical)
+
+
+def _probe(users: DataFrame, items: DataFrame, rated: DataFrame, cells: range, k: int) -> DataFrame:
+    """Each user's ``k`` best unrated items in each of ``cells``. A task holds one cell and one part of the users."""
+    n_users = users.count()
+    n_parts, in_cells = 1 + n_users // USERS_PER_TASK, F.col("cell").between(cells[0], cells[-1])
+    taken = rated.where(in_cells).groupBy("user_id", "cell").agg(F.collect_set("item_id").alias("taken"))
+    each_cell = F.explode(F.sequence(F.lit(cells[0]).cast("bigint"), F.lit(cells[-1])))
+    visits = users.withColumn("cell", each_cell).join(taken, ["user_id", "cell"], "left")
+    visits = visits.withColumn("part", F.pmod(F.xxhash64("user_id"), n_parts))
+    tiles = users.sparkSession.range(n_parts).toDF("part").withColumn("cell", each_cell)
+    copies = tiles.join(materialize(items.where(in_cells).select("cell", "item_id", "b_item", "item_factors")), "cell")
+    left, right = (
+        over_all_cores(rows, n_users * len(cells), "cell", "part").groupBy("cell", "part") for rows in (visits, copies)
+    )
+    return left.cogroup(right).applyInArrow(
+        lambda visitors, cell: _best_unrated(visitors, cell, k),
+        "user_id bigint, b_user double, item_id bigint, appeal double",
     )
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
+def _best_unrated(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    if not len(users) or not len(items):
+        return pa.table({})
+    items = items.sort_by("item_id")
+    item_ids, taken = items["item_id"].to_numpy(), users["taken"].combine_chunks()
+    # Unlike ``@``, this starts no threads to compete with the executor's other tasks.
+    appeal = np.einsum("uf,fi->ui", _matrix(users["user_factors"]), _matrix(items["item_factors"]).T.copy())
+    appeal += items["b_item"].to_numpy()
+    appeal[taken.value_parent_indices().to_numpy(), np.searchsorted(item_ids, taken.flatten().to_numpy())] = -np.inf
 
-def _affinities(tastes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """All dot products. Unlike ``@``, this starts no threads to compete with the executor's other tasks."""
-    return np.einsum("uf,fi->ui", tastes, np.ascontiguousarray(factors.T))
+    best = np.argpartition(appeal, -min(k, len(items)), axis=1)[:, -k:]
+    user, place = np.nonzero(np.isfinite(np.take_along_axis(appeal, best, axis=1)))
+    item = best[user, place]
+    listed = users.select(["user_id", "b_user"]).take(user)
+    return listed.append_column("item_id", [item_ids[item]]).append_column("appeal", [appeal[user, item]])
 
 
-def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position from 0 and column of the ``k`` highest finite scores in each row."""
-    columns = np.argsort(-scores, axis=1)[:, :k]
-    row, position = np.nonzero(np.isfinite(np.take_along_axis(scores, columns, axis=1)))
-    return row, position, columns[row, position]
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)

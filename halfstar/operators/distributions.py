@@ -21,8 +21,13 @@ def star_histogram(ratings: DataFrame) -> DataFrame:
 
 def compare_star_histograms(splits: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`star_histogram` of each named ``split``, with each bin's ``share`` of that split."""
-    labelled = (star_histogram(rows).select(F.lit(name).alias("split"), "*") for name, rows in splits.items())
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("split"))
+    return stack_histograms({name: star_histogram(rows) for name, rows in splits.items()}, "split")
+
+
+def stack_histograms(histograms: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Several histograms as one table, with their names in the column ``label`` and each bin's ``share`` of its own."""
+    labelled = (bins.select(F.lit(name).alias(label), "*") for name, bins in histograms.items())
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(label))
     return reduce(DataFrame.unionByName, labelled).withColumn("share", share)
 
 

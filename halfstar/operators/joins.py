@@ -1,7 +1,7 @@
 """Lookups and membership tests.
 
-None forces a broadcast. The lookup side is always a stored table, which Spark broadcasts while it
-is small and otherwise joins by a shuffle whose hot partitions adaptive execution splits.
+Only lists of a fixed length are broadcast by force. Any other lookup side is a stored table, which Spark
+broadcasts while it is small and otherwise joins by a shuffle whose hot partitions adaptive execution splits.
 """
 
 from collections.abc import Sequence
@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 
+HEAVY_ROWS_PER_TASK = 200_000
+
 
 def with_catalog(rows: DataFrame, catalog: DataFrame, columns: Sequence[str] = ("title", "genres")) -> DataFrame:
     """Append catalog columns. Rows of unlisted items stay, with nulls."""
     return rows.join(catalog.select("item_id", *columns), "item_id", "left").select(*rows.columns, *columns)
 
 
+def label_short_list(rows: DataFrame, catalog: DataFrame, columns: Sequence[str] = ("title", "genres")) -> DataFrame:
+    """:func:`with_catalog` for a top-k list. The catalog is narrowed to the listed items, and never shuffled.
+
+    The list is packed into one value, so that both its uses share one computation of it.
+    """
+    packed = rows.agg(F.collect_list(F.struct(*rows.columns))).scalar()
+    listed = rows.sparkSession.range(1, numPartitions=1).select(F.inline(packed))
+    return with_catalog(listed, F.broadcast(catalog.join(F.broadcast(listed), "item_id", "left_semi")), columns)
+
+
 def join_before_grouping(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """An inner lookup whose result will be aggregated by the same ``key``.
 
@@ -86,9 +98,13 @@ def count_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n"))
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of ``rows`` ahead of work that is heavy for their size, which Spark cannot foresee."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def over_all_cores(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Share out about ``n_rows`` rows ahead of work that is heavy for their size, which Spark cannot foresee.
+
+    The tasks grow in number with the rows, and there is at least one for every core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, n_rows // HEAVY_ROWS_PER_TASK), *keys)
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:

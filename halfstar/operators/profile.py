@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from halfstar.functions.catalog import genre_list
 from halfstar.functions.stars import HALF_STARS, nearest_half_star
-from halfstar.operators.joins import count_by, with_catalog
+from halfstar.operators.joins import count_by, label_short_list, with_catalog
 from halfstar.operators.pivot import Matrix, spread
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
 from halfstar.operators.ranking import top_k, top_with_ties
@@ -25,7 +25,7 @@ EXAMPLE_USERS = range(13, 21)
 
 def preview(ratings: DataFrame, catalog: DataFrame, k: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``k`` ratings by user, item, time and rating, with title and genres."""
-    return with_catalog(top_k(ratings, k, "user_id", "item_id", "ts", "rating"), catalog)
+    return label_short_list(top_k(ratings, k, "user_id", "item_id", "ts", "rating"), catalog)
 
 
 def summarise_columns(rows: DataFrame) -> DataFrame:
@@ -52,12 +52,13 @@ def summarise_columns(rows: DataFrame) -> DataFrame:
     return small_table(rows.sparkSession, summary, schema)
 
 
-def summarise_log(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+def summarise_log(ratings: DataFrame, catalog: DataFrame, item_counts: DataFrame | None = None) -> DataFrame:
     """:func:`summarise_columns` for ratings, valid or not, with title and genres.
 
-    The text columns are judged on one row per item, so the log itself is never joined.
+    The text columns are judged on one row per item, so the log itself is never joined. Pass
+    ``item_counts``, each ``item_id`` with its ``n`` among all rows, if they are at hand.
     """
-    items = with_catalog(count_by(ratings, "item_id"), catalog)
+    items = with_catalog(count_by(ratings, "item_id") if item_counts is None else item_counts, catalog)
     texts = ["title", "genres"]
     missing = (F.zeroifnull(F.sum(F.when(F.col(name).isNull(), F.col("n")))).alias(name) for name in texts)
     totals = items.agg(F.zeroifnull(F.sum("n")).alias("n"), *missing).unpivot("n", texts, "column_name", "n_missing")
@@ -72,6 +73,19 @@ def sparsity(ratings: DataFrame) -> DataFrame:
         F.count_distinct("item_id").alias("n_items"),
         F.count("*").alias("n_pairs"),
     )
+    return _with_density(counts)
+
+
+def sparsity_from_totals(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """As :func:`sparsity`, given a table with a row per user and one with a row per item."""
+    n_users, n_items = (rows.groupBy().count().scalar() for rows in (users, items))
+    pairs = count_by(ratings, "user_id", "item_id").agg(
+        F.zeroifnull(F.sum("n")).alias("n_ratings"), F.count("*").alias("n_pairs")
+    )
+    return _with_density(pairs.select("n_ratings", n_users.alias("n_users"), n_items.alias("n_items"), "n_pairs"))
+
+
+def _with_density(counts: DataFrame) -> DataFrame:
     return counts.withColumn("density", F.try_divide("n_pairs", F.col("n_users").cast("double") * F.col("n_items")))
 
 
@@ -117,7 +131,7 @@ def most_active(user_counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def most_rated(item_totals: DataFrame, catalog: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` items of :func:`rating_stats` with the greatest ``n``, with titles; ties go to the smaller id."""
-    top = with_catalog(top_k(item_totals, k, F.desc("n"), "item_id"), catalog, ["title"])
+    top = label_short_list(top_k(item_totals, k, F.desc("n"), "item_id"), catalog, ["title"])
     return top.select("position", "item_id", "title", "n", "avg_rating")
 
 
@@ -131,7 +145,7 @@ def least_rated(ratings: DataFrame, item_counts: DataFrame, catalog: DataFrame,
     # Every item has a rating, so the first k ratings belong to the first k items.
     rarest = item_counts.select("item_id", "n").orderBy("n", "item_id").limit(k)
     top = top_k(ratings.join(F.broadcast(rarest), "item_id"), k, "n", "item_id", "rating")
-    return with_catalog(top, catalog, ["title"]).select("position", "item_id", "title", "n", "rating")
+    return label_short_list(top, catalog, ["title"]).select("position", "item_id", "title", "n", "rating")
 
 
 def title_matrix(
@@ -139,7 +153,8 @@ def title_matrix(
 ) -> Matrix:
     """The mean rating by each of ``users`` (None for all) of each title among ``top_items``."""
     chosen = ratings if users is None else ratings.where(F.col("user_id").isin(list(users)))
-    titles = materialize(with_catalog(top_items.select("item_id"), catalog, ["title"]))
+    ids = materialize(top_items.select("item_id"))
+    titles = with_catalog(ids, materialize(catalog.join(ids, "item_id", "left_semi")), ["title"])
     return spread(chosen.join(titles, "item_id"), "user_id", "title", "rating", F.avg)
 
 

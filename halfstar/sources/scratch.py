@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -13,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporaries: ContextVar[set[DataFrame]] = ContextVar("temporaries")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +36,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/halfstar/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which lasts until it is released or the application ends.
 
     This cuts the lineage and survives the loss of executors. It also makes ``rows`` a safe lookup
     table: Spark knows the size of the files, so it broadcasts them only below its threshold, and
     above it the join has a shuffle on both sides, which lets adaptive execution split hot keys.
+    The table is read back by the session of ``rows``, or by ``reader``.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     parent = f"{shared_folder(spark)}/halfstar"
     if parent not in _scratch_folders:
         _scratch_folders[parent] = files.make_scratch_folder(spark, parent)
@@ -47,9 +52,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _table_paths[stored] = path
+    _temporaries.get(set()).add(stored)
     return stored
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that this thread stores inside the block, but for those passed through the yielded function."""
+    tables: set[DataFrame] = set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        tables.discard(table)
+        return table
+
+    token = _temporaries.set(tables)
+    try:
+        yield keep
+    finally:
+        _temporaries.reset(token)
+        release(*tables)
+
+
 def release(*tables: DataFrame) -> None:
     """Free scratch tables that nothing will read again. Anything not returned by ``materialize`` is left alone."""
     for table in tables:

@@ -88,22 +88,33 @@ def publish_once(spark: SparkSession, folder: str, build: Callable[[Version], ob
     return version
 
 
+def refer(folder: str, target: Version) -> None:
+    """Make ``target``, a version of some other folder, the current one of ``folder`` without copying it."""
+    publish_once(target.spark, folder, lambda version: None, refers_to=target.path)
+
+
 def history(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The finished versions of ``folder``, newest first."""
     for number in sorted(_version_numbers(spark, folder), reverse=True):
         path = _version_path(folder, number)
         if files.exists(spark, f"{path}/{FINISHED_MARKER}"):
-            yield Version(spark, path, files.read_json(spark, f"{path}/{PROPERTIES_FILE}"))
+            yield _open(spark, path)
 
 
 def current(spark: SparkSession, folder: str) -> Version:
-    """The newest finished version of ``folder``."""
+    """The newest finished version of ``folder``, or the version that it refers to."""
     version = next(history(spark, folder), None)
     if version is None:
         raise FileNotFoundError(f"nothing has been published in {folder}")
+    if target := version.properties.get("refers_to"):
+        return _open(spark, target)
     return version
 
 
+def _open(spark: SparkSession, path: str) -> Version:
+    return Version(spark, path, files.read_json(spark, f"{path}/{PROPERTIES_FILE}"))
+
+
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
     return [int(name[1:]) for name in files.list_names(spark, folder) if re.fullmatch(r"v[0-9]+", name)]
 

@@ -5,7 +5,7 @@ import pytest
 from halfstar.models.bootstrap import rmse_interval
 from halfstar.models.effects import EffectsModel, fit_effects
 from halfstar.models.evaluation import nested_model_errors
-from halfstar.models.genres import DIRECT_GENRES, fit_genres
+from halfstar.models.genres import fit_genres
 from halfstar.models.joint import fit_jointly
 from halfstar.operators.quality import dated_rows
 from halfstar.queries.effects import genre_weight_regression, unrated_item_estimates
@@ -85,15 +85,14 @@ def test_joint_effects_have_settled(spark, any_dir, tmp_path):
     assert 0 < report["iterations"] < 25 and report["last_change"] < 1e-4
 
 
-@pytest.mark.parametrize("direct_genres", [DIRECT_GENRES, 0], ids=["direct", "iterative"])
-def test_genre_weights_solve_the_ridge_regression(spark, awkward_dir, tmp_path, direct_genres):
+def test_genre_weights_solve_the_ridge_regression(spark, awkward_dir, tmp_path):
     ratings, items = valid_log(spark, awkward_dir), catalog(spark, awkward_dir)
     rows = to_pandas(ratings.join(items, "item_id", "left"))
     labels = [{piece.strip(" ") for piece in (genres or "").split("|")} - {""} for genres in rows.genres]
     x = pd.DataFrame([dict.fromkeys(row, 1.0) for row in labels]).fillna(0).sort_index(axis=1)
     weights = np.linalg.solve(x.T @ x + 5 * np.eye(x.shape[1]), x.T @ (rows.rating - rows.rating.mean()))
 
-    model = fit_genres(ratings, items, direct_genres=direct_genres).save(str(tmp_path))
+    model = fit_genres(ratings, items, max_error=1e-6).save(str(tmp_path))
     assert rows_of(model.weights) == [
         (genre, x[genre].sum(), pytest.approx(weight, abs=1e-6)) for genre, weight in zip(x, weights)
     ]
@@ -102,6 +101,20 @@ def test_genre_weights_solve_the_ridge_regression(spark, awkward_dir, tmp_path,
     assert dict(model.estimate(unrated).collect()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("n_genres", [5, 200])
+def test_genre_weights_are_within_a_thousandth_for_any_number_of_genres(spark, n_genres):
+    random = np.random.default_rng(n_genres)
+    members = random.random((600, n_genres)) < 2.5 / n_genres
+    rated, stars = random.integers(600, size=5000), random.integers(1, 11, 5000) / 2
+    x = members[rated].astype(float)
+    weights = np.linalg.solve(x.T @ x + 5 * np.eye(n_genres), x.T @ (stars - stars.mean()))
+
+    items = [(item, "", "|".join(map(str, np.flatnonzero(row)))) for item, row in enumerate(members)]
+    ratings = table(spark, "ratings", [(0, item, rating, 0) for item, rating in zip(rated, stars)])
+    found = dict(rows_of(fit_genres(ratings, table(spark, "movies", items)).weights, "genre", "weight"))
+    assert found == pytest.approx({str(genre): weights[genre] for genre in np.flatnonzero(x.any(axis=0))}, abs=1e-3)
+
+
 def test_only_unrated_items_get_a_starting_estimate(spark, tmp_path):
     write_parquet(tmp_path / "ratings.parquet", "ratings", [(1, 1, 5.0, 0), (1, 2, 2.0, 0), (1, 3, 99.0, 0)])
     write_parquet(tmp_path / "movies.parquet", "movies", [(1, "", "Space"), (2, "", ""), (3, "", "Space"), (4, "", "")])

@@ -5,7 +5,7 @@ import pytest
 
 from halfstar.plans.export import export_table, store_by_year
 from halfstar.sources.keyed import KeyedTable
-from halfstar.sources.scratch import materialize, shared_folder
+from halfstar.sources.scratch import materialize, release, shared_folder, temporary_tables
 from halfstar.sources.store import current, publish, publish_once, publish_table
 from halfstar.sources.tables import small_table
 from tests.awkward_data import TITLES
@@ -60,6 +60,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    published = publish_table(spark.range(1), str(tmp_path), "numbers")
+    with temporary_tables() as keep:
+        dropped, kept = materialize(spark.range(2)), keep(materialize(spark.range(3)))
+    release(published)
+    assert not any(Path(uri.removeprefix("file:")).exists() for uri in dropped.inputFiles())
+    assert (published.count(), kept.count()) == (1, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

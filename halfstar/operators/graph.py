@@ -13,41 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release, temporary_tables
 
 CORE_DEGREE = 10
 EDGES_PER_SHARD = 200_000
-WEAK_EDGES_PER_SHARD = 20_000
 
 # A node with fewer than this many times the required degree may be lost in a cascade.
 FRAGILE_FACTOR = 3
 
+_SIDES = ("user", "item")
+_NODE = ["side", "id"]
+
 
 def dense_core(ratings: DataFrame, min_degree: int = CORE_DEGREE, edges_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
     """The largest set of distinct user-item pairs in which every user and item has ``min_degree`` partners.
 
-    Returns the pairs with ``user_degree`` and ``item_degree``, counted inside the set.
+    Returns the pairs with ``user_degree`` and ``item_degree``, counted inside the set. The pairs are
+    stored once. Each step removes the nodes that fall, and lowers only their partners' degrees.
     """
-    lowest, highest = F.least("user_degree", "item_degree"), F.greatest("user_degree", "item_degree")
-    sturdy_degree = FRAGILE_FACTOR * min_degree
-    at_risk = (lowest < min_degree) | (highest < sturdy_degree)
-    # Sharding by an end of low degree spreads the edges of a hot user or item.
-    light_end = F.when(F.col("user_degree") < sturdy_degree, F.col("user_id")).otherwise(F.col("item_id"))
-
-    def peel(shard: pa.Table) -> pa.Table:
-        return _peel(shard, min_degree)
-
     edges = materialize(ratings.select("user_id", "item_id").distinct())
+    nodes = materialize(_count_ends({side: edges for side in _SIDES}, "degree"))
+    degree = F.col("degree")
+    is_weak, is_fragile = degree < min_degree, degree < FRAGILE_FACTOR * min_degree
+    fragile_ends = [F.sum(F.when(is_fragile & (F.col("side") == side), degree).otherwise(0)) for side in _SIDES]
     while True:
-        graded = materialize(_with_degrees(edges))
-        n_weak, n_at_risk = graded.agg(F.count_if(lowest < min_degree), F.count_if(at_risk)).collect()[0]
+        n_weak, n_at_risk = nodes.agg(F.count_if(is_weak), F.least(*fragile_ends)).first()
         if n_weak == 0:
-            return graded
-        # Few shards let a cascade run far; while much is plainly weak, sharing out the work matters more.
-        shards = max(math.ceil(n_at_risk / edges_per_shard), n_weak // WEAK_EDGES_PER_SHARD)
-        shard = F.pmod(F.xxhash64(light_end), shards)
-        survivors = graded.where(at_risk).withColumn("shard", shard).groupBy("shard").applyInArrow(peel, edges.schema)
-        edges = graded.where(~at_risk).select("user_id", "item_id").unionByName(materialize(survivors))
+            return _with_degrees(edges, nodes)
+        shard = F.pmod(F.xxhash64("user_id"), 1 + n_at_risk // edges_per_shard)
+        shards = _with_degrees(edges, nodes.where(is_fragile)).withColumn("shard", shard).groupBy("shard")
+        dragged = shards.applyInArrow(lambda rows: _cascade(rows, min_degree), "side string, id bigint")
+        with temporary_tables() as keep:
+            fallen = materialize(nodes.where(is_weak).select(*_NODE).union(dragged))
+            before, nodes = nodes, keep(materialize(_without(nodes, fallen, edges)))
+        release(before)
 
 
 def components(ratings: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
@@ -72,29 +71,51 @@ def components(ratings: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Da
         merged = follow(follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         totals = _add_up(follow(nodes, "node", leaders))
+        superseded = (nodes, edges, leaders)
         nodes, edges = concurrently(ratings.sparkSession, materialize, [totals, merged])
+        release(*superseded)
     return nodes.drop("node")
 
 
-def _with_degrees(edges: DataFrame) -> DataFrame:
-    def degrees(side: str) -> DataFrame:
-        return materialize(edges.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree")))
+def _of_side(nodes: DataFrame, side: str) -> DataFrame:
+    renamed = {"id": f"{side}_id", "degree": f"{side}_degree"}
+    return nodes.where(F.col("side") == side).drop("side").withColumnsRenamed(renamed)
+
+
+def _count_ends(edges: dict[str, DataFrame], name: str) -> DataFrame:
+    """Each node with ``name``, its number of edges in the table for its side."""
+    ends = (rows.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side, rows in edges.items())
+    return DataFrame.union(*ends).groupBy(*_NODE).agg(F.count("*").alias(name))
+
 
-    users, items = concurrently(edges.sparkSession, degrees, ("user", "item"))
-    graded = edges.join(items, "item_id").join(users, "user_id")
+def _with_degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between ``nodes``, with the degrees of both ends."""
+    graded = edges.join(_of_side(nodes, "item"), "item_id").join(_of_side(nodes, "user"), "user_id")
     return graded.select("user_id", "item_id", "user_degree", "item_degree")
 
 
-def _peel(shard: pa.Table, min_degree: int) -> pa.Table:
-    """Drop edges at weak nodes until none is left, supposing that all edges outside the shard survive."""
-    ends = [np.unique(shard[f"{side}_id"].to_numpy(), return_inverse=True)[1] for side in ("user", "item")]
-    degrees = [shard[f"{side}_degree"].to_numpy() for side in ("user", "item")]
-    alive = np.arange(shard.num_rows)
-    while (weak := np.minimum(*degrees) < min_degree).any():
-        losses = [np.bincount(end[weak], minlength=end.max() + 1)[end] for end in ends]
-        degrees = [(degree - loss)[~weak] for degree, loss in zip(degrees, losses)]
-        ends, alive = [end[~weak] for end in ends], alive[~weak]
-    return shard.select(["user_id", "item_id"]).take(alive)
+def _without(nodes: DataFrame, fallen: DataFrame, edges: DataFrame) -> DataFrame:
+    """The other nodes, each less the partners that it had among the ``fallen``."""
+    lost = {side: edges.join(_of_side(fallen, far), f"{far}_id", "left_semi") for side, far in zip(_SIDES, _SIDES[::-1])}
+    left = nodes.join(fallen, _NODE, "left_anti").join(_count_ends(lost, "loss"), _NODE, "left")
+    return left.select(*_NODE, (F.col("degree") - F.zeroifnull("loss")).alias("degree"))
+
+
+def _cascade(shard: pa.Table, min_degree: int) -> pa.Table:
+    """The nodes that the weak ones drag down, even if all edges outside the shard survive."""
+    ids, ends, degrees = [], [], []
+    for side in _SIDES:
+        distinct, first, end = np.unique(shard[f"{side}_id"].to_numpy(), return_index=True, return_inverse=True)
+        ends.append(end + sum(map(len, ids)))
+        ids.append(distinct)
+        degrees.append(shard[f"{side}_degree"].to_numpy()[first])
+    alive, before = np.stack(ends), np.concatenate(degrees)
+    after = before.copy()
+    while (lost := (after[alive] < min_degree).any(axis=0)).any():
+        np.subtract.at(after, alive[:, lost].ravel(), 1)
+        alive = alive[:, ~lost]
+    nodes = pa.table({"side": np.repeat(_SIDES, list(map(len, ids))), "id": np.concatenate(ids)})
+    return nodes.filter((after < min_degree) & (before >= min_degree))
 
 
 def shard_leaders(edges: DataFrame, shards: int, step: int) -> DataFrame:

@@ -1,7 +1,10 @@
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from halfstar.operators import graph
 from halfstar.operators.graph import EDGES_PER_SHARD, components, dense_core
 from halfstar.queries.inputs import valid_log
 from halfstar.queries.structure import dense_rating_core, rating_graph_components
@@ -56,6 +59,22 @@ def test_a_cascade_unravels_a_chain_up_to_the_dense_block(spark, length, edges_p
     assert rows_of(core) == [(*pair, 4, 4) for pair in block]
 
 
+def test_a_chain_over_many_shards_is_peeled_without_storing_the_edges_again(spark, monkeypatch):
+    stored, materialize = [], graph.materialize
+
+    def record(rows):
+        result = materialize(rows)
+        stored.append((result.columns, [Path(urlparse(uri).path) for uri in result.inputFiles()]))
+        return result
+
+    monkeypatch.setattr(graph, "materialize", record)
+    block = [(user, item) for user in range(4) for item in range(4)]
+    chain = [(user, user - back) for user in range(4, 20) for back in range(3)]
+    assert rows_of(dense_core(ratings_of(spark, block + chain), 3, edges_per_shard=10)) == [(*pair, 4, 4) for pair in block]
+    assert len(stored) > 10 and sum("item_id" in columns for columns, _ in stored) == 1
+    assert sum(files[0].exists() for _, files in stored) == 2
+
+
 def test_the_core_may_be_empty(spark):
     assert rows_of(dense_core(ratings_of(spark, [(user, 1) for user in range(50)] * 2))) == []
 

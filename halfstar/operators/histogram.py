@@ -12,6 +12,9 @@ DEFAULT_BINS = 25
 # The width when all values are equal.
 FALLBACK_WIDTH = 0.1
 
+# Means that differ by less than this, or than this share of their size, are equal but for rounding.
+ROUNDING_NOISE = 1e-10
+
 # A value this share of a width beyond an upper edge still counts as on it.
 EDGE_TOLERANCE = 1e-8
 
@@ -61,7 +64,8 @@ def _grid(values: DataFrame, bins: int, width: float | None) -> DataFrame:
     """One value: the struct of the bins' ``width`` and ``origin``, the lower edge of bin 0."""
     counted = F.when(F.col("weight") > 0, F.col("x"))
     low, high = F.min(counted), F.max(counted)
-    from_range = F.when(high > low, (high - low) / (bins - 1)).otherwise(FALLBACK_WIDTH)
+    noise = ROUNDING_NOISE * F.greatest(F.lit(1.0), F.abs(high))
+    from_range = F.when(high - low > noise, (high - low) / (bins - 1)).otherwise(FALLBACK_WIDTH)
     step = from_range if width is None else F.lit(float(width))
     origin = step / 2 + F.floor((low - step / 2) / step) * step
     return values.agg(F.struct(step.alias("width"), origin.alias("origin")))

@@ -86,7 +86,7 @@ def score(train: str, held: str, lams: str = "[5]", effects: int = 4) -> str:
 
 def histogram(values: str, width: float | None = None, log10: bool = False) -> str:
     """The bins of the column ``x`` of the statement ``values``."""
-    step = "CASE WHEN max(x) > min(x) THEN (max(x) - min(x)) / 24 ELSE 0.1 END" if width is None else width
+    step = "CASE WHEN max(x) - min(x) > 1e-10 THEN (max(x) - min(x)) / 24 ELSE 0.1 END" if width is None else width
     edge = "pow(10, {})" if log10 else "{}"
     return f"""
 WITH points AS (SELECT CAST({'log10(x)' if log10 else 'x'} AS DOUBLE) AS x FROM ({values})),

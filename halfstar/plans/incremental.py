@@ -1,8 +1,9 @@
 """Item effects that follow new ratings without another look at the old ones."""
 
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_day
@@ -29,12 +30,15 @@ class IncrementalItemEffects:
             with publish(self._spark, self._folder) as version:
                 version.write("totals", item_totals(valid_rows(ratings)).withColumn("n_new", F.lit(0).cast("bigint")))
 
-    def add(self, batch: str, events: DataFrame) -> None:
-        """Add the valid events that are new, unless a batch of this name has been added."""
+    def add(self, batch: str, events: DataFrame, id_range: tuple[int, int] | None = None) -> None:
+        """Add the valid events that are new, unless a batch of this name has been added.
+
+        Passing the least and greatest event id as ``id_range`` saves a scan.
+        """
         earlier = [version for version in history(self._spark, self._folder) if "batch" in version.properties]
         if any(version.properties["batch"] == batch for version in earlier):
             return
-        first, last = events.agg(F.min("event_id"), F.max("event_id")).collect()[0]
+        first, last = id_range or events.agg(F.min("event_id"), F.max("event_id")).collect()[0]
         if first is None:
             return
         stored = current(self._spark, self._folder).read("totals")
@@ -54,10 +58,18 @@ class IncrementalItemEffects:
     def add_by_month(self, feed: DataFrame) -> None:
         """Add ``feed`` as one batch per month of arrival. A month that has grown since is taken up again."""
         month = F.trunc(utc_day(F.col("received_at")), "month")
-        for start, size in sorted(feed.groupBy(month).count().collect()):
-            self.add(f"{start:%Y-%m} ({size} events)", feed.where(month == start))
+        months = feed.groupBy(month).agg(F.count("*"), F.min("event_id"), F.max("event_id")).collect()
+        for start, size, first, last in sorted(months):
+            self.add(f"{start:%Y-%m} ({size} events)", feed.where(received_in(start)), (first, last))
 
     def read(self, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
         """``item_id``, ``n``, ``n_new`` (those added in batches), ``mu`` and ``b_item``."""
         totals = current(self._spark, self._folder).read("totals")
         return with_item_effects(totals, shrinkage).select("item_id", "n", "n_new", "mu", "b_item")
+
+
+def received_in(month: date) -> Column:
+    """Whether an event arrived in the UTC month of this date, as a plain range that reaches the file scan."""
+    start = datetime(month.year, month.month, 1, tzinfo=UTC)
+    end = (start + timedelta(days=31)).replace(day=1)
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's and with plain expected rows."""
+"""Comparing Spark's results with DuckDB's and with plain expected rows, and reading its plans."""
 
 from pathlib import Path
 
@@ -17,6 +17,22 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Thresholds at which a few hundred thousand rows behave like a table too large to broadcast.
+LIKE_A_LARGE_TABLE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+}
+
+
+def final_plan(frame, capsys) -> str:
+    frame.toArrow()
+    frame.explain()
+    return capsys.readouterr().out
+
 
 def table(spark: SparkSession, name: str, rows) -> DataFrame:
     """``rows`` with the schema of the input table ``name``."""

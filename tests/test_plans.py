@@ -1,30 +1,20 @@
 """The physical plans that the library relies on at scale."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import fit_effects
 from halfstar.operators.joins import cluster_by, flag_known, join_before_grouping, rows_not_in, with_group_size
+from halfstar.plans.incremental import received_in
 from halfstar.queries import all_queries
+from halfstar.sources.tables import load
+from tests.support import LIKE_A_LARGE_TABLE, final_plan
 
-# Thresholds at which a few hundred thousand rows behave like a table too large to broadcast.
-LIKE_A_LARGE_TABLE = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
-}
 ROWS = 150_000
 
 
-def final_plan(frame, capsys) -> str:
-    frame.toArrow()
-    frame.explain()
-    return capsys.readouterr().out
-
-
 @pytest.fixture
 def hot_ratings(spark, configure):
     """One user holds a third of the rows, and one item another third."""
@@ -68,6 +58,19 @@ def test_a_small_table_is_checked_against_a_large_one_without_a_shuffle(spark, c
     assert "Exchange hashpartitioning" not in final_plan(rows_not_in(spark.range(-5, 5), spark.range(10**7)), capsys)
 
 
+def test_a_month_of_arrivals_is_a_range_on_the_scan(spark, data_dir, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(load(spark, data_dir, "rating_feed").where(received_in(date(2012, 12, 1))), capsys)
+    assert "GreaterThanOrEqual(received_at," in plan and "LessThan(received_at," in plan
+
+
+@pytest.mark.parametrize("name", ["preview_rows", "most_rated_items", "least_rated_items"])
+def test_a_top_list_takes_its_titles_without_shuffling_a_large_catalog(spark, data_dir, capsys, configure, name):
+    configure(LIKE_A_LARGE_TABLE)
+    plan = final_plan(all_queries()[name](spark, data_dir), capsys)
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_validity_reaches_the_scan_and_a_histogram_shares_its_shuffle(spark, data_dir, capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(all_queries()["user_activity_histogram"](spark, data_dir), capsys)

@@ -11,13 +11,14 @@ from halfstar.models.effects import DEFAULT_SHRINKAGE
 from halfstar.operators.split import DEFAULT_SEED
 from halfstar.plans import ingest
 from halfstar.plans.merge import CurrentRatings, StoredCatalog
+from halfstar.plans.promotion import refresh_and_promote
 from halfstar.plans.report import publish_report
 from halfstar.plans.splits import publish_three_way
-from halfstar.plans.study import compare_models, run_study
+from halfstar.plans.study import compare_models, run_archive_study, run_study
 from halfstar.plans.training import publish_model, publish_tuning, score_requests
 from halfstar.queries import all_queries
 from halfstar.queries.inputs import dated_log, dated_probe
-from halfstar.session import DISK_STATE_SETTINGS, build_session
+from halfstar.session import build_session
 from halfstar.sources.store import publish_table
 from halfstar.sources.tables import load, load_stream
 from halfstar.streaming import feed, serving
@@ -30,6 +31,11 @@ def study(spark: SparkSession, folder: str, output: str, seed: int = DEFAULT_SEE
     return run_study(spark, folder, output, seed)
 
 
+def archive_study(spark: SparkSession, folder: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run the whole study on the zip archives below a folder."""
+    return run_archive_study(spark, folder, output, seed)
+
+
 def merge_ratings(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Merge the feed into the stored current ratings, which start from the log."""
     ratings = CurrentRatings(spark, output)
@@ -71,6 +77,11 @@ def train(spark: SparkSession, data: str, output: str, shrinkage: float = DEFAUL
     return publish_model(dated_log(spark, data), dated_probe(spark, data), output, shrinkage)
 
 
+def refresh(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Refit with the feed, and put the result in use as <output>/model if it beats the model of the log."""
+    return refresh_and_promote(*(load(spark, data, name) for name in ("ratings", "rating_feed", "probe_ratings")), output)
+
+
 def score(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:
     """Score the requests with a stored model."""
     return score_requests(load(spark, data, "score_requests"), model, output)
@@ -120,6 +131,7 @@ def monitor(spark: SparkSession, data: str, model: str, output: str, interval: s
 
 JOBS = (
     study,
+    archive_study,
     ingest.ingest_ratings,
     ingest.ingest_catalog,
     ingest.ingest_archives,
@@ -130,6 +142,7 @@ JOBS = (
     leaderboard,
     tune,
     train,
+    refresh,
     score,
     query,
     watch_files,
@@ -165,5 +178,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig()
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(DISK_STATE_SETTINGS)
+    spark = SparkSession.getActiveSession() or build_session()
     arguments.pop("job")(spark, **arguments).show(SHOWN_ROWS, truncate=60)

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.archives import read_archives, unpack_lines
+from halfstar.session import concurrently
+from halfstar.sources.archives import ARCHIVE_PATTERN, read_archives, unpack_lines
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import publish, publish_table
+from halfstar.sources.store import Version, publish, publish_table
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.sources.text import (
     CATALOG_FILE,
+    CATALOG_PATTERN,
     RATINGS_FILE,
+    RATINGS_PATTERN,
     last_entries,
     parse_catalog_lines,
     parse_rating_lines,
     read_lines,
+    skipped_files,
+    with_line_text,
 )
 
 # Partitioning by this column fills the typed table and the quarantine in one pass and one commit.
@@ -49,21 +54,30 @@ def file_accounts(judged: DataFrame) -> DataFrame:
     )
 
 
-def ingest_ratings(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Load the rating files below ``folder`` into the table ``ratings``, and return its loaded part."""
-    judged = judge_rating_lines(read_lines(spark, folder, RATINGS_FILE))
-    return loaded(publish_table(judged, output, "ratings", [OUTCOME]))
+def ingest_ratings(spark: SparkSession, folder: str, output: str, pattern: str = RATINGS_PATTERN) -> DataFrame:
+    """Load the rating files below ``folder`` into the table ``ratings``, and return its loaded part.
+
+    The files that do not match ``pattern`` are listed in ``skipped``.
+    """
+    with publish(spark, output) as version:
+        version.write("skipped", skipped_files(spark, folder, pattern))
+        return loaded(version.write("ratings", judge_rating_lines(read_lines(spark, folder, pattern)), [OUTCOME]))
 
 
-def ingest_catalog(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Load every line of the catalog files below ``folder`` into the table ``catalog``, and return it."""
-    entries = parse_catalog_lines(read_lines(spark, folder, CATALOG_FILE))
-    return publish_table(entries.select("item_id", "title", "genres"), output, "catalog")
+def ingest_catalog(spark: SparkSession, folder: str, output: str, pattern: str = CATALOG_PATTERN) -> DataFrame:
+    """Load every line of the catalog files below ``folder`` into the table ``catalog``, and return it.
+
+    The files that do not match ``pattern`` are listed in ``skipped``.
+    """
+    entries = parse_catalog_lines(read_lines(spark, folder, pattern)).select("item_id", "title", "genres")
+    with publish(spark, output) as version:
+        version.write_all({"catalog": entries, "skipped": skipped_files(spark, folder, pattern)})
+    return version.read("catalog")
 
 
 def report_rejects(lines: DataFrame, output: str) -> DataFrame:
     """Write the rating lines that cannot be loaded, unchanged and with their ``reason``, as ``quarantine``."""
-    rejects = parse_rating_lines(lines).where(F.col("reason").isNotNull())
+    rejects = parse_rating_lines(with_line_text(lines), F.col("text")).where(F.col("reason").isNotNull())
     return publish_table(rejects.select(*lines.columns, "reason"), output, "quarantine")
 
 
@@ -77,25 +91,36 @@ def extract_member(spark: SparkSession, folder: str, output: str, name: str = RA
     return stored.where(~F.col("damaged")).select("file_name", "member", "line_no", "line")
 
 
-def ingest_archives(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Load the archives below ``folder`` into the tables ``ratings``, ``quarantine`` and ``damaged``.
+def ingest_archives(spark: SparkSession, folder: str, output: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
+    """Load the archives below ``folder`` into the tables ``ratings``, ``quarantine``, ``damaged`` and ``skipped``.
 
     Returns the ratings, with the title and genres of their own archive's last line for the item.
     """
-    lines = materialize(unpack_lines(read_archives(spark, folder), "file_name", [RATINGS_FILE, CATALOG_FILE]))
-    name, text = F.substring_index("member", "/", -1), F.col("line")
-
-    entries = parse_catalog_lines(lines.where(name == CATALOG_FILE), text)
-    catalog = materialize(last_entries(entries.withColumn("line_id", F.struct("member_no", "line_no")), "file_name"))
-    parsed = parse_rating_lines(lines.where(name == RATINGS_FILE), text)
-    ratings = parsed.where(F.col("reason").isNull()).join(catalog, ["file_name", "item_id"], "left")
-    rejects = parsed.where(F.col("reason").isNotNull())
     with publish(spark, output) as version:
-        version.write_all(
-            {
-                "ratings": ratings.select("file_name", *RATING_COLUMNS, "title", "genres"),
-                "quarantine": rejects.select("file_name", "member", "line_no", "line", "reason"),
-                "damaged": lines.where(F.col("damage").isNotNull()).select("file_name", "damage"),
-            }
-        )
+        write_archive_tables(version, folder, pattern)
     return version.read("ratings")
+
+
+def write_archive_tables(version: Version, folder: str, pattern: str = ARCHIVE_PATTERN) -> None:
+    """Write the tables of :func:`ingest_archives`, and ``entries``, each archive's catalog, into ``version``.
+
+    Rating lines are parsed as they are inflated, and only the bad ones keep their text.
+    """
+    spark, text = version.spark, F.col("line")
+    is_rating, is_good = F.substring_index("member", "/", -1) == RATINGS_FILE, F.col("reason").isNull()
+    lines = unpack_lines(read_archives(spark, folder, pattern), "file_name", [RATINGS_FILE, CATALOG_FILE])
+    lines = materialize(parse_rating_lines(lines, text).withColumn("line", F.when(~(is_rating & is_good), text)))
+
+    def enriched() -> DataFrame:
+        entries = parse_catalog_lines(lines.where(~is_rating), text).withColumn("line_id", F.struct("member_no", "line_no"))
+        catalog = version.write("entries", last_entries(entries, "file_name"))
+        ratings = lines.where(is_rating & is_good).join(catalog, ["file_name", "item_id"], "left")
+        return ratings.select("file_name", *RATING_COLUMNS, "title", "genres")
+
+    tables = {
+        "ratings": enriched,
+        "quarantine": lambda: lines.where(is_rating & ~is_good).select("file_name", "member", "line_no", text, "reason"),
+        "damaged": lambda: lines.where(F.col("damage").isNotNull()).select("file_name", "damage"),
+        "skipped": lambda: skipped_files(spark, folder, pattern),
+    }
+    concurrently(spark, lambda name: version.write(name, tables[name]()), tables)

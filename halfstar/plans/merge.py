@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.quality import invalid_rows, valid_rows
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.tables import RATING_COLUMNS
-from halfstar.sources.text import last_entries, parse_catalog_lines
+from halfstar.sources.text import last_entries, parse_catalog_lines, with_line_text
 
 _PAIR = ["user_id", "item_id"]
 
@@ -60,7 +60,7 @@ class StoredCatalog:
 
     def merge_lines(self, lines: DataFrame) -> None:
         """Apply each item's last line where it differs from the stored entry; quarantine lines without an id."""
-        parsed = parse_catalog_lines(lines)
+        parsed = parse_catalog_lines(with_line_text(lines), F.col("text"))
         self.quarantine.upsert(parsed.where(F.col("item_id").isNull()).select(*lines.columns))
 
         stored = self.read().select("item_id", F.struct("title", "genres").alias("stored"))

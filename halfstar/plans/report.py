@@ -5,10 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.models.effects import fit_effects
 from halfstar.operators import profile
-from halfstar.operators.distributions import active_user_histogram, star_histogram
+from halfstar.operators.distributions import active_user_histogram, stack_histograms, star_histogram
 from halfstar.operators.histogram import histogram
-from halfstar.operators.quality import valid_rows
+from halfstar.operators.quality import is_valid, valid_rows
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Version, publish
@@ -27,6 +28,8 @@ COUNTED_TABLES = (
     "least_rated_items",
 )
 
+DIAGNOSTIC_CHARTS = ("dev_rating", "validation_rating", "item_effect", "user_effect")
+
 
 def publish_report(ratings: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
     """Replace the report in ``output`` and return its :func:`control_totals`."""
@@ -38,13 +41,14 @@ def publish_report(ratings: DataFrame, catalog: DataFrame, output: str) -> DataF
 def write_report(version: Version, ratings: DataFrame, catalog: DataFrame) -> None:
     """Write the fourteen tables into ``version``. Totals per item and per user are computed once for all."""
     valid = valid_rows(ratings)
-    totals = [profile.rating_stats(valid, key) for key in ("item_id", "user_id")]
-    items, users = concurrently(version.spark, materialize, totals)
+    by_item = profile.rating_stats(ratings.withColumn("valid", is_valid()), "item_id", "valid")
+    by_item, users = concurrently(version.spark, materialize, [by_item, profile.rating_stats(valid, "user_id")])
+    items = by_item.where("valid").drop("valid")
     top_items = profile.most_rated_with_ties(items)
     tables = {
-        "column_summary": lambda: profile.summarise_log(ratings, catalog),
+        "column_summary": lambda: profile.summarise_log(ratings, catalog, by_item),
         "user_item_matrix": lambda: profile.title_matrix(valid, top_items, catalog).wide(),
-        "distinct_counts": lambda: profile.sparsity(valid),
+        "distinct_counts": lambda: profile.sparsity_from_totals(valid, users, items),
         "preview_rows": lambda: profile.preview(valid, catalog),
         "rating_distribution": lambda: star_histogram(valid),
         "item_popularity_histogram": lambda: histogram(items, "n"),
@@ -60,6 +64,26 @@ def write_report(version: Version, ratings: DataFrame, catalog: DataFrame) -> No
     concurrently(version.spark, lambda name: version.write(name, tables[name]()), tables)
 
 
+def write_diagnostics(version: Version, splits: DataFrame) -> None:
+    """Write ``DIAGNOSTIC_CHARTS``: whether ``validation`` is like the rest, and how effects spread in ``train``."""
+    split = F.col("split")
+    effects = fit_effects(splits.where(split == "train"), "item_user", shrinkage=0.0).tables
+    charts = [
+        star_histogram(splits.where(split != "validation")),
+        star_histogram(splits.where(split == "validation")),
+        histogram(effects["item"], "b_item"),
+        active_user_histogram(effects["user"], "b_user"),
+    ]
+    version.write_all(dict(zip(DIAGNOSTIC_CHARTS, charts)))
+
+
+def publish_diagnostics(splits: DataFrame, output: str) -> DataFrame:
+    """Replace the diagnostics in ``output`` and return them as one table, with each bin's share of its ``chart``."""
+    with publish(splits.sparkSession, output) as version:
+        write_diagnostics(version, splits)
+    return stack_histograms({name: version.read(name) for name in DIAGNOSTIC_CHARTS}, "chart")
+
+
 def control_totals(report: Version) -> DataFrame:
     """``table_name`` and ``total``, the sum of ``n`` as read back, for each of ``COUNTED_TABLES``."""
     counts = (report.read(name).select(F.col("n").alias(name)) for name in COUNTED_TABLES)

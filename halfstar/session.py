@@ -22,14 +22,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Streams remember every event id, so their state belongs on disk rather than on the heap.
-DISK_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master, memory and shared folder come from ``spark-submit`` or ``settings``."""

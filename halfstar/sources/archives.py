@@ -17,25 +17,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.sources import files
-from halfstar.sources.tables import small_table
-from halfstar.sources.text import relative_path
+from halfstar.sources.text import list_files, path_matches, relative_path
 
+ARCHIVE_PATTERN = "*.zip"
 CHUNK_BYTES = 1024**2
 
+# Wanted members are kept from their verification, and not inflated again, while together they are this small.
+KEPT_BYTES = 32 * 1024**2
+
+LARGEST_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
+
 _CHUNK_COLUMNS = "member string, member_no int, lines_before bigint, lines array<string>, damage string"
 
 # What the standard library raises on truncated, corrupt, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of the zip files below ``folder``, each under 2 GB."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.zip")
-    found = reader.load(folder)
-    archives = found.select(relative_path(spark, folder).alias("file_name"), "content")
+def read_archives(spark: SparkSession, folder: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
+    """``file_name`` and ``content`` of the files below ``folder`` that match ``pattern``.
+
+    The content is null if the file is empty, or larger than the 2 GB that Spark can hold in one value.
+    """
+    found, wanted = list_files(spark, folder), path_matches(F.col("file_name"), pattern)
+    readable = found.where(F.col("length") <= int(spark.conf.get(LARGEST_FILE_SETTING)))
+    archives = readable.select(relative_path(spark, folder).alias("file_name"), "content").where(wanted)
     # Spark lists empty files but gives no row for them, and an empty download must not go unnoticed.
-    listed = small_table(spark, zip(files.input_files(found)), "uri string")
-    listed = listed.select(relative_path(spark, folder, "uri").alias("file_name"))
+    listed = files.input_files(found).select(relative_path(spark, folder, "uri").alias("file_name")).where(wanted)
     return archives.unionByName(listed.join(archives, "file_name", "left_anti"), allowMissingColumns=True)
 
 
@@ -71,15 +78,18 @@ def unpack_lines(archives: DataFrame, key: str, names: Collection[str]) -> DataF
 def _chunks(content: bytes | None, names: Collection[str]) -> Iterator[dict]:
     """Runs of lines from one archive. All checksums are verified before the first line is given out."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        _verify(archive)
+        if not content:
+            raise zipfile.BadZipFile("the file is empty, or too large to read")
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        wanted = [member for member in archive.infolist() if member.filename.rpartition("/")[2] in names]
+        kept = _verify(archive, wanted if sum(member.file_size for member in wanted) <= KEPT_BYTES else [])
     except _DAMAGE as error:
         yield {"lines": [], "damage": str(error) or type(error).__name__}
         return
     for member_no, member in enumerate(archive.infolist()):
         if member.filename.rpartition("/")[2] not in names:
             continue
-        with archive.open(member) as stream:
+        with io.BytesIO(kept[member]) if member in kept else archive.open(member) as stream:
             lines_before = 0
             while data := stream.read(CHUNK_BYTES) + stream.readline():
                 lines = data.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n").split("\n")
@@ -87,8 +97,12 @@ def _chunks(content: bytes | None, names: Collection[str]) -> Iterator[dict]:
                 lines_before += len(lines)
 
 
-def _verify(archive: zipfile.ZipFile) -> None:
+def _verify(archive: zipfile.ZipFile, keep: list[zipfile.ZipInfo]) -> dict[zipfile.ZipInfo, bytes]:
+    """Read every member to its end, which tests its checksum, and return the content of those to ``keep``."""
+    kept = {member: archive.read(member) for member in keep}
     for member in archive.infolist():
-        with archive.open(member) as stream:
-            while stream.read(CHUNK_BYTES):
-                pass
+        if member not in kept:
+            with archive.open(member) as stream:
+                while stream.read(CHUNK_BYTES):
+                    pass
+    return kept

@@ -21,10 +21,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """As ``DataFrame.inputFiles``, in one call to the JVM rather than one per file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\n", rows._jdf.inputFiles()).splitlines()
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind ``rows``, empty ones included.
+
+    They are dealt out to tasks straight from Spark's own file index, and pass through neither Python nor the plan.
+    """
+    spark = rows.sparkSession
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    uris = spark._jsc.parallelize(getattr(spark._jvm, "scala.jdk.CollectionConverters").SeqHasAsJava(listed).asJava())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris.rdd(), strings).toDF(), spark).toDF("uri")
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:

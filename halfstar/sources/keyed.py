@@ -28,12 +28,20 @@ class KeyedTable:
         """Whether anything has been stored yet."""
         return any(history(self.spark, self.folder))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, which hold each key at most once, in place of stored rows with their keys."""
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert ``rows``, which hold each key at most once, in place of stored rows with their keys.
+
+        A stream passes the number of its ``batch``, which is stored in the same step.
+        """
         live = len(self._live_versions())
-        self._write(rows, full=live == 0)
+        self._write(rows, full=live == 0, batch=batch)
         if live >= self.max_changes:
-            self._write(self.read(), full=True)
+            self._write(self.read(), full=True, batch=batch)
+
+    def last_batch(self) -> int:
+        """The number of the latest batch that was upserted, or -1."""
+        numbers = (version.properties.get("batch") for version in history(self.spark, self.folder))
+        return next((number for number in numbers if number is not None), -1)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -59,6 +67,6 @@ class KeyedTable:
                 break
         return versions
 
-    def _write(self, rows: DataFrame, full: bool) -> None:
-        with publish(self.spark, self.folder, full=full) as version:
+    def _write(self, rows: DataFrame, full: bool, batch: int | None) -> None:
+        with publish(self.spark, self.folder, full=full, batch=batch) as version:
             version.write("rows", rows)

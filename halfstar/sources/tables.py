@@ -24,7 +24,7 @@ SCHEMAS = {
 }
 
 STREAM_OPTIONS = {
-    # The size of a batch bounds what a hot key can put on one task.
+    # A long backlog is taken in several batches, so that a stop loses little work.
     "maxBytesPerTrigger": str(2 * 1024**3),
     # By default, a file that lands with a modification time over a week old would be skipped.
     "maxFileAge": "36500d",

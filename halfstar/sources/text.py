@@ -1,4 +1,11 @@
-"""Headerless ``::``-separated text files of ratings and of catalog entries."""
+"""Headerless ``::``-separated text files of ratings and of catalog entries.
+
+Files are chosen by a pattern for their name, in which ``*`` stands for any text and case is ignored.
+A byte order mark that opens a file names its encoding and is no part of its first line.
+"""
+
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +19,16 @@ from halfstar.functions.fields import (
     split_fixed,
 )
 from halfstar.sources import files
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import STREAM_OPTIONS
 
 # The names under which deliveries hold their two kinds of file.
 RATINGS_FILE = "ratings.dat"
 CATALOG_FILE = "movies.dat"
+RATINGS_PATTERN = "ratings*.dat"
+CATALOG_PATTERN = "movies*.dat"
+
+BYTE_ORDER_MARK = "\ufeff"
 
 # The fields of a rating line, in order.
 RATING_FIELDS = {"user_id": parse_id, "item_id": parse_id, "rating": parse_rating, "ts": parse_seconds}
@@ -25,33 +37,58 @@ RATING_FIELDS = {"user_id": parse_id, "item_id": parse_id, "rating": parse_ratin
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``file_name``, ``line_id`` and ``line`` of the files called ``name`` anywhere below ``folder``.
+def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``file_name``, ``line_id`` and ``line`` of the files that match ``pattern`` anywhere below ``folder``.
 
-    A large file may also come as a folder of that name that holds its parts. ``file_name`` is the
+    A large file may also come as a folder of such a name that holds its parts. ``file_name`` is the
     path below ``folder``; ``line_id`` sorts lines by that path, then by their place in the file.
     """
-    text = spark.read.schema("line string").options(**_OPTIONS).text(folder).where(_is_called(spark, folder, name))
+    text = spark.read.schema("line string").options(**_OPTIONS).text(folder).where(_matches(spark, folder, pattern))
     file_name = relative_path(spark, folder).alias("file_name")
     place = F.monotonically_increasing_id().alias("place")
     line_id = F.struct(file_name, F.col("_metadata.file_block_start").alias("block"), place)
     return text.select(line_id.alias("line_id"), file_name, "line")
 
 
-def stream_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``file_name`` and ``line`` of the same files, as a stream that picks them up as they land."""
     text = spark.readStream.options(**STREAM_OPTIONS, **_OPTIONS).text(folder)
-    named = text.where(_is_called(spark, folder, name))
+    named = text.where(_matches(spark, folder, pattern))
     return named.select(relative_path(spark, folder).alias("file_name"), F.col("value").alias("line"))
 
 
-def fingerprint(spark: SparkSession, folder: str) -> int:
-    """A number that changes when a rating or catalog file below ``folder`` is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    inputs = listing.where(_is_called(spark, folder, RATINGS_FILE) | _is_called(spark, folder, CATALOG_FILE))
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``length``, ``modificationTime`` and, only if selected, ``content`` of the non-empty files below."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+
+
+def skipped_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
+    """``file_name`` and ``length`` of the non-empty files below ``folder`` that match none of ``patterns``."""
+    others = list_files(spark, folder).where(~_matches(spark, folder, *patterns))
+    return others.select(relative_path(spark, folder).alias("file_name"), "length")
+
+
+def fingerprint(spark: SparkSession, folder: str, patterns: Sequence[str] = (RATINGS_PATTERN, CATALOG_PATTERN)) -> int:
+    """A number that changes when a file that matches one of ``patterns`` is added, removed or rewritten."""
+    inputs = list_files(spark, folder).where(_matches(spark, folder, *patterns))
     return inputs.agg(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).collect()[0][0]
 
 
+def path_matches(path: Column, *patterns: str) -> Column:
+    """Whether the name of the file at ``path``, or of a folder on the way to it, matches one of ``patterns``."""
+    names = "|".join("[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
+    return path.rlike(rf"(?iu)(\A|/)({names})(/|\z)")
+
+
+def with_line_text(lines: DataFrame) -> DataFrame:
+    """Append ``text`` to a table of lines: the ``line`` as read from its file, without mark or carriage return."""
+    line = F.col("line")
+    firsts = lines.groupBy("file_name").agg(F.min(F.struct("line_id", line.startswith(BYTE_ORDER_MARK).alias("marked"))))
+    marked = materialize(firsts.toDF("file_name", "first").select("first.*").where("marked"))
+    text = drop_carriage_return(F.when(F.col("marked"), F.substr(line, F.lit(2))).otherwise(line))
+    return lines.join(marked, "line_id", "left").select(*lines.columns, text.alias("text"))
+
+
 def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """The path below ``folder`` of the column ``uri``, by default that of the file that a row was read from."""
     depth = files.absolute_path(spark, folder).rstrip("/").count("/")
@@ -92,6 +129,6 @@ def last_entries(entries: DataFrame, *scope: str) -> DataFrame:
     return last.select(*scope, "item_id", "entry.*")
 
 
-def _is_called(spark: SparkSession, folder: str, name: str) -> Column:
+def _matches(spark: SparkSession, folder: str, *patterns: str) -> Column:
     """A test on the path alone, which Spark applies while listing, before it opens any file."""
-    return F.array_contains(F.split(relative_path(spark, folder), "/"), name)
+    return path_matches(relative_path(spark, folder), *patterns)

@@ -9,7 +9,7 @@ from halfstar.operators.joins import with_catalog
 from halfstar.operators.quality import is_valid
 from halfstar.plans.ingest import OUTCOME, judge_rating_lines
 from halfstar.sources.keyed import KeyedTable
-from halfstar.sources.text import RATINGS_FILE, stream_lines
+from halfstar.sources.text import RATINGS_PATTERN, stream_lines
 from halfstar.streaming.sinks import LiveTable, append_rows, upsert_totals
 
 
@@ -22,9 +22,11 @@ def first_deliveries(feed: DataFrame, dated: bool = False) -> DataFrame:
     return feed.where(is_valid(dated)).dropDuplicates(["event_id"])
 
 
-def watch_rating_files(spark: SparkSession, folder: str, output: str, interval: str | None = None) -> LiveTable:
+def watch_rating_files(
+    spark: SparkSession, folder: str, output: str, interval: str | None = None, pattern: str = RATINGS_PATTERN
+) -> LiveTable:
     """Append each line of each new rating file to the loaded or the quarantined part of one table."""
-    return append_rows(judge_rating_lines(stream_lines(spark, folder, RATINGS_FILE)), output, interval, [OUTCOME])
+    return append_rows(judge_rating_lines(stream_lines(spark, folder, pattern)), output, interval, [OUTCOME])
 
 
 def track_items(feed: DataFrame, catalog: DataFrame, output: str, interval: str | None = None) -> LiveTable:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_day
-from halfstar.functions.stars import rmse, shrunk_mean
+from halfstar.functions.stars import shrunk_mean
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.quality import with_time_features
 from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.tables import small_table
 from halfstar.streaming.feed import first_deliveries
-from halfstar.streaming.sinks import LiveTable, append_rows, upsert_totals
+from halfstar.streaming.sinks import LiveTable, append_rows, fold_batches
 
 
 def answer_requests(requests: DataFrame, model_folder: str, output: str, interval: str | None = None) -> LiveTable:
@@ -23,7 +24,7 @@ def answer_requests(requests: DataFrame, model_folder: str, output: str, interva
 def track_users(feed: DataFrame, model_folder: str, output: str, interval: str | None = None) -> LiveTable:
     """Keep a copy of the model's user effects current, with the mean and the item effects held fixed.
 
-    The stream's state covers only users with events; their past is looked up when they change.
+    The stream's state only recognises repeated events; a user's past is looked up when they change.
     """
     model = EffectsModel.load(feed.sparkSession, model_folder)
     users = model.tables["user"]
@@ -31,29 +32,33 @@ def track_users(feed: DataFrame, model_folder: str, output: str, interval: str |
     if not table.exists():
         table.upsert(users.select("user_id", "n", F.lit(0).cast("bigint").alias("n_new"), "b_user"))
 
-    events = first_deliveries(feed).join(model.tables["item"].drop("n"), "item_id", "left")
-    left = F.col("rating") - model.prediction(["item"], unseen_as_zero=True)
-    totals = events.groupBy("user_id").agg(F.count("*").alias("n_new"), F.sum(left).alias("new_left"))
-
-    def with_past(changed: DataFrame) -> DataFrame:
-        n = F.zeroifnull("n") + F.col("n_new")
+    def update(events: DataFrame, stored: DataFrame) -> DataFrame:
+        left = F.col("rating") - model.prediction(["item"], unseen_as_zero=True)
+        by_user = events.join(model.tables["item"].drop("n"), "item_id", "left").groupBy("user_id")
+        changed = by_user.agg(F.count("*").alias("added"), F.sum(left).alias("left")).join(stored, "user_id", "left")
+        n, n_new = (F.zeroifnull(name) + F.col("added") for name in ("n", "n_new"))
         past_left = F.zeroifnull(F.col("b_user") * (F.col("n") + model.shrinkage))
-        b_user = shrunk_mean(past_left + F.col("new_left"), n, model.shrinkage)
-        return changed.join(users, "user_id", "left").select("user_id", n.alias("n"), "n_new", b_user.alias("b_user"))
+        b_user = shrunk_mean(past_left + F.col("left"), n, model.shrinkage)
+        return changed.select("user_id", n, n_new, b_user).toDF(*stored.columns)
 
-    return upsert_totals(totals, table, interval, with_past)
+    return fold_batches(first_deliveries(feed), table, interval, update)
 
 
 def monitor_error(feed: DataFrame, model_folder: str, output: str, interval: str | None = None) -> LiveTable:
     """Keep, per day of arrival, the number of events, how many the model can score, and its error on those."""
     model = EffectsModel.load(feed.sparkSession, model_folder)
-    scored = model.predict(with_time_features(first_deliveries(feed, dated=True)))
-    totals = scored.groupBy(utc_day(F.col("received_at")).alias("day")).agg(
-        F.count("*").alias("n"),
-        F.count("prediction").alias("n_scored"),
-        rmse(F.col("prediction"), F.col("rating")).alias("rmse_scored"),
-    )
-    return upsert_totals(totals, KeyedTable(model.spark, output, ["day"]), interval)
+    table = KeyedTable(model.spark, output, ["day"])
+    if not table.exists():
+        table.upsert(small_table(model.spark, [], "day date, n bigint, n_scored bigint, rmse_scored double"))
+
+    def update(events: DataFrame, stored: DataFrame) -> DataFrame:
+        error = F.col("prediction") - F.col("rating")
+        scored = model.predict(with_time_features(events))
+        singles = scored.select(utc_day(F.col("received_at")), F.lit(1), error.isNotNull().cast("int"), error)
+        pooled = F.sqrt(F.try_divide(F.sum(F.col("n_scored") * F.pow("rmse_scored", 2)), F.sum("n_scored")))
+        return stored.union(singles).groupBy("day").agg(F.sum("n"), F.sum("n_scored"), pooled).toDF(*stored.columns)
+
+    return fold_batches(first_deliveries(feed, dated=True), table, interval, update)
 
 
 def match_outcomes(

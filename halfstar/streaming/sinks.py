@@ -1,12 +1,27 @@
-"""The two ways in which streams reach stored tables, both without losing or doubling rows."""
+"""The ways in which streams reach stored tables, all without losing or doubling rows."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfstar.session import default_settings
 from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.scratch import materialize, temporary_tables
+
+STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+# Streams remember every event id, so their state belongs on disk rather than on the heap.
+DISK_STATE_SETTINGS = {
+    STATE_PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition for a join of streams, rather than four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -24,7 +39,8 @@ class LiveTable:
 
 def append_rows(rows: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = ()) -> LiveTable:
     """Append to the Parquet table ``<output>/table``, whose log lets readers see each batch exactly once."""
-    query = _writer(rows, output, interval).format("parquet").partitionBy(*partition_by).start(f"{output}/table")
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{output}/table")
+    query = _start(rows.sparkSession, writer, output, interval)
     return LiveTable(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/table"))
 
 
@@ -42,10 +58,34 @@ def upsert_totals(
     def read() -> DataFrame:
         return table.read() if table.exists() else finish(table.spark.createDataFrame([], totals.schema))
 
-    writer = _writer(totals, table.folder, interval).outputMode("update")
-    return LiveTable(writer.foreachBatch(lambda changed, _: table.upsert(finish(changed))).start(), read)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(finish(changed)))
+    return LiveTable(_start(totals.sparkSession, writer, table.folder, interval), read)
+
+
+def fold_batches(
+    rows: DataFrame, table: KeyedTable, interval: str | None, update: Callable[[DataFrame, DataFrame], DataFrame]
+) -> LiveTable:
+    """Upsert ``update(batch, stored)`` into the existing ``table`` for each batch of ``rows``.
+
+    The update runs as an ordinary batch job, outside the stateful plan, so adaptive execution splits
+    hot keys in its joins. Each upsert records its batch's number, and a replayed batch is skipped.
+    """
+
+    def fold(batch: DataFrame, number: int) -> None:
+        with temporary_tables():
+            # Even a replayed batch is computed, because that is what advances the stream's state.
+            stored_batch = materialize(batch, table.spark)
+            if number > table.last_batch():
+                table.upsert(update(stored_batch, table.read()), batch=number)
+
+    return LiveTable(_start(rows.sparkSession, rows.writeStream.foreachBatch(fold), table.folder, interval), table.read)
 
 
-def _writer(rows: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", f"{output}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+def _start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+    """Start a query with its state in RocksDB, unless the session has chosen a store. A query copies its settings."""
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with _starting:
+        settings = {} if spark.conf.get(STATE_PROVIDER_SETTING, None) else DISK_STATE_SETTINGS
+        with default_settings(spark, settings):
+            return writer.start()

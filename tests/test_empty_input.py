@@ -26,6 +26,9 @@ def useless_dir(tmp_path_factory):
         ("converged_effects", []),
         ("item_neighbours", []),
         ("factor_recommendations", []),
+        ("genre_weight_regression", []),
+        ("liked_item_rules", []),
+        ("point_in_time_features", []),
     ],
 )
 def test_no_valid_ratings(spark, useless_dir, name, expected):

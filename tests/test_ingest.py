@@ -5,11 +5,19 @@ import zipfile
 
 import pytest
 
-from halfstar.plans.ingest import extract_member, ingest_archives, ingest_catalog, ingest_ratings, quarantined
+from halfstar.plans.ingest import (
+    extract_member,
+    ingest_archives,
+    ingest_catalog,
+    ingest_ratings,
+    quarantined,
+    report_rejects,
+)
+from halfstar.sources.archives import LARGEST_FILE_SETTING
 from halfstar.sources.store import current
 from halfstar.sources.text import CATALOG_FILE, last_entries, parse_catalog_lines, read_lines
 from tests.awkward_data import CATALOG_LINES, RATING_LINES
-from tests.support import rows_of, write_lines
+from tests.support import rows_of, table, write_lines
 
 
 def zipped(members: dict[str, bytes], compression=zipfile.ZIP_DEFLATED) -> bytes:
@@ -66,6 +74,25 @@ def test_every_rating_line_is_loaded_or_quarantined_once(spark, tmp_path):
     assert [reasons[line] for line in lines] == ["blank", "field_count", "user_id", "item_id", "rating", "ts"]
 
 
+def test_oddly_named_files_are_loaded_or_reported(spark, tmp_path):
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    for user, name in enumerate(["ratings.dat", "ratings-0002.dat", "a/Ratings.DAT", "old_ratings.dat", "r+1.txt"]):
+        write_lines(folder / name, [f"{user}::1::3::0"])
+    assert rows_of(ingest_ratings(spark, str(folder), output), "user_id") == [(0,), (1,), (2,)]
+    assert rows_of(current(spark, output).read("skipped")) == [("old_ratings.dat", 11), ("r+1.txt", 11)]
+    assert rows_of(ingest_ratings(spark, str(folder), output, pattern="r+*.txt"), "user_id") == [(4,)]
+
+
+def test_files_and_tables_of_lines_agree_on_byte_order_marks(spark, tmp_path):
+    lines = ["\ufeff1::2::3::4", "\ufeff5::2::3::4", *RATING_LINES]
+    write_lines(tmp_path / "in" / "ratings.dat", lines)
+    assert (1, 2, 3.0, 4) in rows_of(ingest_ratings(spark, f"{tmp_path}/in", f"{tmp_path}/out"))
+    as_table = table(spark, "rating_lines", [(place, "ratings.dat", line) for place, line in enumerate(lines)])
+    rejects = rows_of(report_rejects(as_table, f"{tmp_path}/rejects"), "file_name", "line", "reason")
+    assert rejects == rows_of(quarantined(current(spark, f"{tmp_path}/out").read("ratings")))
+    assert ("ratings.dat", lines[1], "user_id") in rejects
+
+
 def test_catalog_lines_are_kept_verbatim(spark, tmp_path):
     write_lines(tmp_path / "in" / "movies.dat", CATALOG_LINES)
     assert rows_of(ingest_catalog(spark, str(tmp_path / "in"), str(tmp_path / "out"))) == [
@@ -112,6 +139,19 @@ def test_ratings_take_titles_from_their_own_archive(spark, downloads, tmp_path):
     assert rows_of(written.read("damaged"), "file_name") == DAMAGED
 
 
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_members_of_one_path_are_all_read_and_an_oversized_archive_is_set_aside(spark, tmp_path, configure):
+    (tmp_path / "in").mkdir()
+    with zipfile.ZipFile(tmp_path / "in" / "TWICE.ZIP", "w") as archive:
+        archive.writestr("ratings.dat", "a\nb")
+        archive.writestr("ratings.dat", "a")
+    (tmp_path / "in" / "huge.zip").write_bytes(zipped({"ratings.dat": b"x" * 2000}, zipfile.ZIP_STORED))
+    configure({LARGEST_FILE_SETTING: "1000"})
+    found = extract_member(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(found, "line_no", "line") == [(1, "a"), (1, "a"), (2, "b")]
+    assert rows_of(current(spark, f"{tmp_path}/out").read("lines").where("damaged"), "file_name") == [("huge.zip",)]
+
+
 def test_a_member_larger_than_a_chunk_keeps_its_lines_whole(spark, tmp_path):
     lines = [f"{number}::é" * 30 for number in range(1, 12_001)]
     (tmp_path / "in").mkdir()

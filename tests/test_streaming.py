@@ -9,12 +9,12 @@ from halfstar.models.effects import fit_effects
 from halfstar.plans.ingest import file_accounts, loaded, quarantined
 from halfstar.queries import streams
 from halfstar.queries.inputs import catalog, dated_log, valid_log
-from halfstar.session import DISK_STATE_SETTINGS
+from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.tables import load_stream
 from halfstar.streaming.feed import track_daily_stars, track_items, watch_rating_files
 from halfstar.streaming.serving import answer_requests, match_outcomes, monitor_error, track_users
 from tests.awkward_data import RATING_LINES, awkward_feed, awkward_requests
-from tests.support import assert_matches_sql, rows_of, write_lines, write_parquet
+from tests.support import LIKE_A_LARGE_TABLE, assert_matches_sql, final_plan, rows_of, write_lines, write_parquet
 
 
 def forget_last_commit(output: str) -> None:
@@ -34,7 +34,7 @@ def model_folder(spark, awkward_dir, tmp_path_factory):
 
 @pytest.fixture
 def run_in_pieces(spark, tmp_path):
-    """Run ``job(feed, requests, output)`` after each of two deliveries, and return its final table."""
+    """Run ``job(feed, requests, output)`` twice, see that its state is on disk, and return its table."""
 
     def run(job):
         folder, output = tmp_path / "in", str(tmp_path / "out")
@@ -45,14 +45,15 @@ def run_in_pieces(spark, tmp_path):
             write_parquet(folder / "rating_feed.parquet" / f"{number}.parquet", "rating_feed", events)
             write_parquet(folder / "score_requests.parquet" / f"{number}.parquet", "score_requests", requests)
             sources = (load_stream(spark, str(folder), name) for name in ("rating_feed", "score_requests"))
-            result = job(*sources, output).result()
+            live = job(*sources, output)
+            result = live.result()
+            assert all("rocksdbGetCount" in state.customMetrics for state in live.query.lastProgress.stateOperators)
         return result
 
     return run
 
 
-def test_item_stats_with_state_on_disk(spark, awkward_dir, run_in_pieces, configure):
-    configure(DISK_STATE_SETTINGS)
+def test_item_stats(spark, awkward_dir, run_in_pieces):
     result = run_in_pieces(lambda feed, _, output: track_items(feed, catalog(spark, awkward_dir), output))
     assert_matches_sql(result, streams.STREAM_ITEM_STATS_SQL, awkward_dir)
 
@@ -79,6 +80,25 @@ def test_error_monitor(awkward_dir, run_in_pieces, model_folder):
     assert_matches_sql(result, streams.STREAM_RMSE_MONITOR_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("job", [track_users, monitor_error])
+def test_a_hot_item_is_split_when_the_effects_are_too_large_to_broadcast(
+    spark, tmp_path, model_folder, configure, monkeypatch, capsys, job
+):
+    columns = ["id % 400 AS user_id", "if(id % 3 = 0, 1, id % 150) AS item_id", "0.5 + 4 * rand(1) AS rating"]
+    events = spark.range(90_000, numPartitions=8).selectExpr("id AS event_id", *columns, "id AS ts", "now() AS received_at")
+    events.write.parquet(f"{tmp_path}/rating_feed.parquet")
+    plans, upsert = [], KeyedTable.upsert
+
+    def explain_and_upsert(stored, rows, **options):
+        plans.append(final_plan(rows, capsys))
+        upsert(stored, rows, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", explain_and_upsert)
+    configure(LIKE_A_LARGE_TABLE)
+    job(load_stream(spark, str(tmp_path), "rating_feed"), model_folder, f"{tmp_path}/out").result()
+    assert "SortMergeJoin(skew=true) [item_id" in plans[-1]
+
+
 def test_outcomes_match_whichever_side_comes_first(awkward_dir, run_in_pieces):
     result = run_in_pieces(lambda feed, requests, output: match_outcomes(requests, feed, output))
     assert_matches_sql(result, streams.STREAM_REQUEST_OUTCOMES_SQL, awkward_dir)

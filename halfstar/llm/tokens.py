@@ -1,9 +1,9 @@
 """Token ids from the files of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Callable, Hashable, Sequence
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -12,10 +12,16 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 ID_BYTES = 4
 TEXT_BYTES_PER_CALL = 1024**2
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
+
+CLOSING_PUNCTUATION = b".,;:!?"
+BRACKETED = re.compile(r"[<\[]\S*[>\]]")
+
+# The end of the Latin, Greek and Cyrillic letters, none of which composes with another.
+ALPHABETS_END = 0x500
 
 # Every kind of gap between words, next to the characters that tokenizers treat specially.
-PROBE = " It's  1 2\t's\n\n,\r\n. ́e\x0bΣ\x0cend "
+PROBE = " It's  1 2\t's\n\n,\r\n. ́e\x0bΣ\x0cend Größe, a. b; c: d! e? f?!.. "
 
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
@@ -26,40 +32,73 @@ def read_vocabulary(path: str | None, default_name: str) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
+class Memo(dict):
+    """The results of ``compute`` by its argument. It starts afresh rather than hold more than ``limit``."""
+
+    def __init__(self, compute: Callable, limit: int = REMEMBERED_WORDS) -> None:
+        super().__init__()
+        self._compute, self._limit = compute, limit
+
+    def __missing__(self, key: Hashable) -> object:
+        if len(self) >= self._limit:
+            self.clear()
+        return self.setdefault(key, self._compute(key))
+
+
 class DocumentEncoder:
     """Encodes documents inside one task, exactly as the tokenizer does without special tokens, plus an end id.
 
-    A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands.
-    Its words are remembered, which saves most of the work. Other tokenizers are given whole texts.
+    A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands, so
+    its words are remembered. So is what its normaliser and pre-tokeniser make of each letter, which
+    lets a plain word go straight to its model. Other tokenizers are given whole texts.
     """
 
     def __init__(self, vocabulary: bytes, end_id: int = END_ID) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._end = array("I", [end_id]).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        self._by_word = self._words_are_independent()
+        self._words, self._stems, self._letters = Memo(self._encode_word), Memo(self._encode_stem), Memo(self._spell)
+        self._encode_text = self._by_word if self._words_are_independent() else self._whole
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
-        if not self._by_word:
-            return [ids + self._end for ids in self._tokenize(texts)]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        documents = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(documents)).difference(self._known))
-        self._known.update(zip(unknown, self._tokenize(unknown)))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in documents]
-
-    def _tokenize(self, texts: Sequence[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return [self._encode_text(text) + self._end for text in texts]
+
+    def _whole(self, text: bytes) -> bytes:
+        return array("I", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+
+    def _by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self._words.__getitem__, text.split()))
+
+    def _encode_word(self, word: bytes) -> bytes:
+        stem = word.rstrip(CLOSING_PUNCTUATION)
+        spelled = stem.decode().translate(self._letters)
+        if not spelled or " " in spelled:
+            return self._whole(word)
+        return self._stems[spelled] + self._words[word[len(stem) :]]
+
+    def _encode_stem(self, spelled: str) -> bytes:
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+
+    def _spell(self, code: int) -> str:
+        """What the model is given for a letter; a space for any character that may depend on its neighbours."""
+        letter = chr(code)
+        if code >= ALPHABETS_END or not letter.isalpha():
+            return " "
+        spelled = "".join(self._prepared(letter))
+        return spelled if self._prepared(f"a{letter}a{letter}") == [f"a{spelled}a{spelled}"] else " "
+
+    def _prepared(self, text: str) -> list[str]:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normaliser is None else normaliser.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
     def _words_are_independent(self) -> bool:
-        marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        whole, *words = self._tokenize([PROBE.encode(), *PROBE.encode().split()])
-        return marks_ends and whole == b"".join(words) and all(token.split() == [token] for token in added)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            bool(getattr(self._model, "end_of_word_suffix", None))
+            and all(BRACKETED.fullmatch(token.content) for token in added)
+            and self._by_word(PROBE.encode()) == self._whole(PROBE.encode())
+        )

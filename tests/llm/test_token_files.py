@@ -14,7 +14,7 @@ from tests.llm.corpora import documents, prose
 from tests.support import rows_of
 
 TEXTS = {doc_id: prose(doc_id, 60) for doc_id in range(900, 0, -3)}
-FRAGMENTS = [*"aZ9'.,Σİé́山😀 \t\n\r\x0b\x85 ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9'.,!?ßǅяΣİé́山😀 \t\n\r\x0b\x85 ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -1,7 +1,8 @@
 """Ready-made reports on a corpus, each a function of ``(spark, data_dir)``.
 
 Each applies one operator to a whole table. Where the operator returns texts or ids, the report
-holds their digests, so that two runs or two systems can be compared cheaply.
+holds their digests, so that two runs or two systems can be compared cheaply. Where SQL can state
+a result, the constant beside the report does, in DuckDB's dialect.
 """
 
 import zlib
@@ -57,6 +58,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER onwards = 13 THEN string_agg(word, ' ') OVER onwards END AS passage
+    FROM places WINDOW onwards AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
+judged AS (SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS recurs FROM windows),
+covered AS (
+    SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest for the three general kinds."""
 

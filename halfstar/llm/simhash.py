@@ -47,7 +47,8 @@ def near_duplicate_groups(
     labelled = materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
     groups = labelled.groupBy("label").agg(F.min("first").alias("component_id"), F.sum("n").alias("component_size"))
     grouped = materialize(look_up(labelled, groups, "label", "component_size"))
-    return look_up(prints, grouped, "fingerprint", "n").select("doc_id", "fingerprint", "component_id", "component_size")
+    members = look_up(prints, grouped, "fingerprint", "n")
+    return members.select("doc_id", "fingerprint", "component_id", "component_size")
 
 
 def drop_near_duplicates(

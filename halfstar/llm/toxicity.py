@@ -105,7 +105,8 @@ def learn_lexicons(sample: DataFrame, training: Training = Training()) -> list[L
         telling = (toxic >= training.min_support) & (toxic >= training.min_precision * (toxic + clean))
         return F.when(telling, F.log((toxic + 1) / (clean + 1)))
 
-    found = measure_texts(sample, terms, "terms array<string>").select("fold", "label", F.explode("terms").alias("term"))
+    found = measure_texts(sample, terms, "terms array<string>")
+    found = found.select("fold", "label", F.explode("terms").alias("term"))
     rated = found.groupBy("term").agg(F.array(*map(strength, range(FOLDS + 1))).alias("strengths"))
     greatest = F.array_max("strengths")
     kept = rated.where(greatest > 0).orderBy(greatest.desc(), "term").limit(training.max_terms).collect()

@@ -33,15 +33,16 @@ CLASSIFIERS = pytest.mark.parametrize(
     ids=["quality", "toxicity"],
 )
 def test_held_out_accuracy(spark, data_dir, query, label, folds, fold, threshold):
-    folder = data_dir.removesuffix("sf0.001") + "sf0.01"
+    # The smaller data sets hold out only a handful of toxic documents.
+    folder = data_dir.removesuffix("sf0.001") + "sf0.1"
     found = by_id(query(spark, folder))
     assert len(found) == read_table(spark, folder, "documents").count()
     for doc_id, row in found.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
     held = [row for row in read_table(spark, folder, "labels").collect() if found[row.doc_id].held_out]
-    recalls = [np.mean([found[row.doc_id].predicted == value for row in held if row[label] == value]) for value in (0, 1)]
-    assert np.mean(recalls) > 0.85
+    outcomes = ([found[row.doc_id].predicted == value for row in held if row[label] == value] for value in (0, 1))
+    assert np.mean([np.mean(right) for right in outcomes]) > 0.93
 
 
 @CLASSIFIERS

@@ -1,14 +1,15 @@
 import random
 from hashlib import sha256
 
+import duckdb
 import pytest
 
 from halfstar.llm import substring_dedup
-from halfstar.llm.queries import repeated_passages
+from halfstar.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from halfstar.llm.recurring_passages import Exchange
 from halfstar.llm.substring_dedup import find_repeats, remove_repeats
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns, words_of
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of
 
 
 def removed_places(texts, width):
@@ -33,6 +34,13 @@ def test_words_of_windows_seen_earlier_are_removed(spark, corpus):
     assert rows_of(repeated_passages(spark, corpus.folder)) == expected
 
 
+def test_the_report_matches_its_statement(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        expected = connection.sql(REPEATED_PASSAGES_SQL).to_arrow_table()
+    assert_same_table(repeated_passages(spark, data_dir).toArrow(), expected)
+
+
 @pytest.mark.parametrize(
     "exchange", [Exchange(), Exchange(1500), Exchange(1500, fan_out=3)], ids=["one-block", "one-pass", "three-passes"]
 )
@@ -43,7 +51,8 @@ def test_tangled_repeats_are_found_however_the_work_is_cut(spark, exchange, monk
     texts = {}
     for doc_id in draw.sample(range(-500, 500), 80):
         own = draw.sample(phrases, 4)
-        texts[doc_id] = " ".join(draw.choice([*own, prose(draw.getrandbits(30), 3)]) for _ in range(draw.randint(0, 30)))
+        parts = (draw.choice([*own, prose(draw.getrandbits(30), 3)]) for _ in range(draw.randint(0, 30)))
+        texts[doc_id] = " ".join(parts)
 
     found = by_id(find_repeats(documents(spark, texts), 6, exchange))
     for doc_id, removed in removed_places(texts, 6).items():

@@ -8,16 +8,19 @@ are never sorted, and the draw is the same in any row order and after any task r
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import literal_array
 from halfstar.functions.stars import MAX_RATING, MIN_RATING
-from halfstar.operators.joins import flag_known
+from halfstar.operators.joins import count_by, flag_known
 from halfstar.operators.quality import with_time_features
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles, order_statistics
 from halfstar.operators.ranking import number_copies
+from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS
 
@@ -42,7 +45,8 @@ def stratified_draw(ratings: DataFrame, share: Fraction = TEST_SHARE, seed: int
 
     A stratum is the number of distinct inner rating quartiles that lie strictly below the rating.
     """
-    return _draw(_unique(ratings), share, f"{seed}").drop("copy")
+    rows, _, cuts = _prepare(ratings)
+    return _draw(rows, cuts, share, f"{seed}").drop("copy")
 
 
 def repair(train: DataFrame, held: DataFrame, keys: Sequence[str] = TEST_KEYS) -> DataFrame:
@@ -62,8 +66,8 @@ def dev_and_validation(ratings: DataFrame, seed: int = DEFAULT_SEED, share: Frac
 
     A drawn row stays in ``dev`` if its user or item occurs in no undrawn row.
     """
-    undrawn, drawn = _hold_out(_unique(ratings), share, f"{seed}:outer", VALIDATION_KEYS)
-    rows = undrawn.unionByName(drawn)
+    unique, _, cuts = _prepare(ratings)
+    rows = DataFrame.unionByName(*_hold_out(_draw(unique, cuts, share, f"{seed}:outer")))
     return rows.select(*RATING_COLUMNS, "stratum", "drawn", _choose("known", "validation", "dev").alias("split"))
 
 
@@ -78,11 +82,17 @@ def train_test_validation(
     ``validation`` is drawn as in :func:`dev_and_validation`. ``test`` is drawn from the rest, with
     new strata, and keeps only rows whose item, user, year and month remain in ``train``.
     """
-    dated = with_time_features(_unique(ratings))
-    undrawn, drawn = _hold_out(dated, validation_share, f"{seed}:outer", VALIDATION_KEYS)
+    unique, counts, cuts = _prepare(ratings)
+    dated = with_time_features(unique)
+    undrawn, drawn = _hold_out(_draw(dated, cuts, validation_share, f"{seed}:outer"))
     drawn = materialize(drawn)
     dev = undrawn.unionByName(drawn.where(~F.col("known"))).select(*dated.columns, F.col("drawn").alias("drawn_outer"))
-    inner = DataFrame.unionByName(*_hold_out(dev, test_share, f"{seed}:inner", TEST_KEYS))
+
+    left = counts.union(drawn.where("known").select("rating", F.lit(-1))).groupBy("rating").agg(F.sum("n").alias("n"))
+    marked = _draw(dev, _cut_points(left.where(F.col("n") > 0)), test_share, f"{seed}:inner")
+    steps = [partial(_hold_out, marked), partial(_in_undrawn_period, marked)]
+    parts, in_period = concurrently(ratings.sparkSession, call, steps)
+    inner = DataFrame.unionByName(*parts).withColumn("known", F.col("known") & in_period)
 
     columns = [*RATING_COLUMNS, "year_idx", "month_idx"]
     train_and_test = inner.select(*columns, "drawn_outer", "drawn", _choose("known", "test", "train"))
@@ -100,25 +110,42 @@ def _unique(ratings: DataFrame) -> DataFrame:
     return number_copies(ratings.select(*RATING_COLUMNS))
 
 
-def _hold_out(rows: DataFrame, share: Fraction, salt: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The undrawn and the drawn rows; ``known`` marks those that may be held out. Only drawn rows are joined."""
-    marked = _draw(rows, share, salt)
-    return marked.where(~F.col("drawn")).withColumn("known", F.lit(False)), flag_known(marked, F.col("drawn"), keys)
+def _prepare(ratings: DataFrame) -> tuple[DataFrame, DataFrame, list[float]]:
+    """The rows made unique, each ``rating`` with its count ``n``, and the cut points, which need only those counts."""
+
+    def tally() -> tuple[DataFrame, list[float]]:
+        counts = materialize(count_by(ratings, "rating"))
+        return counts, _cut_points(counts)
+
+    unique, tallied = concurrently(ratings.sparkSession, call, [partial(_unique, ratings), tally])
+    return unique, *tallied
+
+
+def _hold_out(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The undrawn and the drawn rows; ``known`` marks drawn ones whose user and item remain. Only those are joined."""
+    undrawn = marked.where(~F.col("drawn")).withColumn("known", F.lit(False))
+    return undrawn, flag_known(marked, F.col("drawn"), VALIDATION_KEYS)
+
+
+def _in_undrawn_period(marked: DataFrame) -> Column:
+    """Whether a row's year and month each occur in an undrawn row. The calendar bounds both lists."""
+    periods = marked.where(~F.col("drawn")).agg(F.collect_set("year_idx"), F.collect_set("month_idx")).first()
+    years, months = (literal_array(values, "int") for values in periods)
+    return F.array_contains(years, F.col("year_idx")) & F.array_contains(months, F.col("month_idx"))
 
 
-def _draw(rows: DataFrame, share: Fraction, salt: str) -> DataFrame:
+def _draw(rows: DataFrame, cuts: Sequence[float], share: Fraction, salt: str) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError(f"the share must lie above 0 and not above 1, but is {share}")
     exact_share = Fraction(share).limit_denominator()
-    cuts = _cut_points(rows)
     rows = rows.withColumn("stratum", sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0)))
     while (last := _last_winners(rows, len(cuts) + 1, exact_share, salt)) is None:
         salt += "+"
     return rows.withColumn("drawn", _ticket(salt) <= literal_array(last, "bigint")[F.col("stratum")])
 
 
-def _cut_points(rows: DataFrame) -> list[float]:
-    found = exact_quantiles(rows, {"rating": (MIN_RATING, MAX_RATING)}, (0.0, *QUARTILES, 1.0))
+def _cut_points(counts: DataFrame) -> list[float]:
+    found = exact_quantiles(counts, {"rating": (MIN_RATING, MAX_RATING)}, (0.0, *QUARTILES, 1.0), copies="n")
     return sorted(set(found.get("rating", ())))[1:-1]
 
 

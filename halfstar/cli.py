@@ -79,7 +79,8 @@ def train(spark: SparkSession, data: str, output: str, shrinkage: float = DEFAUL
 
 def refresh(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Refit with the feed, and put the result in use as <output>/model if it beats the model of the log."""
-    return refresh_and_promote(*(load(spark, data, name) for name in ("ratings", "rating_feed", "probe_ratings")), output)
+    tables = (load(spark, data, name) for name in ("ratings", "rating_feed", "probe_ratings"))
+    return refresh_and_promote(*tables, output)
 
 
 def score(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:

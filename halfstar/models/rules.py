@@ -43,9 +43,10 @@ def liked_rules(
     growth = FPGrowth(minSupport=(support - 0.5) / max(baskets.count(), support), numPartitions=partitions)
     sets = materialize(growth.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
 
-    rules = sets.where(F.size("items") > 1).withColumn("item_id", F.explode("items"))
-    rules = rules.select(F.array_remove("items", F.col("item_id")), "item_id", "freq").toDF("liked_items", "item_id", "n_both")
-    singles = sets.where(F.size("items") == 1).select(F.explode("items").alias("item_id"), F.col("freq").alias("n_item"))
+    members = sets.withColumn("item_id", F.explode("items"))
+    others = F.array_remove("items", F.col("item_id")).alias("liked_items")
+    rules = members.where(F.size("items") > 1).select(others, "item_id", F.col("freq").alias("n_both"))
+    singles = members.where(F.size("items") == 1).select("item_id", F.col("freq").alias("n_item"))
     counted = rules.join(sets.toDF("liked_items", "n_liked"), "liked_items").join(singles, "item_id")
     confidence = F.col("n_both") / F.col("n_liked")
     measures = [confidence.alias("confidence"), (confidence * n_users / F.col("n_item")).alias("lift")]

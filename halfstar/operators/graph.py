@@ -96,7 +96,8 @@ def _with_degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _without(nodes: DataFrame, fallen: DataFrame, edges: DataFrame) -> DataFrame:
     """The other nodes, each less the partners that it had among the ``fallen``."""
-    lost = {side: edges.join(_of_side(fallen, far), f"{far}_id", "left_semi") for side, far in zip(_SIDES, _SIDES[::-1])}
+    opposite = zip(_SIDES, reversed(_SIDES))
+    lost = {side: edges.join(_of_side(fallen, far), f"{far}_id", "left_semi") for side, far in opposite}
     left = nodes.join(fallen, _NODE, "left_anti").join(_count_ends(lost, "loss"), _NODE, "left")
     return left.select(*_NODE, (F.col("degree") - F.zeroifnull("loss")).alias("degree"))
 

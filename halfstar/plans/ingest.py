@@ -112,14 +112,15 @@ def write_archive_tables(version: Version, folder: str, pattern: str = ARCHIVE_P
     lines = materialize(parse_rating_lines(lines, text).withColumn("line", F.when(~(is_rating & is_good), text)))
 
     def enriched() -> DataFrame:
-        entries = parse_catalog_lines(lines.where(~is_rating), text).withColumn("line_id", F.struct("member_no", "line_no"))
-        catalog = version.write("entries", last_entries(entries, "file_name"))
+        entries = lines.where(~is_rating).withColumn("line_id", F.struct("member_no", "line_no"))
+        catalog = version.write("entries", last_entries(parse_catalog_lines(entries, text), "file_name"))
         ratings = lines.where(is_rating & is_good).join(catalog, ["file_name", "item_id"], "left")
         return ratings.select("file_name", *RATING_COLUMNS, "title", "genres")
 
+    rejects = lines.where(is_rating & ~is_good)
     tables = {
         "ratings": enriched,
-        "quarantine": lambda: lines.where(is_rating & ~is_good).select("file_name", "member", "line_no", text, "reason"),
+        "quarantine": lambda: rejects.select("file_name", "member", "line_no", text, "reason"),
         "damaged": lambda: lines.where(F.col("damage").isNotNull()).select("file_name", "damage"),
         "skipped": lambda: skipped_files(spark, folder, pattern),
     }

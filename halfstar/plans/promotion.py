@@ -5,13 +5,11 @@
     <output>/versions/current     the model of the log
     <output>/versions/candidate   the model of the log and the feed
     <output>/decision             both models' errors, and which won
-    <output>/model                a reference to the model in use, from which scoring loads
+    <output>/model                a pointer to the model in use, from which scoring loads
 
-Switching publishes one small reference, so a stop leaves one whole model in use.
+Switching publishes one small pointer, so a stop leaves one whole model in use.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +44,7 @@ def refresh_and_promote(ratings: DataFrame, feed: DataFrame, probe: DataFrame, o
 
     def decide(version: Version) -> None:
         held = materialize(dated_rows(rows_not_in(probe, together)))
-        errors = reduce(DataFrame.union, (_judge(name, EffectsModel.read(model), held) for name, model in versions.items()))
+        errors = DataFrame.union(*(_judge(name, EffectsModel.read(model), held) for name, model in versions.items()))
         order = Window.orderBy(F.round("rmse", SCORE_DECIMALS), F.col("model") != "current")
         version.write("errors", errors.withColumn("in_use", F.row_number().over(order) == 1))
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
@@ -35,19 +35,19 @@ def input_files(rows: DataFrame) -> DataFrame:
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file, and fail if it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(json.dumps(value).encode())
@@ -57,7 +57,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -68,18 +68,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder inside ``parent``. It, and nothing else, is removed when the application ends."""
     folder = f"{parent}/scratch-{uuid4().hex}"
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
 
 
-def remove_scratch_table(spark: SparkSession, path: str) -> None:
-    """Remove a table that this application wrote into its own scratch folder."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path as that system knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

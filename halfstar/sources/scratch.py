@@ -58,7 +58,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 @contextmanager
 def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Release the tables that this thread stores inside the block, but for those passed through the yielded function."""
+    """Release the tables that this thread stores inside the block, except those given to the yielded function."""
     tables: set[DataFrame] = set()
 
     def keep(table: DataFrame) -> DataFrame:
@@ -77,4 +77,5 @@ def release(*tables: DataFrame) -> None:
     """Free scratch tables that nothing will read again. Anything not returned by ``materialize`` is left alone."""
     for table in tables:
         if path := _table_paths.pop(table, None):
-            files.remove_scratch_table(table.sparkSession, path)
+            system, location = files.locate(table.sparkSession, path)
+            system.delete(location, True)

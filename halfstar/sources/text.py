@@ -83,8 +83,8 @@ def path_matches(path: Column, *patterns: str) -> Column:
 def with_line_text(lines: DataFrame) -> DataFrame:
     """Append ``text`` to a table of lines: the ``line`` as read from its file, without mark or carriage return."""
     line = F.col("line")
-    firsts = lines.groupBy("file_name").agg(F.min(F.struct("line_id", line.startswith(BYTE_ORDER_MARK).alias("marked"))))
-    marked = materialize(firsts.toDF("file_name", "first").select("first.*").where("marked"))
+    first = F.min(F.struct("line_id", line.startswith(BYTE_ORDER_MARK).alias("marked"))).alias("first")
+    marked = materialize(lines.groupBy("file_name").agg(first).select("first.*").where("marked"))
     text = drop_carriage_return(F.when(F.col("marked"), F.substr(line, F.lit(2))).otherwise(line))
     return lines.join(marked, "line_id", "left").select(*lines.columns, text.alias("text"))
 

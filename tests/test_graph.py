@@ -70,7 +70,8 @@ def test_a_chain_over_many_shards_is_peeled_without_storing_the_edges_again(spar
     monkeypatch.setattr(graph, "materialize", record)
     block = [(user, item) for user in range(4) for item in range(4)]
     chain = [(user, user - back) for user in range(4, 20) for back in range(3)]
-    assert rows_of(dense_core(ratings_of(spark, block + chain), 3, edges_per_shard=10)) == [(*pair, 4, 4) for pair in block]
+    core = dense_core(ratings_of(spark, block + chain), 3, edges_per_shard=10)
+    assert rows_of(core) == [(*pair, 4, 4) for pair in block]
     assert len(stored) > 10 and sum("item_id" in columns for columns, _ in stored) == 1
     assert sum(files[0].exists() for _, files in stored) == 2
 

@@ -16,10 +16,10 @@ def all_rules(ratings, min_users, min_share):
         if rating >= 4:
             fans[item].add(user)
     everyone = set().union(*fans.values())
-    sets = {(): everyone}
+    sets, support = {(): everyone}, max(min_users, min_share * len(everyone))
     for item in sorted(fans):
         grown = {(*items, item): users & fans[item] for items, users in sets.items()}
-        sets |= {items: users for items, users in grown.items() if len(users) >= max(min_users, min_share * len(everyone))}
+        sets |= {items: users for items, users in grown.items() if len(users) >= support}
     for items, users in sets.items():
         for item in items if len(items) > 1 else ():
             liked = tuple(other for other in items if other != item)

@@ -85,7 +85,8 @@ def test_a_hot_item_is_split_when_the_effects_are_too_large_to_broadcast(
     spark, tmp_path, model_folder, configure, monkeypatch, capsys, job
 ):
     columns = ["id % 400 AS user_id", "if(id % 3 = 0, 1, id % 150) AS item_id", "0.5 + 4 * rand(1) AS rating"]
-    events = spark.range(90_000, numPartitions=8).selectExpr("id AS event_id", *columns, "id AS ts", "now() AS received_at")
+    ids = spark.range(90_000, numPartitions=8)
+    events = ids.selectExpr("id AS event_id", *columns, "id AS ts", "now() AS received_at")
     events.write.parquet(f"{tmp_path}/rating_feed.parquet")
     plans, upsert = [], KeyedTable.upsert
 

@@ -123,12 +123,11 @@ def difference(lengths: Sequence[int], n_windows: int) -> list[int]:
     return leaders
 
 
-def _pieces(doc_ids: Sequence[int], encoded: Sequence[bytes], capacity: int) -> Iterator[tuple]:
-    for doc_id, ids in zip(doc_ids, encoded):
-        n_tokens = len(ids) // ID_BYTES
-        for start in range(0, n_tokens, capacity):
-            end = min(start + capacity, n_tokens)
-            yield doc_id, start, end - start, n_tokens, ids[start * ID_BYTES : end * ID_BYTES]
+def _pieces(doc_ids: Sequence[int], encoded: pa.ListArray, capacity: int) -> Iterator[tuple]:
+    for doc_id, ids in zip(doc_ids, encoded.to_numpy(zero_copy_only=False)):
+        for start in range(0, len(ids), capacity):
+            piece = ids[start : start + capacity]
+            yield doc_id, start, len(piece), len(ids), piece.astype("<u4").tobytes()
 
 
 def _offsets(lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:

@@ -16,14 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import document_texts, text_blocks
-from halfstar.llm.tokens import (
-    DEFAULT_TOKENIZER,
-    END_ID,
-    ID_BYTES,
-    TEXT_BYTES_PER_CALL,
-    DocumentEncoder,
-    read_vocabulary,
-)
+from halfstar.llm.tokens import DEFAULT_TOKENIZER, END_ID, TEXT_BYTES_PER_CALL, DocumentEncoder, read_vocabulary
 
 # A shard is known by the id of its first document.
 METADATA_COLUMNS = ("doc_id", "shard", "start_in_shard", "n_tokens")
@@ -119,9 +112,8 @@ def _encode_shard(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder) -
     shard, written = None, 0
     for doc_ids, texts in text_blocks(batches, TEXT_BYTES_PER_CALL):
         shard = doc_ids[0] if shard is None else shard
-        encoded = encoder.encode(texts)
-        bounds = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
-        ids = pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
+        ids = encoder.encode(texts)
+        bounds = ids.offsets.to_numpy().astype(np.int64)
         metadata = [np.array(doc_ids), np.full(len(doc_ids), shard), written + bounds[:-1], np.diff(bounds)]
         yield pa.record_batch([*metadata, ids], names=[*METADATA_COLUMNS, "ids"])
         written += bounds[-1]

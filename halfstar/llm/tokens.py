@@ -2,26 +2,29 @@
 
 import os
 import re
+import string
 from array import array
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 ID_BYTES = 4
-TEXT_BYTES_PER_CALL = 1024**2
+TEXT_BYTES_PER_CALL = 6 * 1024**2
 REMEMBERED_WORDS = 500_000
 
-CLOSING_PUNCTUATION = b".,;:!?"
 BRACKETED = re.compile(r"[<\[]\S*[>\]]")
 
-# The end of the Latin, Greek and Cyrillic letters, none of which composes with another.
-ALPHABETS_END = 0x500
+# The Latin, Greek and Cyrillic letters, none of which composes with another.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 # Every kind of gap between words, next to the characters that tokenizers treat specially.
-PROBE = " It's  1 2\t's\n\n,\r\n. ́e\x0bΣ\x0cend Größe, a. b; c: d! e? f?!.. "
+PROBE = " It's  1 2\t's\n\n,\r\n. \u0301e\x0bΣ\x0cGröße?!.. " + " ".join(f"a{sign}" for sign in string.punctuation)
 
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
@@ -32,63 +35,63 @@ def read_vocabulary(path: str | None, default_name: str) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
-class Memo(dict):
-    """The results of ``compute`` by its argument. It starts afresh rather than hold more than ``limit``."""
-
-    def __init__(self, compute: Callable, limit: int = REMEMBERED_WORDS) -> None:
-        super().__init__()
-        self._compute, self._limit = compute, limit
-
-    def __missing__(self, key: Hashable) -> object:
-        if len(self) >= self._limit:
-            self.clear()
-        return self.setdefault(key, self._compute(key))
-
-
 class DocumentEncoder:
     """Encodes documents inside one task, exactly as the tokenizer does without special tokens, plus an end id.
 
     A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands, so
-    its words are remembered. So is what its normaliser and pre-tokeniser make of each letter, which
-    lets a plain word go straight to its model. Other tokenizers are given whole texts.
+    only distinct words are encoded, and they are remembered. What its normaliser and pre-tokeniser make
+    of each letter is found out once, which lets a plain word go straight to its model. Other tokenizers
+    are given whole texts.
     """
 
     def __init__(self, vocabulary: bytes, end_id: int = END_ID) -> None:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._end = array("I", [end_id]).tobytes()
-        self._words, self._stems, self._letters = Memo(self._encode_word), Memo(self._encode_stem), Memo(self._spell)
-        self._encode_text = self._by_word if self._words_are_independent() else self._whole
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit integers."""
-        return [self._encode_text(text) + self._end for text in texts]
-
-    def _whole(self, text: bytes) -> bytes:
-        return array("I", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        stem = word.rstrip(CLOSING_PUNCTUATION)
-        spelled = stem.decode().translate(self._letters)
-        if not spelled or " " in spelled:
-            return self._whole(word)
-        return self._stems[spelled] + self._words[word[len(stem) :]]
-
-    def _encode_stem(self, spelled: str) -> bytes:
-        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
-
-    def _spell(self, code: int) -> str:
-        """What the model is given for a letter; a space for any character that may depend on its neighbours."""
-        letter = chr(code)
-        if code >= ALPHABETS_END or not letter.isalpha():
-            return " "
+        self._end_id = end_id
+        self._spellings = {letter: spelled for letter in LETTERS if (spelled := self._spell(letter))}
+        self._known_stems: dict[str, bytes] = {}
+        self._known_others: dict[str, bytes] = {}
+        self._by_word = self._words_are_independent()
+
+    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each text, as 32-bit integers."""
+        lists = self._word_by_word(texts) if self._by_word else _as_lists(self._in_full(map(bytes.decode, texts)))
+        bounds = lists.offsets.to_numpy()
+        ids = np.insert(lists.values.to_numpy(), bounds[1:], self._end_id)
+        return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
+
+    def _word_by_word(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """A plain word is encoded as its letters and the punctuation after them, any other word in one piece."""
+        documents = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = documents.values.dictionary_encode()
+        words = coded.dictionary
+        tails = pc.utf8_ltrim(words, "".join(self._spellings))
+        is_plain = pc.equal(pc.ascii_ltrim(tails, string.punctuation), "")
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), "")
+        parts = [
+            _remembered(self._spelled(stems), self._known_stems, self._by_model),
+            _remembered(pc.if_else(is_plain, tails, words), self._known_others, self._in_full),
+        ]
+        side_by_side = pa.concat_arrays(parts).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return _joined(_joined(side_by_side, 2 * np.arange(len(words) + 1)).take(coded.indices), documents.offsets)
+
+    def _in_full(self, texts: Iterable[str]) -> list[bytes]:
+        return [array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+
+    def _by_model(self, stems: Iterable[str]) -> list[bytes]:
+        segmented = map(self._tokenizer.model.tokenize, stems)
+        return [array("i", [token.id for token in tokens]).tobytes() for tokens in segmented]
+
+    def _spelled(self, stems: pa.Array) -> pa.Array:
+        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(stems)], stems), " ").to_pylist()
+        return pc.split_pattern(joined.translate(str.maketrans({**self._spellings, " ": " "})), " ").values
+
+    def _spell(self, letter: str) -> str | None:
+        """What the model is given for a letter, unless that depends on its neighbours."""
         spelled = "".join(self._prepared(letter))
-        return spelled if self._prepared(f"a{letter}a{letter}") == [f"a{spelled}a{spelled}"] else " "
+        is_steady = self._prepared(f"a{letter}a{letter}") == [f"a{spelled}a{spelled}"]
+        return spelled if is_steady and " " not in spelled else None
 
     def _prepared(self, text: str) -> list[str]:
         normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -98,7 +101,28 @@ class DocumentEncoder:
     def _words_are_independent(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
-            bool(getattr(self._model, "end_of_word_suffix", None))
+            bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
             and all(BRACKETED.fullmatch(token.content) for token in added)
-            and self._by_word(PROBE.encode()) == self._whole(PROBE.encode())
+            and self._word_by_word([PROBE.encode()]) == _as_lists(self._in_full([PROBE]))
         )
+
+
+def _remembered(texts: pa.Array, known: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> pa.ListArray:
+    """The ids of ``texts``, of which only those not yet ``known`` are encoded. That memory is cleared when full."""
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    coded = texts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    unknown = [text for text in distinct if text not in known]
+    known.update(zip(unknown, encode(unknown)))
+    return _as_lists([known[text] for text in distinct]).take(coded.indices)
+
+
+def _as_lists(encoded: list[bytes]) -> pa.ListArray:
+    bounds = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.int32))
+
+
+def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for each run of ``lists`` between ``bounds``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -64,10 +64,10 @@ def test_remembering_words_never_changes_an_encoding(tokenizer_dir, name):
     vocabulary = (tokenizer_dir / name).read_bytes()
     encoder, tokenizer = DocumentEncoder(vocabulary, end_id=7), Tokenizer.from_buffer(vocabulary)
 
-    @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
-    def check(text):
-        (ids,) = encoder.encode([text.encode()])
-        assert array("I", ids).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=3))
+    def check(texts):
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+        assert encoder.encode([text.encode() for text in texts]).to_pylist() == expected
 
     check()

@@ -2,19 +2,18 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import LIKED_RATING
-from halfstar.operators.joins import in_large_groups
-from halfstar.sources.scratch import materialize
+from halfstar.operators.joins import count_by
+from halfstar.sources.scratch import materialize, release
 
 MIN_USERS = 20
 MIN_SHARE = Fraction(1, 1000)
 MIN_CONFIDENCE = 0.5
-USERS_PER_PARTITION = 200_000
 
 
 def liked_rules(
@@ -28,26 +27,44 @@ def liked_rules(
     ``n_liked`` users like the set and ``n_both`` of them the item too. ``n_both`` must reach ``min_users``,
     ``min_share`` of all users who like anything, and ``min_confidence`` of ``n_liked``. ``lift`` is the
     ``confidence`` divided by the share of those users who like the item.
-
-    Items too rare for any rule are dropped before baskets are formed. So however much one user likes,
-    their basket is at most ``1 / min_share`` times as large as the average one.
     """
     likes = materialize(ratings.where(F.col("rating") >= LIKED_RATING).select("user_id", "item_id").distinct())
     n_users = likes.select("user_id").distinct().count()
-    support = max(min_users, math.ceil(n_users * min_share))
-    frequent = in_large_groups(likes, "item_id", support)
-    baskets = materialize(frequent.groupBy("user_id").agg(F.collect_list("item_id").alias("items")))
-
-    partitions = max(ratings.sparkSession.sparkContext.defaultParallelism, n_users // USERS_PER_PARTITION)
-    # Half a user less, so that rounding the share up gives exactly the wanted count.
-    growth = FPGrowth(minSupport=(support - 0.5) / max(baskets.count(), support), numPartitions=partitions)
-    sets = materialize(growth.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
+    sets = frequent_sets(likes, max(min_users, math.ceil(n_users * min_share)))
 
     members = sets.withColumn("item_id", F.explode("items"))
     others = F.array_remove("items", F.col("item_id")).alias("liked_items")
-    rules = members.where(F.size("items") > 1).select(others, "item_id", F.col("freq").alias("n_both"))
-    singles = members.where(F.size("items") == 1).select("item_id", F.col("freq").alias("n_item"))
+    rules = members.where(F.size("items") > 1).select(others, "item_id", F.col("n").alias("n_both"))
+    singles = members.where(F.size("items") == 1).select("item_id", F.col("n").alias("n_item"))
     counted = rules.join(sets.toDF("liked_items", "n_liked"), "liked_items").join(singles, "item_id")
     confidence = F.col("n_both") / F.col("n_liked")
     measures = [confidence.alias("confidence"), (confidence * n_users / F.col("n_item")).alias("lift")]
     return counted.where(confidence >= min_confidence).select("liked_items", "item_id", "n_liked", "n_both", *measures)
+
+
+def frequent_sets(likes: DataFrame, support: int) -> DataFrame:
+    """Every ascending set of ``items`` that at least ``support`` users like, with ``n``, their number.
+
+    Sets grow by one item at a time. A user's row for a set lists only the later items that can still
+    extend it. Items come in order of rising popularity, so a hot item extends sets but heads none. Rare
+    items are dropped first, which bounds a user's list by ``len(likes) / support``, whatever they like.
+    """
+    singles = materialize(count_by(likes, "item_id").where(F.col("n") >= support))
+    in_order = F.sort_array(F.collect_list(F.struct("n", "item_id")))["item_id"].alias("later")
+    baskets = likes.join(singles, "item_id").groupBy("user_id").agg(in_order)
+    holders = baskets.select(F.array().cast("array<bigint>").alias("items"), "later")
+
+    found, stored = [singles.select(F.array("item_id").alias("items"), "n")], []
+    while True:
+        stored.append(materialize(holders.where(F.size("later") > 1).hint("rebalance")))
+        release(*stored[:-1])
+        chosen = stored[-1].select("*", F.posexplode("later").alias("place", "item_id"))
+        rest = F.slice("later", F.col("place") + 2, F.size("later"))
+        holders = chosen.select(F.array_append("items", F.col("item_id")).alias("items"), rest.alias("later"))
+        counts = count_by(holders.withColumn("item_id", F.explode("later")), "items", "item_id")
+        extensions = materialize(counts.where(F.col("n") >= support))
+        if extensions.isEmpty():
+            return reduce(DataFrame.union, found)
+        found.append(extensions.select(F.sort_array(F.array_append("items", F.col("item_id"))), "n"))
+        viable = materialize(extensions.groupBy("items").agg(F.collect_list("item_id").alias("viable")))
+        holders = holders.join(viable, "items").select("items", F.array_intersect("later", "viable").alias("later"))

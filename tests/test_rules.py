@@ -34,6 +34,12 @@ def test_rules_of_the_log(spark, any_dir):
     assert rows_of(liked_item_rules(spark, any_dir)) == expected
 
 
+def test_a_user_who_likes_over_a_thousand_frequent_items(spark):
+    rows = [(user, item, 5.0, 0) for item in range(1, 1500) for user in (0, item)] + [(1, 2, 4.0, 0)]
+    found = liked_rules(table(spark, "ratings", rows), min_users=2)
+    assert rows_of(found, "liked_items", "item_id", "n_liked", "n_both") == [([1], 2, 2, 2), ([2], 1, 3, 2)]
+
+
 def test_long_rules_and_a_user_who_likes_everything(spark):
     draw = random.Random(1)
     rows = [(user, item, draw.choice([3.5, 4.0, 5.0]), 0) for user in range(70) for item in (-1, 2, 9, 10, 11, 11)]

@@ -35,7 +35,7 @@ ALONE = 2**40
 class Exchange:
     """The size of the work that one task holds at a time. No result depends on it."""
 
-    block_bytes: int = 6 * 1024**2
+    block_bytes: int = 3 * 1024**2
     fan_out: int = 8192
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import with_text
 from halfstar.llm.trigram_index import build_index, query_for, search
+from halfstar.sources.scratch import materialize
 
 MASK = "[SECRET]"
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -74,7 +75,8 @@ def scan_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MASK) -> DataFrame:
     """The documents, with all their columns, and ``mask`` in place of each stretch that ``find_secrets`` covers.
 
-    A document without secrets is unchanged, even if its text is null.
+    A document without secrets is unchanged, even if its text is null. The index is stored before it
+    is searched, so that a task needs one Python worker, not two that linger into a job's next step.
     """
 
     @F.arrow_udf("string")
@@ -84,7 +86,8 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MAS
 
     document, masked = F.col("document"), F.col("outcome")
     cleaned = F.when(masked.isNull(), document).otherwise(with_text(document, masked, docs.columns))
-    return _checked(_index_for(docs, rules), rules, rewrite).select(cleaned.alias("document")).select("document.*")
+    index = materialize(_index_for(docs, rules))
+    return _checked(index, rules, rewrite).select(cleaned.alias("document")).select("document.*")
 
 
 def _index_for(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:

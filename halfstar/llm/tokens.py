@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 ID_BYTES = 4
-TEXT_BYTES_PER_CALL = 6 * 1024**2
+TEXT_BYTES_PER_CALL = 3 * 1024**2
 REMEMBERED_WORDS = 500_000
 
 BRACKETED = re.compile(r"[<\[]\S*[>\]]")

@@ -14,7 +14,7 @@ from halfstar.llm.packing import pack_documents
 from halfstar.llm.secret_scan import mask_secrets
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.substring_dedup import remove_repeats
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize, release, temporary_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read back."""
+    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read back.
+
+    Once a stage's result is stored, its input and its scratch tables are freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with temporary_tables() as keep:
+            previous, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         release(previous)
     return docs

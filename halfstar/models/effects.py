@@ -78,7 +78,7 @@ class EffectsModel:
         return reduce(DataFrame.union, parts).toDF("effect", "key_id", "n", "b")
 
     def extended(self, **tables: DataFrame) -> "EffectsModel":
-        """This model with further effects."""
+        """This model with further effects, or with other tables for those it has."""
         return EffectsModel(self.spark, self.mu, self.shrinkage, {**self.tables, **tables})
 
     def write(self, version: Version) -> None:

@@ -30,6 +30,11 @@ def label_short_list(rows: DataFrame, catalog: DataFrame, columns: Sequence[str]
     return with_catalog(listed, F.broadcast(catalog.join(F.broadcast(listed), "item_id", "left_semi")), columns)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large ``table`` that ``rows`` will look up. While their keys are few, it is only scanned."""
+    return materialize(table.join(materialize(rows.select(key).distinct()), key, "left_semi"))
+
+
 def join_before_grouping(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """An inner lookup whose result will be aggregated by the same ``key``.
 

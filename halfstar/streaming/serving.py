@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_day
 from halfstar.functions.stars import shrunk_mean
 from halfstar.models.effects import EffectsModel
+from halfstar.operators.joins import narrowed_to
 from halfstar.operators.quality import with_time_features
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.tables import small_table
@@ -34,8 +35,9 @@ def track_users(feed: DataFrame, model_folder: str, output: str, interval: str |
 
     def update(events: DataFrame, stored: DataFrame) -> DataFrame:
         left = F.col("rating") - model.prediction(["item"], unseen_as_zero=True)
-        by_user = events.join(model.tables["item"].drop("n"), "item_id", "left").groupBy("user_id")
-        changed = by_user.agg(F.count("*").alias("added"), F.sum(left).alias("left")).join(stored, "user_id", "left")
+        items, past = narrowed_to(model.tables["item"], events, "item_id"), narrowed_to(stored, events, "user_id")
+        by_user = events.join(items.drop("n"), "item_id", "left").groupBy("user_id")
+        changed = by_user.agg(F.count("*").alias("added"), F.sum(left).alias("left")).join(past, "user_id", "left")
         n, n_new = (F.zeroifnull(name) + F.col("added") for name in ("n", "n_new"))
         past_left = F.zeroifnull(F.col("b_user") * (F.col("n") + model.shrinkage))
         b_user = shrunk_mean(past_left + F.col("left"), n, model.shrinkage)
@@ -53,7 +55,8 @@ def monitor_error(feed: DataFrame, model_folder: str, output: str, interval: str
 
     def update(events: DataFrame, stored: DataFrame) -> DataFrame:
         error = F.col("prediction") - F.col("rating")
-        scored = model.predict(with_time_features(events))
+        needed = {side: narrowed_to(model.tables[side], events, f"{side}_id") for side in ("item", "user")}
+        scored = model.extended(**needed).predict(with_time_features(events))
         singles = scored.select(utc_day(F.col("received_at")), F.lit(1), error.isNotNull().cast("int"), error)
         pooled = F.sqrt(F.try_divide(F.sum(F.col("n_scored") * F.pow("rmse_scored", 2)), F.sum("n_scored")))
         return stored.union(singles).groupBy("day").agg(F.sum("n"), F.sum("n_scored"), pooled).toDF(*stored.columns)

@@ -82,10 +82,14 @@ def fold_batches(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a query with its state in RocksDB, unless the session has chosen a store. A query copies its settings."""
+    """Start a query. Unless the session has chosen otherwise, its state is in RocksDB, in two partitions per core.
+
+    Every partition opens a store of its own, so Spark's fixed 200 suit neither a small nor a large cluster.
+    """
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _starting:
-        settings = {} if spark.conf.get(STATE_PROVIDER_SETTING, None) else DISK_STATE_SETTINGS
-        with default_settings(spark, settings):
+        store = {} if spark.conf.get(STATE_PROVIDER_SETTING, None) else DISK_STATE_SETTINGS
+        partitions = {"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, store | partitions):
             return writer.start()

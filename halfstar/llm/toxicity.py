@@ -5,16 +5,19 @@ that it was learned from, so the sample is cut into folds, and each fold is desc
 learned from the others. One fold is kept from the trees and calibrates them.
 """
 
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import document_texts, measure_texts
-from halfstar.llm.toxicity_features import FEATURES, LearnedLexicon, describe, family_of, terms_of, words_of
+from halfstar.llm.toxicity_features import FEATURES, STEM_MARK, LearnedLexicon, describe, family_of, terms_of, words_of
 from halfstar.llm.training_sample import labelled_sample
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.tables import small_table
@@ -29,8 +32,8 @@ FEATURES_SCHEMA = "features array<double>"
 class Training:
     """How the model is fitted. It learns from at most ``max_rows`` labelled documents.
 
-    A term enters the lexicon if ``min_support`` toxic documents have it, and they are ``min_precision``
-    of those that do. The ``max_terms`` strongest are kept.
+    A term enters the lexicon if ``min_support`` toxic documents have it, and they hold ``min_precision``
+    of its uses. The ``max_terms`` strongest are kept.
     """
 
     max_rows: int = 30_000
@@ -94,23 +97,37 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def learn_lexicons(sample: DataFrame, training: Training = Training()) -> list[LearnedLexicon]:
     """For each ``fold``, the lexicon learned without it, and last the one learned from all.
 
-    A term's strength is the logarithm of the smoothed odds that a document with the term is toxic.
+    A document uses a term once for each of its distinct words that the term matches. A term's strength
+    is the logarithm of the smoothed odds that a use of it lies in a toxic document.
     """
 
-    def terms(text: bytes) -> tuple[list[str]]:
-        return (list({term for word in set(words_of(text)) for term in terms_of(word)}),)
+    def terms(text: bytes) -> tuple[list[tuple[str, int]]]:
+        return (list(Counter(chain.from_iterable(map(terms_of, set(words_of(text))))).items()),)
 
-    def strength(left_out: int) -> Column:
-        toxic, clean = (F.count_if((F.col("fold") != left_out) & (F.col("label") == label)) for label in (1, 0))
-        telling = (toxic >= training.min_support) & (toxic >= training.min_precision * (toxic + clean))
-        return F.when(telling, F.log((toxic + 1) / (clean + 1)))
+    def evidence(left_out: int) -> Column:
+        in_toxic, in_clean = ((F.col("fold") != left_out) & (F.col("label") == label) for label in (1, 0))
+        toxic, clean = (F.sum(F.when(counts, F.col("uses")).otherwise(0)) for counts in (in_toxic, in_clean))
+        telling = (F.count_if(in_toxic) >= training.min_support) & (toxic >= training.min_precision * (toxic + clean))
+        return F.when(telling, F.struct(F.log((toxic + 1) / (clean + 1)).alias("strength"), toxic.alias("uses")))
 
-    found = measure_texts(sample, terms, "terms array<string>")
-    found = found.select("fold", "label", F.explode("terms").alias("term"))
-    rated = found.groupBy("term").agg(F.array(*map(strength, range(FOLDS + 1))).alias("strengths"))
-    greatest = F.array_max("strengths")
+    found = measure_texts(sample, terms, "terms array<struct<term: string, uses: int>>")
+    found = found.select("fold", "label", F.inline("terms"))
+    rated = found.groupBy("term").agg(F.array(*map(evidence, range(FOLDS + 1))).alias("evidence"))
+    greatest = F.array_max("evidence.strength")
     kept = rated.where(greatest > 0).orderBy(greatest.desc(), "term").limit(training.max_terms).collect()
-    return [LearnedLexicon({term: values[fold] for term, values in kept if values[fold]}) for fold in range(FOLDS + 1)]
+    return [_lexicon({term: by_fold[fold] for term, by_fold in kept if by_fold[fold]}) for fold in range(FOLDS + 1)]
+
+
+def _lexicon(evidence: Mapping[str, Row]) -> LearnedLexicon:
+    """The terms, less the stems that owe most of their uses to one word: "worthless" says nothing about "work"."""
+    borrowed = {
+        stem
+        for word in evidence
+        if not word.endswith(STEM_MARK)
+        for stem in terms_of(word)[1:]
+        if stem in evidence and 2 * evidence[word].uses > evidence[stem].uses
+    }
+    return LearnedLexicon({term: found.strength for term, found in evidence.items() if term not in borrowed})
 
 
 def _folds(sample: DataFrame) -> DataFrame:

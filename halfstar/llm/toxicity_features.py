@@ -10,13 +10,14 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 # General English lexicons, by kind. Other languages and local slang come from the learned lexicon.
+# Words that are everyday ones in another language, such as the German article "die", are left out.
 LEXICONS = {
     "insult": frozenset(
         "bastard cretin dumb dumbass fool freak idiot idiotic idiots imbecile jerk loser losers moron morons "
         "scum stupid ugly".split()
     ),
     "profanity": frozenset("asshole bitch bullshit crap damn dick fuck fucked fucking piss shit shitty".split()),
-    "threat": frozenset("beat choke destroy die hate hurt kill murder punch shoot stab strangle".split()),
+    "threat": frozenset("beat choke destroy hate hurt kill murder punch shoot stab strangle".split()),
 }
 
 # Second-person pronouns of English, French, German and Spanish.
@@ -26,6 +27,7 @@ SECOND_PERSON = frozenset("you your yours yourself u ur tu toi vous du dich dir
 STAND_INS = str.maketrans("013457@$!", "oieastasi")
 
 STEM_LENGTHS = range(3, 9)
+STEM_MARK = "-"
 NEARBY_WORDS = 4
 
 PUNCTUATION = string.punctuation.encode()
@@ -57,7 +59,7 @@ def words_of(text: bytes) -> list[str]:
 
 def terms_of(word: str) -> list[str]:
     """The entries of a learned lexicon that would match a word: itself, and its shorter beginnings with a dash."""
-    return [word, *(f"{word[:length]}-" for length in STEM_LENGTHS if len(word) > length)]
+    return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if len(word) > length)]
 
 
 def family_of(words: list[str]) -> int:

@@ -8,7 +8,7 @@ import pytest
 from halfstar.llm.corpus import read_table
 from halfstar.llm.quality_model import FactorisationMachine, fit_quality_model, score_quality
 from halfstar.llm.queries import quality_scores, toxicity_scores
-from halfstar.llm.toxicity import Training, fit_toxicity_model, score_toxicity
+from halfstar.llm.toxicity import FOLDS, Training, fit_toxicity_model, learn_lexicons, score_toxicity
 from halfstar.llm.toxicity_features import FEATURES, LearnedLexicon, describe
 from halfstar.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose
@@ -95,3 +95,15 @@ def test_toxicity_features_by_hand():
     assert (found["second_person_proximity"], found["addressed_share"]) == (1 / 4, 1)
     assert (found["capital_rate"], found["punctuation_rate"]) == (3 / 34, 2 / 34)
     assert (found["obfuscation_rate"], found["obfuscated_hits"], found["strongest_term"]) == (2 / 7, 2, 2.0)
+
+
+def test_one_insult_does_not_taint_the_words_that_begin_like_it(spark):
+    texts = {key: prose(key, 20) + f" worthless zorgl{prose(key, 1)}" * (key % 4 == 0) for key in range(100)}
+    rows = [(key, text.encode(), int(key % 4 == 0), key % FOLDS) for key, text in texts.items()]
+    lexicon = learn_lexicons(small_table(spark, rows, "doc_id bigint, text binary, label int, fold int"))[-1]
+    assert set(lexicon.matches(["work", "world", "worthy", "worthless", "zorglette"])) == {"worthless", "zorglette"}
+
+
+def test_a_german_article_is_no_threat():
+    found = dict(zip(FEATURES, describe(b"Hast du die Katze gesehen?", LearnedLexicon({}))))
+    assert found["threat_density"] == found["flagged_words"] == found["second_person_proximity"] == 0

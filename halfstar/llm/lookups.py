@@ -1,6 +1,7 @@
 """Joins and connected components for keys of which one may hold a large share of all rows."""
 
 import math
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from halfstar.sources.scratch import materialize, release
 
 HOT_ROWS = 1_000
 MAX_HOT_KEYS = 10_000
+ROWS_PER_LANE = 10_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, n_rows: str) -> DataFrame:
@@ -25,6 +27,20 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, n_rows: str) -> DataFra
     return rows.join(F.broadcast(hot), key).unionByName(others.join(table, key))
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per ``keys``, where even the hot keys are too wide to broadcast.
+
+    The rows of the hottest keys, ``MAX_HOT_KEYS`` at most, are dealt by their ``spread_by`` into lanes,
+    and each lane gets its own copy of the table's row. All others share lane 0. The result keeps ``lane``.
+    """
+    keys, lanes = list(keys), F.coalesce("lanes", F.lit(1))
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+    hot = F.broadcast(materialize(sizes.where(lanes > 1).orderBy(F.desc("lanes"), *keys).limit(MAX_HOT_KEYS)))
+    dealt = rows.join(hot, keys, "left").withColumn("lane", F.pmod(F.xxhash64(spread_by), lanes))
+    copied = table.join(hot, keys, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.drop("lanes").join(copied.drop("lanes"), [*keys, "lane"])
+
+
 def component_labels(links: DataFrame, links_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
     """For every ``node`` of the links ``(a, b)``, a ``label``: one node that stands for all those connected to it.
 

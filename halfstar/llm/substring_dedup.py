@@ -25,6 +25,7 @@ from halfstar.llm.corpus import (
     text_blocks,
     with_text,
 )
+from halfstar.llm.lookups import salted_join
 from halfstar.llm.recurring_passages import Exchange, recurring_spans
 from halfstar.session import default_settings
 from halfstar.sources.scratch import materialize
@@ -57,7 +58,7 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, exchange: Ex
     with default_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         # The order makes a task that is run again form the same blocks.
         spans = materialize(recurring_spans(texts.sortWithinPartitions("doc_id"), window_words, exchange))
-    routed = spans.join(_read_passages(texts, spans), ["source_id", "start", "length"])
+    routed = salted_join(spans, _read_passages(texts, spans), ["source_id", "start", "length"], spread_by="doc_id")
     expected = routed.groupBy("doc_id").agg(F.collect_list(F.struct("passage", "source_id")).alias("passages"))
     to_batch = batch_builder(RESULT_SCHEMA)
 

@@ -4,7 +4,7 @@ from hashlib import sha256
 import duckdb
 import pytest
 
-from halfstar.llm import substring_dedup
+from halfstar.llm import lookups, substring_dedup
 from halfstar.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from halfstar.llm.recurring_passages import Exchange
 from halfstar.llm.substring_dedup import find_repeats, remove_repeats
@@ -67,3 +67,10 @@ def test_cleaned_documents_keep_their_layout_and_other_columns(spark):
     cleaned, given = by_id(remove_repeats(docs)), by_id(docs)
     assert (set(cleaned), cleaned[1], cleaned[4]) == ({1, 2, 4}, given[1], given[4])
     assert cleaned[2].asDict() == {**given[2].asDict(), "text": "Before\n\nthis and\tafter", "n_chars": 22}
+
+
+def test_a_passage_in_every_document_reaches_all_its_lanes(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_LANE", 7)
+    texts = {doc_id: f"opening{doc_id} {prose(1, 100)} closing{doc_id}" for doc_id in range(60)}
+    found = rows_of(find_repeats(documents(spark, texts)), "doc_id", "n_removed")
+    assert found == [(doc_id, 100 if doc_id else 0) for doc_id in texts]

@@ -6,12 +6,13 @@ own nearest pivots, ranks their entries by the footrule distance between the two
 reranks the best share of them by exact cosine.
 
 How many files a query must open depends on how clustered the data is, so it is measured, not set:
-a sample of the queries is answered by brute force, and the search widens until it agrees.
+two samples of the queries are answered by brute force. One sets the number of files, and the search
+widens until it agrees with the other.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ class IndexSettings:
     """The shape of the index and of the search.
 
     The pivots are a sample of the vectors: ``pivots_per_root`` times the square root of their number,
-    and ``max_pivots`` at most. ``recall_queries`` bounds the sample on which recall is measured.
+    and ``max_pivots`` at most. ``recall_queries`` bounds each of the two samples of queries.
     """
 
     pivots_per_root: float = 2.0
@@ -91,18 +92,21 @@ def nearest_neighbours(index: PermutationIndex, queries: DataFrame, k: int = NEI
     """
     settings, n_pivots = index.settings, len(index.pivots)
     queries = materialize(_usable(queries).where(F.size("vector") == index.pivots.shape[1]))
-    sample = queries.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(settings.recall_queries)
-    truth = materialize(exact_neighbours(index.vectors, sample, k))
+    tuning, judging = (_sample(queries, settings.recall_queries, seed) for seed in (1, 2))
+    exact = materialize(exact_neighbours(index.vectors, tuning.union(judging).dropDuplicates(["vec_id"]), k))
+    truth = exact.join(F.broadcast(judging.select(F.col("vec_id").alias("query_id"))), "query_id", "left_semi")
     n_true, n_wanted = truth.count(), _rows_wanted(index.vectors, queries, k)
     if n_true == 0:
         return Search(truth, 1.0, 0)
 
-    probes, share = _probes_needed(index, sample, truth), settings.rerank_share
+    contenders = _contenders(index, k)
+    probes, share = _probes_needed(contenders, tuning, exact), settings.rerank_share
     while True:
-        found = materialize(_best(_scan_files(index, queries, k, probes, share), k))
+        found = materialize(_best(_scan_files(contenders, queries, k, probes, share), k))
         recall = found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count() / n_true
         exhaustive = probes == n_pivots and share == 1
         if exhaustive or recall >= settings.target_recall and found.count() == n_wanted:
+            release(contenders.vectors)
             return Search(found, recall, probes)
         release(found)
         probes, share = min(2 * probes, n_pivots), min(2 * share, 1)
@@ -142,6 +146,20 @@ def _with_prefix(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFra
     return vectors.withColumn("prefix", prefix("vector"))
 
 
+def _sample(queries: DataFrame, size: int, seed: int) -> DataFrame:
+    return materialize(queries.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size))
+
+
+def _contenders(index: PermutationIndex, k: int) -> PermutationIndex:
+    """The entries that can be among the best ``k`` of some query, so that copies are not compared with all copies.
+
+    Equal vectors tie, and ties go to the smaller id. So only their first ``k`` can ever be returned,
+    and one more when the query is itself among those.
+    """
+    earliest = top_k_per_group(index.vectors, "vector", k + 1, "vec_id")
+    return replace(index, vectors=materialize(earliest.drop("position")))
+
+
 def _rows_wanted(vectors: DataFrame, queries: DataFrame, k: int) -> int:
     n_vectors, n_queries = vectors.count(), queries.count()
     if n_vectors > k:

@@ -67,3 +67,10 @@ def test_footrule_is_the_sum_of_differences_in_rank():
     prefixes = np.array([np.random.default_rng(seed).permutation(12)[:5] for seed in range(20)])
     ranks = np.array([[[*prefix, pivot].index(pivot) for pivot in range(12)] for prefix in prefixes])
     assert (footrule(prefixes[:7], prefixes, 12) == np.abs(ranks[:7, None] - ranks).sum(axis=2)).all()
+
+
+def test_every_copy_of_a_vector_finds_the_earliest_other_copies(spark):
+    table = embeddings(spark, [(vec_id, [1.0, 2.0] if vec_id < 40 else [-1.0, vec_id]) for vec_id in range(60)])
+    found = nearest_neighbours(build_index(table), table.where("vec_id < 40")).neighbours
+    earliest = {query: [vec_id for vec_id in range(6) if vec_id != query][:5] for query in range(40)}
+    assert rows_of(found, "query_id", "vec_id") == [(query, vec_id) for query in earliest for vec_id in earliest[query]]

@@ -12,16 +12,19 @@ widens until it agrees with the other.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import limit_batch_bytes, one_row_per_id
 from halfstar.operators.ranking import top_k_per_group
 from halfstar.sources.scratch import materialize, release
+from halfstar.sources.store import current, publish
+from halfstar.sources.tables import small_table
 
 NEIGHBOURS = 5
 MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
@@ -58,6 +61,19 @@ class PermutationIndex:
         """The inverted files: each vector under every ``pivot`` that is among its nearest few."""
         return self.vectors.withColumn("pivot", F.explode(F.slice("prefix", 1, self.settings.files_per_vector)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the index as the new version of ``folder``."""
+        pivots = small_table(spark, enumerate(self.pivots), "pivot int, vector array<double>")
+        with publish(spark, folder, **asdict(self.settings)) as version:
+            version.write_all({"pivots": pivots, "vectors": self.vectors})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index last saved in ``folder``. Only its pivots are read into memory."""
+        version = current(spark, folder)
+        pivots = _matrix(version.read("pivots").toArrow().sort_by("pivot")["vector"])
+        return cls(pivots, version.read("vectors"), IndexSettings(**version.properties))
+
 
 @dataclass(frozen=True)
 class Search:

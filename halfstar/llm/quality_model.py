@@ -10,15 +10,18 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import eq
+from typing import Self
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import document_texts, measure_texts
 from halfstar.llm.training_sample import labelled_sample
+from halfstar.sources.store import current, publish
+from halfstar.sources.tables import small_table
 
 # Classes of characters whose shares of a text are features.
 CHARACTER_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"#*$%&|<>{}[]=_~^\\", b"\n")
@@ -67,6 +70,26 @@ class QualityModel:
     spread: np.ndarray
     metadata: tuple[str, ...]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model as the new version of ``folder``."""
+        machine = self.machine
+        features = zip(range(len(machine.weights)), machine.weights.tolist(), machine.vectors.tolist())
+        shape = {"word_buckets": self.word_buckets, "metadata": self.metadata}
+        with publish(spark, folder, bias=float(machine.bias), **shape) as version:
+            version.write("features", small_table(spark, features, "feature int, weight double, vector array<double>"))
+            version.write_values("scaling", centre=self.centre.tolist(), spread=self.spread.tolist())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model last saved in ``folder``."""
+        version = current(spark, folder)
+        stated, scaling = version.properties, version.read_values("scaling")
+        features = version.read("features").toArrow().sort_by("feature")
+        weights, vectors = features["weight"].to_numpy(), np.vstack(features["vector"].to_numpy())
+        machine = FactorisationMachine(stated["bias"], weights, vectors)
+        centre, spread = np.array(scaling["centre"]), np.array(scaling["spread"])
+        return cls(machine, stated["word_buckets"], centre, spread, tuple(stated["metadata"]))
+
     def sparse_rows(self, described: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
         """Features, values and row starts. A document's words have unit length together, however many they are."""
         dense_features = self.word_buckets + np.arange(len(self.centre))

@@ -9,17 +9,19 @@ from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain
+from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import document_texts, measure_texts
 from halfstar.llm.toxicity_features import FEATURES, STEM_MARK, LearnedLexicon, describe, family_of, terms_of, words_of
 from halfstar.llm.training_sample import labelled_sample
 from halfstar.sources.scratch import materialize, release
+from halfstar.sources.store import current, publish
 from halfstar.sources.tables import small_table
 
 FOLDS = 5
@@ -55,6 +57,28 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model as the new version of ``folder``."""
+        with publish(spark, folder, base_rate=self.base_rate, has_trees=self.trees is not None) as version:
+            if self.trees is not None:
+                terms = small_table(spark, self.lexicon.strengths.items(), "term string, strength double")
+                version.write("lexicon", terms)
+                self.trees.save(f"{version.path}/trees")
+                self.calibration.save(f"{version.path}/calibration")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model last saved in ``folder``."""
+        version = current(spark, folder)
+        if not version.properties["has_trees"]:
+            return cls(version.properties["base_rate"])
+        return cls(
+            version.properties["base_rate"],
+            LearnedLexicon(dict(version.read("lexicon").collect())),
+            GBTClassificationModel.load(f"{version.path}/trees"),
+            IsotonicRegressionModel.load(f"{version.path}/calibration"),
+        )
+
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn ``labels`` (``doc_id``, ``label``) from the texts.

@@ -72,14 +72,14 @@ class LearnedLexicon:
     """Words and stems, each with its strength."""
 
     def __init__(self, strengths: Mapping[str, float]) -> None:
-        self._strengths = dict(strengths)
+        self.strengths = dict(strengths)
         self._openings = {term[: STEM_LENGTHS[0]] for term in strengths}
 
     def matches(self, words: Iterable[str]) -> dict[str, float]:
         """Those of ``words`` that an entry matches, each with the greatest strength of such an entry."""
         shortest, openings = STEM_LENGTHS[0], self._openings
         possible = [word for word in words if word[:shortest] in openings]
-        strengths = {word: max(self._strengths.get(term, 0.0) for term in terms_of(word)) for word in possible}
+        strengths = {word: max(self.strengths.get(term, 0.0) for term in terms_of(word)) for word in possible}
         return {word: strength for word, strength in strengths.items() if strength}
 
 

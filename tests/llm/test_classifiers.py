@@ -62,6 +62,15 @@ def test_without_examples_every_score_is_the_default(spark, fit, score):
     assert score(documents(spark, {}), model).collect() == []
 
 
+@CLASSIFIERS
+@pytest.mark.parametrize("n_labels", [0, 60])
+def test_a_saved_model_scores_as_it_did_before(spark, tmp_path, fit, score, n_labels):
+    docs = documents(spark, {key: prose(key, 20) + " zorgl" * (key % 3 == 0) for key in range(80)})
+    model = fit(docs, labels_of(spark, [(key, int(key % 3 == 0)) for key in range(n_labels)]))
+    model.save(spark, str(tmp_path))
+    assert by_id(score(docs, type(model).load(spark, str(tmp_path)))) == by_id(score(docs, model))
+
+
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(1)
     machine = FactorisationMachine(0.3, random.normal(size=9), random.normal(size=(9, 4)))

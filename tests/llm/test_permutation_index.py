@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from halfstar.llm.corpus import read_table
-from halfstar.llm.permutation_index import IndexSettings, build_index, footrule, nearest_neighbours
+from halfstar.llm.permutation_index import IndexSettings, PermutationIndex, build_index, footrule, nearest_neighbours
 from halfstar.llm.queries import nearest_vectors
 from halfstar.sources.tables import small_table
 from tests.llm.corpora import with_clashing_columns
@@ -74,3 +74,12 @@ def test_every_copy_of_a_vector_finds_the_earliest_other_copies(spark):
     found = nearest_neighbours(build_index(table), table.where("vec_id < 40")).neighbours
     earliest = {query: [vec_id for vec_id in range(6) if vec_id != query][:5] for query in range(40)}
     assert rows_of(found, "query_id", "vec_id") == [(query, vec_id) for query in earliest for vec_id in earliest[query]]
+
+
+def test_a_saved_index_reads_back_whole(spark, tmp_path):
+    table = embeddings(spark, enumerate(np.random.default_rng(1).normal(size=(50, 4)).tolist()))
+    index = build_index(table, IndexSettings(prefix_length=8))
+    index.save(spark, str(tmp_path))
+    loaded = PermutationIndex.load(spark, str(tmp_path))
+    assert loaded.settings == index.settings and (loaded.pivots == index.pivots).all()
+    assert rows_of(loaded.vectors) == rows_of(index.vectors)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ Item = TypeVar("Item")
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 1024**2
 
+# For exchanges that are larger than the corpus: their files are freed as soon as their result is stored.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # What an item weighs besides its content, so that a run of empty items still fills a portion.
 ITEM_OVERHEAD = 64
 
@@ -90,6 +93,14 @@ def measure_texts(texts: DataFrame, measure: Callable[..., tuple], schema: str,
     return texts.mapInArrow(run, result)
 
 
+def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
+    """``rows`` grouped by ``keys`` in ``n_tasks`` partitions, for work whose weight Spark cannot tell from their size.
+
+    The columns are made anew, so that the result can be cogrouped with a table that derives from the same rows.
+    """
+    return rows.repartition(n_tasks, *keys).toDF(*rows.columns).groupBy(*keys)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples."""
     for batch in batches:

@@ -3,7 +3,9 @@
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 import zstandard
+from numpy.typing import ArrayLike
 
 # This byte never occurs in UTF-8.
 TERMINATOR = b"\xff"
@@ -29,3 +31,14 @@ def pack_strings(strings: Iterable[bytes]) -> bytes:
 def unpack_strings(parcel: bytes) -> list[bytes]:
     """The strings of ``pack_strings``."""
     return zstandard.decompress(parcel).split(TERMINATOR)[:-1]
+
+
+def bounds_of(sizes: ArrayLike) -> np.ndarray:
+    """Where runs of these ``sizes`` start when they are laid end to end, and where the last one stops."""
+    return np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
+
+
+def cut_bytes(data: bytes | pa.Buffer, bounds: np.ndarray) -> pa.BinaryArray:
+    """The parts of ``data`` between consecutive ``bounds``, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import (
+    FREE_SHUFFLE_FILES,
     batch_builder,
     document_texts,
     measure_texts,
@@ -39,9 +40,6 @@ RESULT_SCHEMA = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 )
 
-# The exchange of hashes is larger than the corpus, so its files are freed as soon as its result is stored.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, exchange: Exchange = Exchange()) -> DataFrame:
     """A row per document: ``doc_id``, the ``text`` that is left, ``n_words``, ``n_removed`` and ``removed``.

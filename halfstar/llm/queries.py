@@ -7,12 +7,15 @@ a result, the constant beside the report does, in DuckDB's dialect.
 
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.collocations import best_per_language, find_collocations
 from halfstar.llm.corpus import read_table
+from halfstar.llm.embedding_dedup import near_duplicate_vectors
 from halfstar.llm.host_rules import judge_documents
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.permutation_index import build_index, nearest_neighbours
@@ -21,6 +24,7 @@ from halfstar.llm.secret_scan import BASE_RULES, find_secrets
 from halfstar.llm.sentence_pieces import decode_documents, encode_documents
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.substring_dedup import find_repeats
+from halfstar.llm.token_alignment import align_tokenizers
 from halfstar.llm.token_files import read_token_files, write_token_files
 from halfstar.llm.toxicity import fit_toxicity_model, score_toxicity
 from halfstar.llm.training_sample import in_fold
@@ -135,6 +139,53 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(score_toxicity(docs, model), held_out, TOXICITY_THRESHOLD)
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how common its pairs of tokens are in the corpus."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    docs = read_table(spark, data_dir, "documents")
+    aligned = align_tokenizers(docs, details=["groups"], stored_as={"groups": digest})
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most strongly."""
+    return best_per_language(find_collocations(read_table(spark, data_dir, "documents")))
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+places AS (SELECT lang, unnest(words) AS first, unnest(words[2:]) AS second, unnest(words[3:]) AS third FROM pieces),
+counts AS (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([first, first || ' ' || second, first || ' ' || second || ' ' || third]) AS phrase
+          FROM places)
+    WHERE phrase IS NOT NULL GROUP BY ALL),
+candidates AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE f >= 10 AND len(words) > 1),
+cuts AS (
+    SELECT lang, phrase, a, k, array_to_string(words[:k], ' ') AS first, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates)),
+longer AS (
+    SELECT lang, phrase, max(a) AS most FROM (SELECT lang, unnest([first, rest]) AS phrase, a FROM cuts) GROUP BY ALL),
+scored AS (
+    SELECT lang, phrase, a, l, r, (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN counts c1(lang, first, l) USING (lang, first) JOIN counts c2(lang, rest, r) USING (lang, rest)
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+LEFT JOIN longer USING (lang, phrase) WHERE 100 * coalesce(most, 0) < 50 * a QUALIFY rank <= 2000"""
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near copies and the smallest id in its group, with the recall measured for them."""
+    duplicates = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return duplicates.groups.withColumn("measured_recall", F.lit(duplicates.recall))
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 

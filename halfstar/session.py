@@ -1,8 +1,9 @@
 """Spark sessions set up for this library's jobs, and a way to run independent jobs side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,8 +21,18 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide rows, such as whole documents, would otherwise cost a Python worker hundreds of megabytes a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# Room for generated code from the start, and a young generation that reuses its memory rather than growing.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:MaxNewSize=512m",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master, memory and shared folder come from ``spark-submit`` or ``settings``."""
@@ -40,22 +51,37 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
+        # Every sort and aggregate of every task clears a page first, of up to 64 MB by default.
+        "spark.buffer.pageSize": "2m",
     }
     return build_session({**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block only, those of ``settings`` that the session has not chosen for itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block only."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, inside the block only, those of ``settings`` that the session has not chosen for itself."""
+    return overridden_settings(spark, {key: settings[key] for key in settings if spark.conf.get(key, None) is None})
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

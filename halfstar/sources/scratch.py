@@ -1,15 +1,16 @@
 """Intermediate tables in the folder that the whole cluster shares."""
 
-import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from halfstar.session import is_local
 from halfstar.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()
@@ -56,6 +57,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return stored
 
 
+def materialize_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and the values of ``aggregates``, which are taken while the rows are written."""
+    totals = Observation()
+    stored = materialize(rows.observe(totals, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, totals.get
+
+
 @contextmanager
 def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Release the tables that this thread stores inside the block, except those given to the yielded function."""

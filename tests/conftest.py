@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from halfstar.session import local_session
+from halfstar.session import LOCAL_JVM_OPTIONS, local_session
 from tests.awkward_data import write_awkward_tables
 
 
@@ -15,7 +15,7 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.sql.shuffle.partitions": "4",
         # The inputs are tiny, so the optimising compiler would never pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(["-XX:TieredStopAtLevel=1", *LOCAL_JVM_OPTIONS]),
     }
     session = local_session(memory="6g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")

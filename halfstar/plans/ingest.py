@@ -1,11 +1,15 @@
 """Deliveries of text files and zip archives, loaded into typed tables. Bad input is set aside, never fatal."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+from operator import call
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
-from halfstar.sources.archives import ARCHIVE_PATTERN, read_archives, unpack_lines
-from halfstar.sources.scratch import materialize
+from halfstar.sources.archives import ARCHIVE_PATTERN, list_members, unpack
+from halfstar.sources.scratch import temporary_tables
 from halfstar.sources.store import Version, publish, publish_table
 from halfstar.sources.tables import RATING_COLUMNS
 from halfstar.sources.text import (
@@ -18,19 +22,23 @@ from halfstar.sources.text import (
     parse_rating_lines,
     read_lines,
     skipped_files,
-    with_line_text,
 )
 
 # Partitioning by this column fills the typed table and the quarantine in one pass and one commit.
 OUTCOME = "outcome"
 
 
-def judge_rating_lines(lines: DataFrame) -> DataFrame:
-    """Each line's ``file_name``, typed fields and ``outcome``; a quarantined line keeps its text and ``reason``."""
+def judge_rating_lines(
+    lines: DataFrame, origin: Sequence[str] = ("file_name",), text: Column | None = None
+) -> DataFrame:
+    """Each line's ``origin`` columns, typed fields and ``outcome``; a quarantined line keeps its text and ``reason``.
+
+    Pass ``text`` where line endings have been removed already.
+    """
     is_bad = F.col("reason").isNotNull()
     outcome = F.when(is_bad, "quarantined").otherwise("loaded").alias(OUTCOME)
-    text = F.when(is_bad, F.col("line")).alias("line")
-    return parse_rating_lines(lines).select("file_name", *RATING_COLUMNS, text, "reason", outcome)
+    kept = F.when(is_bad, F.col("line")).alias("line")
+    return parse_rating_lines(lines, text).select(*origin, *RATING_COLUMNS, kept, "reason", outcome)
 
 
 def loaded(judged: DataFrame) -> DataFrame:
@@ -77,51 +85,47 @@ def ingest_catalog(spark: SparkSession, folder: str, output: str, pattern: str =
 
 def report_rejects(lines: DataFrame, output: str) -> DataFrame:
     """Write the rating lines that cannot be loaded, unchanged and with their ``reason``, as ``quarantine``."""
-    rejects = parse_rating_lines(with_line_text(lines), F.col("text")).where(F.col("reason").isNotNull())
+    rejects = parse_rating_lines(lines).where(F.col("reason").isNotNull())
     return publish_table(rejects.select(*lines.columns, "reason"), output, "quarantine")
 
 
 def extract_member(spark: SparkSession, folder: str, output: str, name: str = RATINGS_FILE) -> DataFrame:
     """Write the ``lines`` of the members called ``name`` of the archives below ``folder``, and return them.
 
-    Archives that cannot be read go, with the reason, to the partition ``damaged=true``.
+    Archives that cannot be read in full give no line and are listed, with the reason, in ``damaged``.
     """
-    rows = unpack_lines(read_archives(spark, folder), "file_name", [name]).drop("member_no")
-    stored = publish_table(rows.withColumn("damaged", F.col("damage").isNotNull()), output, "lines", ["damaged"])
-    return stored.where(~F.col("damaged")).select("file_name", "member", "line_no", "line")
+    with publish(spark, output) as version, temporary_tables():
+        found = unpack(list_members(spark, folder), [name])
+        version.write_all({"lines": found.lines.drop("member_no"), "damaged": found.damaged})
+    return version.read("lines")
 
 
 def ingest_archives(spark: SparkSession, folder: str, output: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
-    """Load the archives below ``folder`` into the tables ``ratings``, ``quarantine``, ``damaged`` and ``skipped``.
-
-    Returns the ratings, with the title and genres of their own archive's last line for the item.
-    """
+    """Load the archives below ``folder`` into the tables of :func:`write_archive_tables`; return the loaded ratings."""
     with publish(spark, output) as version:
         write_archive_tables(version, folder, pattern)
-    return version.read("ratings")
+    ratings = version.read("ratings").where(F.col(OUTCOME) == "loaded")
+    return ratings.select("file_name", *RATING_COLUMNS, "title", "genres")
 
 
 def write_archive_tables(version: Version, folder: str, pattern: str = ARCHIVE_PATTERN) -> None:
-    """Write the tables of :func:`ingest_archives`, and ``entries``, each archive's catalog, into ``version``.
+    """Write ``ratings``, ``entries`` (each archive's catalog), the ``damaged`` archives and the ``skipped`` files.
 
-    Rating lines are parsed as they are inflated, and only the bad ones keep their text.
+    ``ratings`` has every rating line of the sound archives, loaded or quarantined as those of plain files
+    are, with its place in its archive and the title and genres of that archive's last line for the item.
     """
     spark, text = version.spark, F.col("line")
-    is_rating, is_good = F.substring_index("member", "/", -1) == RATINGS_FILE, F.col("reason").isNull()
-    lines = unpack_lines(read_archives(spark, folder, pattern), "file_name", [RATINGS_FILE, CATALOG_FILE])
-    lines = materialize(parse_rating_lines(lines, text).withColumn("line", F.when(~(is_rating & is_good), text)))
 
-    def enriched() -> DataFrame:
+    def enrich(lines: DataFrame) -> None:
+        is_rating = F.substring_index("member", "/", -1) == RATINGS_FILE
         entries = lines.where(~is_rating).withColumn("line_id", F.struct("member_no", "line_no"))
         catalog = version.write("entries", last_entries(parse_catalog_lines(entries, text), "file_name"))
-        ratings = lines.where(is_rating & is_good).join(catalog, ["file_name", "item_id"], "left")
-        return ratings.select("file_name", *RATING_COLUMNS, "title", "genres")
-
-    rejects = lines.where(is_rating & ~is_good)
-    tables = {
-        "ratings": enriched,
-        "quarantine": lambda: rejects.select("file_name", "member", "line_no", text, "reason"),
-        "damaged": lambda: lines.where(F.col("damage").isNotNull()).select("file_name", "damage"),
-        "skipped": lambda: skipped_files(spark, folder, pattern),
-    }
-    concurrently(spark, lambda name: version.write(name, tables[name]()), tables)
+        judged = judge_rating_lines(lines.where(is_rating), ["file_name", "member", "line_no"], text)
+        version.write("ratings", judged.join(catalog, ["file_name", "item_id"], "left"), [OUTCOME])
+
+    def load() -> None:
+        with temporary_tables():
+            found = unpack(list_members(spark, folder, pattern), [RATINGS_FILE, CATALOG_FILE])
+            concurrently(spark, call, [partial(enrich, found.lines), partial(version.write, "damaged", found.damaged)])
+
+    concurrently(spark, call, [load, lambda: version.write("skipped", skipped_files(spark, folder, pattern))])

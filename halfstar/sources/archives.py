@@ -1,14 +1,24 @@
-"""Lines of text held in zip archives.
+"""Lines of text held in zip archives of any size.
 
-A zip file cannot be split, so archives are the unit of parallelism. Each is inflated as a stream
-and handed on in batches of bounded size; all parsing of the lines is left to Spark.
+No task holds an archive. One step reads only the directory at the end of each file and makes a row of
+every member. Those rows are dealt out by their place in the file, and a second step streams just their
+byte ranges, inflating each member once and testing its checksum on the way.
+
+A bad member voids its whole archive, but another task may have read its siblings by then. So the text
+is first stored in small blocks, and given out only for archives of which no task reported damage. The
+stored blocks also let all cores split and parse a huge member, which only one could inflate.
 """
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,93 +26,165 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.sources import files
-from halfstar.sources.text import list_files, path_matches, relative_path
+from halfstar.sources.ranges import Storage
+from halfstar.sources.scratch import materialize, materialize_with_totals, release
+from halfstar.sources.text import matching_files
 
 ARCHIVE_PATTERN = "*.zip"
-CHUNK_BYTES = 1024**2
-
-# Wanted members are kept from their verification, and not inflated again, while together they are this small.
-KEPT_BYTES = 32 * 1024**2
-
-LARGEST_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
-
-_CHUNK_COLUMNS = "member string, member_no int, lines_before bigint, lines array<string>, damage string"
+TASK_BYTES = 64 * 1024**2
+BLOCK_BYTES = 16 * 1024
+ROWS_PER_BATCH = 256
+
+MEMBER_SCHEMA = (
+    "file_name string, uri string, member_no int, member string, size bigint, packed_size bigint, method int, "
+    "crc bigint, offset bigint, end bigint, stored_name string, work_before bigint, damage string"
+)
+BLOCK_SCHEMA = "file_name string, member_no int, member string, lines_before bigint, text string, damage string"
+
+# The zip format's header before each member: its signature, its flags and the lengths of its name and extra field.
+LOCAL_HEADER = "<4s2xH18xHH"
+LOCAL_HEADER_BYTES = struct.calcsize(LOCAL_HEADER)
+LOCAL_SIGNATURE = b"PK\x03\x04"
+UTF8_NAME_FLAG = 0x800
+
+# The flags of members that are encrypted, a patch, or strongly encrypted.
+UNREADABLE_FLAGS = 0x1 | 0x20 | 0x40
+
+# What the standard library raises on truncated, corrupt or unsupported archives.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+@dataclass(frozen=True)
+class Unpacked:
+    """What a set of archives holds.
+
+    ``lines`` has ``file_name``, ``member`` (its path in the archive), ``member_no`` (its place there),
+    ``line_no`` (from 1) and ``line``, without LF or CR LF and with U+FFFD for bytes that are not UTF-8.
+    ``damaged`` has the ``file_name`` of each archive that gave no lines, and the first ``damage`` found in it.
+    """
 
-# What the standard library raises on truncated, corrupt, encrypted or unsupported archives.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+    lines: DataFrame
+    damaged: DataFrame
 
 
-def read_archives(spark: SparkSession, folder: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
-    """``file_name`` and ``content`` of the files below ``folder`` that match ``pattern``.
+def list_members(spark: SparkSession, folder: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
+    """A row of ``MEMBER_SCHEMA`` for each member of the archives below ``folder``, from their directories alone.
 
-    The content is null if the file is empty, or larger than the 2 GB that Spark can hold in one value.
+    A file whose directory cannot be read, an empty one included, gives a single row with its ``damage``.
     """
-    found, wanted = list_files(spark, folder), path_matches(F.col("file_name"), pattern)
-    readable = found.where(F.col("length") <= int(spark.conf.get(LARGEST_FILE_SETTING)))
-    archives = readable.select(relative_path(spark, folder).alias("file_name"), "content").where(wanted)
-    # Spark lists empty files but gives no row for them, and an empty download must not go unnoticed.
-    listed = files.input_files(found).select(relative_path(spark, folder, "uri").alias("file_name")).where(wanted)
-    return archives.unionByName(listed.join(archives, "file_name", "left_anti"), allowMissingColumns=True)
+    return _flat_map(matching_files(spark, folder, pattern), _read_directories, MEMBER_SCHEMA)
 
 
-def unpack_lines(archives: DataFrame, key: str, names: Collection[str]) -> DataFrame:
-    """The lines of the members called one of ``names``, in whatever folder of their archive.
+def unpack(members: DataFrame, names: Collection[str], task_bytes: int = TASK_BYTES) -> Unpacked:
+    """Verify all ``members``, and read those called one of ``names``, in whatever folder of their archive.
 
-    Returns ``key``, ``member``, ``member_no`` (its place in the archive), ``line_no`` (from 1),
-    ``line`` (without LF or CR LF) and ``damage``. An archive that cannot be read in full gives
-    a single row, whose ``damage`` says why.
+    Neighbouring members share a task while they hold under ``task_bytes``. A store that fails stops the
+    task, so that an outage is never mistaken for damage.
     """
-    schema = StructType().add(key, archives.schema[key].dataType)
-    schema = StructType(schema.fields + StructType.fromDDL(_CHUNK_COLUMNS).fields)
-    arrow_schema = to_arrow_schema(schema)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            for archive, content in zip(*batch.columns):
-                for chunk in _chunks(content.as_py(), names):
-                    pending.append({key: archive.as_py(), **chunk})
-                    size += sum(map(len, chunk["lines"])) + len(chunk["lines"]) + 1
-                    if size >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-
-    chunks = archives.select(key, "content").mapInArrow(unpack, schema)
-    lines = chunks.select("*", F.posexplode_outer("lines").alias("place", "line"))
-    line_no = F.col("lines_before") + F.col("place") + 1
-    return lines.select(key, "member", "member_no", line_no.alias("line_no"), "line", "damage")
-
-
-def _chunks(content: bytes | None, names: Collection[str]) -> Iterator[dict]:
-    """Runs of lines from one archive. All checksums are verified before the first line is given out."""
-    try:
-        if not content:
-            raise zipfile.BadZipFile("the file is empty, or too large to read")
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        wanted = [member for member in archive.infolist() if member.filename.rpartition("/")[2] in names]
-        kept = _verify(archive, wanted if sum(member.file_size for member in wanted) <= KEPT_BYTES else [])
-    except _DAMAGE as error:
-        yield {"lines": [], "damage": str(error) or type(error).__name__}
-        return
-    for member_no, member in enumerate(archive.infolist()):
-        if member.filename.rpartition("/")[2] not in names:
-            continue
-        with io.BytesIO(kept[member]) if member in kept else archive.open(member) as stream:
-            lines_before = 0
-            while data := stream.read(CHUNK_BYTES) + stream.readline():
-                lines = data.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n").split("\n")
-                yield {"member": member.filename, "member_no": member_no, "lines_before": lines_before, "lines": lines}
-                lines_before += len(lines)
-
-
-def _verify(archive: zipfile.ZipFile, keep: list[zipfile.ZipInfo]) -> dict[zipfile.ZipInfo, bytes]:
-    """Read every member to its end, which tests its checksum, and return the content of those to ``keep``."""
-    kept = {member: archive.read(member) for member in keep}
-    for member in archive.infolist():
-        if member not in kept:
-            with archive.open(member) as stream:
-                while stream.read(CHUNK_BYTES):
-                    pass
-    return kept
+    listed, totals = materialize_with_totals(members, n_bytes=F.sum(F.least("size", F.lit(task_bytes))))
+    n_tasks = max(members.sparkSession.sparkContext.defaultParallelism, (totals["n_bytes"] or 0) // task_bytes)
+    run = F.floor(F.col("work_before") / task_bytes)
+    dealt = listed.repartition(n_tasks, "file_name", run).sortWithinPartitions("file_name", "offset")
+    blocks = materialize(_flat_map(dealt, lambda rows: _read_members(rows, names), BLOCK_SCHEMA))
+    release(listed)
+
+    reports = blocks.where(F.col("damage").isNotNull()).groupBy("file_name")
+    damaged = materialize(reports.agg(F.min_by("damage", F.zeroifnull("member_no")).alias("damage")))
+    lines = blocks.join(damaged, "file_name", "left_anti").select("*", F.posexplode(F.split("text", "\n")))
+    line_no = (F.col("lines_before") + F.col("pos") + 1).alias("line_no")
+    return Unpacked(lines.select("file_name", "member", "member_no", line_no, F.col("col").alias("line")), damaged)
+
+
+def _flat_map(rows: DataFrame, expand: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Pass each task's rows through ``expand``, whose output leaves in small batches however much there is."""
+    struct_type = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct_type)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batched(expand(row for batch in batches for row in batch.to_pylist()), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(part, arrow_schema)
+
+    return rows.mapInArrow(run, struct_type)
+
+
+def _read_directories(archives: Iterator[dict]) -> Iterator[dict]:
+    storage = Storage()
+    for archive in archives:
+        try:
+            with storage.open(archive["uri"]) as file:
+                entries = _directory(file)
+        except DAMAGE as error:
+            entries = [{"size": 0, "damage": _describe(error)}]
+        yield from (archive | entry for entry in entries)
+
+
+def _directory(file: BinaryIO) -> list[dict]:
+    archive = zipfile.ZipFile(file)
+    members = sorted(enumerate(archive.infolist()), key=lambda entry: entry[1].header_offset)
+    ends = [*(member.header_offset for _, member in members[1:]), archive.start_dir]
+    entries, work = [], 0
+    for (member_no, member), end in zip(members, ends):
+        if member.flag_bits & UNREADABLE_FLAGS:
+            raise zipfile.BadZipFile(f"{member.filename!r} is encrypted or a patch")
+        place = {"offset": member.header_offset, "end": end, "work_before": work}
+        extent = place | {"packed_size": member.compress_size, "size": member.file_size}
+        if not all(0 <= value < 2**63 for value in extent.values()):
+            raise zipfile.BadZipFile(f"{member.filename!r} has an impossible place or size")
+        coding = {"method": member.compress_type, "crc": member.CRC, "stored_name": member.orig_filename}
+        entries.append({"member_no": member_no, "member": member.filename, **extent, **coding})
+        work += member.file_size
+    return entries
+
+
+def _read_members(members: Iterator[dict], names: Collection[str]) -> Iterator[dict]:
+    storage = Storage()
+    for uri, neighbours in groupby(members, itemgetter("uri")):
+        with storage.open(uri) as file:
+            for member in neighbours:
+                try:
+                    yield from [member] if member["damage"] else _blocks(file, member, names)
+                except DAMAGE as error:
+                    yield member | {"damage": _describe(error)}
+                    break
+
+
+def _blocks(file: BinaryIO, member: dict, names: Collection[str]) -> Iterator[dict]:
+    """Read a member to its end, which tests its checksum. If it is wanted, yield its text in runs of whole lines."""
+    with _open_member(file, member) as stream:
+        if member["member"].rpartition("/")[2] not in names:
+            while stream.read(BLOCK_BYTES):
+                pass
+        lines_before = 0
+        while data := stream.read(BLOCK_BYTES) + stream.readline():
+            text = data.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
+            yield member | {"lines_before": lines_before, "text": text}
+            lines_before += text.count("\n") + 1
+
+
+def _open_member(file: BinaryIO, member: dict) -> BinaryIO:
+    """The inflating stream of one listed member. Going by its row spares every task a read of the whole directory."""
+    file.seek(member["offset"])
+    signature, flags, name_bytes, extra_bytes = struct.unpack(LOCAL_HEADER, file.read(LOCAL_HEADER_BYTES))
+    entry = zipfile.ZipInfo(file.read(name_bytes).decode("utf-8" if flags & UTF8_NAME_FLAG else "cp437"))
+    if signature != LOCAL_SIGNATURE or entry.orig_filename != member["stored_name"]:
+        raise zipfile.BadZipFile(f"{member['member']!r} is not where the directory says")
+    # Members that share their bytes could inflate a small file without bound.
+    if file.seek(extra_bytes, io.SEEK_CUR) + member["packed_size"] > member["end"]:
+        raise zipfile.BadZipFile(f"{member['member']!r} overlaps what follows it")
+    entry.compress_type, entry.CRC = member["method"], member["crc"]
+    entry.compress_size, entry.file_size = member["packed_size"], member["size"]
+    return zipfile.ZipExtFile(file, "r", entry)
+
+
+def _describe(error: Exception) -> str:
+    return str(error) or type(error).__name__

@@ -1,12 +1,17 @@
 """Headerless ``::``-separated text files of ratings and of catalog entries.
 
 Files are chosen by a pattern for their name, in which ``*`` stands for any text and case is ignored.
-A byte order mark that opens a file names its encoding and is no part of its first line.
+Lines are read exactly as they were delivered: a U+FEFF that opens a file stays in its first line, as it
+does in an archive or a table of lines, so that a delivery is judged alike in whatever form it comes.
+Only a file that holds nothing else, not even a line feed, counts as empty.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +24,7 @@ from halfstar.functions.fields import (
     split_fixed,
 )
 from halfstar.sources import files
-from halfstar.sources.scratch import materialize
+from halfstar.sources.ranges import Storage
 from halfstar.sources.tables import STREAM_OPTIONS
 
 # The names under which deliveries hold their two kinds of file.
@@ -47,14 +52,15 @@ def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     file_name = relative_path(spark, folder).alias("file_name")
     place = F.monotonically_increasing_id().alias("place")
     line_id = F.struct(file_name, F.col("_metadata.file_block_start").alias("block"), place)
-    return text.select(line_id.alias("line_id"), file_name, "line")
+    line = _with_opening_mark("line") if _any_opens_with_mark(_matching(text, folder, pattern)) else F.col("line")
+    return text.select(line_id.alias("line_id"), file_name, line.alias("line"))
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``file_name`` and ``line`` of the same files, as a stream that picks them up as they land."""
     text = spark.readStream.options(**STREAM_OPTIONS, **_OPTIONS).text(folder)
     named = text.where(_matches(spark, folder, pattern))
-    return named.select(relative_path(spark, folder).alias("file_name"), F.col("value").alias("line"))
+    return named.select(relative_path(spark, folder).alias("file_name"), _with_opening_mark("value").alias("line"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +68,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``file_name`` and ``uri`` of the files below ``folder`` that match ``pattern``, empty ones included."""
+    return _matching(list_files(spark, folder), folder, pattern)
+
+
 def skipped_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
     """``file_name`` and ``length`` of the non-empty files below ``folder`` that match none of ``patterns``."""
     others = list_files(spark, folder).where(~_matches(spark, folder, *patterns))
@@ -80,15 +91,6 @@ def path_matches(path: Column, *patterns: str) -> Column:
     return path.rlike(rf"(?iu)(\A|/)({names})(/|\z)")
 
 
-def with_line_text(lines: DataFrame) -> DataFrame:
-    """Append ``text`` to a table of lines: the ``line`` as read from its file, without mark or carriage return."""
-    line = F.col("line")
-    first = F.min(F.struct("line_id", line.startswith(BYTE_ORDER_MARK).alias("marked"))).alias("first")
-    marked = materialize(lines.groupBy("file_name").agg(first).select("first.*").where("marked"))
-    text = drop_carriage_return(F.when(F.col("marked"), F.substr(line, F.lit(2))).otherwise(line))
-    return lines.join(marked, "line_id", "left").select(*lines.columns, text.alias("text"))
-
-
 def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """The path below ``folder`` of the column ``uri``, by default that of the file that a row was read from."""
     depth = files.absolute_path(spark, folder).rstrip("/").count("/")
@@ -132,3 +134,39 @@ def last_entries(entries: DataFrame, *scope: str) -> DataFrame:
 def _matches(spark: SparkSession, folder: str, *patterns: str) -> Column:
     """A test on the path alone, which Spark applies while listing, before it opens any file."""
     return path_matches(relative_path(spark, folder), *patterns)
+
+
+def _matching(rows: DataFrame, folder: str, pattern: str) -> DataFrame:
+    named = files.input_files(rows).select(relative_path(rows.sparkSession, folder, "uri").alias("file_name"), "uri")
+    return named.where(path_matches(F.col("file_name"), pattern))
+
+
+def _any_opens_with_mark(found: DataFrame) -> bool:
+    """Look at three bytes of every file, so that the lines of a delivery without marks need not pass through Python."""
+    return found.where(_starts_marked_file(F.col("uri"))).count() > 0
+
+
+def _with_opening_mark(line: str) -> Column:
+    """The column ``line`` of a scan of text files, with the U+FEFF that Spark's reader strips off a file put back."""
+    is_marked = _starts_marked_file(F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")))
+    return F.concat(F.when(is_marked, BYTE_ORDER_MARK).otherwise(""), line)
+
+
+def _starts_marked_file(uri: Column) -> Column:
+    """True for the first of a task's consecutive rows with the same ``uri``, if that file opens with U+FEFF."""
+    mark = BYTE_ORDER_MARK.encode()
+
+    @F.arrow_udf("boolean")
+    def starts_marked_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        storage, previous = Storage(), None
+        for uris in batches:
+            runs, is_marked = pc.run_end_encode(uris), np.zeros(len(uris), bool)
+            for first_row, current in zip([0, *runs.run_ends.to_pylist()], runs.values.to_pylist()):
+                if current not in (None, previous):
+                    with storage.open(current, len(mark)) as file:
+                        is_marked[first_row] = file.read(len(mark)) == mark
+                previous = current
+            yield pa.array(is_marked)
+
+    # The answer depends on the rows before, so Spark must not filter rows ahead of it.
+    return starts_marked_file.asNondeterministic()(uri)

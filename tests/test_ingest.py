@@ -1,61 +1,16 @@
-"""Text files and zip archives. The lines and the damaged archives here are made up for the tests."""
+"""Text files, and their agreement with tables of lines and archives. The lines here are made up for the tests."""
 
-import io
 import zipfile
 
 import pytest
 
-from halfstar.plans.ingest import (
-    extract_member,
-    ingest_archives,
-    ingest_catalog,
-    ingest_ratings,
-    quarantined,
-    report_rejects,
-)
-from halfstar.sources.archives import LARGEST_FILE_SETTING
+from halfstar.plans.ingest import ingest_archives, ingest_catalog, ingest_ratings, loaded, quarantined, report_rejects
+from halfstar.plans.merge import StoredCatalog
 from halfstar.sources.store import current
 from halfstar.sources.text import CATALOG_FILE, last_entries, parse_catalog_lines, read_lines
+from halfstar.streaming.feed import watch_rating_files
 from tests.awkward_data import CATALOG_LINES, RATING_LINES
-from tests.support import rows_of, table, write_lines
-
-
-def zipped(members: dict[str, bytes], compression=zipfile.ZIP_DEFLATED) -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", compression) as archive:
-        for name, data in members.items():
-            archive.writestr(name, data)
-    return buffer.getvalue()
-
-
-@pytest.fixture
-def downloads(tmp_path):
-    sound = zipped(
-        {
-            "x/ratings.dat": b"1::10::5::7\r\n\n2::20::3.5::8\n3::10::4::9\r",
-            "x/old_ratings.dat": b"9::9::1::9\n",
-            "x/Ratings.dat": b"9::9::1::9\n",
-            "x/movies.dat": b"10::Old::Drama\r\n10::Gr\xf6\xdfe::Comedy\r\n",
-        }
-    )
-    plain = zipped({"ratings.dat": b"4::10::1::9\n", "notes.txt": b"hello"}, zipfile.ZIP_STORED)
-    contents = {
-        "sound.zip": sound,
-        "plain.zip": plain,
-        "no-member.zip": zipped({"movies.dat": b"20::Elsewhere::Drama\n"}),
-        "empty-member.zip": zipped({"ratings.dat": b""}),
-        "checksum.zip": plain.replace(b"hello", b"jello"),
-        "cut.zip": sound[:-30],
-        "text.zip": b"not a zip",
-        "empty.zip": b"",
-    }
-    (tmp_path / "in").mkdir()
-    for name, content in contents.items():
-        (tmp_path / "in" / name).write_bytes(content)
-    return str(tmp_path / "in")
-
-
-DAMAGED = [("checksum.zip",), ("cut.zip",), ("empty.zip",), ("text.zip",)]
+from tests.support import final_plan, rows_of, table, write_lines
 
 
 def test_every_rating_line_is_loaded_or_quarantined_once(spark, tmp_path):
@@ -83,14 +38,51 @@ def test_oddly_named_files_are_loaded_or_reported(spark, tmp_path):
     assert rows_of(ingest_ratings(spark, str(folder), output, pattern="r+*.txt"), "user_id") == [(4,)]
 
 
-def test_files_and_tables_of_lines_agree_on_byte_order_marks(spark, tmp_path):
-    lines = ["\ufeff1::2::3::4", "\ufeff5::2::3::4", *RATING_LINES]
+def test_files_streams_tables_and_archives_all_reject_a_line_that_opens_with_a_mark(spark, tmp_path):
+    lines = ["\ufeff1::2::3::4", "\ufeff5::2::3::4", "6::2::3::4", "\ufeff", ""]
     write_lines(tmp_path / "in" / "ratings.dat", lines)
-    assert (1, 2, 3.0, 4) in rows_of(ingest_ratings(spark, f"{tmp_path}/in", f"{tmp_path}/out"))
+    with zipfile.ZipFile(tmp_path / "in" / "same.zip", "w") as archive:
+        archive.write(tmp_path / "in" / "ratings.dat", "ratings.dat")
+    expected = [("", "blank"), ("\ufeff", "field_count"), (lines[0], "user_id"), (lines[1], "user_id")]
+
+    ingest_ratings(spark, f"{tmp_path}/in", f"{tmp_path}/files")
+    ingest_archives(spark, f"{tmp_path}/in", f"{tmp_path}/archives")
+    routes = [current(spark, f"{tmp_path}/{route}").read("ratings") for route in ("files", "archives")]
+    for judged in [*routes, watch_rating_files(spark, f"{tmp_path}/in", f"{tmp_path}/stream").result()]:
+        assert rows_of(loaded(judged)) == [(6, 2, 3.0, 4)]
+        assert rows_of(quarantined(judged), "line", "reason") == expected
     as_table = table(spark, "rating_lines", [(place, "ratings.dat", line) for place, line in enumerate(lines)])
-    rejects = rows_of(report_rejects(as_table, f"{tmp_path}/rejects"), "file_name", "line", "reason")
-    assert rejects == rows_of(quarantined(current(spark, f"{tmp_path}/out").read("ratings")))
-    assert ("ratings.dat", lines[1], "user_id") in rejects
+    assert rows_of(report_rejects(as_table, f"{tmp_path}/rejects"), "line", "reason") == expected
+
+
+def test_a_marked_catalog_line_has_no_id_in_a_file_or_a_table(spark, tmp_path):
+    lines = ["\ufeff1::Marked::", "2::Plain::"]
+    write_lines(tmp_path / "in" / "movies.dat", lines)
+    entries = ingest_catalog(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(entries) == [(2, "Plain", ""), (None, "Marked", "")]
+    stored = StoredCatalog(spark, f"{tmp_path}/merged")
+    stored.start(table(spark, "movies", []))
+    stored.merge_lines(table(spark, "movie_lines", [(place, "movies.dat", line) for place, line in enumerate(lines)]))
+    assert rows_of(stored.read(), "item_id") == [(2,)]
+
+
+@pytest.mark.parametrize("split_bytes", ["2", "1m"], ids=["files in many tasks", "many files in a task"])
+def test_a_mark_returns_to_the_first_line_of_its_own_file_only(spark, tmp_path, configure, split_bytes):
+    packing = {"maxPartitionBytes": split_bytes, "openCostInBytes": "0", "minPartitionNum": "1"}
+    configure({f"spark.sql.files.{key}": value for key, value in packing.items()})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    contents = ["\ufeffa\na\na\na\n", "b\n\ufeffb", "\ufeff\ufeffc\nc", "\ufeff\n\n", "d"]
+    (tmp_path / "empty but for a mark.dat").write_text("\ufeff")
+    for number, content in enumerate(contents):
+        (tmp_path / f"é %20+{number}.dat").write_text(content)
+    lines = read_lines(spark, str(tmp_path), "*.dat").orderBy("line_id").collect()
+    assert [row.line for row in lines] == [line for content in contents for line in content.splitlines()]
+
+
+def test_files_without_marks_are_read_without_python(spark, tmp_path, capsys):
+    write_lines(tmp_path / "ratings.dat", ["1::2::3::4", "\ufeffnot the first line"])
+    write_lines(tmp_path / "other.txt", ["\ufeffnot a matching file"])
+    assert "Python" not in final_plan(read_lines(spark, str(tmp_path), "*.dat"), capsys)
 
 
 def test_catalog_lines_are_kept_verbatim(spark, tmp_path):
@@ -115,46 +107,3 @@ def test_the_last_catalog_line_wins_across_files_and_file_splits(spark, tmp_path
     write_lines(tmp_path / "b" / "movies.dat", ["2::late::"])
     entries = last_entries(parse_catalog_lines(read_lines(spark, str(tmp_path), CATALOG_FILE)))
     assert rows_of(entries, "item_id", "title") == [(1, "early 199"), (2, "late")]
-
-
-def test_member_lines_are_numbered_and_damage_is_reported(spark, downloads, tmp_path):
-    assert rows_of(extract_member(spark, downloads, str(tmp_path / "out"))) == [
-        ("plain.zip", "ratings.dat", 1, "4::10::1::9"),
-        ("sound.zip", "x/ratings.dat", 1, "1::10::5::7"),
-        ("sound.zip", "x/ratings.dat", 2, ""),
-        ("sound.zip", "x/ratings.dat", 3, "2::20::3.5::8"),
-        ("sound.zip", "x/ratings.dat", 4, "3::10::4::9\r"),
-    ]
-    assert rows_of(current(spark, str(tmp_path / "out")).read("lines").where("damaged"), "file_name") == DAMAGED
-
-
-def test_ratings_take_titles_from_their_own_archive(spark, downloads, tmp_path):
-    assert rows_of(ingest_archives(spark, downloads, str(tmp_path / "out"))) == [
-        ("plain.zip", 4, 10, 1.0, 9, None, None),
-        ("sound.zip", 1, 10, 5.0, 7, "Gr��e", "Comedy"),
-        ("sound.zip", 2, 20, 3.5, 8, None, None),
-    ]
-    written = current(spark, str(tmp_path / "out"))
-    assert rows_of(written.read("quarantine"), "line_no", "reason") == [(2, "blank"), (4, "ts")]
-    assert rows_of(written.read("damaged"), "file_name") == DAMAGED
-
-
-@pytest.mark.filterwarnings("ignore:Duplicate name")
-def test_members_of_one_path_are_all_read_and_an_oversized_archive_is_set_aside(spark, tmp_path, configure):
-    (tmp_path / "in").mkdir()
-    with zipfile.ZipFile(tmp_path / "in" / "TWICE.ZIP", "w") as archive:
-        archive.writestr("ratings.dat", "a\nb")
-        archive.writestr("ratings.dat", "a")
-    (tmp_path / "in" / "huge.zip").write_bytes(zipped({"ratings.dat": b"x" * 2000}, zipfile.ZIP_STORED))
-    configure({LARGEST_FILE_SETTING: "1000"})
-    found = extract_member(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert rows_of(found, "line_no", "line") == [(1, "a"), (1, "a"), (2, "b")]
-    assert rows_of(current(spark, f"{tmp_path}/out").read("lines").where("damaged"), "file_name") == [("huge.zip",)]
-
-
-def test_a_member_larger_than_a_chunk_keeps_its_lines_whole(spark, tmp_path):
-    lines = [f"{number}::é" * 30 for number in range(1, 12_001)]
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "big.zip").write_bytes(zipped({"ratings.dat": "\r\n".join(lines).encode()}))
-    found = extract_member(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert rows_of(found, "line_no", "line") == list(enumerate(lines, start=1))

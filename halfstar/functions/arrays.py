@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 def literal_array(values: Iterable[float], element_type: str = "double") -> Column:
     """A literal array. Unlike ``lit`` of a list, it takes one call to the JVM rather than several per element."""
+    return F.expr(array_sql(values, element_type))
+
+
+def array_sql(values: Iterable[float], element_type: str = "double") -> str:
+    """A literal array in SQL. Generated code only refers to it, so it is not compiled again for other values."""
     elements = ", ".join(f"'{value}'" for value in values)
-    return F.expr(f"CAST(array({elements}) AS array<{element_type}>)")
+    return f"CAST(array({elements}) AS array<{element_type}>)"
 
 
 def dot(left: str, right: str, length: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import shrunk_mean
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.store import Version, current, publish
 from halfstar.sources.tables import small_table
 
@@ -115,8 +115,8 @@ def fit_effects(
     if shrinkage < 0:
         raise ValueError(f"shrinkage must not be negative, but is {shrinkage}")
     effects = MODEL_EFFECTS[model]
-    totals = materialize(item_totals(ratings))
-    fitted = EffectsModel(ratings.sparkSession, overall_mean(totals) if mu is None else mu, shrinkage, {})
+    totals, own_mean = store_item_totals(ratings)
+    fitted = EffectsModel(ratings.sparkSession, own_mean if mu is None else mu, shrinkage, {})
     if "item" in effects:
         fitted = fitted.extended(item=totals.select("item_id", "n", item_effect(fitted.mean, shrinkage)))
     if "user" in effects:
@@ -138,6 +138,12 @@ def item_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
 
+def store_item_totals(ratings: DataFrame) -> tuple[DataFrame, float | None]:
+    """:func:`item_totals` as a stored table, and the mean rating, from one scan."""
+    totals, overall = materialize_with_totals(item_totals(ratings), mu=F.expr("try_divide(sum(total), sum(n))"))
+    return totals, overall["mu"]
+
+
 def overall_mean(totals: DataFrame) -> float | None:
     """The mean rating behind a table of ``n`` and ``total``."""
     return totals.agg(F.try_divide(F.sum("total"), F.sum("n"))).collect()[0][0]
@@ -165,5 +171,6 @@ def _calendar_effects(residuals: DataFrame, effects: Iterable[str], shrinkage: f
         b = sums["left"] / (sums["n"] + shrinkage)
         months = months.assign(left=months["left"] - months["n"] * months[key].map(b))
         rows = zip(sums.index, sums["n"], b)
-        tables[effect] = small_table(residuals.sparkSession, rows, f"{key} int, n bigint, b_{effect} double")
+        schema = f"{key} int, n bigint, b_{effect} double"
+        tables[effect] = small_table(residuals.sparkSession, rows, schema).coalesce(1)
     return tables

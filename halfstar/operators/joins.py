@@ -1,7 +1,7 @@
 """Lookups and membership tests.
 
-Only lists of a fixed length are broadcast by force. Any other lookup side is a stored table, which Spark
-broadcasts while it is small and otherwise joins by a shuffle whose hot partitions adaptive execution splits.
+Only lists of a fixed or counted length are broadcast by force. Any other lookup side is a stored table, which
+Spark broadcasts while it is small and otherwise joins by a shuffle whose hot partitions adaptive execution splits.
 """
 
 from collections.abc import Sequence
@@ -9,10 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.arrays import array_sql
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with_totals
 
 HEAVY_ROWS_PER_TASK = 200_000
+MAX_BROADCAST_KEYS = 1_000_000
+
+# Keys whose values the calendar bounds.
+PERIOD_KEYS = ("year_idx", "month_idx")
 
 
 def with_catalog(rows: DataFrame, catalog: DataFrame, columns: Sequence[str] = ("title", "genres")) -> DataFrame:
@@ -45,20 +50,26 @@ def join_before_grouping(rows: DataFrame, table: DataFrame, key: str) -> DataFra
     return rows.join(table, [key, "_hash"]).drop("_hash")
 
 
-def flag_known(rows: DataFrame, held: Column, keys: Sequence[str]) -> DataFrame:
-    """The ``held`` rows with ``known``: whether each of their whole-number ``keys`` occurs in a row that is not held.
+def flag_known(rows: DataFrame, held: str, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Append ``known``, true for a ``held`` row each of whose whole-number ``keys`` occurs in a row that is not held.
 
-    The keys are taken separately and must not be null. One scan finds the few values that only held
-    rows have, and only the held rows are joined with those.
+    The keys are taken separately and must not be null. One scan finds, for all keys, the values that only
+    held rows have. Up to ``max_broadcast`` of those are broadcast, and all rows are flagged in one more
+    scan. Beyond that, only the held rows are joined. Years and months need no join.
     """
-    values = rows.select(held.alias("held"), F.posexplode(F.array(*keys)).alias("place", "value"))
-    unseen = materialize(values.groupBy("place", "value").agg(F.bool_and("held").alias("_unseen")).where("_unseen"))
-    flagged = rows.where(held).withColumn("known", F.lit(True))
-    for place, key in enumerate(keys):
-        of_key = unseen.where(F.col("place") == place).select(F.col("value").alias(key), "_unseen")
-        known = F.col("known") & F.col("_unseen").isNull()
-        flagged = flagged.join(of_key, key, "left").select(*rows.columns, known.alias("known"))
-    return flagged
+    bits = {key: 1 << place for place, key in enumerate(keys)}
+    values = rows.selectExpr(held, f"posexplode(array({', '.join(keys)})) AS (_place, _value)").groupBy("_value")
+    unseen = values.agg(F.expr(f"bit_or(1 << _place) & ~bit_or(if({held}, 0, 1 << _place)) AS _keys"))
+    lists = {key: F.expr(f"collect_set(if(_keys & {bits[key]} > 0, _value, NULL))") for key in {*keys} & {*PERIOD_KEYS}}
+    unseen, totals = materialize_with_totals(unseen.where("_keys > 0"), n_values=F.count("*"), **lists)
+
+    is_small = totals["n_values"] <= max_broadcast
+    in_periods = (f"NOT array_contains({array_sql(totals[key], 'int')}, {key})" for key in sorted(lists))
+    flagged = (rows if is_small else rows.where(held)).selectExpr("*", f"{' AND '.join([held, *in_periods])} AS known")
+    for key in (key for key in keys if key not in lists):
+        matched = flagged.join(F.broadcast(unseen) if is_small else unseen, F.expr(f"{key} = _value"), "left")
+        flagged = matched.selectExpr(*rows.columns, f"known AND zeroifnull(_keys) & {bits[key]} = 0 AS known")
+    return flagged if is_small else flagged.union(rows.where(f"NOT {held}").selectExpr("*", "false"))
 
 
 def only_known(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import literal_array
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with_totals
 
 COPIES_PER_ROW = 10_000
 
@@ -56,10 +56,11 @@ def number_copies(rows: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> Data
     files of their own, so that no single task has to expand it.
     """
     first, last = F.col("_first"), F.col("_last")
-    runs = materialize(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last")))
-    runs = runs.withColumn("_first", F.lit(0).cast("bigint"))
-    large = runs.where(last >= copies_per_row)
-    if large.count() > 0:
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) - 1 AS _last"))
+    runs, totals = materialize_with_totals(counted, n_large=F.count_if(last >= copies_per_row))
+    runs = runs.selectExpr("*", "0L AS _first")
+    if totals["n_large"]:
+        large = runs.where(last >= copies_per_row)
         tasks = rows.sparkSession.sparkContext.defaultParallelism
         length = F.greatest(F.lit(copies_per_row), F.ceil((last + 1) / tasks))
         pieces = large.withColumn("_first", F.explode(F.sequence(first, last, length)))

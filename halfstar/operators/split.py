@@ -3,22 +3,25 @@
 Every rating gets a ticket, a seeded hash of its values and its copy number, and each stratum gives
 up its lowest tickets. The last winning ticket is found by counting (see ``quantiles``), so strata
 are never sorted, and the draw is the same in any row order and after any task retry.
+
+The ratings are shuffled once, to number their copies, and stored. A draw then scans that table for
+its last winners, for the keys that only drawn rows have, and to hand on its rows.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 from operator import call
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from halfstar.functions.arrays import literal_array
+from halfstar.functions.arrays import array_sql
 from halfstar.functions.stars import MAX_RATING, MIN_RATING
 from halfstar.operators.joins import count_by, flag_known
 from halfstar.operators.quality import with_time_features
-from halfstar.operators.quantiles import QUARTILES, exact_quantiles, order_statistics
+from halfstar.operators.quantiles import QUARTILES, exact_quantiles, order_statistics, quantiles_of_tally
 from halfstar.operators.ranking import number_copies
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
@@ -35,18 +38,24 @@ TEST_KEYS = ("user_id", "item_id", "year_idx", "month_idx")
 # Tickets are whole numbers that a double holds exactly.
 TICKET_BITS = 53
 
-# Tickets are uniform, so the search for a stratum's last winner starts in a narrow band around the share itself.
-TICKET_MARGIN = 0.01
+# Tickets are uniform, so the search for a stratum's last winner starts in a band around the share itself.
+# Its half width, this over the root of the number of ratings, is five deviations for a sixteenth of them.
+TICKET_MARGIN = 8
 TICKET_BUCKETS = 16_384
 
+# Up to this many distinct rating values are counted once, and all quartiles follow from those counts.
+MAX_TALLIED_VALUES = 10_000
+
+Tally = Counter[float] | None
+
 
 def stratified_draw(ratings: DataFrame, share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Valid ``ratings`` with ``stratum`` and ``drawn``, true for ``share`` of each stratum, rounded up.
 
     A stratum is the number of distinct inner rating quartiles that lie strictly below the rating.
     """
-    rows, _, cuts = _prepare(ratings)
-    return _draw(rows, cuts, share, f"{seed}").drop("copy")
+    rows, tally = _prepare(ratings)
+    return _draw(rows, tally, share, f"{seed}").drop("copy")
 
 
 def repair(train: DataFrame, held: DataFrame, keys: Sequence[str] = TEST_KEYS) -> DataFrame:
@@ -54,11 +63,9 @@ def repair(train: DataFrame, held: DataFrame, keys: Sequence[str] = TEST_KEYS) -
 
     Keys are checked once, against ``train`` as given, so a moved row makes no key known.
     """
-    both = train.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)))
-    checked = flag_known(both, F.col("held"), keys)
-    labels = {"split": _choose("known", "test", "train"), "moved": ~F.col("known")}
-    unmoved = train.withColumns({"split": F.lit("train"), "moved": F.lit(False)})
-    return unmoved.unionByName(checked.withColumns(labels).drop("held", "known"))
+    both = train.selectExpr("*", "false AS held").unionByName(held.selectExpr("*", "true AS held"))
+    labels = ["if(known, 'test', 'train') AS split", "held AND NOT known AS moved"]
+    return flag_known(both, "held", keys).selectExpr(*train.columns, *labels)
 
 
 def dev_and_validation(ratings: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = VALIDATION_SHARE) -> DataFrame:
@@ -66,9 +73,8 @@ def dev_and_validation(ratings: DataFrame, seed: int = DEFAULT_SEED, share: Frac
 
     A drawn row stays in ``dev`` if its user or item occurs in no undrawn row.
     """
-    unique, _, cuts = _prepare(ratings)
-    rows = DataFrame.unionByName(*_hold_out(_draw(unique, cuts, share, f"{seed}:outer")))
-    return rows.select(*RATING_COLUMNS, "stratum", "drawn", _choose("known", "validation", "dev").alias("split"))
+    rows = flag_known(_draw(*_prepare(ratings), share, f"{seed}:outer"), "drawn", VALIDATION_KEYS)
+    return rows.selectExpr(*RATING_COLUMNS, "stratum", "drawn", "if(known, 'validation', 'dev') AS split")
 
 
 def train_test_validation(
@@ -82,95 +88,76 @@ def train_test_validation(
     ``validation`` is drawn as in :func:`dev_and_validation`. ``test`` is drawn from the rest, with
     new strata, and keeps only rows whose item, user, year and month remain in ``train``.
     """
-    unique, counts, cuts = _prepare(ratings)
-    dated = with_time_features(unique)
-    undrawn, drawn = _hold_out(_draw(dated, cuts, validation_share, f"{seed}:outer"))
-    drawn = materialize(drawn)
-    dev = undrawn.unionByName(drawn.where(~F.col("known"))).select(*dated.columns, F.col("drawn").alias("drawn_outer"))
-
-    left = counts.union(drawn.where("known").select("rating", F.lit(-1))).groupBy("rating").agg(F.sum("n").alias("n"))
-    marked = _draw(dev, _cut_points(left.where(F.col("n") > 0)), test_share, f"{seed}:inner")
-    steps = [partial(_hold_out, marked), partial(_in_undrawn_period, marked)]
-    parts, in_period = concurrently(ratings.sparkSession, call, steps)
-    inner = DataFrame.unionByName(*parts).withColumn("known", F.col("known") & in_period)
+    unique, tally = _prepare(ratings)
+    outer = _draw(unique, tally, validation_share, f"{seed}:outer").drop("stratum")
+    drawn = materialize(flag_known(outer, "drawn", VALIDATION_KEYS).where("drawn"))
+    validation, returned = drawn.where("known"), drawn.where("NOT known").drop("known")
+
+    dev = outer.where("NOT drawn").union(returned).withColumnRenamed("drawn", "drawn_outer")
+    inner = _draw(with_time_features(dev), tally and tally - _tally(validation), test_share, f"{seed}:inner")
 
     columns = [*RATING_COLUMNS, "year_idx", "month_idx"]
-    train_and_test = inner.select(*columns, "drawn_outer", "drawn", _choose("known", "test", "train"))
-    validation = drawn.where("known").select(*columns, F.lit(True), F.lit(False), F.lit("validation"))
-    return train_and_test.union(validation).toDF(*columns, "drawn_outer", "drawn_inner", "split")
+    labels = ["drawn_outer", "drawn AS drawn_inner", "if(known, 'test', 'train') AS split"]
+    train_and_test = flag_known(inner, "drawn", TEST_KEYS).selectExpr(*columns, *labels)
+    return train_and_test.union(with_time_features(validation).selectExpr(*columns, "true", "false", "'validation'"))
 
 
 def deal_folds(ratings: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Valid ``ratings`` with a random, repeatable ``ticket`` and ``fold`` from 0. Copies are dealt one by one."""
-    tickets = _unique(ratings).withColumn("ticket", _ticket(f"{seed}:folds")).drop("copy")
-    return tickets.withColumn("fold", (F.col("ticket") % folds).cast("int"))
+    tickets = _unique(ratings).selectExpr(*RATING_COLUMNS, f"{_ticket(f'{seed}:folds')} AS ticket")
+    return tickets.selectExpr("*", f"int(ticket % {folds}) AS fold")
 
 
 def _unique(ratings: DataFrame) -> DataFrame:
     return number_copies(ratings.select(*RATING_COLUMNS))
 
 
-def _prepare(ratings: DataFrame) -> tuple[DataFrame, DataFrame, list[float]]:
-    """The rows made unique, each ``rating`` with its count ``n``, and the cut points, which need only those counts."""
-
-    def tally() -> tuple[DataFrame, list[float]]:
-        counts = materialize(count_by(ratings, "rating"))
-        return counts, _cut_points(counts)
-
-    unique, tallied = concurrently(ratings.sparkSession, call, [partial(_unique, ratings), tally])
-    return unique, *tallied
+def _tally(ratings: DataFrame) -> Tally:
+    """How often each rating value occurs, or None if there are too many values."""
+    counts = count_by(ratings, "rating").limit(MAX_TALLIED_VALUES + 1).collect()
+    return Counter(dict(counts)) if len(counts) <= MAX_TALLIED_VALUES else None
 
 
-def _hold_out(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The undrawn and the drawn rows; ``known`` marks drawn ones whose user and item remain. Only those are joined."""
-    undrawn = marked.where(~F.col("drawn")).withColumn("known", F.lit(False))
-    return undrawn, flag_known(marked, F.col("drawn"), VALIDATION_KEYS)
+def _prepare(ratings: DataFrame) -> tuple[DataFrame, Tally]:
+    unique, tally = concurrently(ratings.sparkSession, call, [partial(_unique, ratings), partial(_tally, ratings)])
+    return unique, tally
 
 
-def _in_undrawn_period(marked: DataFrame) -> Column:
-    """Whether a row's year and month each occur in an undrawn row. The calendar bounds both lists."""
-    periods = marked.where(~F.col("drawn")).agg(F.collect_set("year_idx"), F.collect_set("month_idx")).first()
-    years, months = (literal_array(values, "int") for values in periods)
-    return F.array_contains(years, F.col("year_idx")) & F.array_contains(months, F.col("month_idx"))
-
-
-def _draw(rows: DataFrame, cuts: Sequence[float], share: Fraction, salt: str) -> DataFrame:
+def _draw(rows: DataFrame, tally: Tally, share: Fraction, salt: str) -> DataFrame:
+    """Append ``stratum`` and ``drawn`` to unique ``rows``. Without their ``tally``, the quartiles take scans too."""
     if not 0 < share <= 1:
         raise ValueError(f"the share must lie above 0 and not above 1, but is {share}")
-    exact_share = Fraction(share).limit_denominator()
-    rows = rows.withColumn("stratum", sum(((F.col("rating") > cut).cast("int") for cut in cuts), F.lit(0)))
-    while (last := _last_winners(rows, len(cuts) + 1, exact_share, salt)) is None:
+    exact_share, ends = Fraction(share).limit_denominator(), (0.0, *QUARTILES, 1.0)
+    if tally is None:
+        n_rows, quartiles = rows.count(), exact_quantiles(rows, {"rating": (MIN_RATING, MAX_RATING)}, ends)["rating"]
+    else:
+        n_rows, quartiles = tally.total(), quantiles_of_tally(tally, ends)
+    cuts = sorted(set(quartiles))[1:-1]
+    stratum = " + ".join(["0", *(f"int(rating > {cut}D)" for cut in cuts)])
+    rows = rows.selectExpr("*", f"{stratum} AS stratum")
+    while (last := _last_winners(rows, n_rows, len(cuts) + 1, exact_share, salt)) is None:
         salt += "+"
-    return rows.withColumn("drawn", _ticket(salt) <= literal_array(last, "bigint")[F.col("stratum")])
-
+    return rows.selectExpr("*", f"{_ticket(salt)} <= {array_sql(last, 'bigint')}[stratum] AS drawn")
 
-def _cut_points(counts: DataFrame) -> list[float]:
-    found = exact_quantiles(counts, {"rating": (MIN_RATING, MAX_RATING)}, (0.0, *QUARTILES, 1.0), copies="n")
-    return sorted(set(found.get("rating", ())))[1:-1]
 
-
-def _last_winners(rows: DataFrame, strata: int, share: Fraction, salt: str) -> list[int] | None:
+def _last_winners(rows: DataFrame, n_rows: int, strata: int, share: Fraction, salt: str) -> list[int] | None:
     """Each stratum's highest winning ticket, or None in the rare case that a loser holds the same one."""
 
-    def last_winner_and_first_loser(n: Column) -> list[Column]:
-        quota = F.call_function("div", n * share.numerator + share.denominator - 1, F.lit(share.denominator))
-        return [quota - 1, quota]
+    def last_winner_and_first_loser(n: int) -> tuple[int, int]:
+        return math.ceil(n * share) - 1, math.ceil(n * share)
 
-    tickets = rows.select(F.col("stratum").alias("group"), _ticket(salt).cast("double").alias("value"))
-    guess = ((share - TICKET_MARGIN) * 2**TICKET_BITS, (share + TICKET_MARGIN) * 2**TICKET_BITS)
+    tickets = rows.selectExpr("stratum AS `group`", f"double({_ticket(salt)}) AS value")
+    margin = TICKET_MARGIN / math.sqrt(n_rows + 1)
+    guess = ((share - margin) * 2**TICKET_BITS, (share + margin) * 2**TICKET_BITS)
     last = [-1] * strata
     cuts = order_statistics(tickets, [guess] * strata, last_winner_and_first_loser, TICKET_BUCKETS)
     for stratum, cut in cuts.items():
-        quota = math.ceil(cut.n * share)
-        if cut.at[quota - 1] == cut.at.get(quota):
+        winner, loser = map(cut.at.get, last_winner_and_first_loser(cut.n))
+        if winner == loser:
             return None
-        last[stratum] = int(cut.at[quota - 1])
+        last[stratum] = int(winner)
     return last
 
 
-def _ticket(salt: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(salt), *RATING_COLUMNS, "copy"), 64 - TICKET_BITS)
-
-
-def _choose(flag: str, if_set: str, otherwise: str) -> Column:
-    return F.when(F.col(flag), if_set).otherwise(otherwise)
+def _ticket(salt: str) -> str:
+    return f"shiftrightunsigned(xxhash64('{salt}', {', '.join(RATING_COLUMNS)}, copy), {64 - TICKET_BITS})"

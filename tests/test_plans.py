@@ -13,6 +13,7 @@ from halfstar.sources.tables import load
 from tests.support import LIKE_A_LARGE_TABLE, final_plan
 
 ROWS = 150_000
+PAIR = ["user_id", "item_id"]
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def hot_ratings(spark, configure):
     [
         (lambda ratings: with_group_size(ratings, "item_id"), 1),
         (lambda ratings: fit_effects(ratings, "item_user").predict(ratings), 2),
-        (lambda ratings: flag_known(ratings, F.col("rating") > 0.5, ["user_id", "item_id"]), 2),
+        (lambda rows: flag_known(rows.selectExpr("*", "rating > 0.5 AS held"), "held", PAIR, max_broadcast=0), 2),
     ],
     ids=["group-size", "predict", "known-keys"],
 )

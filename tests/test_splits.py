@@ -1,9 +1,11 @@
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from halfstar.operators import split
+from halfstar.operators.joins import flag_known
 from halfstar.plans.splits import publish_holdout, publish_three_way
 from halfstar.queries.inputs import catalog, dated_log, valid_log
 from halfstar.queries.splits import stratified_split
@@ -87,6 +89,39 @@ def test_three_way_split_draws_and_repairs_twice(spark, any_dir, tmp_path):
     assert spark.read.parquet(f"{version.path}/ratings/split=test").count() == (rows.split == "test").sum()
 
 
+def test_the_three_way_split_takes_under_twenty_jobs(spark, data_dir, tmp_path):
+    context = spark.sparkContext
+    context.setJobGroup(str(tmp_path), "three-way split")
+    try:
+        publish_three_way(load(spark, data_dir, "ratings"), str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) < 20
+
+
+def test_the_drawn_rows_are_those_that_a_sort_by_ticket_puts_first(spark, awkward_dir):
+    drawn, stratum = split.stratified_draw(valid_log(spark, awkward_dir)), Window.partitionBy("stratum")
+    copy = F.row_number().over(Window.partitionBy(*RATING_COLUMNS).orderBy("ts")).cast("bigint") - 1
+    tickets = drawn.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(F.lit("1"), *RATING_COLUMNS, copy), 11))
+    wins = 5 * (F.row_number().over(stratum.orderBy("ticket")) - 1) < F.count("*").over(stratum)
+    assert rows_of(tickets.withColumn("drawn", wins), *drawn.columns) == rows_of(drawn)
+
+
+def test_ratings_with_too_many_values_to_tally_are_split_alike(spark, monkeypatch):
+    ratings = table(spark, "ratings", [(row % 90, row % 41, 0.5 + row * 7919 % 1000 / 250, row) for row in range(1500)])
+    tallied = rows_of(split.train_test_validation(ratings))
+    monkeypatch.setattr(split, "MAX_TALLIED_VALUES", 10)
+    assert rows_of(split.train_test_validation(ratings)) == tallied
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_known_keys_are_flagged_alike_with_and_without_a_broadcast(spark, max_broadcast):
+    sizes = dict(zip(KEYS, (60, 80, 40, 30)))
+    columns = [f"pmod(hash(id, '{key}'), {size}) AS {key}" for key, size in sizes.items()]
+    rows = to_pandas(flag_known(spark.range(800).selectExpr(*columns, "id > 70 AS held"), "held", KEYS, max_broadcast))
+    assert len(rows) == 800 and (rows.known == may_be_held_out(rows, rows.held, KEYS)).all()
+
+
 def test_folds_are_even_despite_a_large_group_of_copies(spark, awkward_dir):
     shares = to_pandas(split.deal_folds(valid_log(spark, awkward_dir), 5)).fold.value_counts(normalize=True)
     assert shares.to_dict() == pytest.approx(dict.fromkeys(range(5), 0.2), abs=0.02)

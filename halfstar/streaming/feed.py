@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date, utc_day
 from halfstar.functions.stars import nearest_half_star
-from halfstar.operators.joins import with_catalog
+from halfstar.operators.joins import narrowed_to, with_catalog
 from halfstar.operators.quality import is_valid
 from halfstar.plans.ingest import OUTCOME, judge_rating_lines
 from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.scratch import materialize
 from halfstar.sources.text import RATINGS_PATTERN, stream_lines
 from halfstar.streaming.sinks import LiveTable, append_rows, upsert_totals
 
@@ -29,21 +30,27 @@ def watch_rating_files(
     return append_rows(judge_rating_lines(stream_lines(spark, folder, pattern)), output, interval, [OUTCOME])
 
 
-def track_items(feed: DataFrame, catalog: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep each item's title, number of events, mean rating and latest time."""
+def track_items(
+    feed: DataFrame, catalog: DataFrame, output: str, interval: str | None = None, partitions: int | None = None
+) -> LiveTable:
+    """Keep each item's title, number of events, mean rating and latest time. A batch looks up only its own titles."""
     totals = first_deliveries(feed).groupBy("item_id")
     totals = totals.agg(F.count("*").alias("n"), F.avg("rating").alias("avg_rating"), F.max("ts").alias("last_ts"))
 
     def with_title(changed: DataFrame) -> DataFrame:
-        return with_catalog(changed, catalog, ["title"]).select("item_id", "title", "n", "avg_rating", "last_ts")
+        changed = materialize(changed, catalog.sparkSession)
+        titles = narrowed_to(catalog.select("item_id", "title"), changed, "item_id")
+        return with_catalog(changed, titles, ["title"]).select("item_id", "title", "n", "avg_rating", "last_ts")
 
-    return upsert_totals(totals, KeyedTable(feed.sparkSession, output, ["item_id"]), interval, with_title)
+    return upsert_totals(totals, KeyedTable(feed.sparkSession, output, ["item_id"]), interval, with_title, partitions)
 
 
-def track_daily_stars(feed: DataFrame, output: str, interval: str | None = None) -> LiveTable:
+def track_daily_stars(
+    feed: DataFrame, output: str, interval: str | None = None, partitions: int | None = None
+) -> LiveTable:
     """Keep the number of events per day of rating and half star, and how many came on a later day."""
     keys = {"day": utc_date(F.col("ts")), "stars": nearest_half_star(F.col("rating"))}
     totals = first_deliveries(feed, dated=True).withColumns(keys).groupBy(*keys)
     is_late = utc_day(F.col("received_at")) > F.col("day")
     totals = totals.agg(F.count("*").alias("n"), F.count_if(is_late).alias("n_late"))
-    return upsert_totals(totals, KeyedTable(feed.sparkSession, output, list(keys)), interval)
+    return upsert_totals(totals, KeyedTable(feed.sparkSession, output, list(keys)), interval, partitions=partitions)

@@ -22,7 +22,9 @@ def answer_requests(requests: DataFrame, model_folder: str, output: str, interva
     return append_rows(answers.select("request_id", n_missing.alias("n_missing"), "prediction"), output, interval)
 
 
-def track_users(feed: DataFrame, model_folder: str, output: str, interval: str | None = None) -> LiveTable:
+def track_users(
+    feed: DataFrame, model_folder: str, output: str, interval: str | None = None, partitions: int | None = None
+) -> LiveTable:
     """Keep a copy of the model's user effects current, with the mean and the item effects held fixed.
 
     The stream's state only recognises repeated events; a user's past is looked up when they change.
@@ -43,10 +45,12 @@ def track_users(feed: DataFrame, model_folder: str, output: str, interval: str |
         b_user = shrunk_mean(past_left + F.col("left"), n, model.shrinkage)
         return changed.select("user_id", n, n_new, b_user).toDF(*stored.columns)
 
-    return fold_batches(first_deliveries(feed), table, interval, update)
+    return fold_batches(first_deliveries(feed), table, interval, update, partitions)
 
 
-def monitor_error(feed: DataFrame, model_folder: str, output: str, interval: str | None = None) -> LiveTable:
+def monitor_error(
+    feed: DataFrame, model_folder: str, output: str, interval: str | None = None, partitions: int | None = None
+) -> LiveTable:
     """Keep, per day of arrival, the number of events, how many the model can score, and its error on those."""
     model = EffectsModel.load(feed.sparkSession, model_folder)
     table = KeyedTable(model.spark, output, ["day"])
@@ -61,11 +65,16 @@ def monitor_error(feed: DataFrame, model_folder: str, output: str, interval: str
         pooled = F.sqrt(F.try_divide(F.sum(F.col("n_scored") * F.pow("rmse_scored", 2)), F.sum("n_scored")))
         return stored.union(singles).groupBy("day").agg(F.sum("n"), F.sum("n_scored"), pooled).toDF(*stored.columns)
 
-    return fold_batches(first_deliveries(feed, dated=True), table, interval, update)
+    return fold_batches(first_deliveries(feed, dated=True), table, interval, update, partitions)
 
 
 def match_outcomes(
-    requests: DataFrame, feed: DataFrame, output: str, interval: str | None = None, within: int = SECONDS_PER_DAY
+    requests: DataFrame,
+    feed: DataFrame,
+    output: str,
+    interval: str | None = None,
+    partitions: int | None = None,
+    within: int = SECONDS_PER_DAY,
 ) -> LiveTable:
     """Append every request with each rating of its user and item that follows at most ``within`` seconds later.
 
@@ -81,4 +90,4 @@ def match_outcomes(
     delay = F.try_subtract("ts", "asked")
     matches = asked.join(events, ["user_id", "item_id", "slot"]).where(delay.between(0, within))
     columns = ["request_id", "event_id", "user_id", "item_id", "rating", delay.alias("delay_seconds")]
-    return append_rows(matches.select(*columns), output, interval)
+    return append_rows(matches.select(*columns), output, interval, partitions=partitions)

@@ -1,4 +1,7 @@
-"""The ways in which streams reach stored tables, all without losing or doubling rows."""
+"""The ways in which streams reach stored tables, all without losing or doubling rows.
+
+A stream's state keeps the number of ``partitions`` that it first started with, however much it grows.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,7 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from halfstar.session import default_settings
+from halfstar.session import default_settings, is_local, overridden_settings
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.scratch import materialize, temporary_tables
 
@@ -21,6 +24,11 @@ DISK_STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# The cores that a cluster happens to have at the first start say nothing about the state to come.
+CLUSTER_STATE_PARTITIONS = 1024
+
 _starting = Lock()
 
 
@@ -37,10 +45,12 @@ class LiveTable:
         return self.read()
 
 
-def append_rows(rows: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = ()) -> LiveTable:
+def append_rows(
+    rows: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = (), partitions: int | None = None
+) -> LiveTable:
     """Append to the Parquet table ``<output>/table``, whose log lets readers see each batch exactly once."""
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{output}/table")
-    query = _start(rows.sparkSession, writer, output, interval)
+    query = _start(rows.sparkSession, writer, output, interval, partitions)
     return LiveTable(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/table"))
 
 
@@ -49,6 +59,7 @@ def upsert_totals(
     table: KeyedTable,
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    partitions: int | None = None,
 ) -> LiveTable:
     """Upsert the rows of a streaming aggregate that each batch changes, after passing them through ``finish``.
 
@@ -58,12 +69,20 @@ def upsert_totals(
     def read() -> DataFrame:
         return table.read() if table.exists() else finish(table.spark.createDataFrame([], totals.schema))
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(finish(changed)))
-    return LiveTable(_start(totals.sparkSession, writer, table.folder, interval), read)
+    def upsert(changed: DataFrame, number: int) -> None:
+        with temporary_tables():
+            table.upsert(finish(changed))
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    return LiveTable(_start(totals.sparkSession, writer, table.folder, interval, partitions), read)
 
 
 def fold_batches(
-    rows: DataFrame, table: KeyedTable, interval: str | None, update: Callable[[DataFrame, DataFrame], DataFrame]
+    rows: DataFrame,
+    table: KeyedTable,
+    interval: str | None,
+    update: Callable[[DataFrame, DataFrame], DataFrame],
+    partitions: int | None = None,
 ) -> LiveTable:
     """Upsert ``update(batch, stored)`` into the existing ``table`` for each batch of ``rows``.
 
@@ -78,18 +97,25 @@ def fold_batches(
             if number > table.last_batch():
                 table.upsert(update(stored_batch, table.read()), batch=number)
 
-    return LiveTable(_start(rows.sparkSession, rows.writeStream.foreachBatch(fold), table.folder, interval), table.read)
+    writer = rows.writeStream.foreachBatch(fold)
+    return LiveTable(_start(rows.sparkSession, writer, table.folder, interval, partitions), table.read)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a query. Unless the session has chosen otherwise, its state is in RocksDB, in two partitions per core.
+def state_partitions(spark: SparkSession, partitions: int | None) -> int:
+    """The caller's number, else the session's, else two per core on one machine and a large number on a cluster."""
+    per_cores = 2 * spark.sparkContext.defaultParallelism
+    default = per_cores if is_local(spark) else max(per_cores, CLUSTER_STATE_PARTITIONS)
+    return int(partitions or spark.conf.get(PARTITIONS_SETTING, None) or default)
 
-    Every partition opens a store of its own, so Spark's fixed 200 suit neither a small nor a large cluster.
-    """
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None, partitions: int | None
+) -> StreamingQuery:
+    """Start a query. Unless the session has chosen another store, its state is in RocksDB."""
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _starting:
         store = {} if spark.conf.get(STATE_PROVIDER_SETTING, None) else DISK_STATE_SETTINGS
-        partitions = {"spark.sql.shuffle.partitions": str(2 * spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, store | partitions):
+        size = {PARTITIONS_SETTING: str(state_partitions(spark, partitions))}
+        with default_settings(spark, store), overridden_settings(spark, size):
             return writer.start()

@@ -2,8 +2,10 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from halfstar.models.effects import fit_effects
 from halfstar.plans.ingest import file_accounts, loaded, quarantined
@@ -11,6 +13,7 @@ from halfstar.queries import streams
 from halfstar.queries.inputs import catalog, dated_log, valid_log
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.tables import load_stream
+from halfstar.streaming import sinks
 from halfstar.streaming.feed import track_daily_stars, track_items, watch_rating_files
 from halfstar.streaming.serving import answer_requests, match_outcomes, monitor_error, track_users
 from tests.awkward_data import RATING_LINES, awkward_feed, awkward_requests
@@ -121,3 +124,29 @@ def test_rating_files_are_loaded_once_as_they_land_however_old(spark, tmp_path):
         ("b/ratings.dat", 4, n_bad, 3.8125, 10**10 - 1),
     ]
     assert (loaded(judged).count(), quarantined(judged).count()) == (4, n_bad + 1)
+
+
+def test_state_has_the_chosen_partitions_and_a_batch_never_shuffles_the_catalog(spark, awkward_dir, tmp_path, capsys):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    huge_catalog = spark.range(3 * 10**6).selectExpr("id AS item_id", "string(id) AS title")
+    with patch.object(DataFrameWriter, "parquet", explained):
+        live = track_items(load_stream(spark, awkward_dir, "rating_feed"), huge_catalog, str(tmp_path), partitions=3)
+        assert all(row.title == str(row.item_id) for row in live.result().collect())
+    assert live.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert spark.conf.get(sinks.PARTITIONS_SETTING) == "4"
+    (with_catalog,) = [plan for plan in plans if "Range (0, 3000000" in plan]
+    assert "Exchange hashpartitioning" not in with_catalog
+
+
+def test_a_cluster_gets_many_state_partitions_however_few_cores_it_starts_with(spark, configure, monkeypatch):
+    configure({sinks.PARTITIONS_SETTING: "7"})
+    monkeypatch.setattr(sinks, "is_local", lambda session: False)
+    assert sinks.state_partitions(spark, None) == 7
+    spark.conf.unset(sinks.PARTITIONS_SETTING)
+    assert sinks.state_partitions(spark, None) == sinks.CLUSTER_STATE_PARTITIONS

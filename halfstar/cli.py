@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import DEFAULT_SHRINKAGE
+from halfstar.models.genre_taste import fit_genre_tastes
 from halfstar.operators.split import DEFAULT_SEED
 from halfstar.plans import ingest
+from halfstar.plans.blending import publish_blend
 from halfstar.plans.merge import CurrentRatings, StoredCatalog
 from halfstar.plans.promotion import refresh_and_promote
 from halfstar.plans.report import publish_report
@@ -17,7 +19,7 @@ from halfstar.plans.splits import publish_three_way
 from halfstar.plans.study import compare_models, run_archive_study, run_study
 from halfstar.plans.training import publish_model, publish_tuning, score_requests
 from halfstar.queries import all_queries
-from halfstar.queries.inputs import dated_log, dated_probe
+from halfstar.queries.inputs import dated_log, dated_probe, valid_log
 from halfstar.session import build_session
 from halfstar.sources.store import publish_table
 from halfstar.sources.tables import load, load_stream
@@ -83,6 +85,17 @@ def refresh(spark: SparkSession, data: str, output: str) -> DataFrame:
     return refresh_and_promote(*tables, output)
 
 
+def blend(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Store a blend of effects, neighbours and factors in <output>/model, and judge it and its parts on the feed."""
+    tables = (load(spark, data, name) for name in ("ratings", "probe_ratings", "rating_feed"))
+    return publish_blend(*tables, output).read("errors")
+
+
+def genre_tastes(spark: SparkSession, data: str, output: str, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
+    """Store a model of every user's taste for each genre."""
+    return fit_genre_tastes(valid_log(spark, data), load(spark, data, "movies"), shrinkage).save(output).weights
+
+
 def score(spark: SparkSession, data: str, model: str, output: str) -> DataFrame:
     """Score the requests with a stored model."""
     return score_requests(load(spark, data, "score_requests"), model, output)
@@ -98,26 +111,28 @@ def watch_files(spark: SparkSession, folder: str, output: str, interval: str = "
     return ingest.file_accounts(feed.watch_rating_files(spark, folder, output, interval).result())
 
 
-def track_items(spark: SparkSession, data: str, output: str, interval: str = "") -> DataFrame:
+def track_items(spark: SparkSession, data: str, output: str, interval: str = "", partitions: int = 0) -> DataFrame:
     """Keep each item's count and mean current from the feed."""
     events = load_stream(spark, data, "rating_feed")
-    return feed.track_items(events, load(spark, data, "movies"), output, interval).result()
+    return feed.track_items(events, load(spark, data, "movies"), output, interval, partitions).result()
 
 
-def track_days(spark: SparkSession, data: str, output: str, interval: str = "") -> DataFrame:
+def track_days(spark: SparkSession, data: str, output: str, interval: str = "", partitions: int = 0) -> DataFrame:
     """Keep each day's distribution of stars current from the feed."""
-    return feed.track_daily_stars(load_stream(spark, data, "rating_feed"), output, interval).result()
+    return feed.track_daily_stars(load_stream(spark, data, "rating_feed"), output, interval, partitions).result()
 
 
-def track_users(spark: SparkSession, data: str, model: str, output: str, interval: str = "") -> DataFrame:
+def track_users(
+    spark: SparkSession, data: str, model: str, output: str, interval: str = "", partitions: int = 0
+) -> DataFrame:
     """Keep a stored model's user effects current from the feed."""
-    return serving.track_users(load_stream(spark, data, "rating_feed"), model, output, interval).result()
+    return serving.track_users(load_stream(spark, data, "rating_feed"), model, output, interval, partitions).result()
 
 
-def match_outcomes(spark: SparkSession, data: str, output: str, interval: str = "") -> DataFrame:
+def match_outcomes(spark: SparkSession, data: str, output: str, interval: str = "", partitions: int = 0) -> DataFrame:
     """Match requests with the ratings that follow within a day."""
     requests, events = load_stream(spark, data, "score_requests"), load_stream(spark, data, "rating_feed")
-    return serving.match_outcomes(requests, events, output, interval).result()
+    return serving.match_outcomes(requests, events, output, interval, partitions).result()
 
 
 def serve(spark: SparkSession, data: str, model: str, output: str, interval: str = "") -> DataFrame:
@@ -125,9 +140,11 @@ def serve(spark: SparkSession, data: str, model: str, output: str, interval: str
     return serving.answer_requests(load_stream(spark, data, "score_requests"), model, output, interval).result()
 
 
-def monitor(spark: SparkSession, data: str, model: str, output: str, interval: str = "") -> DataFrame:
+def monitor(
+    spark: SparkSession, data: str, model: str, output: str, interval: str = "", partitions: int = 0
+) -> DataFrame:
     """Follow a stored model's daily error on the feed."""
-    return serving.monitor_error(load_stream(spark, data, "rating_feed"), model, output, interval).result()
+    return serving.monitor_error(load_stream(spark, data, "rating_feed"), model, output, interval, partitions).result()
 
 
 JOBS = (
@@ -136,6 +153,7 @@ JOBS = (
     ingest.ingest_ratings,
     ingest.ingest_catalog,
     ingest.ingest_archives,
+    ingest.extract_member,
     merge_ratings,
     merge_catalog,
     report,
@@ -144,6 +162,8 @@ JOBS = (
     tune,
     train,
     refresh,
+    blend,
+    genre_tastes,
     score,
     query,
     watch_files,

@@ -13,7 +13,7 @@ doubles rows and a stop never leaves half a result in use.
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,10 @@ class Version:
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
+    def part(self, name: str) -> "Version":
+        """A folder of its own inside this version, for one of several things that are published together."""
+        return replace(self, path=f"{self.path}/{name}")
+
     def write_values(self, name: str, **values: Any) -> None:
         """Write a few scalars as a one-line JSON file."""
         files.write_json(self.spark, f"{self.path}/{name}.json", values)

@@ -3,6 +3,7 @@
 import pytest
 
 from halfstar.queries import all_queries
+from tests.awkward_data import awkward_feed
 from tests.support import rows_of, write_parquet
 
 
@@ -12,6 +13,7 @@ def useless_dir(tmp_path_factory):
     for name in ("ratings", "probe_ratings"):
         write_parquet(folder / f"{name}.parquet", name, [(None, 1, 99.0, None)])
     write_parquet(folder / "movies.parquet", "movies", [])
+    write_parquet(folder / "rating_feed.parquet", "rating_feed", awkward_feed(5))
     return str(folder)
 
 
@@ -27,6 +29,8 @@ def useless_dir(tmp_path_factory):
         ("item_neighbours", []),
         ("factor_recommendations", []),
         ("genre_weight_regression", []),
+        ("genre_taste_predictions", []),
+        ("blend_rating_models", []),
         ("liked_item_rules", []),
         ("point_in_time_features", []),
     ],

@@ -24,6 +24,9 @@ from halfstar.llm.parcels import pack_numbers, unpack_numbers
 PARCEL_SCHEMA = "bucket bigint, lane bigint, parcel binary"
 LINK_COLUMNS = ("doc_id", "alignment", "source_id", "position")
 
+# Consecutive windows are merged inside tiles of a source document, with a bit of a long for each.
+TILE_WORDS = 64
+
 # The bucket of parcels that hold finished links rather than windows.
 SETTLED = -1
 
@@ -40,10 +43,10 @@ class Exchange:
 
 
 def recurring_spans(texts: DataFrame, window_words: int, exchange: Exchange = Exchange()) -> DataFrame:
-    """``doc_id`` with spans ``(source_id, start, length)``, in words, of earlier documents that recur in it.
+    """``doc_id`` with the spans of earlier documents that recur in it.
 
-    Every window that also starts in a document of smaller id lies inside an occurrence of such a span.
-    Consecutive windows are merged, up to 64 of them.
+    A span is ``length`` words from the word ``first`` of a ``tile`` of ``source_id``. Every window that also
+    starts in a document of smaller id lies inside an occurrence of such a span.
     """
     links = _window_links(texts, window_words, exchange)
     tiles = links.groupBy("doc_id", "alignment", "source_id", F.shiftright("position", 6).alias("tile"))
@@ -52,8 +55,8 @@ def recurring_spans(texts: DataFrame, window_words: int, exchange: Exchange = Ex
     firsts = _set_bits(windows.bitwiseAND(F.bitwise_not(F.shiftleft(windows, 1))))
     lasts = _set_bits(windows.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(windows, 1))))
     runs = marked.select("doc_id", "source_id", "tile", F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
-    start, length = 64 * F.col("tile") + F.col("first"), F.col("last") - F.col("first") + window_words
-    return runs.select("doc_id", "source_id", start.alias("start"), length.alias("length")).distinct()
+    length = F.col("last") - F.col("first") + window_words
+    return runs.select("doc_id", "source_id", "tile", "first", length.alias("length")).distinct()
 
 
 def _set_bits(bits: Column) -> Column:

@@ -27,7 +27,7 @@ from halfstar.llm.corpus import (
     with_text,
 )
 from halfstar.llm.lookups import salted_join
-from halfstar.llm.recurring_passages import Exchange, recurring_spans
+from halfstar.llm.recurring_passages import TILE_WORDS, Exchange, recurring_spans
 from halfstar.session import default_settings
 from halfstar.sources.scratch import materialize
 
@@ -56,8 +56,11 @@ def find_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, exchange: Ex
     with default_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         # The order makes a task that is run again form the same blocks.
         spans = materialize(recurring_spans(texts.sortWithinPartitions("doc_id"), window_words, exchange))
-    routed = salted_join(spans, _read_passages(texts, spans), ["source_id", "start", "length"], spread_by="doc_id")
-    expected = routed.groupBy("doc_id").agg(F.collect_list(F.struct("passage", "source_id")).alias("passages"))
+    routed = salted_join(spans, source_tiles(texts, spans, window_words), ["source_id", "tile"], spread_by="doc_id")
+    up_to_end = F.call_function("substring_index", "words", F.lit(" "), F.col("first") + F.col("length"))
+    passage = F.call_function("substring_index", up_to_end, F.lit(" "), -F.col("length")).cast("binary")
+    entry = F.struct(passage.alias("passage"), "source_id")
+    expected = routed.groupBy("doc_id").agg(F.collect_list(entry).alias("passages"))
     to_batch = batch_builder(RESULT_SCHEMA)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,18 +84,19 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     return left.select(cleaned.alias("document")).select("document.*")
 
 
-def _read_passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The words of each distinct span, as ``passage``. A document has a bounded number of spans per word."""
+def source_tiles(texts: DataFrame, spans: DataFrame, window_words: int) -> DataFrame:
+    """``source_id``, ``tile`` and the space-joined ``words`` of all windows that start in each tile of ``spans``.
 
-    def cut(text: bytes, wanted: list[dict]) -> tuple[list[bytes]]:
-        words = text.split()
-        return ([b" ".join(words[span["start"] : span["start"] + span["length"]]) for span in wanted],)
+    However often and in however many ways a document is quoted, its tiles are hardly larger than its text.
+    """
+
+    def cut(text: bytes, tiles: list[int]) -> tuple[list[bytes]]:
+        words, reach = text.split(), TILE_WORDS + window_words - 1
+        return ([b" ".join(words[tile * TILE_WORDS : tile * TILE_WORDS + reach]) for tile in tiles],)
 
-    by_source = spans.groupBy(F.col("source_id").alias("doc_id"))
-    sources = texts.join(by_source.agg(F.collect_set(F.struct("start", "length")).alias("span")), "doc_id")
-    read = measure_texts(sources, cut, "passage array<binary>", "span")
-    passages = read.select(F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("span", "passage")))
-    return passages.select("source_id", "span.*", "passage")
+    quoted = spans.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("tile").alias("tile"))
+    read = measure_texts(texts.join(materialize(quoted), "doc_id"), cut, "words array<string>", "tile")
+    return read.select(F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("tile", "words")))
 
 
 def _clean_shard(doc_ids: Sequence[int], texts: Sequence[bytes], passages: Sequence[list | None]) -> Iterator[tuple]:

@@ -5,9 +5,10 @@ import duckdb
 import pytest
 
 from halfstar.llm import lookups, substring_dedup
+from halfstar.llm.corpus import document_texts
 from halfstar.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
-from halfstar.llm.recurring_passages import Exchange
-from halfstar.llm.substring_dedup import find_repeats, remove_repeats
+from halfstar.llm.recurring_passages import TILE_WORDS, Exchange, recurring_spans
+from halfstar.llm.substring_dedup import find_repeats, remove_repeats, source_tiles
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_table, rows_of
 
@@ -74,3 +75,14 @@ def test_a_passage_in_every_document_reaches_all_its_lanes(spark, monkeypatch):
     texts = {doc_id: f"opening{doc_id} {prose(1, 100)} closing{doc_id}" for doc_id in range(60)}
     found = rows_of(find_repeats(documents(spark, texts)), "doc_id", "n_removed")
     assert found == [(doc_id, 100 if doc_id else 0) for doc_id in texts]
+
+
+def test_a_much_quoted_source_is_read_in_tiles_hardly_larger_than_itself(spark):
+    draw, book = random.Random(1), words_of(prose(1, 2_000))
+    starts = (draw.randrange(len(book) - 13) for _ in range(3_000))
+    texts = dict(enumerate(map(" ".join, [book, *(book[start : start + draw.randint(13, 70)] for start in starts)])))
+    docs = documents(spark, texts)
+    spans = recurring_spans(document_texts(docs), 13)
+    tiles = source_tiles(document_texts(docs), spans, 13).where("source_id = 0").collect()
+    assert len(tiles) == 32 and max(len(words_of(tile.words)) for tile in tiles) == TILE_WORDS + 12
+    assert rows_of(find_repeats(docs).where("n_removed < n_words"), "doc_id", "n_removed") == [(0, 0)]

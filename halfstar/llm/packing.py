@@ -1,12 +1,15 @@
 """Packing of tokenised documents into training sequences by Karmarkar-Karp multiway differencing.
 
-A document is cut only where it is longer than a sequence. The pieces are dealt by hash into groups
+A document is first cut only where it is longer than a sequence. The pieces are dealt by hash into groups
 of bounded size, which is the one shuffle, and each group is balanced over as few windows as hold it.
+Pieces of like length can leave even a perfect balance half empty. The emptiest windows are then cut up
+to mirror the gaps of the others, and differencing merges the two.
 """
 
 import heapq
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,22 @@ CAPACITY = 2048
 DOCUMENTS_PER_GROUP = 1024
 TEXT_BYTES_PER_GROUP = 8 * 1024**2
 SEQUENCE_IDS_PER_GROUP = 2**28
+MAX_PADDING = 0.02
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
+# A partial partition lists only its occupied windows, as load and name, in ascending order.
+Partition = list[tuple[int, int]]
+
+
+class Parts(NamedTuple):
+    """For each part: the ``piece`` that it is cut from, the tokens ``skipped`` there, its ``length`` and ``window``."""
+
+    piece: np.ndarray
+    skipped: np.ndarray
+    length: np.ndarray
+    window: np.ndarray
+
 
 def pack_documents(
     docs: DataFrame,
@@ -37,14 +53,17 @@ def pack_documents(
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
     documents_per_group: int = DOCUMENTS_PER_GROUP,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """A row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``.
 
     Every token, the ``end_id`` after each document included, lies in exactly one piece. ``ids`` holds
     little-endian unsigned 32-bit integers. The pieces of a sequence follow each other from offset 0
     and take at most ``capacity`` tokens. Sequence ids are unique, not consecutive, and do not depend
-    on how the input is ordered or partitioned. A null or empty text is just its end id. Rows without
-    an id are ignored, repeated ids count once.
+    on how the input is ordered or partitioned. Short documents stay whole unless that would leave more
+    than ``max_padding`` of their group's sequences empty.
+
+    A null or empty text is just its end id. Rows without an id are ignored, repeated ids count once.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -60,9 +79,10 @@ def pack_documents(
     def place(group: pa.Table) -> pa.Table:
         pieces = group.drop_columns(["group"]).sort_by([("doc_id", "ascending"), ("start", "ascending")])
         lengths = pieces["length"].to_numpy()
-        windows = assign_windows(lengths, capacity)
-        sequence_ids = group["group"][0].as_py() * SEQUENCE_IDS_PER_GROUP + windows
-        return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [_offsets(lengths, windows)])
+        parts = fill_windows(lengths, assign_windows(lengths, capacity), capacity, max_padding)
+        sequence_ids = group["group"][0].as_py() * SEQUENCE_IDS_PER_GROUP + parts.window
+        placed = _cut_further(pieces, parts).append_column("sequence_id", [sequence_ids])
+        return placed.append_column("offset", [_offsets(parts.length, parts.window)])
 
     dealt = texts.mapInArrow(cut, PIECE_SCHEMA).withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), n_groups))
     return dealt.groupBy("group").applyInArrow(place, f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint")
@@ -72,7 +92,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int
     """A row per sequence: ``sequence_id``, ``n_tokens``, the ``doc_ids`` and ``offsets`` of its pieces, and ``ids``.
 
     ``ids`` is padded to ``capacity``, unless ``n_tokens`` is a power of two and so can be batched as it is.
+    Pieces at the same offset of a sequence count once, and no pieces give no sequences.
     """
+    pieces = pieces.repartition("sequence_id").dropDuplicates(["sequence_id", "offset"])
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     grouped = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts)
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
@@ -97,24 +119,44 @@ def assign_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return np.unique(leaders, return_inverse=True)[1]
 
 
+def fill_windows(lengths: np.ndarray, windows: np.ndarray, capacity: int, max_padding: float = MAX_PADDING) -> Parts:
+    """The pieces in the fewest windows that their total allows; or as they are, if those pad ``max_padding`` at most.
+
+    The pieces of the emptiest windows are laid end to end and cut into bundles, one for each gap in the others.
+    """
+    loads, whole = np.bincount(windows, lengths).astype(int), np.arange(len(lengths))
+    n_windows = math.ceil(loads.sum() / capacity)
+    if n_windows == len(loads) or loads.mean() >= (1 - max_padding) * capacity:
+        return Parts(whole, np.zeros_like(lengths), lengths, windows)
+    kept = np.argsort(loads, kind="stable")[-n_windows:]
+    staying, moved = whole[np.isin(windows, kept)], whole[~np.isin(windows, kept)]
+    piece_bounds = np.append(0, lengths[moved].cumsum())
+    bundle_bounds = np.append(0, (capacity - loads[kept]).cumsum()).clip(max=piece_bounds[-1])
+
+    bundles = sorted(zip(np.diff(bundle_bounds), range(n_windows)))
+    _, joins = _merge(list(zip(loads[kept], kept)), bundles, n_windows)
+    window_of_bundle = np.array([window for _, window in sorted(joins)])
+
+    cuts = np.union1d(piece_bounds, bundle_bounds)
+    piece, bundle = (np.searchsorted(bounds, cuts[:-1], "right") - 1 for bounds in (piece_bounds, bundle_bounds))
+    unchanged = Parts(staying, np.zeros_like(staying), lengths[staying], windows[staying])
+    offcuts = Parts(moved[piece], cuts[:-1] - piece_bounds[piece], np.diff(cuts), window_of_bundle[bundle])
+    return Parts(*map(np.append, unchanged, offcuts))
+
+
 def difference(lengths: Sequence[int], n_windows: int) -> list[int]:
     """Spread pieces over ``n_windows`` near-equal windows. Returns, for each, the piece that stands for its window.
 
-    Every piece starts as a partial partition of its own. The two most unbalanced partitions are merged,
-    the fullest window of one with the emptiest of the other, until one is left. A partition lists
-    only its occupied windows, as ``(load, piece)`` in ascending order.
+    Every piece starts as a partial partition of its own. The two most unbalanced partitions are merged
+    until one is left.
     """
     heap = [(-length, piece, [(length, piece)]) for piece, length in enumerate(lengths)]
     heapq.heapify(heap)
     joins = []
     while len(heap) > 1:
         (_, name, first), (_, _, second) = heapq.heappop(heap), heapq.heappop(heap)
-        shared = max(0, len(first) + len(second) - n_windows)
-        merged = first[shared:] + second[shared:]
-        for (load, leader), (more, follower) in zip(first[:shared], reversed(second[:shared])):
-            merged.append((load + more, leader))
-            joins.append((follower, leader))
-        merged.sort()
+        merged, joined = _merge(first, second, n_windows)
+        joins += joined
         lightest = merged[0][0] if len(merged) == n_windows else 0
         heapq.heappush(heap, (lightest - merged[-1][0], name, merged))
     leaders = list(range(len(lengths)))
@@ -123,6 +165,23 @@ def difference(lengths: Sequence[int], n_windows: int) -> list[int]:
     return leaders
 
 
+def _merge(first: Partition, second: Partition, n_windows: int) -> tuple[Partition, list[tuple[int, int]]]:
+    """Join the fullest windows of one partition to the emptiest of the other. Also lists who joined whom."""
+    shared = max(0, len(first) + len(second) - n_windows)
+    merged, joins = first[shared:] + second[shared:], []
+    for (load, leader), (more, follower) in zip(first[:shared], reversed(second[:shared])):
+        merged.append((load + more, leader))
+        joins.append((follower, leader))
+    return sorted(merged), joins
+
+
+def _cut_further(pieces: pa.Table, parts: Parts) -> pa.Table:
+    rows = dict(zip(pieces.column_names, pieces.take(parts.piece).columns))
+    firsts, stops = parts.skipped * ID_BYTES, (parts.skipped + parts.length) * ID_BYTES
+    ids = [whole[first:stop] for whole, first, stop in zip(rows["ids"].to_pylist(), firsts, stops)]
+    return pa.table(rows | {"start": rows["start"].to_numpy() + parts.skipped, "length": parts.length, "ids": ids})
+
+
 def _pieces(doc_ids: Sequence[int], encoded: pa.ListArray, capacity: int) -> Iterator[tuple]:
     for doc_id, ids in zip(doc_ids, encoded.to_numpy(zero_copy_only=False)):
         for start in range(0, len(ids), capacity):

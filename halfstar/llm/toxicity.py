@@ -2,7 +2,8 @@
 
 Some features use a lexicon learned from the labels. Trees would trust it too much on the documents
 that it was learned from, so the sample is cut into folds, and each fold is described with a lexicon
-learned from the others. One fold is kept from the trees and calibrates them.
+learned from the others. One fold is kept from the trees and calibrates them. Every sampled document
+is used, but a family of copies lies in one fold and shares the weight of one document.
 """
 
 from collections import Counter
@@ -29,19 +30,21 @@ CALIBRATION_FOLD = 0
 ROWS_PER_TASK = 10_000
 FEATURES_SCHEMA = "features array<double>"
 
+# Weights are multiples of a power of two, so that their sums are exact in any order.
+WEIGHT_STEPS = 2**20
+
 
 @dataclass(frozen=True)
 class Training:
     """How the model is fitted. It learns from at most ``max_rows`` labelled documents.
 
     A term enters the lexicon if ``min_support`` toxic documents have it, and they hold ``min_precision``
-    of its uses. The ``max_terms`` strongest are kept.
+    of its uses, both by weight. Every such term is kept, so ``max_rows`` is also what bounds the lexicon.
     """
 
     max_rows: int = 30_000
     min_support: int = 3
     min_precision: float = 0.8
-    max_terms: int = 20_000
     trees: int = 16
     depth: int = 3
     step_size: float = 0.3
@@ -91,7 +94,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     if n_toxic in (0, n_rows):
         return ToxicityModel(base_rate)
 
-    sample = drawn.join(F.broadcast(materialize(_folds(drawn))), "doc_id")
+    sample = drawn.join(F.broadcast(materialize(deal_families(drawn))), "doc_id")
     *by_fold, lexicon = learn_lexicons(sample, training)
     described = measure_texts(sample, lambda text, fold: (describe(text, by_fold[fold]),), FEATURES_SCHEMA, "fold")
     # A fixed layout makes the trees independent of how the documents were partitioned.
@@ -102,7 +105,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     booster = GBTClassifier(
         maxIter=training.trees, maxDepth=training.depth, stepSize=training.step_size, maxBins=128, seed=training.seed
     )
-    trees = booster.setMinInstancesPerNode(3).fit(examples.where(~calibrates))
+    trees = booster.setMinInstancesPerNode(3).setWeightCol("weight").fit(examples.where(~calibrates))
     return ToxicityModel(base_rate, lexicon, trees, _calibrate(_with_raw_score(examples.where(calibrates), trees)))
 
 
@@ -130,15 +133,16 @@ def learn_lexicons(sample: DataFrame, training: Training = Training()) -> list[L
 
     def evidence(left_out: int) -> Column:
         in_toxic, in_clean = ((F.col("fold") != left_out) & (F.col("label") == label) for label in (1, 0))
-        toxic, clean = (F.sum(F.when(counts, F.col("uses")).otherwise(0)) for counts in (in_toxic, in_clean))
-        telling = (F.count_if(in_toxic) >= training.min_support) & (toxic >= training.min_precision * (toxic + clean))
+        weight = F.col("weight")
+        toxic, clean = (F.sum(F.when(counts, weight * F.col("uses")).otherwise(0)) for counts in (in_toxic, in_clean))
+        support = F.sum(F.when(in_toxic, weight))
+        telling = (support >= training.min_support) & (toxic >= training.min_precision * (toxic + clean))
         return F.when(telling, F.struct(F.log((toxic + 1) / (clean + 1)).alias("strength"), toxic.alias("uses")))
 
     found = measure_texts(sample, terms, "terms array<struct<term: string, uses: int>>")
-    found = found.select("fold", "label", F.inline("terms"))
+    found = found.select("fold", "label", "weight", F.inline("terms"))
     rated = found.groupBy("term").agg(F.array(*map(evidence, range(FOLDS + 1))).alias("evidence"))
-    greatest = F.array_max("evidence.strength")
-    kept = rated.where(greatest > 0).orderBy(greatest.desc(), "term").limit(training.max_terms).collect()
+    kept = rated.where(F.array_max("evidence.strength") > 0).collect()
     return [_lexicon({term: by_fold[fold] for term, by_fold in kept if by_fold[fold]}) for fold in range(FOLDS + 1)]
 
 
@@ -154,16 +158,20 @@ def _lexicon(evidence: Mapping[str, Row]) -> LearnedLexicon:
     return LearnedLexicon({term: found.strength for term, found in evidence.items() if term not in borrowed})
 
 
-def _folds(sample: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fold`` of one document per family of copies, whose rare words would otherwise look telling.
+def deal_families(sample: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``fold`` and ``weight``. Unweighted, the rare words of copies would look telling.
 
-    Each label is dealt out in turn, the calibration fold last, so the trees always see both.
+    Families with and without a toxic document are each dealt out in turn, the calibration fold last, so
+    the trees always see both.
     """
-    families = measure_texts(sample, lambda text: (family_of(words_of(text)),), "family bigint")
-    chosen = families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
-    listed = chosen.groupBy("label").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
-    turns = listed.select(F.posexplode("ids").alias("turn", "doc_id"))
-    return turns.select("doc_id", ((F.col("turn") + CALIBRATION_FOLD + 1) % FOLDS).alias("fold"))
+    members = materialize(measure_texts(sample, lambda text: (family_of(words_of(text)),), "family bigint"))
+    families = members.groupBy("family").agg(F.max("label").alias("label"), F.min("doc_id").alias("first"))
+    listed = families.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("first", "family"))).alias("listed"))
+    turns = listed.select(F.posexplode("listed.family").alias("turn", "family"))
+    weight = F.ceil(WEIGHT_STEPS / F.count("*")) / WEIGHT_STEPS
+    shares = members.groupBy("family", "label").agg(weight.alias("weight")).join(turns, "family")
+    fold = (F.col("turn") + CALIBRATION_FOLD + 1) % FOLDS
+    return members.join(F.broadcast(shares), ["family", "label"]).select("doc_id", fold.alias("fold"), "weight")
 
 
 def _as_vectors(described: DataFrame) -> DataFrame:
@@ -178,7 +186,7 @@ def _with_raw_score(examples: DataFrame, trees: GBTClassificationModel) -> DataF
 def _calibrate(held_out: DataFrame) -> IsotonicRegressionModel:
     """Fit observed rates to raw scores. Two anchors, at 0 and at 1, keep the curve defined where no example fell."""
     rates = held_out.groupBy(F.round("raw_score", 3).alias("raw_score")).agg(
-        F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")
+        (F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")
     )
     anchors = small_table(held_out.sparkSession, [(0.0, 0.0, 1.0), (1.0, 1.0, 1.0)], rates.schema.toDDL())
     regression = IsotonicRegression(featuresCol="raw_score", weightCol="weight", predictionCol="score")

@@ -1,18 +1,30 @@
 """The quality and toxicity classifiers. The junk and the abuse here are made up for the tests."""
 
+import math
 import zlib
 
 import numpy as np
 import pytest
 
 from halfstar.llm.corpus import read_table
-from halfstar.llm.quality_model import FactorisationMachine, fit_quality_model, score_quality
+from halfstar.llm.quality_model import FactorisationMachine, _describe, fit_quality_model, score_quality
 from halfstar.llm.queries import quality_scores, toxicity_scores
-from halfstar.llm.toxicity import FOLDS, Training, fit_toxicity_model, learn_lexicons, score_toxicity
+from halfstar.llm.toxicity import (
+    CALIBRATION_FOLD,
+    FOLDS,
+    Training,
+    deal_families,
+    fit_toxicity_model,
+    learn_lexicons,
+    score_toxicity,
+)
 from halfstar.llm.toxicity_features import FEATURES, LearnedLexicon, describe
 from halfstar.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose
 
+SAMPLE_SCHEMA = "doc_id bigint, text binary, label int"
+DEALT_SCHEMA = f"{SAMPLE_SCHEMA}, fold int, weight double"
+
 
 def labels_of(spark, rows):
     return small_table(spark, rows, "doc_id bigint, label int")
@@ -108,11 +120,88 @@ def test_toxicity_features_by_hand():
 
 def test_one_insult_does_not_taint_the_words_that_begin_like_it(spark):
     texts = {key: prose(key, 20) + f" worthless zorgl{prose(key, 1)}" * (key % 4 == 0) for key in range(100)}
-    rows = [(key, text.encode(), int(key % 4 == 0), key % FOLDS) for key, text in texts.items()]
-    lexicon = learn_lexicons(small_table(spark, rows, "doc_id bigint, text binary, label int, fold int"))[-1]
+    rows = [(key, text.encode(), int(key % 4 == 0), key % FOLDS, 1.0) for key, text in texts.items()]
+    lexicon = learn_lexicons(small_table(spark, rows, DEALT_SCHEMA))[-1]
     assert set(lexicon.matches(["work", "world", "worthy", "worthless", "zorglette"])) == {"worthless", "zorglette"}
 
 
 def test_a_german_article_is_no_threat():
     found = dict(zip(FEATURES, describe(b"Hast du die Katze gesehen?", LearnedLexicon({}))))
     assert found["threat_density"] == found["flagged_words"] == found["second_person_proximity"] == 0
+
+
+def test_every_telling_term_enters_the_lexicon(spark):
+    words = [f"{chr(0x4E00 + number // 200)}{chr(0x4E00 + number % 200)}" for number in range(25_000)]
+    rows = [(key, " ".join(words).encode(), 1, key, 1.0) for key in range(3)]
+    assert set(learn_lexicons(small_table(spark, rows, DEALT_SCHEMA))[-1].strengths) == set(words)
+
+
+def test_every_sampled_document_is_used_and_copies_share_a_fold_and_a_weight(spark):
+    rows = [(key, prose(min(key, 20), 30).encode(), int(key >= 10)) for key in range(28)]
+    dealt = by_id(deal_families(small_table(spark, rows, SAMPLE_SCHEMA)))
+    assert [dealt[key].weight for key in range(28)] == [1] * 20 + [1 / 8] * 8
+    assert len({dealt[key].fold for key in range(20, 28)}) == 1 and len({row.fold for row in dealt.values()}) == FOLDS
+
+
+def pooled_violators(points):
+    """The isotonic fit of ascending ``(total, weight)`` points."""
+    pools = []
+    for total, weight in points:
+        pools.append(np.array([total, weight, 1]))
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
+            pools.append(pools.pop() + pools.pop())
+    return [total / weight for total, weight, size in pools for _ in range(int(size))]
+
+
+def test_toxicity_scores_equal_a_plain_walk_of_the_trees_and_a_plain_isotonic_fit(spark, tmp_path):
+    random = np.random.default_rng(1)
+    texts = {key: prose(key, 20 + key % 9) + " you idiot" * (key % 5) for key in range(300)}
+    labels = {key: int(random.random() < (key % 5) / 5) for key in texts}
+    # No term can reach this support, so all folds are described alike.
+    training = Training(trees=3, min_support=1_000)
+    model = fit_toxicity_model(documents(spark, texts), labels_of(spark, labels.items()), training)
+    model.trees.save(f"{tmp_path}/trees")
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{tmp_path}/trees/data").collect()}
+
+    def raw_score(text):
+        features, margin = describe(text.encode(), model.lexicon), 0.0
+        for tree, weight in enumerate(model.trees.treeWeights):
+            node = nodes[tree, 0]
+            while node.leftChild >= 0:
+                goes_left = features[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
+                node = nodes[tree, node.leftChild if goes_left else node.rightChild]
+            margin += weight * node.prediction
+        return 1 / (1 + math.exp(-2 * margin))
+
+    sample = small_table(spark, [(key, texts[key].encode(), labels[key]) for key in texts], SAMPLE_SCHEMA)
+    points = {0.0: np.array([0.0, 1.0]), 1.0: np.array([1.0, 1.0])}
+    for key, _, weight in deal_families(sample).where(f"fold = {CALIBRATION_FOLD}").collect():
+        score = round(raw_score(texts[key]), 3)
+        points[score] = points.get(score, 0) + weight * np.array([labels[key], 1])
+    curve = pooled_violators(points[score] for score in sorted(points))
+    expected = {key: np.interp(raw_score(text), sorted(points), curve) for key, text in texts.items()}
+    assert dict(score_toxicity(documents(spark, texts), model).collect()) == pytest.approx(expected)
+    assert np.mean(list(expected.values())) == pytest.approx(np.mean(list(labels.values())), abs=0.1)
+
+
+def test_quality_scores_equal_the_sum_over_all_pairs_of_a_whole_documents_features(spark):
+    texts = {key: prose(key, 5 + 20 * key) + " ### junk" * (key % 2) for key in range(20)}
+    model = fit_quality_model(documents(spark, texts), labels_of(spark, [(key, 1 - key % 2) for key in range(14)]))
+    machine = model.machine
+    for key, score in score_quality(documents(spark, texts), model).collect():
+        features, values, _ = model.sparse_rows([_describe(texts[key].encode(), [], model.word_buckets)])
+        terms = machine.vectors[features] * values[:, None]
+        margin = machine.bias + machine.weights[features] @ values + np.triu(terms @ terms.T, 1).sum()
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+@pytest.mark.parametrize("query, folds, fold", [(quality_scores, 4, 2), (toxicity_scores, 5, 0)])
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path, query, folds, fold):
+    docs, scores = documents(spark, {key: prose(key, 20) + " zorgl" * (key % 3 == 0) for key in range(80)}), []
+    for flips in (False, True):
+        labels = [(key % 3 == 0) ^ (flips and zlib.crc32(str(key).encode()) % folds == fold) for key in range(80)]
+        both = labels_of(spark, enumerate(map(int, labels))).selectExpr("doc_id", "label AS quality", "label AS toxic")
+        both.write.parquet(f"{tmp_path}/{flips}/labels.parquet")
+        docs.write.parquet(f"{tmp_path}/{flips}/documents.parquet")
+        scores.append(by_id(query(spark, f"{tmp_path}/{flips}")))
+    assert scores[0] == scores[1] and len({row.predicted for row in scores[0].values()}) == 2

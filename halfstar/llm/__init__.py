@@ -6,5 +6,6 @@ Nothing else in the library imports this package. Its operators share these rule
 - Rows that share an id count as one: the row with the greatest text (or vector) stands for them.
 - A null text is an empty text. Texts of any length are processed whole.
 - An empty table gives an empty result with the usual columns.
-- Further columns may have any name. Reports leave them out; functions that return documents keep them unchanged.
+- Further columns may have any name. Reports leave them out; functions that return documents keep them unchanged,
+  except that ``n_chars`` follows a text that was rewritten.
 """

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import document_texts, text_blocks
+from halfstar.llm.corpus import document_texts, text_blocks, total_bytes
 from halfstar.llm.tokens import DEFAULT_TOKENIZER, END_ID, TEXT_BYTES_PER_CALL, DocumentEncoder, read_vocabulary
 
 # A shard is known by the id of its first document.
@@ -26,9 +26,10 @@ SHARDS_SCHEMA = "shard bigint, shard_documents bigint, shard_tokens bigint, shar
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files are cut. Without ``shards``, the session's shuffle settings decide their number."""
+    """How the files are cut. Without ``shards``, there is one for about every ``shard_text_bytes`` of text."""
 
     shards: int | None = None
+    shard_text_bytes: int = 32 * 1024**2
     row_group_bytes: int = 8 * 1024**2
     page_bytes: int = 256 * 1024
     page_rows: int = 256
@@ -57,7 +58,7 @@ def write_token_files(
     """
     vocabulary = read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)
     texts = document_texts(docs)
-    ranges = texts.repartitionByRange(layout.shards, "doc_id") if layout.shards else texts.repartitionByRange("doc_id")
+    ranges = texts.repartitionByRange(layout.shards or 1 + total_bytes(texts) // layout.shard_text_bytes, "doc_id")
     encoded = ranges.sortWithinPartitions("doc_id").mapInArrow(
         lambda batches: _encode_shard(batches, DocumentEncoder(vocabulary, end_id)), TOKENS_SCHEMA
     )

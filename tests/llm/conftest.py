@@ -39,6 +39,8 @@ def corpus(request, corpora):
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.exit("set TOKENIZER_DIR to the folder that holds the tokenizers' files", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TOKENIZER_DIR"])
 
 

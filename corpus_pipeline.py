@@ -3,8 +3,13 @@
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
 All but the last return documents with the columns they were given. Rows without an id are dropped,
 rows that share an id count once, a null text is an empty one, and an empty table stays empty.
+Texts of any length are read whole. Of tied copies or passages, that with the smallest id stays.
+Further columns may have any name and pass through; only ``n_chars`` follows a rewritten text.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from halfstar.llm.secret_scan import mask_secrets
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.substring_dedup import remove_repeats
 from halfstar.sources.scratch import materialize, release, temporary_tables
+from halfstar.sources.store import Version, publish_once
+from halfstar.sources.text import fingerprint
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +69,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         release(previous)
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As :func:`run`, but publish each stage's result in ``<output>/<stage>``, where it stays.
+
+    A rerun skips the stages that finished on the same input files, so after a stop it resumes where it left off.
+    """
+    docs, source = read_table(spark, sf_dir, "documents"), fingerprint(spark, f"{sf_dir}/documents.parquet", ["*"])
+    for name, stage in STAGES:
+        version = publish_once(spark, f"{output}/{name}", partial(_write_stage, stage, docs, sf_dir), source=source)
+        docs, source = version.read("result"), version.path
+    return docs
+
+
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, version: Version) -> None:
+    with temporary_tables():
+        version.write("result", stage(version.spark, docs, sf_dir))

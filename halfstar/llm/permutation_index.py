@@ -1,34 +1,51 @@
 """Approximate nearest neighbours by cosine, from a permutation index.
 
 Vectors that are close see the pivots in a similar order. Each vector is represented by its nearest
-pivots, in order, and posted in the inverted files of the first few. A query opens the files of its
-own nearest pivots, ranks their entries by the footrule distance between the two orders, and
-reranks the best share of them by exact cosine.
-
-How many files a query must open depends on how clustered the data is, so it is measured, not set:
-two samples of the queries are answered by brute force. One sets the number of files, and the search
-widens until it agrees with the other.
+pivots, in order, and posted in the inverted file of the first. A query opens the files of its own
+nearest pivots and ranks their entries, each once, by the footrule distance between the two orders.
+Postings and visits carry no vectors; only shortlisted entries fetch theirs, once for all the queries of a
+task, to be reranked by exact cosine. Pairs of query and entry never become rows.
+
+How many files a query must open, and how wide its shortlist must be, depends on how clustered the data
+is. So both are measured, not set: two samples of the queries are answered by brute force. One sets the
+two numbers, and the search widens until it agrees with the other.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass
+from hashlib import blake2b
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import limit_batch_bytes, one_row_per_id
+from halfstar.llm.corpus import in_tasks
+from halfstar.llm.parcels import cut_bytes
+from halfstar.llm.vectors import by_length, draw, embedding_vectors, matrix, unit
 from halfstar.operators.ranking import top_k_per_group
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize, release, temporary_tables
 from halfstar.sources.store import current, publish
 from halfstar.sources.tables import small_table
 
 NEIGHBOURS = 5
-MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
 CELLS_PER_STEP = 2**22
+DIGEST_BYTES = 16
+PIVOT_TYPE = np.dtype("<u2")
+UNOPENED = 2**30
+
+SHELF = ["length", "shelf"]
+TILE = [*SHELF, "entry_part", "queue_part"]
+MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+
+# A row is a query with its shortlist in one tile or, without a list, an entry that some query there lists.
+LIST_SCHEMA = "length int, shelf int, entry_part bigint, queue_part bigint, vec_id bigint, listed array<bigint>"
+
+# Ids, and their vectors as the rows of a matrix.
+Vectors = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -36,34 +53,34 @@ class IndexSettings:
     """The shape of the index and of the search.
 
     The pivots are a sample of the vectors: ``pivots_per_root`` times the square root of their number,
-    and ``max_pivots`` at most. ``recall_queries`` bounds each of the two samples of queries.
+    and ``max_pivots`` at most. ``recall_queries`` bounds each of the two samples of queries. A task
+    holds about ``entries_per_task`` postings and as many queries.
     """
 
     pivots_per_root: float = 2.0
     max_pivots: int = 16_384
     prefix_length: int = 64
-    files_per_vector: int = 3
-    rerank_share: float = 0.25
-    entries_per_task: int = 4_096
+    entries_per_task: int = 8_192
     target_recall: float = 0.95
     recall_queries: int = 256
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The ``pivots``, and ``vectors``: every ``vec_id`` with its ``vector`` and the ``prefix`` of its pivot order."""
+    """The sampled ``pivots`` of each length, and the indexed ``vectors``.
 
-    pivots: np.ndarray
+    Those have ``vec_id``, ``vector``, its ``length``, a ``digest`` that equal vectors share, the ``prefix``
+    of its pivot order, packed as ``PIVOT_TYPE``, and ``files``, which names the one that it is posted in.
+    """
+
+    pivots: Mapping[int, np.ndarray]
     vectors: DataFrame
     settings: IndexSettings
 
-    def postings(self) -> DataFrame:
-        """The inverted files: each vector under every ``pivot`` that is among its nearest few."""
-        return self.vectors.withColumn("pivot", F.explode(F.slice("prefix", 1, self.settings.files_per_vector)))
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Publish the index as the new version of ``folder``."""
-        pivots = small_table(spark, enumerate(self.pivots), "pivot int, vector array<double>")
+        rows = (row for pivots in self.pivots.values() for row in enumerate(pivots))
+        pivots = small_table(spark, rows, "pivot int, vector array<double>")
         with publish(spark, folder, **asdict(self.settings)) as version:
             version.write_all({"pivots": pivots, "vectors": self.vectors})
 
@@ -71,163 +88,80 @@ class PermutationIndex:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The index last saved in ``folder``. Only its pivots are read into memory."""
         version = current(spark, folder)
-        pivots = _matrix(version.read("pivots").toArrow().sort_by("pivot")["vector"])
+        stored = version.read("pivots").toArrow().sort_by("pivot")["vector"]
+        pivots = {rows.shape[1]: rows for _, rows in by_length(stored)}
         return cls(pivots, version.read("vectors"), IndexSettings(**version.properties))
 
 
 @dataclass(frozen=True)
 class Search:
-    """The ``neighbours`` found, their measured ``recall`` and the number of files that each query opened."""
+    """The ``neighbours`` and their measured ``recall``.
+
+    Each query opened ``probes`` files. In every task, it reranked the entries whose footrule distance was
+    within ``margin`` of that of the ``k``-th there.
+    """
 
     neighbours: DataFrame
     recall: float
     probes: int
+    margin: int
 
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> PermutationIndex:
-    """Index every usable row of ``vec_id`` and ``embedding``.
+    """Index every usable row of ``vec_id`` and ``embedding``. Each length of vector has pivots and files of its own.
 
-    Rows take no part if they lack an id, or their vector is null, zero, has a null or non-finite
-    component, or has another length than most. Rows that share an id count once.
+    Rows take no part if they lack an id, or their vector is null, empty, zero or has a null or non-finite
+    component. Rows that share an id count once.
     """
+    if settings.max_pivots > np.iinfo(PIVOT_TYPE).max:
+        raise ValueError(f"max_pivots must not exceed {np.iinfo(PIVOT_TYPE).max}")
     usable = _usable(embeddings)
-    commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length, n_vectors = commonest or (1, 0)
-    usable = usable.where(F.size("vector") == length)
-    n_pivots = min(settings.max_pivots, math.ceil(settings.pivots_per_root * math.sqrt(n_vectors)))
-    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(n_pivots).select("vector").toArrow()
-    pivots = np.unique(_unit(_matrix(drawn["vector"])), axis=0) if n_vectors else np.ones((1, length))
-    return PermutationIndex(pivots, materialize(_with_prefix(usable, pivots, settings.prefix_length)), settings)
+    n_pivots = min(settings.max_pivots, math.ceil(settings.pivots_per_root * math.sqrt(embeddings.count())))
+    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(n_pivots).toArrow()["vector"]
+    pivots = {rows.shape[1]: np.unique(unit(rows), axis=0) for _, rows in by_length(drawn)}
+    return PermutationIndex(pivots, materialize(_with_orders(usable, pivots, settings.prefix_length)), settings)
 
 
 def nearest_neighbours(index: PermutationIndex, queries: DataFrame, k: int = NEIGHBOURS) -> Search:
-    """Search for each usable row of ``queries`` among all vectors with another ``vec_id``.
+    """Search for each usable row of ``queries`` among all vectors of its length that have another ``vec_id``.
 
     The neighbours are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double
     precision; ties go to the smaller id. Every query gets ``k`` of them, or all there are.
     """
-    settings, n_pivots = index.settings, len(index.pivots)
-    queries = materialize(_usable(queries).where(F.size("vector") == index.pivots.shape[1]))
-    tuning, judging = (_sample(queries, settings.recall_queries, seed) for seed in (1, 2))
-    exact = materialize(exact_neighbours(index.vectors, tuning.union(judging).dropDuplicates(["vec_id"]), k))
-    truth = exact.join(F.broadcast(judging.select(F.col("vec_id").alias("query_id"))), "query_id", "left_semi")
-    n_true, n_wanted = truth.count(), _rows_wanted(index.vectors, queries, k)
-    if n_true == 0:
-        return Search(truth, 1.0, 0)
-
-    contenders = _contenders(index, k)
-    probes, share = _probes_needed(contenders, tuning, exact), settings.rerank_share
-    while True:
-        found = materialize(_best(_scan_files(contenders, queries, k, probes, share), k))
-        recall = found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count() / n_true
-        exhaustive = probes == n_pivots and share == 1
-        if exhaustive or recall >= settings.target_recall and found.count() == n_wanted:
-            release(contenders.vectors)
-            return Search(found, recall, probes)
-        release(found)
-        probes, share = min(2 * probes, n_pivots), min(2 * share, 1)
+    with temporary_tables() as keep:
+        queries = materialize(_usable(queries))
+        tuning, judging = (draw(queries, index.settings.recall_queries, seed) for seed in (1, 2))
+        exact = materialize(exact_neighbours(index.vectors, tuning.union(judging).dropDuplicates(["vec_id"]), k))
+        truth = exact.join(F.broadcast(judging.select(F.col("vec_id").alias("query_id"))), "query_id", "left_semi")
+        n_true, n_wanted = truth.count(), _rows_wanted(index.vectors, queries, k)
+
+        files = _InvertedFiles(index, k)
+        probes, margin = files.effort_needed(tuning, exact)
+        while True:
+            found = materialize(files.search(queries, probes, margin))
+            n_missed = n_true - found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count()
+            recall = 1 - n_missed / max(n_true, 1)
+            exhaustive = probes >= files.n_pivots and margin >= files.greatest_footrule
+            if exhaustive or recall >= index.settings.target_recall and found.count() == n_wanted:
+                return Search(keep(found), recall, probes, margin)
+            release(found)
+            probes, margin = min(2 * probes, files.n_pivots), 2 * margin + index.settings.prefix_length
 
 
 def exact_neighbours(vectors: DataFrame, few_queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Brute force in one scan, for a bounded number of queries. Both tables have ``vec_id`` and ``vector``."""
-    asked = few_queries.select("vec_id", "vector").toArrow()
+    table = few_queries.select("vec_id", "vector").toArrow()
+    asked = {rows.shape[1]: (table["vec_id"].to_numpy()[places], rows) for places, rows in by_length(table["vector"])}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if len(asked) else ():
-            rough = _unit(_matrix(asked["vector"])) @ _unit(_matrix(batch["vector"])).T
-            # One more than k, since a query may meet itself; the margin covers the product's rounding.
-            limit = np.sort(rough, axis=1)[:, -min(k + 1, len(batch)), None] - 1e-9
-            yield from _rerank(asked, batch, rough >= limit, k).to_batches()
+        for batch in batches:
+            for places, rows in by_length(batch["vector"]):
+                if rows.shape[1] in asked:
+                    yield _exact_matches(asked[rows.shape[1]], (batch["vec_id"].to_numpy()[places], rows), k)
 
     return _best(vectors.select("vec_id", "vector").mapInArrow(scan, MATCH_SCHEMA), k)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
-    limit_batch_bytes(embeddings.sparkSession)
-    typed = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return one_row_per_id(typed, "vec_id", "vector").where(squares.between(5e-324, np.finfo(float).max.item()))
-
-
-def _with_prefix(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
-    """Append ``prefix``, the ``length`` nearest pivots in order."""
-
-    @F.arrow_udf("array<int>")
-    def prefix(batch: pa.Array) -> pa.Array:
-        step = CELLS_PER_STEP // len(pivots)
-        parts = (_matrix(batch[start : start + step]) @ pivots.T for start in range(0, len(batch), step))
-        order = np.vstack([np.argsort(-nearness, axis=1)[:, :length].astype(np.int32) for nearness in parts])
-        return pa.ListArray.from_arrays(np.arange(len(order) + 1) * order.shape[1], order.ravel())
-
-    return vectors.withColumn("prefix", prefix("vector"))
-
-
-def _sample(queries: DataFrame, size: int, seed: int) -> DataFrame:
-    return materialize(queries.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size))
-
-
-def _contenders(index: PermutationIndex, k: int) -> PermutationIndex:
-    """The entries that can be among the best ``k`` of some query, so that copies are not compared with all copies.
-
-    Equal vectors tie, and ties go to the smaller id. So only their first ``k`` can ever be returned,
-    and one more when the query is itself among those.
-    """
-    earliest = top_k_per_group(index.vectors, "vector", k + 1, "vec_id")
-    return replace(index, vectors=materialize(earliest.drop("position")))
-
-
-def _rows_wanted(vectors: DataFrame, queries: DataFrame, k: int) -> int:
-    n_vectors, n_queries = vectors.count(), queries.count()
-    if n_vectors > k:
-        return k * n_queries
-    return n_vectors * n_queries - queries.join(vectors, "vec_id", "left_semi").count()
-
-
-def _probes_needed(index: PermutationIndex, sample: DataFrame, truth: DataFrame) -> int:
-    """How many files hold the true neighbours of the sampled queries, all but a third of those that may be missed."""
-    orders = _with_prefix(sample, index.pivots, len(index.pivots))
-    places = orders.select(F.col("vec_id").alias("query_id"), F.posexplode("prefix").alias("place", "pivot"))
-    homes = index.postings().select("vec_id", "pivot").join(F.broadcast(truth), "vec_id")
-    reached = homes.join(places, ["query_id", "pivot"]).groupBy("query_id", "vec_id").agg(F.min("place").alias("place"))
-    share = 1 - (1 - index.settings.target_recall) / 3
-    return 1 + math.ceil(reached.agg(F.percentile("place", share)).first()[0])
-
-
-def _scan_files(index: PermutationIndex, queries: DataFrame, k: int, probes: int, share: float) -> DataFrame:
-    """Each query's best ``k`` in every file it opens. Long files and long queues at a file are both cut into parts."""
-    settings, n_pivots = index.settings, len(index.pivots)
-    ordered = materialize(_with_prefix(queries, index.pivots, max(probes, settings.prefix_length)))
-    visits = ordered.withColumn("pivot", F.explode(F.slice("prefix", 1, probes)))
-    visits = visits.withColumn("prefix", F.slice("prefix", 1, settings.prefix_length))
-
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("pivot").agg(F.ceil(F.count("*") / settings.entries_per_task).alias(name))
-
-    # One row per pivot.
-    cuts = F.broadcast(materialize(parts(index.postings(), "file_parts").join(parts(visits, "queue_parts"), "pivot")))
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        spread = rows.join(cuts, "pivot").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
-        return spread.withColumn(other, F.explode(_below(f"{other}s"))).drop("file_parts", "queue_parts")
-
-    def match(asked: pa.Table, entries: pa.Table) -> pa.Table:
-        return _rerank(asked, entries, _shortlist(asked, entries, n_pivots, share, k), k)
-
-    tile = ["pivot", "file_part", "queue_part"]
-    files = tiled(index.postings(), "file_part", "queue_part").groupBy(*tile)
-    return tiled(visits, "queue_part", "file_part").groupBy(*tile).cogroup(files).applyInArrow(match, MATCH_SCHEMA)
-
-
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
-def _best(matches: DataFrame, k: int) -> DataFrame:
-    distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = top_k_per_group(distinct, "query_id", k, F.desc("score"), "vec_id")
-    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
-
-
 def footrule(first: np.ndarray, second: np.ndarray, n_pivots: int) -> np.ndarray:
     """Spearman's footrule between all rows of two matrices of prefixes; a pivot outside a prefix ranks just after it.
 
@@ -238,40 +172,188 @@ def footrule(first: np.ndarray, second: np.ndarray, n_pivots: int) -> np.ndarray
     depths = np.arange(length, 0, -1, dtype=np.min_scalar_type(length))
     depth_of = np.zeros((n_pivots, len(first)), depths.dtype)
     depth_of[first, np.arange(len(first))[:, None]] = depths
-    shared = np.zeros((len(second), len(first)), np.int32)
+    shared = np.zeros((len(second), len(first)), np.min_scalar_type(length * (length + 1)))
     for pivots, depth in zip(second.T, depths):
         shared += np.minimum(depth_of[pivots], depth)
-    return length * (length + 1) - 2 * shared.T
+    return length * (length + 1) - 2 * shared.T.astype(np.int64)
+
+
+class _InvertedFiles:
+    """The postings that can be among some query's best ``k``, with the files dealt onto shelves of a task's size."""
+
+    def __init__(self, index: PermutationIndex, k: int) -> None:
+        self._index, self._k = index, k
+        # Equal vectors tie, and ties go to the smaller id. Only their first k can win, or one more for one of those.
+        contenders = top_k_per_group(index.vectors.drop("vector"), "digest", k + 1, "vec_id")
+        self._postings = materialize(contenders.select("vec_id", "length", "prefix", F.col("files")[0].alias("pivot")))
+        self._n_shelves = 1 + self._postings.count() // index.settings.entries_per_task
+        self.greatest_footrule = index.settings.prefix_length * (index.settings.prefix_length + 1)
+        self.n_pivots = max([index.settings.prefix_length, *map(len, index.pivots.values())])
+
+    def effort_needed(self, sample: DataFrame, exact: DataFrame) -> tuple[int, int]:
+        """The probes and the margin that each lose a quarter of the neighbours that the ``sample`` may miss."""
+        share = 1 - (1 - self._index.settings.target_recall) / 4
+
+        def covering(needs: DataFrame) -> int:
+            return math.ceil(needs.agg(F.percentile("needed", share)).first()[0] or 0)
+
+        homes = self._postings.join(F.broadcast(exact), "vec_id").groupBy(F.col("query_id").alias("vec_id"))
+        homes = homes.agg(F.collect_list("vec_id").alias("truth"), F.collect_list("pivot").alias("homes"))
+        asked = materialize(self._with_files(sample, self.n_pivots).join(F.broadcast(homes), "vec_id"))
+        home_places = F.transform("homes", lambda home: F.array_position("files", home))
+        probes = max(1, covering(asked.select(F.explode(home_places).alias("needed"))))
+        asked = asked.withColumn("files", F.slice("files", 1, probes)).drop("homes")
+        k, (tiles, _) = self._k, self._tiles(asked)
+        return probes, covering(tiles.applyInArrow(lambda queue, held: _margins(queue, held, k), "needed bigint"))
+
+    def search(self, queries: DataFrame, probes: int, margin: int) -> DataFrame:
+        """The best ``k`` of each query's shortlists."""
+        k, (tiles, n_tiles) = self._k, self._tiles(self._with_files(queries, probes))
+        lists = materialize(tiles.applyInArrow(lambda queue, held: _shortlists(queue, held, k, margin), LIST_SCHEMA))
+        asking = lists.where(F.col("listed").isNotNull()).join(queries, "vec_id")
+        listed = lists.where(F.col("listed").isNull()).join(self._index.vectors.select("vec_id", "vector"), "vec_id")
+        tiles = in_tasks(asking, n_tiles, *TILE).cogroup(in_tasks(listed, n_tiles, *TILE))
+        return _best(tiles.applyInArrow(lambda queue, held: _rerank(queue, held, k), MATCH_SCHEMA), k)
+
+    def _with_files(self, queries: DataFrame, probes: int) -> DataFrame:
+        ordered = _with_orders(queries, self._index.pivots, self._index.settings.prefix_length, probes)
+        return ordered.select("vec_id", "length", "prefix", "files")
+
+    def _tiles(self, asked: DataFrame) -> tuple[PandasCogroupedOps, int]:
+        """The queries and the entries of each tile, and the number of tiles. Long shelves and queues are cut up."""
+        per_task = self._index.settings.entries_per_task
+        shelf = (F.col("pivot") % self._n_shelves).alias("shelf")
+        opened = asked.withColumn("pivot", F.explode("files")).groupBy(shelf, *asked.drop("files").columns)
+        visits = materialize(opened.agg(F.collect_list("pivot").alias("files")))
+        entries = self._postings.select("*", shelf)
+
+        def parts(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy(*SHELF).agg(F.ceil(F.count("*") / per_task).alias(name))
+
+        cuts = materialize(parts(entries, "entry_parts").join(parts(visits, "queue_parts"), SHELF))
+        n_tiles = cuts.agg(F.sum(F.col("entry_parts") * F.col("queue_parts"))).first()[0] or 1
+
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+            dealt = rows.join(cuts, SHELF).withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
+            copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            return in_tasks(copied.drop("entry_parts", "queue_parts"), n_tiles, *TILE)
+
+        return tiled(visits, "queue_part", "entry_part").cogroup(tiled(entries, "entry_part", "queue_part")), n_tiles
+
+
+def _usable(embeddings: DataFrame) -> DataFrame:
+    return embedding_vectors(embeddings).where(F.col("vector").isNotNull())
 
 
-def _shortlist(asked: pa.Table, entries: pa.Table, n_pivots: int, share: float, k: int) -> np.ndarray:
-    """For each query, which entries are in the closest ``share`` by footrule, or among the closest few."""
-    if not len(asked) or not len(entries):
-        return np.zeros((len(asked), len(entries)), bool)
-    distances = footrule(_matrix(asked["prefix"], int), _matrix(entries["prefix"], int), n_pivots)
-    last = min(max(math.ceil(share * len(entries)), 4 * k), len(entries)) - 1
-    return distances <= np.partition(distances, last, axis=1)[:, last, None]
+def _with_orders(vectors: DataFrame, pivots: Mapping[int, np.ndarray], depth: int, n_files: int = 1) -> DataFrame:
+    """Append ``length``, ``digest``, the ``prefix`` of the ``depth`` nearest pivots, and the nearest as ``files``.
 
+    A length with fewer than ``depth`` sampled pivots makes up the rest with repeatable random directions.
+    """
 
-def _rerank(asked: pa.Table, entries: pa.Table | pa.RecordBatch, chosen: np.ndarray, k: int) -> pa.Table:
-    """Each query's best ``k`` of its ``chosen`` entries. Sums run along rows, so equal vectors score exactly alike."""
-    query_ids, vec_ids = asked["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
-    found = [(query_ids[:0], vec_ids[:0], np.empty(0))]
-    if chosen.any():
-        queries, vectors = _matrix(asked["vector"]), _matrix(entries["vector"])
-        norms = np.linalg.norm(vectors, axis=1)
-        for query_id, query, norm, marks in zip(query_ids, queries, np.linalg.norm(queries, axis=1), chosen):
-            rows = np.flatnonzero(marks & (vec_ids != query_id))
-            scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * norm)
-            best = np.lexsort((vec_ids[rows], -scores))[:k]
-            found.append((np.full(len(best), query_id), vec_ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = CELLS_PER_STEP // max([depth, *map(len, pivots.values())])
+        for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+            for places, rows in by_length(part["vector"]):
+                length, bounds = rows.shape[1], np.arange(len(rows) + 1)
+                sampled = pivots.get(length, rows[:0])
+                spare = np.random.default_rng(length).standard_normal((depth, length))[len(sampled) :]
+                nearest = np.argsort(-unit(rows) @ np.vstack([sampled, unit(spare)]).T, axis=1)
+                prefixes, files = nearest[:, :depth].astype(PIVOT_TYPE), nearest[:, :n_files].astype(np.int32)
+                added = {
+                    "length": np.full(len(rows), length, np.int32),
+                    "digest": [blake2b(row, digest_size=DIGEST_BYTES).digest() for row in rows],
+                    "prefix": cut_bytes(prefixes.tobytes(), bounds * prefixes[0].nbytes),
+                    "files": pa.ListArray.from_arrays(bounds * files.shape[1], files.ravel()),
+                }
+                yield pa.record_batch({name: part[name].take(places) for name in part.column_names} | added)
+
+    schema = f"{vectors.schema.toNullable().toDDL()}, length int, digest binary, prefix binary, files array<int>"
+    return vectors.mapInArrow(order, schema)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = float) -> np.ndarray:
-    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return whole.flatten().to_numpy().astype(dtype).reshape(len(lists), -1)
+def _rows_wanted(vectors: DataFrame, queries: DataFrame, k: int) -> int:
+    """The size of a whole result. Only a length with at most ``k`` vectors leaves its queries short."""
+    rare = vectors.groupBy("length").agg(F.count("*").alias("n")).where(F.col("n") <= k)
+    members = vectors.join(materialize(rare), "length").groupBy("length").agg(F.collect_list("vec_id").alias("ids"))
+    asked = queries.select("vec_id", F.size("vector").alias("length")).join(materialize(members), "length", "left")
+    n_others = F.array_size(F.array_remove("ids", F.col("vec_id")))
+    return asked.agg(F.sum(F.coalesce(n_others, F.lit(k)))).first()[0] or 0
+
+
+def _ranked(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the other ids in the files that it opens, and how far each one's footrule exceeds the k-th."""
+    entries = entries.sort_by("pivot")
+    vec_ids, prefixes = entries["vec_id"].to_numpy(), _prefixes(entries)
+    pivots, firsts = np.unique(entries["pivot"], return_index=True)
+    for run in queries.combine_chunks().to_batches(max(1, CELLS_PER_STEP // len(entries))):
+        distances, asked = np.full((len(run), len(entries)), UNOPENED, np.int32), _prefixes(run)
+        opened, opener = run["files"].flatten().to_numpy(), run["files"].value_parent_indices().to_numpy()
+        n_pivots = 1 + int(max(asked.max(), prefixes.max()))
+        for pivot, file in zip(pivots, map(slice, firsts, [*firsts[1:], None])):
+            if (visitors := opener[opened == pivot]).size:
+                distances[visitors, file] = footrule(asked[visitors], prefixes[file], n_pivots)
+        for query_id, own in zip(run["vec_id"].to_numpy(), distances):
+            is_open = (own != UNOPENED) & (vec_ids != query_id)
+            own = own[is_open]
+            yield vec_ids[is_open], own - (np.partition(own, k - 1)[k - 1] if len(own) > k else UNOPENED)
+
+
+def _prefixes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["prefix"].to_pylist()), PIVOT_TYPE).reshape(len(rows), -1)
+
+
+def _margins(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
+    """For each true neighbour in an opened file, the least margin that would shortlist it."""
+    if not len(queries) or not len(entries):
+        return pa.table({})
+    rankings = zip(_ranked(queries, entries, k), queries["truth"].to_pylist())
+    needed = np.concatenate([excess[np.isin(vec_ids, truth)] for (vec_ids, excess), truth in rankings])
+    return pa.table({"needed": needed.clip(min=0).astype(np.int64)})
+
+
+def _shortlists(queries: pa.Table, entries: pa.Table, k: int, margin: int) -> pa.Table:
+    if not len(queries) or not len(entries):
+        return pa.table({})
+    lists = pa.array([vec_ids[excess <= margin] for vec_ids, excess in _ranked(queries, entries, k)])
+    listed = entries.filter(pc.is_in(entries["vec_id"], lists.values)).select([*TILE, "vec_id"])
+    asking = queries.select([*TILE, "vec_id"]).append_column("listed", lists)
+    return pa.concat_tables([asking, listed], promote_options="default")
+
+
+def _rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
+    if not len(entries):
+        return pa.table({})
+    entries = entries.sort_by("vec_id")
+    asked, held = ((rows["vec_id"].to_numpy(), matrix(rows["vector"])) for rows in (queries, entries))
+    choices = (np.searchsorted(held[0], listed) for listed in queries["listed"].to_numpy())
+    return pa.Table.from_batches([_best_of(asked, held, choices, k)])
+
+
+def _exact_matches(asked: Vectors, held: Vectors, k: int) -> pa.RecordBatch:
+    rough = unit(asked[1]) @ unit(held[1]).T
+    # One more than k, since a query may meet itself; the allowance covers the product's rounding.
+    place = max(0, rough.shape[1] - k - 1)
+    is_close = (rough >= np.partition(rough, place, axis=1)[:, [place]] - 1e-9) & (asked[0][:, None] != held[0])
+    return _best_of(asked, held, map(np.flatnonzero, is_close), k)
+
+
+def _best_of(asked: Vectors, held: Vectors, choices: Iterable[np.ndarray], k: int) -> pa.RecordBatch:
+    """Each query's best ``k`` by exact cosine, among the places that were chosen for it."""
+    (vec_ids, vectors), found = held, []
+    for query_id, query, chosen in zip(*asked, choices):
+        scores = _cosines(query[None], vectors[chosen])
+        best = np.lexsort((vec_ids[chosen], -scores))[:k]
+        found.append((np.full(len(best), query_id), vec_ids[chosen[best]], scores[best]))
+    return pa.record_batch([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
+
+
+def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Row by row, so that equal vectors score exactly alike. Scaling by powers of two rules out overflow, exactly."""
+    a, b = (rows * np.ldexp(1.0, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1]) for rows in (first, second))
+    return (a * b).sum(axis=1) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    ranked = top_k_per_group(matches, "query_id", k, F.desc("score"), "vec_id")
+    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from halfstar.llm import permutation_index
 from halfstar.llm.corpus import read_table
 from halfstar.llm.permutation_index import IndexSettings, PermutationIndex, build_index, footrule, nearest_neighbours
 from halfstar.llm.queries import nearest_vectors
@@ -45,7 +46,7 @@ def test_clustered_data_needs_few_files_and_a_hot_vector_is_cut_into_parts(spark
 
     found = rows_of(search.neighbours)
     assert checked_recall(found, vectors, range(0, 3000, 10)) >= 0.9
-    assert search.recall >= 0.95 and search.probes < len(index.pivots) / 4
+    assert search.recall >= 0.95 and search.probes < len(index.pivots[16]) / 4
     assert [vec_id for query, _, vec_id, _ in found if query == 2990] == [2000, 2001, 2002, 2003, 2004]
 
 
@@ -81,5 +82,23 @@ def test_a_saved_index_reads_back_whole(spark, tmp_path):
     index = build_index(table, IndexSettings(prefix_length=8))
     index.save(spark, str(tmp_path))
     loaded = PermutationIndex.load(spark, str(tmp_path))
-    assert loaded.settings == index.settings and (loaded.pivots == index.pivots).all()
+    assert loaded.settings == index.settings and (loaded.pivots[4] == index.pivots[4]).all()
     assert rows_of(loaded.vectors) == rows_of(index.vectors)
+
+
+def test_each_length_is_searched_on_its_own_and_no_vector_travels_with_a_posting(spark, monkeypatch):
+    shuffled, in_tasks, random = [], permutation_index.in_tasks, np.random.default_rng(2)
+
+    def recorded(rows, *layout):
+        shuffled.append({"prefix", "vector"}.intersection(rows.columns))
+        return in_tasks(rows, *layout)
+
+    monkeypatch.setattr(permutation_index, "in_tasks", recorded)
+    ids = {24: range(600), 9: range(600, 800), 5: range(800, 807)}
+    groups = [{key: random.normal(size=length).astype(np.float32).tolist() for key in ids[length]} for length in ids]
+    table = embeddings(spark, [row for vectors in groups for row in vectors.items()])
+    found = rows_of(nearest_neighbours(build_index(table), table.where("vec_id % 10 = 0")).neighbours)
+    for vectors in groups:
+        own = [row for row in found if row[0] in vectors]
+        assert checked_recall(own, vectors, [key for key in vectors if key % 10 == 0]) >= 0.9
+    assert {"prefix"} in shuffled and {"prefix", "vector"} not in shuffled

@@ -5,6 +5,9 @@ from a word into the next marker, a chunk is segmented alike wherever it stands.
 documents is reduced to its distinct chunks and a layout that says which stands where. The chunks go
 to the bucket of their hash, whose table segments each once for the whole corpus, and their ids come
 back to be set into the layout. However frequent a word is, a block asks for it once.
+
+A bucket that would be too much for one task, as from about 70 GB of text, is served in several lanes,
+each with a table of its own. So a task's share stops growing with the corpus.
 """
 
 import math
@@ -43,6 +46,9 @@ MAX_TABLE_CHUNKS = 1_000_000
 # Distinct words grow roughly with the square root of a corpus, and so does the number of buckets.
 ROOT_BYTES_PER_BUCKET = 1024
 
+# A task takes as many parcels as this many blocks make.
+BLOCKS_PER_TASK = 8
+
 # A chunk is kept without its first marker, which the model puts before any text.
 CHUNK_START = re.compile(rb" (?<=[^ ] )")
 
@@ -63,7 +69,9 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, block_bytes
     model, to_batch = read_vocabulary(model_path, DEFAULT_MODEL), batch_builder(PARCEL_SCHEMA)
     by_word = splits_at_markers(SentencePieceProcessor(model_proto=model))
     texts = document_texts(docs)
-    n_buckets = 1 + math.isqrt(total_bytes(texts)) // ROOT_BYTES_PER_BUCKET
+    size = total_bytes(texts)
+    n_buckets = 1 + math.isqrt(size) // ROOT_BYTES_PER_BUCKET
+    n_lanes = 1 + size // (BLOCKS_PER_TASK * block_bytes * n_buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, block in text_blocks(batches, block_bytes):
@@ -78,8 +86,8 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, block_bytes
 
     # The order makes a task that is run again form the same blocks.
     parcels = texts.sortWithinPartitions("doc_id").mapInArrow(ask, PARCEL_SCHEMA)
-    spread_layouts = F.when(F.col("bucket") == LAYOUT, F.col("block"))
-    by_bucket = parcels.repartition(n_buckets, "bucket", spread_layouts).sortWithinPartitions("bucket")
+    lane = F.when(F.col("bucket") == LAYOUT, F.col("block")).otherwise(F.pmod(F.xxhash64("block"), n_lanes))
+    by_bucket = parcels.repartition(n_buckets * n_lanes, "bucket", lane).sortWithinPartitions("bucket")
     answered = by_bucket.mapInArrow(answer, PARCEL_SCHEMA)
     return answered.groupBy("block").applyInArrow(_put_together, "doc_id bigint, ids array<int>")
 

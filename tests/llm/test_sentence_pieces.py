@@ -29,12 +29,13 @@ def test_ids_and_decoded_texts_are_the_librarys(spark, corpus, processor):
     ]
 
 
-def test_runs_of_spaces_and_markers_across_many_blocks_and_buckets(spark, processor, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [2000, 100], ids=["one lane", "several lanes"])
+def test_runs_of_spaces_and_markers_across_many_blocks_and_buckets(spark, processor, monkeypatch, block_bytes):
     monkeypatch.setattr("halfstar.llm.sentence_pieces.ROOT_BYTES_PER_BUCKET", 20)
     draw = random.Random(1)
     texts = {doc_id: "".join(draw.choices(FRAGMENTS, k=draw.randint(0, 8))) for doc_id in range(1000)}
     texts |= dict.fromkeys(range(1000, 1100), "")
-    encoded = encode_documents(documents(spark, texts), block_bytes=2000)
+    encoded = encode_documents(documents(spark, texts), block_bytes=block_bytes)
     assert splits_at_markers(processor)
     assert dict(encoded.collect()) == {doc_id: processor.encode(text) for doc_id, text in texts.items()}
 

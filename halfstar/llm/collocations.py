@@ -18,6 +18,7 @@ PER_LANGUAGE = 2000
 SCORE_SCALE = 1_000_000
 ABSORBING_PERCENT = 50
 ROWS_PER_LANE = 250_000
+BANDS_PER_DOUBLING = 16
 
 
 def find_collocations(
@@ -71,19 +72,29 @@ def score_phrases(
 def best_per_language(collocations: DataFrame, k: int = PER_LANGUAGE, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
     """Each language's first ``k`` by score, then count, both descending, then the phrase's bytes; ``rank`` is from 1.
 
-    A language is dealt into lanes whose winners meet in ever fewer lanes, so no task sorts it whole.
+    No task sorts a whole language. Counting first rules out the scores that ``k`` others beat. If ties leave
+    many rows, they are dealt into lanes whose winners meet in ever fewer lanes.
     """
 
     def winners(rows: DataFrame, *lane: Column) -> DataFrame:
         order = Window.partitionBy("lang", *lane).orderBy(F.desc("score"), F.desc("a"), "phrase")
         return rows.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= k)
 
-    rows, most = collocations, collocations.count()
+    rows = _contenders(collocations, k)
+    most = rows.count()
     while (n_lanes := math.ceil(most / max(rows_per_lane, 2 * k))) > 1:
         rows, most = winners(rows, F.pmod(F.xxhash64("phrase"), n_lanes)), n_lanes * k
     return winners(rows).select("lang", "rank", *collocations.drop("lang").columns)
 
 
+def _contenders(collocations: DataFrame, k: int) -> DataFrame:
+    """The rows in the bands of scores that have fewer than ``k`` above them. A language has a few hundred bands."""
+    banded = collocations.withColumn("band", F.floor(BANDS_PER_DOUBLING * F.log2(F.col("score") + 1)))
+    n_above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("count")
+    bands = banded.groupBy("lang", "band").count().withColumn("n_above", n_above).where(F.col("n_above") < k)
+    return banded.join(materialize(bands), ["lang", "band"], "left_semi")
+
+
 def _part(first: Column | int, length: Column | int) -> Column:
     return F.array_join(F.slice("words", first, length), " ")
 

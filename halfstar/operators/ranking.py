@@ -1,5 +1,7 @@
 """Top-k lists and row numbers that never sort a large table in one task."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,18 +54,27 @@ def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
 def number_copies(rows: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:
     """Append ``copy``, which counts identical rows from 0 and so makes every row unique.
 
-    Copies are counted rather than sorted. A large group of them is stored as several runs, in
-    files of their own, so that no single task has to expand it.
+    Copies are counted rather than sorted, and the first ``copies_per_row`` are stored as they are. The rest
+    of a larger group is stored as several runs, in files of their own, so that no single task has to expand it.
     """
-    first, last = F.col("_first"), F.col("_last")
-    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) - 1 AS _last"))
-    runs, totals = materialize_with_totals(counted, n_large=F.count_if(last >= copies_per_row))
-    runs = runs.selectExpr("*", "0L AS _first")
+    return number_copies_with_total(rows, F.count("*"), copies_per_row)[0]
+
+
+def number_copies_with_total(
+    rows: DataFrame, total: Column, copies_per_row: int = COPIES_PER_ROW
+) -> tuple[DataFrame, Any]:
+    """:func:`number_copies`, and the aggregate ``total``, which is taken on the way and weighs rows by ``weight``."""
+    first, last = F.col("_first"), F.col("weight") - 1
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _n"))
+    leading = counted.selectExpr("*", f"explode(sequence(0L, least(_n, {copies_per_row}) - 1)) AS copy")
+    leading = leading.selectExpr(*rows.columns, "copy", "if(copy = 0, _n, 0) AS weight")
+    stored, totals = materialize_with_totals(leading, n_large=F.count_if(last >= copies_per_row), total=total)
+    numbered = stored.drop("weight")
     if totals["n_large"]:
-        large = runs.where(last >= copies_per_row)
         tasks = rows.sparkSession.sparkContext.defaultParallelism
-        length = F.greatest(F.lit(copies_per_row), F.ceil((last + 1) / tasks))
-        pieces = large.withColumn("_first", F.explode(F.sequence(first, last, length)))
-        pieces = pieces.withColumn("_last", F.least(last, first + length - 1))
-        runs = runs.where(last < copies_per_row).unionByName(materialize(pieces.repartition(tasks)))
-    return runs.select(*rows.columns, F.explode(F.sequence(first, last)).alias("copy"))
+        length = F.greatest(F.lit(copies_per_row), F.ceil(F.col("weight") / tasks))
+        starts = F.explode(F.sequence(F.lit(copies_per_row).cast("bigint"), last, length))
+        runs = stored.where(last >= copies_per_row).withColumn("_first", starts)
+        runs = materialize(runs.withColumn("_last", F.least(last, first + length - 1)).repartition(tasks))
+        numbered = numbered.union(runs.select(*rows.columns, F.explode(F.sequence(first, "_last"))))
+    return numbered, totals["total"]

@@ -4,7 +4,7 @@ Every rating gets a ticket, a seeded hash of its values and its copy number, and
 up its lowest tickets. The last winning ticket is found by counting (see ``quantiles``), so strata
 are never sorted, and the draw is the same in any row order and after any task retry.
 
-The ratings are shuffled once, to number their copies, and stored. A draw then scans that table for
+The ratings are read and shuffled once, to number their copies, and stored. A draw then scans that table for
 its last winners, for the keys that only drawn rows have, and to hand on its rows.
 """
 
@@ -12,19 +12,18 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
-from operator import call
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import array_sql
-from halfstar.functions.stars import MAX_RATING, MIN_RATING
-from halfstar.operators.joins import count_by, flag_known
+from halfstar.functions.stars import HALF_STARS, MAX_RATING, MIN_RATING
+from halfstar.operators.joins import flag_known
 from halfstar.operators.quality import with_time_features
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles, order_statistics, quantiles_of_tally
-from halfstar.operators.ranking import number_copies
-from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize
+from halfstar.operators.ranking import number_copies, number_copies_with_total
+from halfstar.sources.scratch import materialize_with_totals
 from halfstar.sources.tables import RATING_COLUMNS
 
 DEFAULT_SEED = 1
@@ -43,10 +42,10 @@ TICKET_BITS = 53
 TICKET_MARGIN = 8
 TICKET_BUCKETS = 16_384
 
-# Up to this many distinct rating values are counted once, and all quartiles follow from those counts.
-MAX_TALLIED_VALUES = 10_000
+# Ratings are tallied while they are stored, on each half star and in each gap between two.
+SPANS = (*((star, star) for star in HALF_STARS), *pairwise(HALF_STARS))
 
-Tally = Counter[float] | None
+Tally = Counter[tuple[float, float]]
 
 
 def stratified_draw(ratings: DataFrame, share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -90,11 +89,12 @@ def train_test_validation(
     """
     unique, tally = _prepare(ratings)
     outer = _draw(unique, tally, validation_share, f"{seed}:outer").drop("stratum")
-    drawn = materialize(flag_known(outer, "drawn", VALIDATION_KEYS).where("drawn"))
+    drawn = flag_known(outer, "drawn", VALIDATION_KEYS).where("drawn")
+    drawn, totals = materialize_with_totals(drawn, validation=_count_spans("int(known)"))
     validation, returned = drawn.where("known"), drawn.where("NOT known").drop("known")
 
     dev = outer.where("NOT drawn").union(returned).withColumnRenamed("drawn", "drawn_outer")
-    inner = _draw(with_time_features(dev), tally and tally - _tally(validation), test_share, f"{seed}:inner")
+    inner = _draw(with_time_features(dev), tally - _tally(totals["validation"]), test_share, f"{seed}:inner")
 
     columns = [*RATING_COLUMNS, "year_idx", "month_idx"]
     labels = ["drawn_outer", "drawn AS drawn_inner", "if(known, 'test', 'train') AS split"]
@@ -104,35 +104,43 @@ def train_test_validation(
 
 def deal_folds(ratings: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Valid ``ratings`` with a random, repeatable ``ticket`` and ``fold`` from 0. Copies are dealt one by one."""
-    tickets = _unique(ratings).selectExpr(*RATING_COLUMNS, f"{_ticket(f'{seed}:folds')} AS ticket")
+    unique = number_copies(ratings.select(*RATING_COLUMNS))
+    tickets = unique.selectExpr(*RATING_COLUMNS, f"{_ticket(f'{seed}:folds')} AS ticket")
     return tickets.selectExpr("*", f"int(ticket % {folds}) AS fold")
 
 
-def _unique(ratings: DataFrame) -> DataFrame:
-    return number_copies(ratings.select(*RATING_COLUMNS))
+def _count_spans(weight: str) -> Column:
+    """Aggregate: the total ``weight`` of the ratings in each of ``SPANS``."""
+    tests = (f"rating = {low}D" if low == high else f"rating > {low}D AND rating < {high}D" for low, high in SPANS)
+    return F.expr(f"array({', '.join(f'sum(if({test}, {weight}, 0))' for test in tests)})")
 
 
-def _tally(ratings: DataFrame) -> Tally:
-    """How often each rating value occurs, or None if there are too many values."""
-    counts = count_by(ratings, "rating").limit(MAX_TALLIED_VALUES + 1).collect()
-    return Counter(dict(counts)) if len(counts) <= MAX_TALLIED_VALUES else None
+def _tally(counts: Sequence[int | None]) -> Tally:
+    return Counter({span: n for span, n in zip(SPANS, counts) if n})
 
 
 def _prepare(ratings: DataFrame) -> tuple[DataFrame, Tally]:
-    unique, tally = concurrently(ratings.sparkSession, call, [partial(_unique, ratings), partial(_tally, ratings)])
-    return unique, tally
+    unique, counts = number_copies_with_total(ratings.select(*RATING_COLUMNS), _count_spans("weight"))
+    return unique, _tally(counts)
+
+
+def _quartiles(rows: DataFrame, tally: Tally) -> list[float]:
+    """The least rating, the quartiles and the greatest. They take scans only if one lies between two half stars."""
+    ends, rounded_down, rounded_up = (0.0, *QUARTILES, 1.0), Counter(), Counter()
+    for (low, high), n in tally.items():
+        rounded_down[low] += n
+        rounded_up[high] += n
+    if (quartiles := quantiles_of_tally(rounded_down, ends)) == quantiles_of_tally(rounded_up, ends):
+        return quartiles
+    return exact_quantiles(rows, {"rating": (MIN_RATING, MAX_RATING)}, ends)["rating"]
 
 
 def _draw(rows: DataFrame, tally: Tally, share: Fraction, salt: str) -> DataFrame:
-    """Append ``stratum`` and ``drawn`` to unique ``rows``. Without their ``tally``, the quartiles take scans too."""
+    """Append ``stratum`` and ``drawn`` to unique ``rows``, whose ratings ``tally`` counts."""
     if not 0 < share <= 1:
         raise ValueError(f"the share must lie above 0 and not above 1, but is {share}")
-    exact_share, ends = Fraction(share).limit_denominator(), (0.0, *QUARTILES, 1.0)
-    if tally is None:
-        n_rows, quartiles = rows.count(), exact_quantiles(rows, {"rating": (MIN_RATING, MAX_RATING)}, ends)["rating"]
-    else:
-        n_rows, quartiles = tally.total(), quantiles_of_tally(tally, ends)
-    cuts = sorted(set(quartiles))[1:-1]
+    exact_share, n_rows = Fraction(share).limit_denominator(), tally.total()
+    cuts = sorted(set(_quartiles(rows, tally)))[1:-1]
     stratum = " + ".join(["0", *(f"int(rating > {cut}D)" for cut in cuts)])
     rows = rows.selectExpr("*", f"{stratum} AS stratum")
     while (last := _last_winners(rows, n_rows, len(cuts) + 1, exact_share, salt)) is None:

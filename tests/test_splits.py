@@ -1,4 +1,5 @@
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -89,14 +90,14 @@ def test_three_way_split_draws_and_repairs_twice(spark, any_dir, tmp_path):
     assert spark.read.parquet(f"{version.path}/ratings/split=test").count() == (rows.split == "test").sum()
 
 
-def test_the_three_way_split_takes_under_twenty_jobs(spark, data_dir, tmp_path):
+def test_the_three_way_split_takes_at_most_fifteen_jobs(spark, data_dir, tmp_path):
     context = spark.sparkContext
     context.setJobGroup(str(tmp_path), "three-way split")
     try:
         publish_three_way(load(spark, data_dir, "ratings"), str(tmp_path))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) < 20
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) <= 15
 
 
 def test_the_drawn_rows_are_those_that_a_sort_by_ticket_puts_first(spark, awkward_dir):
@@ -107,11 +108,20 @@ def test_the_drawn_rows_are_those_that_a_sort_by_ticket_puts_first(spark, awkwar
     assert rows_of(tickets.withColumn("drawn", wins), *drawn.columns) == rows_of(drawn)
 
 
-def test_ratings_with_too_many_values_to_tally_are_split_alike(spark, monkeypatch):
-    ratings = table(spark, "ratings", [(row % 90, row % 41, 0.5 + row * 7919 % 1000 / 250, row) for row in range(1500)])
-    tallied = rows_of(split.train_test_validation(ratings))
-    monkeypatch.setattr(split, "MAX_TALLIED_VALUES", 10)
-    assert rows_of(split.train_test_validation(ratings)) == tallied
+@pytest.mark.parametrize(
+    "stars, n_searches",
+    [([0.5 + step / 250 for step in range(1000)], 2), ([1.0, 3.0, 3.0, 4.0, 5.0] * 9 + [3.25, 3.7], 0)],
+    ids=["continuous", "few between the steps"],
+)
+def test_quartiles_are_searched_for_only_if_they_lie_between_half_stars(spark, monkeypatch, stars, n_searches):
+    search = Mock(wraps=split.exact_quantiles)
+    monkeypatch.setattr(split, "exact_quantiles", search)
+    ratings = table(spark, "ratings", [(row % 90, row % 41, stars[row * 7919 % len(stars)], row) for row in range(1500)])
+    rows = to_pandas(split.train_test_validation(ratings))
+    dev = rows[rows.split != "validation"]
+    assert_exact_draw(rows, rows.drawn_outer, Fraction(1, 10))
+    assert_exact_draw(dev, dev.drawn_inner, Fraction(1, 5))
+    assert (len(rows), search.call_count) == (1500, n_searches)
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 1000])

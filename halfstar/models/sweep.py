@@ -1,0 +1,125 @@
+"""What item and user effects leave in each calendar month, for a whole grid of shrinkages, from one shuffle.
+
+Training and held-out ratings are sorted by user together. A task that sees all ratings of a user fits
+that user's effects, applies them and forgets them, so no table of users by grid values ever exists.
+Only the users at the edges of a task, and those who fill a whole batch, are left open: their sums
+leave the task by month, and their effects are applied to those sums afterwards.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.functions.arrays import array_sql
+
+MAX_HELD_MONTHS = 2_000
+
+TRAIN_SUMS = ("n_train", "train_left")
+HELD_SUMS = ("n", "left", "mean", "item", "item_user")
+SUMS = (*TRAIN_SUMS, *HELD_SUMS)
+
+_PLACE = ("open_user", "month", "step")
+_SCHEMA = ", ".join(["open_user bigint, month int, step int", *(f"{name} double" for name in SUMS)])
+
+# By open user (None for all settled ones) and month: a row for each of SUMS, with a column per grid value.
+Totals = dict[tuple[int | None, int], np.ndarray]
+
+
+def monthly_sums(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
+    """``SUMS`` for each ``year_idx``, ``month_idx`` and ``step`` of the grid.
+
+    ``rows`` are valid, dated ratings with ``held``, their ``deviation`` from the training mean, and the
+    ``item_n`` and ``item_sum`` of their item's training deviations. ``n_train`` counts the training rows and
+    ``train_left`` adds up their errors. ``n`` and ``left`` do so for the held rows of known users, whose
+    squared errors are summed under the names of the three models.
+    """
+    values = np.array(grid, float)
+    columns = ["bigint(user_id) AS user_id", "12 * year_idx + month_idx - 1 AS month", "held", "deviation"]
+    # Ordering by origin lets a hot user span many tasks, even if all their ratings are copies of one row.
+    narrow = rows.selectExpr(*columns, "item_n", "item_sum", "spark_partition_id() AS origin")
+    by_user = narrow.repartitionByRange("user_id", "origin").drop("origin").sortWithinPartitions("user_id")
+    parts = _added_up(by_user.mapInArrow(lambda batches: _sweep(batches, values), _SCHEMA), *_PLACE)
+    months = _added_up(_settle_open_users(parts, grid), "month", "step")
+    calendar = ["int(floor(month / 12)) AS year_idx", "pmod(month, 12) + 1 AS month_idx"]
+    counts = ["nullif(bigint(n_train), 0) AS n_train", "bigint(n) AS n"]
+    return months.selectExpr(*calendar, "step", *counts, *TRAIN_SUMS[1:], *HELD_SUMS[1:])
+
+
+def _added_up(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in SUMS))
+
+
+def _settle_open_users(parts: DataFrame, grid: Sequence[float]) -> DataFrame:
+    """Take each open user's effect out of their sums. The calendar bounds the rows that share a window."""
+    user_n, user_sum = (f"sum({name}) OVER (PARTITION BY open_user, step)" for name in TRAIN_SUMS)
+    effect = f"if(open_user IS NULL, 0, try_divide({user_sum}, {user_n} + {array_sql(grid)}[step]))"
+    known = parts.selectExpr("*", f"{user_n} AS user_n", f"{effect} AS b").where("user_n > 0")
+    shifted = {
+        "train_left": "train_left - n_train * b",
+        "left": "left - n * b",
+        "item_user": "item_user + b * (n * b - 2 * left)",
+    }
+    return known.withColumns({name: F.expr(value) for name, value in shifted.items()})
+
+
+def _sweep(batches: Iterable[pa.RecordBatch], grid: np.ndarray) -> Iterator[pa.RecordBatch]:
+    totals: Totals = defaultdict(lambda: np.zeros((len(SUMS), len(grid))))
+    for rows, open_user in _runs(batches):
+        if len(rows):
+            _add_run(totals, rows, open_user, grid[:, None])
+        if len(totals) >= MAX_HELD_MONTHS:
+            yield _as_batch(totals)
+            totals.clear()
+    if totals:
+        yield _as_batch(totals)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int | None]]:
+    """Cut a task's rows into runs of whole users, with None, and runs of one user who may have more, with their id."""
+    carried = []
+    for batch in batches:
+        rows = pa.concat_batches([*carried, batch])
+        users = rows["user_id"].to_numpy()
+        first_end, last_start = np.searchsorted(users, users[0], "right"), np.searchsorted(users, users[-1])
+        start = 0 if carried and last_start else first_end
+        yield rows[:start], int(users[0])
+        yield rows[start : max(start, last_start)], None
+        carried = [rows[last_start:]] if last_start else []
+    yield from ((rows, rows["user_id"][0].as_py()) for rows in carried)
+
+
+def _add_run(totals: Totals, rows: pa.RecordBatch, open_user: int | None, lam: np.ndarray) -> None:
+    users, months, held, deviation, item_n, item_sum = (column.to_numpy(False) for column in rows.columns)
+    left = after_item = deviation - item_sum / (item_n + lam)
+    is_scored = held
+    if open_user is None:
+        _, starts, owners = np.unique(users, return_index=True, return_inverse=True)
+        user_n, user_sum = np.bincount(owners, ~held), np.add.reduceat(after_item * ~held, starts, axis=1)
+        left = after_item - (user_sum / (np.maximum(user_n, 1) + lam)).take(owners, axis=1)
+        is_scored = held & (user_n[owners] > 0)
+
+    def add(places: np.ndarray, names: Sequence[str], *terms: np.ndarray) -> None:
+        """Count the rows at ``places``, which ascend by month, and add up their ``terms``."""
+        distinct, firsts, counts = np.unique(months[places], return_index=True, return_counts=True)
+        sums = np.stack(np.broadcast_arrays(counts, *(np.add.reduceat(term, firsts, axis=-1) for term in terms)))
+        first = SUMS.index(names[0])
+        for place, month in enumerate(distinct.tolist()):
+            totals[open_user, month][first : first + len(names)] += sums[..., place]
+
+    by_month = np.argsort(months, kind="stable")
+    train, scored = by_month[~held[by_month]], by_month[is_scored[by_month]]
+    errors = [values.take(scored, axis=-1) for values in (deviation, after_item, left)]
+    add(train, TRAIN_SUMS, left.take(train, axis=1))
+    add(scored, HELD_SUMS, errors[-1], *map(np.square, errors))
+
+
+def _as_batch(totals: Totals) -> pa.RecordBatch:
+    users, months = zip(*totals)
+    sums = np.stack(list(totals.values()), axis=1)
+    owners, steps = np.indices(sums.shape[1:], np.int32).reshape(2, -1)
+    place = [pa.array(users, pa.int64()).take(owners), pa.array(months, pa.int32()).take(owners), steps]
+    return pa.record_batch([*place, *sums.reshape(len(SUMS), -1)], names=[*_PLACE, *SUMS])

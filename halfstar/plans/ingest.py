@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
-from halfstar.sources.archives import ARCHIVE_PATTERN, list_members, unpack
+from halfstar.sources.archives import ARCHIVE_PATTERN, find_archives, list_members, members_of, unpack
 from halfstar.sources.scratch import temporary_tables
 from halfstar.sources.store import Version, publish, publish_table
 from halfstar.sources.tables import RATING_COLUMNS
@@ -102,13 +102,17 @@ def extract_member(spark: SparkSession, folder: str, output: str, name: str = RA
 
 def ingest_archives(spark: SparkSession, folder: str, output: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
     """Load the archives below ``folder`` into the tables of :func:`write_archive_tables`; return the loaded ratings."""
-    with publish(spark, output) as version:
-        write_archive_tables(version, folder, pattern)
-    ratings = version.read("ratings").where(F.col(OUTCOME) == "loaded")
-    return ratings.select("file_name", *RATING_COLUMNS, "title", "genres")
+    with publish(spark, output) as version, temporary_tables():
+        write_archive_tables(version, *find_archives(spark, folder, pattern))
+    return enriched_ratings(version.read("ratings"))
+
+
+def enriched_ratings(judged: DataFrame) -> DataFrame:
+    """The loaded part of the ``ratings`` of :func:`write_archive_tables`."""
+    return judged.where(F.col(OUTCOME) == "loaded").select("file_name", *RATING_COLUMNS, "title", "genres")
 
 
-def write_archive_tables(version: Version, folder: str, pattern: str = ARCHIVE_PATTERN) -> None:
+def write_archive_tables(version: Version, archives: DataFrame, skipped: DataFrame) -> None:
     """Write ``ratings``, ``entries`` (each archive's catalog), the ``damaged`` archives and the ``skipped`` files.
 
     ``ratings`` has every rating line of the sound archives, loaded or quarantined as those of plain files
@@ -125,7 +129,7 @@ def write_archive_tables(version: Version, folder: str, pattern: str = ARCHIVE_P
 
     def load() -> None:
         with temporary_tables():
-            found = unpack(list_members(spark, folder, pattern), [RATINGS_FILE, CATALOG_FILE])
+            found = unpack(members_of(archives), [RATINGS_FILE, CATALOG_FILE])
             concurrently(spark, call, [partial(enrich, found.lines), partial(version.write, "damaged", found.damaged)])
 
-    concurrently(spark, call, [load, lambda: version.write("skipped", skipped_files(spark, folder, pattern))])
+    concurrently(spark, call, [load, partial(version.write, "skipped", skipped)])

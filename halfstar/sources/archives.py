@@ -1,6 +1,6 @@
 """Lines of text held in zip archives of any size.
 
-No task holds an archive. One step reads only the directory at the end of each file and makes a row of
+No task holds an archive. Tasks list the files, read only the directory at the end of each and make a row of
 every member. Those rows are dealt out by their place in the file, and a second step streams just their
 byte ranges, inflating each member once and testing its checksum on the way.
 
@@ -14,26 +14,23 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from halfstar.sources.listing import flat_map, walk
 from halfstar.sources.ranges import Storage
 from halfstar.sources.scratch import materialize, materialize_with_totals, release
-from halfstar.sources.text import matching_files
+from halfstar.sources.text import path_matches
 
 ARCHIVE_PATTERN = "*.zip"
 TASK_BYTES = 64 * 1024**2
 BLOCK_BYTES = 16 * 1024
-ROWS_PER_BATCH = 256
 
 MEMBER_SCHEMA = (
     "file_name string, uri string, member_no int, member string, size bigint, packed_size bigint, method int, "
@@ -77,12 +74,28 @@ class Unpacked:
     damaged: DataFrame
 
 
+def find_archives(spark: SparkSession, folder: str, pattern: str = ARCHIVE_PATTERN) -> tuple[DataFrame, DataFrame]:
+    """From one walk of ``folder``: the files that match ``pattern``, and ``file_name`` and ``length`` of the rest.
+
+    An empty file counts as an archive if its name matches, and is otherwise left out.
+    """
+    found, is_archive = walk(spark, folder), path_matches(F.col("file_name"), pattern)
+    return found.where(is_archive), found.where(~is_archive & (F.col("length") > 0)).select("file_name", "length")
+
+
 def list_members(spark: SparkSession, folder: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
-    """A row of ``MEMBER_SCHEMA`` for each member of the archives below ``folder``, from their directories alone.
+    """:func:`members_of` the archives below ``folder``."""
+    return members_of(find_archives(spark, folder, pattern)[0])
+
+
+def members_of(archives: DataFrame) -> DataFrame:
+    """A row of ``MEMBER_SCHEMA`` for each member of ``archives`` (``file_name``, ``uri``), from the directories alone.
 
     A file whose directory cannot be read, an empty one included, gives a single row with its ``damage``.
     """
-    return _flat_map(matching_files(spark, folder, pattern), _read_directories, MEMBER_SCHEMA)
+    spark = archives.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    return flat_map(archives.select("file_name", "uri").repartition(n_tasks, "uri"), _read_directories, MEMBER_SCHEMA)
 
 
 def unpack(members: DataFrame, names: Collection[str], task_bytes: int = TASK_BYTES) -> Unpacked:
@@ -95,7 +108,7 @@ def unpack(members: DataFrame, names: Collection[str], task_bytes: int = TASK_BY
     n_tasks = max(members.sparkSession.sparkContext.defaultParallelism, (totals["n_bytes"] or 0) // task_bytes)
     run = F.floor(F.col("work_before") / task_bytes)
     dealt = listed.repartition(n_tasks, "file_name", run).sortWithinPartitions("file_name", "offset")
-    blocks = materialize(_flat_map(dealt, lambda rows: _read_members(rows, names), BLOCK_SCHEMA))
+    blocks = materialize(flat_map(dealt, lambda rows: _read_members(rows, names), BLOCK_SCHEMA))
     release(listed)
 
     reports = blocks.where(F.col("damage").isNotNull()).groupBy("file_name")
@@ -105,18 +118,6 @@ def unpack(members: DataFrame, names: Collection[str], task_bytes: int = TASK_BY
     return Unpacked(lines.select("file_name", "member", "member_no", line_no, F.col("col").alias("line")), damaged)
 
 
-def _flat_map(rows: DataFrame, expand: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
-    """Pass each task's rows through ``expand``, whose output leaves in small batches however much there is."""
-    struct_type = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct_type)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batched(expand(row for batch in batches for row in batch.to_pylist()), ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(part, arrow_schema)
-
-    return rows.mapInArrow(run, struct_type)
-
-
 def _read_directories(archives: Iterator[dict]) -> Iterator[dict]:
     storage = Storage()
     for archive in archives:

@@ -39,6 +39,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it exists."""
     system, location = locate(spark, path)

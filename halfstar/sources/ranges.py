@@ -6,11 +6,12 @@ and takes its credentials from the executor's environment.
 """
 
 import io
+from collections.abc import Sequence
 from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 
 BUFFER_BYTES = 256 * 1024
 
@@ -23,24 +24,36 @@ class StorageError(Exception):
 
 
 class Storage:
-    """Opens the files that Spark lists, with one connection to each store."""
+    """Lists folders and opens files, with one connection to each store."""
 
     def __init__(self) -> None:
         self._roots: dict[str, tuple[FileSystem, str]] = {}
 
     def open(self, uri: str, buffer_bytes: int = BUFFER_BYTES) -> BinaryIO:
         """A seekable stream that fetches only what is read from it, at least ``buffer_bytes`` at a time."""
-        scheme, authority, path, *_ = urlsplit(uri)
-        root = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
         try:
-            if root not in self._roots:
-                self._roots[root] = FileSystem.from_uri(root)
-            system, prefix = self._roots[root]
-            file = _RangedFile(system.open_input_file(prefix.rstrip("/") + unquote(path)), uri)
+            system, path = self._locate(uri)
+            file = _RangedFile(system.open_input_file(path), uri)
         except (OSError, pa.ArrowException) as error:
             raise StorageError(f"cannot open {uri}: {error}") from error
         return io.BufferedReader(file, buffer_bytes)
 
+    def list(self, uri: str) -> Sequence[FileInfo]:
+        """What lies directly inside a folder."""
+        try:
+            system, path = self._locate(uri)
+            return system.get_file_info(FileSelector(path))
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(f"cannot list {uri}: {error}") from error
+
+    def _locate(self, uri: str) -> tuple[FileSystem, str]:
+        scheme, authority, path, *_ = urlsplit(uri)
+        root = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+        if root not in self._roots:
+            self._roots[root] = FileSystem.from_uri(root)
+        system, prefix = self._roots[root]
+        return system, prefix.rstrip("/") + unquote(path)
+
 
 class _RangedFile(io.RawIOBase):
     """A file of which every read is one ranged request. Seeking costs nothing, and past the end there is no data."""

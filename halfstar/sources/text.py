@@ -68,11 +68,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
-def matching_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_name`` and ``uri`` of the files below ``folder`` that match ``pattern``, empty ones included."""
-    return _matching(list_files(spark, folder), folder, pattern)
-
-
 def skipped_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
     """``file_name`` and ``length`` of the non-empty files below ``folder`` that match none of ``patterns``."""
     others = list_files(spark, folder).where(~_matches(spark, folder, *patterns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.effects import DEFAULT_SHRINKAGE
 from halfstar.models.genre_taste import fit_genre_tastes
 from halfstar.operators.split import DEFAULT_SEED
-from halfstar.plans import ingest
+from halfstar.plans import archive_sync, ingest
 from halfstar.plans.blending import publish_blend
 from halfstar.plans.merge import CurrentRatings, StoredCatalog
 from halfstar.plans.promotion import refresh_and_promote
@@ -38,6 +38,11 @@ def archive_study(spark: SparkSession, folder: str, output: str, seed: int = DEF
     return run_archive_study(spark, folder, output, seed)
 
 
+def sync_archives(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Load only the zip archives below a folder that are new or rewritten, and forget those that are gone."""
+    return archive_sync.sync_archives(spark, folder, output).changes()
+
+
 def merge_ratings(spark: SparkSession, data: str, output: str) -> DataFrame:
     """Merge the feed into the stored current ratings, which start from the log."""
     ratings = CurrentRatings(spark, output)
@@ -153,6 +158,7 @@ JOBS = (
     ingest.ingest_ratings,
     ingest.ingest_catalog,
     ingest.ingest_archives,
+    sync_archives,
     ingest.extract_member,
     merge_ratings,
     merge_catalog,

@@ -11,27 +11,30 @@ certain. Such a clique is counted, not compared.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from halfstar.llm.binary_codes import Quantiser, fit_quantiser, flip_rate
-from halfstar.llm.corpus import batch_builder, one_row_per_id
-from halfstar.llm.hamming_tables import TILE, HammingTables, retrieve
+from halfstar.llm.corpus import one_row_per_id
+from halfstar.llm.hamming_tables import HammingTables, map_tiles, retrieve
 from halfstar.llm.lookups import component_labels, look_up
-from halfstar.llm.vectors import by_length, draw, embedding_vectors, matrix, unit
+from halfstar.llm.parcels import cut_bytes
+from halfstar.llm.vectors import by_length, draw, unchecked_vectors, unit, usable_by_length
 from halfstar.operators.graph import least_connected
 from halfstar.sources.scratch import materialize, release, temporary_tables
 
 MIN_COSINE = 0.95
 CLIQUE_SAMPLE_ROWS = 8
-ROWS_PER_PRODUCT = 2048
+ROWS_PER_PRODUCT = 1024
+ROWS_PER_BAND = 128
 DIGEST_BYTES = 16
 
 # Keeps rounding from admitting to a clique two vectors that fall just short of the threshold.
@@ -41,6 +44,7 @@ CLIQUE_MARGIN = 1e-9
 WIDENING = 1.5
 
 CODE_SCHEMA = "vec_id bigint, digest binary, length int, code binary, keys array<bigint>, centre int"
+LINK_SCHEMA = "vec_id bigint, n_found bigint, a bigint, b bigint"
 
 
 @dataclass(frozen=True)
@@ -83,11 +87,10 @@ def near_duplicate_vectors(
     """
     if not 0 < min_cosine < 1:
         raise ValueError(f"min_cosine must lie strictly between 0 and 1, but is {min_cosine}")
-    everything = embedding_vectors(embeddings)
-    vectors = everything.where(F.col("vector").isNotNull())
+    vectors = unchecked_vectors(embeddings)
     drawn = draw(vectors, settings.sample_rows, settings.seed).toArrow().sort_by("vec_id")
     centres, samples = {}, {}
-    for _, rows in by_length(drawn["vector"]):
+    for _, rows in usable_by_length(drawn["vector"]):
         centres[rows.shape[1]], samples[rows.shape[1]] = _find_crowds(unit(rows), min_cosine)
     flips, n_vectors = flip_rate(samples.values(), min_cosine), vectors.count()
     while True:
@@ -103,7 +106,7 @@ def near_duplicate_vectors(
         flips *= WIDENING
 
     linked = look_up(coded.select("vec_id", "digest"), classes.drop("vec_id"), "digest", "copies")
-    alone = everything.where(F.col("vector").isNull()).select("vec_id", F.lit(0), "vec_id")
+    alone = coded.where(F.col("digest").isNull()).select("vec_id", F.lit(0), "vec_id")
     groups = linked.select("vec_id", "n_links", "component_id").union(alone)
     return Duplicates(groups.withColumn("kept", F.col("vec_id") == F.col("component_id")), recall, tables)
 
@@ -139,26 +142,37 @@ class _Coder:
     min_cosine: float
 
     def encode(self, vectors: DataFrame) -> DataFrame:
-        """The rows of ``CODE_SCHEMA``. Equal vectors have equal digests."""
-        to_batch = batch_builder(CODE_SCHEMA)
+        """The rows of ``CODE_SCHEMA``. Equal vectors have equal digests, and unusable ones only their id."""
+        schema = to_arrow_schema(StructType.fromDDL(CODE_SCHEMA))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for places, rows in by_length(batch["vector"]):
-                    yield to_batch(zip(batch["vec_id"].to_numpy()[places], *self._describe(rows)))
+            for part in _in_parts(batches):
+                is_unusable = np.ones(len(part), bool)
+                for places, rows in usable_by_length(part["vector"]):
+                    is_unusable[places] = False
+                    yield pa.record_batch([part["vec_id"].take(places), *self._describe(rows)], schema=schema)
+                if is_unusable.any():
+                    yield pa.RecordBatch.from_pylist(part.select(["vec_id"]).filter(is_unusable).to_pylist(), schema)
 
         return vectors.mapInArrow(run, CODE_SCHEMA)
 
-    def _describe(self, rows: np.ndarray) -> tuple[Iterable, ...]:
+    def _describe(self, rows: np.ndarray) -> tuple[pa.Array, ...]:
         length, directions = rows.shape[1], unit(rows)
         quantiser = self.quantisers.get(length) or fit_quantiser(rows[:0], self.tables.n_bits, seed=length)
         bits, centres = quantiser.bits(directions), self.centres.get(length, rows[:0])
         is_inside = directions @ centres.T >= math.sqrt((1 + self.min_cosine) / 2) + CLIQUE_MARGIN
         first = np.column_stack([is_inside, np.ones(len(rows), bool)]).argmax(axis=1)
         # Adding zero turns a negative zero into a positive one.
-        digests = (blake2b(row, digest_size=DIGEST_BYTES).digest() for row in rows + 0.0)
-        codes = map(bytes, np.packbits(bits, axis=1))
-        return digests, repeat(length), codes, self.tables.keys(bits), np.where(first < len(centres), first, None)
+        digests = pa.array([blake2b(row, digest_size=DIGEST_BYTES).digest() for row in rows + 0.0])
+        bounds, lengths = np.arange(len(rows) + 1), pa.array(np.full(len(rows), length, np.int32))
+        codes = cut_bytes(np.packbits(bits, axis=1).tobytes(), bounds * (self.tables.n_bits // 8))
+        keys = pa.ListArray.from_arrays(bounds * self.tables.n_tables, self.tables.keys(bits).ravel())
+        return digests, lengths, codes, keys, pa.array(first, pa.int32(), mask=first == len(centres))
+
+
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[start : start + ROWS_PER_PRODUCT] for start in range(0, len(batch), ROWS_PER_PRODUCT))
 
 
 def _link_classes(
@@ -166,19 +180,19 @@ def _link_classes(
 ) -> DataFrame:
     """A row per class of equal vectors: ``digest``, its least ``vec_id``, ``copies``, ``n_links``, ``component_id``."""
     first = F.min(F.struct(*coded.drop("digest").columns)).alias("first")
-    classes = coded.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*")
-    classes = materialize(classes)
+    classes = coded.where(F.col("digest").isNotNull()).groupBy("digest").agg(first, F.count("*").alias("copies"))
+    classes = materialize(classes.select("digest", "copies", "first.*"))
     # The sample bounds the number of cliques.
     cliques = classes.where(F.col("centre").isNotNull()).groupBy("length", "centre")
     cliques = cliques.agg(F.min("vec_id").alias("clique"), F.sum("copies").alias("clique_size"))
     classes = classes.join(F.broadcast(materialize(cliques)), ["length", "centre"], "left")
 
-    def rerank(tile: pa.Table) -> pa.Table:
-        return _rerank(tile, tables, min_cosine)
+    def rerank(run: pa.RecordBatch) -> pa.RecordBatch:
+        lengths = by_length(run["vector"])
+        return pa.concat_batches([_rerank(run.take(places), rows, tables, min_cosine) for places, rows in lengths])
 
     postings = retrieve(classes.select("vec_id", "length", "code", "keys", "clique", "copies"), tables, tile_rows)
-    tiles = materialize(postings).join(vectors, "vec_id").groupBy(*TILE)
-    found = materialize(tiles.applyInArrow(rerank, "vec_id bigint, n_found bigint, a bigint, b bigint"))
+    found = materialize(map_tiles(materialize(postings).join(vectors, "vec_id"), rerank, LINK_SCHEMA))
 
     labels = component_labels(found.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     counted = classes.join(found.groupBy("vec_id").agg(F.sum("n_found").alias("n_found")), "vec_id", "left")
@@ -191,21 +205,28 @@ def _link_classes(
     return grouped.select("digest", "vec_id", "copies", "n_links", "component_id")
 
 
-def _rerank(tile: pa.Table, tables: HammingTables, min_cosine: float) -> pa.Table:
-    """The linked members of a tile: ``n_found`` copies of their partners, and a link ``(a, b)`` that connects them.
+def _rerank(run: pa.RecordBatch, vectors: np.ndarray, tables: HammingTables, min_cosine: float) -> pa.RecordBatch:
+    """The linked members of whole tiles: ``n_found`` copies of their partners, and a link ``(a, b)`` to connect them.
 
     A clique is connected already, so links name it rather than its members.
     """
-    place = tile.select(TILE).slice(0, 1).to_pylist()[0]
-    members = tile.select(["code", "part", "clique"]).to_struct_array().combine_chunks()
-    left, right = tables.candidates(place, members)
-    directions, copies = unit(matrix(tile["vector"])), tile["copies"].to_numpy()
-    is_link = (directions @ directions.T)[left, right] >= min_cosine
-    left, right = left[is_link], right[is_link]
-    n_found = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    nodes = tile["clique"].fill_null(tile["vec_id"]).to_numpy()
-    links = {"a": nodes, "b": nodes[least_connected(len(tile), left, right)]}
-    return pa.table({"vec_id": tile["vec_id"], "n_found": n_found.astype(np.int64), **links}).filter(n_found > 0)
+    left, right = tables.candidates(run)
+    is_link = _cosines(unit(vectors), left, right) >= min_cosine
+    left, right, copies = left[is_link], right[is_link], run["copies"].to_numpy()
+    n_found = np.bincount(left, copies[right], len(run)) + np.bincount(right, copies[left], len(run))
+    nodes = run["clique"].fill_null(run["vec_id"]).to_numpy()
+    links = {"a": nodes, "b": nodes[least_connected(len(run), left, right)]}
+    return pa.record_batch({"vec_id": run["vec_id"], "n_found": n_found.astype(np.int64), **links}).filter(n_found > 0)
+
+
+def _cosines(directions: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosines of pairs with ``left < right``. They lie near the diagonal, so only a band is multiplied out."""
+    cosines, bands = np.empty(len(left)), left // ROWS_PER_BAND
+    for band in np.flatnonzero(np.bincount(bands)):
+        start, own = band * ROWS_PER_BAND, np.flatnonzero(bands == band)
+        products = directions[start : start + ROWS_PER_BAND] @ directions[start : right[own].max() + 1].T
+        cosines[own] = products[left[own] - start, right[own] - start]
+    return cosines
 
 
 def _measure_recall(classes: DataFrame, vectors: DataFrame, min_cosine: float, settings: DedupSettings) -> float:
@@ -217,12 +238,11 @@ def _measure_recall(classes: DataFrame, vectors: DataFrame, min_cosine: float, s
 
     def count_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_near = np.zeros(n_queries, np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_PER_PRODUCT):
-                for _, rows in by_length(batch["vector"][start : start + ROWS_PER_PRODUCT]):
-                    if rows.shape[1] in queries:
-                        places, directions = queries[rows.shape[1]]
-                        n_near[places] += (directions @ unit(rows).T >= min_cosine).sum(axis=1)
+        for part in _in_parts(batches):
+            for _, rows in usable_by_length(part["vector"]):
+                if rows.shape[1] in queries:
+                    places, directions = queries[rows.shape[1]]
+                    n_near[places] += np.count_nonzero(directions @ unit(rows).T >= min_cosine, axis=1)
         yield pa.record_batch({"query": np.arange(n_queries), "n_near": n_near})
 
     counts = vectors.select("vector").mapInArrow(count_near, "query bigint, n_near bigint")

@@ -7,7 +7,7 @@ so it is met once and needs no removal of repeats.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.sources.scratch import materialize
 
@@ -23,12 +24,14 @@ MAX_KEY_BITS = 40
 MAX_TABLES = 512
 MIN_CODE_BITS = 128
 WORD_BITS = 64
+RUN_ROWS = 4096
 
 # The radius lies this many standard deviations above the expected distance of a pair at the threshold.
 RADIUS_DEVIATIONS = 5
 
 BUCKET = ["length", "table", "key"]
-TILE = [*BUCKET, "first_part", "second_part"]
+PARTS = ["first_part", "second_part"]
+TILE = [*BUCKET, *PARTS]
 
 
 @dataclass(frozen=True)
@@ -66,23 +69,24 @@ class HammingTables:
         substrings = bits[:, : self.n_tables * self.key_bits].reshape(len(bits), self.n_tables, self.key_bits)
         return substrings @ (1 << np.arange(self.key_bits))
 
-    def candidates(self, tile: dict[str, int], members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the pairs of ``members`` that this tile, and no other, must compare."""
-        packed = b"".join(members.field("code").to_numpy(zero_copy_only=False))
-        codes = np.frombuffer(packed, np.uint8).reshape(len(members), -1)
-        distances = np.zeros((len(members), len(members)), np.uint16)
-        for word in codes.view(np.uint64).T:
-            distances += np.bitwise_count(word[:, None] ^ word)
-        left, right = np.nonzero(np.triu(distances <= self.radius, 1))
-        if not len(left):
-            return left, right
-        parts, cliques = members.field("part").to_numpy(), members.field("clique")
-        is_loose, cliques = cliques.is_null().to_numpy(zero_copy_only=False), cliques.fill_null(0).to_numpy()
-        is_due = parts[left] + parts[right] == tile["first_part"] + tile["second_part"]
+    def candidates(self, postings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the pairs that their tile, and no other, must compare. Each tile's postings are adjacent."""
+        packed = b"".join(postings["code"].to_numpy(zero_copy_only=False))
+        codes = np.frombuffer(packed, np.uint8).reshape(len(postings), -1)
+        left, right = _close_pairs(codes, _tile_bounds(postings), self.radius)
+
+        tables, parts, firsts, seconds = (postings[name].to_numpy() for name in ("table", "part", *PARTS))
+        is_loose = postings["clique"].is_null().to_numpy(zero_copy_only=False)
+        cliques = postings["clique"].fill_null(0).to_numpy()
+        is_due = parts[left] + parts[right] == firsts[left] + seconds[left]
         is_due &= is_loose[left] | is_loose[right] | (cliques[left] != cliques[right])
-        for earlier in self.keys(np.unpackbits(codes, axis=1)).T[: tile["table"]]:
+
+        paired = np.union1d(left, right)
+        keys = np.zeros((self.n_tables, len(codes)), np.int64)
+        keys[:, paired] = self.keys(np.unpackbits(codes[paired], axis=1)).T
+        for earlier, key in enumerate(keys[: tables.max()]):
             left, right = left[is_due], right[is_due]
-            is_due = earlier[left] != earlier[right]
+            is_due = (tables[left] <= earlier) | (key[left] != key[right])
         return left[is_due], right[is_due]
 
 
@@ -93,19 +97,46 @@ def retrieve(codes: DataFrame, tables: HammingTables, tile_rows: int) -> DataFra
     never meet, and rows that name the same clique need not.
     """
     postings = _in_tiles(codes.select("*", F.posexplode("keys").alias("table", "key")).drop("keys"), tile_rows)
-    member = F.struct(*postings.drop(*TILE).columns)
-    tiles = postings.repartition(*TILE).groupBy(*TILE).agg(F.collect_list(member).alias("members"))
-
-    def with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles_and_members = zip(batch.select(TILE).to_pylist(), batch["members"])
-            found = [np.union1d(*tables.candidates(tile, members.values)) for tile, members in tiles_and_members]
-            owners = np.arange(len(found)).repeat([len(places) for places in found])
-            places = np.concatenate(found) + batch["members"].offsets.to_numpy()[owners]
-            yield batch.select(TILE).take(owners).append_column("member", batch["members"].values.take(places))
-
-    schema = postings.select(*TILE, member.alias("member")).schema.toNullable()
-    return tiles.where(F.size("members") > 1).mapInArrow(with_candidates, schema).select(*TILE, "member.*")
+    return map_tiles(postings, lambda run: run.take(np.union1d(*tables.candidates(run))), postings.schema.toNullable())
+
+
+def map_tiles(
+    postings: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Apply ``work`` to runs of whole tiles. Most tiles are too small to be worth a call of their own."""
+    # Most comparisons of a sort end at its first column, so the one that varies most leads.
+    by_tile = postings.repartition(*TILE).sortWithinPartitions("key", *(name for name in TILE if name != "key"))
+    return by_tile.mapInArrow(lambda batches: map(work, whole_tiles(batches)), schema)
+
+
+def whole_tiles(batches: Iterable[pa.RecordBatch], run_rows: int = RUN_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut postings that are sorted by tile into runs of whole tiles, longer than ``run_rows`` by one tile at most."""
+    carried = []
+    for part in (batch[start : start + run_rows] for batch in batches for start in range(0, len(batch), run_rows)):
+        rows = pa.concat_batches([*carried, part])
+        if last_start := _tile_bounds(rows)[-2]:
+            yield rows[:last_start]
+        carried = [rows[last_start:]]
+    yield from carried
+
+
+def _tile_bounds(postings: pa.RecordBatch) -> np.ndarray:
+    """Where each tile starts, and where the last one ends."""
+    changes = np.any([np.diff(postings[name].to_numpy()) != 0 for name in TILE], axis=0)
+    return np.flatnonzero(np.r_[True, changes, True])
+
+
+def _close_pairs(codes: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarray:
+    """The pairs within ``radius`` of all tiles at once: each row meets the next, then the next but one, and so on."""
+    words, left = codes.view(np.uint64).T.copy(), np.arange(len(codes))
+    n_after, found = bounds[1:].repeat(np.diff(bounds)) - 1 - left, [np.empty((2, 0), np.intp)]
+    for gap in range(1, n_after.max() + 1):
+        left = left[n_after[left] >= gap]
+        differing = words.take(left, axis=1) ^ words.take(left + gap, axis=1)
+        close = left[np.bitwise_count(differing).sum(axis=0, dtype=np.uint16) <= radius]
+        if len(close):
+            found.append([close, close + gap])
+    return np.hstack(found)
 
 
 def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from halfstar.llm.corpus import limit_batch_bytes, one_row_per_id
 
 
-def embedding_vectors(embeddings: DataFrame) -> DataFrame:
-    """A row per ``vec_id`` with its ``vector``; null if the embedding is zero or has a null or non-finite component."""
+def unchecked_vectors(embeddings: DataFrame) -> DataFrame:
+    """A row per ``vec_id`` with its ``vector`` as given, for tasks that go on to :func:`usable_by_length`."""
     limit_batch_bytes(embeddings.sparkSession)
     typed = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
+    return one_row_per_id(typed, "vec_id", "vector")
+
+
+def embedding_vectors(embeddings: DataFrame) -> DataFrame:
+    """A row per ``vec_id`` with its ``vector``; null if the embedding is zero or has a null or non-finite component."""
     vector, least, greatest = F.col("vector"), F.array_min("vector"), F.array_max("vector")
     # A search for what is not there gives null, not false, if the array holds a null. NaN sorts above infinity.
     is_finite = ~F.array_contains(vector, -math.inf) & (greatest < math.inf)
     has_direction = is_finite & ((least != 0) | (greatest != 0))
-    return one_row_per_id(typed, "vec_id", "vector").withColumn("vector", F.when(has_direction, vector))
+    return unchecked_vectors(embeddings).withColumn("vector", F.when(has_direction, vector))
 
 
 def draw(vectors: DataFrame, n_rows: int, seed: int) -> DataFrame:
@@ -37,9 +42,17 @@ def by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray,
         yield places, matrix(vectors.take(places))
 
 
+def usable_by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`by_length`, without the vectors that are zero or have a null or non-finite component."""
+    for places, rows in by_length(vectors):
+        is_usable = np.isfinite(rows).all(axis=1) & rows.any(axis=1)
+        if is_usable.any():
+            yield places[is_usable], rows[is_usable]
+
+
 def matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = float) -> np.ndarray:
-    """One or more lists of equal length as the rows of a matrix."""
-    return pc.list_flatten(lists).to_numpy().astype(dtype).reshape(len(lists), -1)
+    """One or more lists of equal length as the rows of a matrix. Null components become NaN."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(dtype).reshape(len(lists), -1)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

@@ -3,13 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.binary_codes import fit_quantiser, learn_rotation
 from halfstar.llm.corpus import read_table
 from halfstar.llm.embedding_dedup import DedupSettings, drop_near_duplicate_vectors, near_duplicate_vectors
-from halfstar.llm.hamming_tables import TILE, HammingTables, retrieve
+from halfstar.llm.hamming_tables import TILE, HammingTables, retrieve, whole_tiles
 from halfstar.llm.queries import embedding_groups
 from halfstar.llm.vectors import unit
 from halfstar.sources.tables import small_table
@@ -107,6 +108,22 @@ def test_a_clique_fills_tiles_in_proportion_to_its_size(spark):
     assert len(sizes) == 1 + 200 and max(sizes) < 200 and sum(sizes) == 20_000 + 10 * len(sizes)
 
 
+@pytest.mark.parametrize("run_rows", [7, 100, 10_000])
+def test_runs_of_tiles_give_each_close_pair_that_shares_a_key_exactly_once(run_rows):
+    tables, bits = HammingTables(3, 5, 128, radius=60), np.random.default_rng(5).random((200, 128)) < 0.5
+    keys, codes = tables.keys(bits), np.packbits(bits, axis=1)
+    table, key, ids = np.array(sorted((table, key, row) for (row, table), key in np.ndenumerate(keys))).T
+    zeros = dict.fromkeys(["length", "part", "first_part", "second_part"], 0 * ids)
+    members = {"vec_id": ids, "code": list(map(bytes, codes[ids])), "clique": pa.array(0 * ids, mask=ids >= 20)}
+    postings = pa.table({"table": table, "key": key, **zeros, **members}).to_batches(333)
+
+    runs = whole_tiles(postings, run_rows)
+    found = np.hstack([run["vec_id"].to_numpy()[np.array(tables.candidates(run))] for run in runs])
+    is_candidate = ((bits[:, None] != bits).sum(axis=2) <= 60) & (keys[:, None] == keys).any(axis=2)
+    is_candidate[:20, :20] = False
+    assert sorted(found.T.tolist()) == np.argwhere(np.triu(is_candidate, 1)).tolist() != []
+
+
 def test_rotation_steps_lower_the_quantisation_error_and_bits_are_balanced():
     random = np.random.default_rng(4)
     sample = unit(random.standard_normal((2_000, 16)) * np.linspace(1, 3, 16) + 2)

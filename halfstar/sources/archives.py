@@ -2,7 +2,8 @@
 
 No task holds an archive. Tasks list the files, read only the directory at the end of each and make a row of
 every member. Those rows are dealt out by their place in the file, and a second step streams just their
-byte ranges, inflating each member once and testing its checksum on the way.
+byte ranges, inflating each member once and testing its checksum on the way. A large member that is not
+compressed is cut into slices for many tasks, whose checksums and counts of lines are added up afterwards.
 
 A bad member voids its whole archive, but another task may have read its siblings by then. So the text
 is first stored in small blocks, and given out only for archives of which no task reported damage. The
@@ -20,9 +21,10 @@ from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halfstar.sources.checksums import crc_share
 from halfstar.sources.listing import flat_map, walk
 from halfstar.sources.ranges import Storage
 from halfstar.sources.scratch import materialize, materialize_with_totals, release
@@ -36,7 +38,13 @@ MEMBER_SCHEMA = (
     "file_name string, uri string, member_no int, member string, size bigint, packed_size bigint, method int, "
     "crc bigint, offset bigint, end bigint, stored_name string, work_before bigint, damage string"
 )
-BLOCK_SCHEMA = "file_name string, member_no int, member string, lines_before bigint, text string, damage string"
+
+# A row holds a block of text, a report of damage, or the totals of the slice that begins at its start.
+BLOCK_SCHEMA = (
+    "file_name string, member_no int, member string, start bigint, lines_before bigint, text string, damage string, "
+    "n_lines bigint, crc_share bigint"
+)
+SLICE = ["file_name", "member_no", "start"]
 
 # The zip format's header before each member: its signature, its flags and the lengths of its name and extra field.
 LOCAL_HEADER = "<4s2xH18xHH"
@@ -98,26 +106,60 @@ def members_of(archives: DataFrame) -> DataFrame:
     return flat_map(archives.select("file_name", "uri").repartition(n_tasks, "uri"), _read_directories, MEMBER_SCHEMA)
 
 
-def unpack(members: DataFrame, names: Collection[str], task_bytes: int = TASK_BYTES) -> Unpacked:
+def unpack(
+    members: DataFrame, names: Collection[str], task_bytes: int = TASK_BYTES, slice_bytes: int = TASK_BYTES
+) -> Unpacked:
     """Verify all ``members``, and read those called one of ``names``, in whatever folder of their archive.
 
-    Neighbouring members share a task while they hold under ``task_bytes``. A store that fails stops the
-    task, so that an outage is never mistaken for damage.
+    Neighbouring members share a task while they hold under ``task_bytes``, and an uncompressed member is
+    read in slices of ``slice_bytes``. A store that fails stops the task, so that an outage is never
+    mistaken for damage.
     """
-    listed, totals = materialize_with_totals(members, n_bytes=F.sum(F.least("size", F.lit(task_bytes))))
-    n_tasks = max(members.sparkSession.sparkContext.defaultParallelism, (totals["n_bytes"] or 0) // task_bytes)
-    run = F.floor(F.col("work_before") / task_bytes)
-    dealt = listed.repartition(n_tasks, "file_name", run).sortWithinPartitions("file_name", "offset")
-    blocks = materialize(flat_map(dealt, lambda rows: _read_members(rows, names), BLOCK_SCHEMA))
+    work = F.least("size", F.col("stop") - F.col("start"), F.lit(task_bytes))
+    listed, totals = materialize_with_totals(_sliced(members, slice_bytes), work=F.sum(work), slices=F.count("start"))
+    n_tasks = max(members.sparkSession.sparkContext.defaultParallelism, (totals["work"] or 0) // task_bytes)
+    run = F.floor((F.col("work_before") + F.zeroifnull("start")) / task_bytes)
+    dealt = listed.repartition(n_tasks, "file_name", run).sortWithinPartitions("file_name", "offset", "start")
+    stored = materialize(flat_map(dealt, lambda rows: _read_members(rows, names), BLOCK_SCHEMA))
     release(listed)
 
-    reports = blocks.where(F.col("damage").isNotNull()).groupBy("file_name")
+    blocks, reports = stored.where(F.col("text").isNotNull()), stored.select("file_name", "member_no", "damage")
+    if totals["slices"]:
+        slices = stored.where(F.col("crc_share").isNotNull())
+        blocks, reports = _numbered_through(blocks, slices), reports.union(_bad_checksums(slices))
+    reports = reports.where(F.col("damage").isNotNull()).groupBy("file_name")
     damaged = materialize(reports.agg(F.min_by("damage", F.zeroifnull("member_no")).alias("damage")))
     lines = blocks.join(damaged, "file_name", "left_anti").select("*", F.posexplode(F.split("text", "\n")))
     line_no = (F.col("lines_before") + F.col("pos") + 1).alias("line_no")
     return Unpacked(lines.select("file_name", "member", "member_no", line_no, F.col("col").alias("line")), damaged)
 
 
+def _sliced(members: DataFrame, slice_bytes: int) -> DataFrame:
+    """Each large uncompressed member once per slice, from ``start`` to ``stop``. Both are null for all others.
+
+    A member must have room for the size it claims, so a corrupt directory cannot ask for endless slices.
+    """
+    size, start, step = F.col("size"), F.col("start"), F.lit(slice_bytes)
+    is_plain = (F.col("method") == zipfile.ZIP_STORED) & (F.col("packed_size") == size)
+    is_large = (size > step) & (size <= F.col("end") - F.col("offset"))
+    starts = F.explode_outer(F.when(is_plain & is_large, F.sequence(F.lit(0), size - 1, step)))
+    return members.withColumn("start", starts).withColumn("stop", start + F.least(step, size - start))
+
+
+def _numbered_through(blocks: DataFrame, slices: DataFrame) -> DataFrame:
+    """Count ``lines_before`` from the start of the member instead of the slice. Only slices' totals are sorted."""
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_name", "member_no").orderBy("start"))
+    shifts = materialize(slices.select(*SLICE, (so_far - F.col("n_lines")).alias("shift")))
+    return blocks.join(shifts, SLICE, "left").withColumn("lines_before", F.col("lines_before") + F.zeroifnull("shift"))
+
+
+def _bad_checksums(slices: DataFrame) -> DataFrame:
+    """A report for each member whose slices' shares, the first less the expected checksum, do not cancel out."""
+    members = slices.groupBy("file_name", "member_no", "member").agg(F.bit_xor("crc_share").alias("left"))
+    damage = F.format_string("Bad CRC-32 for file '%s'", "member").alias("damage")
+    return members.where(F.col("left") != 0).select("file_name", "member_no", damage)
+
+
 def _read_directories(archives: Iterator[dict]) -> Iterator[dict]:
     storage = Storage()
     for archive in archives:
@@ -137,7 +179,7 @@ def _directory(file: BinaryIO) -> list[dict]:
     for (member_no, member), end in zip(members, ends):
         if member.flag_bits & UNREADABLE_FLAGS:
             raise zipfile.BadZipFile(f"{member.filename!r} is encrypted or a patch")
-        place = {"offset": member.header_offset, "end": end, "work_before": work}
+        place = {"offset": member.header_offset, "end": min(end, archive.start_dir), "work_before": work}
         extent = place | {"packed_size": member.compress_size, "size": member.file_size}
         if not all(0 <= value < 2**63 for value in extent.values()):
             raise zipfile.BadZipFile(f"{member.filename!r} has an impossible place or size")
@@ -160,31 +202,58 @@ def _read_members(members: Iterator[dict], names: Collection[str]) -> Iterator[d
 
 
 def _blocks(file: BinaryIO, member: dict, names: Collection[str]) -> Iterator[dict]:
-    """Read a member to its end, which tests its checksum. If it is wanted, yield its text in runs of whole lines."""
-    with _open_member(file, member) as stream:
-        if member["member"].rpartition("/")[2] not in names:
-            while stream.read(BLOCK_BYTES):
-                pass
-        lines_before = 0
-        while data := stream.read(BLOCK_BYTES) + stream.readline():
-            text = data.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
-            yield member | {"lines_before": lines_before, "text": text}
-            lines_before += text.count("\n") + 1
-
-
-def _open_member(file: BinaryIO, member: dict) -> BinaryIO:
-    """The inflating stream of one listed member. Going by its row spares every task a read of the whole directory."""
+    """Read a member or a slice to its end, for its checksum. If it is wanted, yield its text in runs of whole lines."""
+    _seek_content(file, member)
+    read = _read_whole if member.get("start") is None else _read_slice
+    return read(file, member, member["member"].rpartition("/")[2] in names)
+
+
+def _read_whole(file: BinaryIO, member: dict, is_wanted: bool) -> Iterator[dict]:
+    entry, n_lines = zipfile.ZipInfo(member["stored_name"]), 0
+    entry.compress_type, entry.CRC = member["method"], member["crc"]
+    entry.compress_size, entry.file_size = member["packed_size"], member["size"]
+    with zipfile.ZipExtFile(file, "r", entry) as stream:
+        while data := stream.read(BLOCK_BYTES):
+            if is_wanted:
+                text = _decode(data + stream.readline())
+                yield member | {"lines_before": n_lines, "text": text}
+                n_lines += text.count("\n") + 1
+
+
+def _read_slice(file: BinaryIO, member: dict, is_wanted: bool) -> Iterator[dict]:
+    """The lines that begin in a slice, wherever they end, and then its totals."""
+    start, stop, size = member["start"], member["stop"], member["size"]
+    file.seek(max(start - 1, 0), io.SEEK_CUR)
+    begins_in_a_line = start and file.read(1) != b"\n"
+    rest_of_line = file.readline(stop - start) if begins_in_a_line and is_wanted else b""
+    place, crc, n_lines = start + len(rest_of_line), zlib.crc32(rest_of_line), 0
+    while place < stop:
+        if not (data := file.read(min(BLOCK_BYTES, stop - place))):
+            raise EOFError(f"{member['member']!r} is cut short")
+        place, crc = place + len(data), zlib.crc32(data, crc)
+        if is_wanted:
+            ending = b"" if data.endswith(b"\n") else file.readline(size - place)
+            place, crc = place + len(ending), zlib.crc32(ending[: stop - place], crc)
+            text = _decode(data + ending)
+            yield member | {"lines_before": n_lines, "text": text}
+            n_lines += text.count("\n") + 1
+    yield member | {"n_lines": n_lines, "crc_share": crc_share(crc, size - stop) ^ (0 if start else member["crc"])}
+
+
+def _decode(lines: bytes) -> str:
+    return lines.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n")
+
+
+def _seek_content(file: BinaryIO, member: dict) -> None:
+    """Go to the first byte of a listed member. Going by its row spares every task a read of the whole directory."""
     file.seek(member["offset"])
     signature, flags, name_bytes, extra_bytes = struct.unpack(LOCAL_HEADER, file.read(LOCAL_HEADER_BYTES))
-    entry = zipfile.ZipInfo(file.read(name_bytes).decode("utf-8" if flags & UTF8_NAME_FLAG else "cp437"))
-    if signature != LOCAL_SIGNATURE or entry.orig_filename != member["stored_name"]:
+    name = file.read(name_bytes).decode("utf-8" if flags & UTF8_NAME_FLAG else "cp437")
+    if signature != LOCAL_SIGNATURE or name != member["stored_name"]:
         raise zipfile.BadZipFile(f"{member['member']!r} is not where the directory says")
     # Members that share their bytes could inflate a small file without bound.
     if file.seek(extra_bytes, io.SEEK_CUR) + member["packed_size"] > member["end"]:
         raise zipfile.BadZipFile(f"{member['member']!r} overlaps what follows it")
-    entry.compress_type, entry.CRC = member["method"], member["crc"]
-    entry.compress_size, entry.file_size = member["packed_size"], member["size"]
-    return zipfile.ZipExtFile(file, "r", entry)
 
 
 def _describe(error: Exception) -> str:

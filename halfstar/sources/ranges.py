@@ -29,6 +29,14 @@ class Storage:
     def __init__(self) -> None:
         self._roots: dict[str, tuple[FileSystem, str]] = {}
 
+    def reaches(self, uri: str) -> bool:
+        """Whether Arrow has a working client for the store of ``uri``."""
+        try:
+            self._locate(uri)
+        except (OSError, pa.ArrowException):
+            return False
+        return True
+
     def open(self, uri: str, buffer_bytes: int = BUFFER_BYTES) -> BinaryIO:
         """A seekable stream that fetches only what is read from it, at least ``buffer_bytes`` at a time."""
         try:

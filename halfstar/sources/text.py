@@ -3,7 +3,9 @@
 Files are chosen by a pattern for their name, in which ``*`` stands for any text and case is ignored.
 Lines are read exactly as they were delivered: a U+FEFF that opens a file stays in its first line, as it
 does in an archive or a table of lines, so that a delivery is judged alike in whatever form it comes.
-Only a file that holds nothing else, not even a line feed, counts as empty.
+
+Spark's reader strips that mark. Where Arrow reaches the store, three bytes of each file tell whether it had
+one. On any other store, a file had one if its lines fall three bytes short of its length.
 """
 
 import re
@@ -25,6 +27,7 @@ from halfstar.functions.fields import (
 )
 from halfstar.sources import files
 from halfstar.sources.ranges import Storage
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import STREAM_OPTIONS
 
 # The names under which deliveries hold their two kinds of file.
@@ -35,6 +38,9 @@ CATALOG_PATTERN = "movies*.dat"
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# The endings of the files that Spark decompresses. Their length says nothing about their lines.
+COMPRESSED_NAME = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 # The fields of a rating line, in order.
 RATING_FIELDS = {"user_id": parse_id, "item_id": parse_id, "rating": parse_rating, "ts": parse_seconds}
 
@@ -51,13 +57,21 @@ def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     text = spark.read.schema("line string").options(**_OPTIONS).text(folder).where(_matches(spark, folder, pattern))
     file_name = relative_path(spark, folder).alias("file_name")
     place = F.monotonically_increasing_id().alias("place")
-    line_id = F.struct(file_name, F.col("_metadata.file_block_start").alias("block"), place)
-    line = _with_opening_mark("line") if _any_opens_with_mark(_matching(text, folder, pattern)) else F.col("line")
-    return text.select(line_id.alias("line_id"), file_name, line.alias("line"))
+    origin = [F.struct(file_name, F.col("_metadata.file_block_start").alias("block"), place).alias("line_id"), file_name]
+    if not Storage().reaches(files.uri(spark, folder)):
+        lines = _with_counted_marks(text.select(*origin, "line", "_metadata.file_size"))
+    elif _any_opens_with_mark(_matching(text, folder, pattern)):
+        lines = text.select(*origin, _with_opening_mark("line").alias("line"))
+    else:
+        return text.select(*origin, "line")
+    return lines.union(_lone_marks(spark, folder, pattern).select(*origin, F.lit(BYTE_ORDER_MARK)))
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_name`` and ``line`` of the same files, as a stream that picks them up as they land."""
+    """``file_name`` and ``line`` of the same files, as a stream that picks them up as they land.
+
+    Arrow must reach the store, and a file that holds only a U+FEFF, without a line feed, counts as empty.
+    """
     text = spark.readStream.options(**STREAM_OPTIONS, **_OPTIONS).text(folder)
     named = text.where(_matches(spark, folder, pattern))
     return named.select(relative_path(spark, folder).alias("file_name"), _with_opening_mark("value").alias("line"))
@@ -141,6 +155,28 @@ def _any_opens_with_mark(found: DataFrame) -> bool:
     return found.where(_starts_marked_file(F.col("uri"))).count() > 0
 
 
+def _lone_marks(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files that hold a U+FEFF and nothing else, of which Spark's reader makes no line. No longer one is opened."""
+    mark = BYTE_ORDER_MARK.encode()
+    is_lone_mark = (F.col("length") == len(mark)) & (F.col("content") == F.lit(mark))
+    return list_files(spark, folder).where(_matches(spark, folder, pattern) & is_lone_mark)
+
+
+def _with_counted_marks(lines: DataFrame) -> DataFrame:
+    """Put the U+FEFF back into the first line of each file whose lines leave its bytes of ``file_size`` unexplained.
+
+    The lines are stored, so that the count and the join see the same ``line_id``.
+    """
+    stored, mark_bytes = materialize(lines), len(BYTE_ORDER_MARK.encode())
+    unexplained = (F.max("file_size") - F.sum(F.octet_length("line") + 1)).alias("unexplained")
+    plain = stored.where(~F.col("file_name").rlike(COMPRESSED_NAME))
+    counted = plain.groupBy("file_name").agg(F.min("line_id").alias("line_id"), unexplained)
+    # The last line may lack the line feed that was counted for it.
+    marked = counted.where(F.col("unexplained").isin(mark_bytes - 1, mark_bytes))
+    joined = stored.join(materialize(marked.select("line_id", F.lit(BYTE_ORDER_MARK).alias("mark"))), "line_id", "left")
+    return joined.select("line_id", "file_name", F.concat_ws("", "mark", "line").alias("line"))
+
+
 def _with_opening_mark(line: str) -> Column:
     """The column ``line`` of a scan of text files, with the U+FEFF that Spark's reader strips off a file put back."""
     is_marked = _starts_marked_file(F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")))

@@ -1,11 +1,13 @@
 """Text files, and their agreement with tables of lines and archives. The lines here are made up for the tests."""
 
 import zipfile
+from uuid import uuid4
 
 import pytest
 
 from halfstar.plans.ingest import ingest_archives, ingest_catalog, ingest_ratings, loaded, quarantined, report_rejects
 from halfstar.plans.merge import StoredCatalog
+from halfstar.sources.ranges import Storage
 from halfstar.sources.store import current
 from halfstar.sources.text import CATALOG_FILE, last_entries, parse_catalog_lines, read_lines
 from halfstar.streaming.feed import watch_rating_files
@@ -66,19 +68,49 @@ def test_a_marked_catalog_line_has_no_id_in_a_file_or_a_table(spark, tmp_path):
     assert rows_of(stored.read(), "item_id") == [(2,)]
 
 
-@pytest.mark.parametrize("split_bytes", ["2", "1m"], ids=["files in many tasks", "many files in a task"])
-def test_a_mark_returns_to_the_first_line_of_its_own_file_only(spark, tmp_path, configure, split_bytes):
+@pytest.fixture
+def behind_hadoop(spark, tmp_path):
+    """``tmp_path`` under a made-up scheme, which Hadoop can open and Arrow cannot."""
+    host, settings = f"store{uuid4().hex}", spark._jsc.hadoopConfiguration()
+    settings.set("fs.mounted.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    settings.set(f"fs.viewfs.mounttable.{host}.link./data", tmp_path.as_uri())
+    assert not Storage().reaches(f"mounted://{host}/data")
+    return f"mounted://{host}/data"
+
+
+@pytest.mark.parametrize(
+    ("split_bytes", "store"),
+    [("2", "tmp_path"), ("1m", "tmp_path"), ("1m", "behind_hadoop")],
+    ids=["files in many tasks", "many files in a task", "without Arrow"],
+)
+def test_a_mark_returns_to_the_first_line_of_its_own_file_only(spark, tmp_path, configure, request, split_bytes, store):
     packing = {"maxPartitionBytes": split_bytes, "openCostInBytes": "0", "minPartitionNum": "1"}
     configure({f"spark.sql.files.{key}": value for key, value in packing.items()})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    contents = ["\ufeffa\na\na\na\n", "b\n\ufeffb", "\ufeff\ufeffc\nc", "\ufeff\n\n", "d"]
-    (tmp_path / "empty but for a mark.dat").write_text("\ufeff")
+    contents = ["\ufeffa\na\na\na\n", "b\n\ufeffb", "\ufeff\ufeffc\nc", "\ufeff\n\n", "d", "\ufeff", "", "eee"]
     for number, content in enumerate(contents):
         (tmp_path / f"é %20+{number}.dat").write_text(content)
-    lines = read_lines(spark, str(tmp_path), "*.dat").orderBy("line_id").collect()
+    lines = read_lines(spark, str(request.getfixturevalue(store)), "*.dat").orderBy("line_id").collect()
     assert [row.line for row in lines] == [line for content in contents for line in content.splitlines()]
 
 
+def test_a_delivery_is_judged_alike_on_a_store_that_only_hadoop_opens(spark, tmp_path, behind_hadoop, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    write_lines(tmp_path / "in" / "plain" / "ratings.dat", RATING_LINES)
+    write_lines(tmp_path / "in" / "marked" / "ratings.dat", ["\ufeff1::2::3::4", *["5::2::3::4"] * 2_000])
+    (tmp_path / "in" / "ratings-latin.dat").write_bytes(b"8::2::3::4\n\xf6\xdf\xff\n")
+    (tmp_path / "in" / "ratings-mark.dat").write_text("\ufeff")
+    (tmp_path / "in" / "notes.txt").write_text("\ufeff")
+    ingest_ratings(spark, f"{tmp_path}/in", f"{tmp_path}/probed")
+    ingest_ratings(spark, f"{behind_hadoop}/in", f"{tmp_path}/counted")
+
+    probed, counted = (current(spark, f"{tmp_path}/{route}").read("ratings") for route in ("probed", "counted"))
+    assert rows_of(counted) == rows_of(probed) and counted.count() == len(RATING_LINES) + 2_004
+    marked = [row for row in rows_of(quarantined(counted)) if row[1] in ("\ufeff", "\ufeff1::2::3::4")]
+    assert ("marked/ratings.dat", "\ufeff1::2::3::4", "user_id") in marked
+    assert ("ratings-mark.dat", "\ufeff", "field_count") in marked
+
+
 def test_files_without_marks_are_read_without_python(spark, tmp_path, capsys):
     write_lines(tmp_path / "ratings.dat", ["1::2::3::4", "\ufeffnot the first line"])
     write_lines(tmp_path / "other.txt", ["\ufeffnot a matching file"])

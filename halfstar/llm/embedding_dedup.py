@@ -194,15 +194,19 @@ def _link_classes(
     postings = retrieve(classes.select("vec_id", "length", "code", "keys", "clique", "copies"), tables, tile_rows)
     found = materialize(map_tiles(materialize(postings).join(vectors, "vec_id"), rerank, LINK_SCHEMA))
 
-    labels = component_labels(found.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+    components = _least_reachable(found.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     counted = classes.join(found.groupBy("vec_id").agg(F.sum("n_found").alias("n_found")), "vec_id", "left")
     n_links = (F.coalesce("clique_size", "copies") - 1 + F.zeroifnull("n_found")).alias("n_links")
-    counted = counted.select("digest", "vec_id", "copies", n_links, F.coalesce("clique", "vec_id").alias("node"))
-    labelled = counted.join(materialize(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    labelled = materialize(labelled)
-    components = labelled.groupBy("label").agg(F.min("vec_id").alias("component_id"), F.count("*").alias("n_classes"))
-    grouped = look_up(labelled, components, "label", "n_classes")
-    return grouped.select("digest", "vec_id", "copies", "n_links", "component_id")
+    # A node is the least id of its clique or class, so the least node of a component is its least id.
+    grouped = counted.withColumn("node", F.coalesce("clique", "vec_id")).join(components, "node", "left")
+    return grouped.select("digest", "vec_id", "copies", n_links, F.coalesce("least", "node").alias("component_id"))
+
+
+def _least_reachable(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the links ``(a, b)`` with the ``least`` of its component. Unlinked vectors take no part."""
+    labels = component_labels(links)
+    components = materialize(labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("n_nodes")))
+    return materialize(look_up(labels, components, "label", "n_nodes").select("node", "least"))
 
 
 def _rerank(run: pa.RecordBatch, vectors: np.ndarray, tables: HammingTables, min_cosine: float) -> pa.RecordBatch:

@@ -48,7 +48,8 @@ def walk(spark: SparkSession, folder: str, folders_per_task: int = FOLDERS_PER_T
         steps.append(found.where("NOT is_folder").drop("is_folder"))
         if not (n_folders := totals["n_folders"]):
             return reduce(DataFrame.union, steps)
-        n_tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), math.ceil(2 * n_folders / folders_per_task))
+        cores = spark.sparkContext.defaultParallelism
+        n_tasks = max(min(n_folders, cores), math.ceil(2 * n_folders / folders_per_task))
         waiting = found.where("is_folder").repartition(n_tasks, "uri")
 
 

@@ -57,7 +57,8 @@ def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     text = spark.read.schema("line string").options(**_OPTIONS).text(folder).where(_matches(spark, folder, pattern))
     file_name = relative_path(spark, folder).alias("file_name")
     place = F.monotonically_increasing_id().alias("place")
-    origin = [F.struct(file_name, F.col("_metadata.file_block_start").alias("block"), place).alias("line_id"), file_name]
+    line_id = F.struct(file_name, F.col("_metadata.file_block_start").alias("block"), place)
+    origin = [line_id.alias("line_id"), file_name]
     if not Storage().reaches(files.uri(spark, folder)):
         lines = _with_counted_marks(text.select(*origin, "line", "_metadata.file_size"))
     elif _any_opens_with_mark(_matching(text, folder, pattern)):

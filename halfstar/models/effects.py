@@ -5,7 +5,7 @@ earlier effects leave of its ratings, divided by its number of ratings plus the
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import shrunk_mean
+from halfstar.operators.joins import PERIOD_KEYS, join_counted
 from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.store import Version, current, publish
 from halfstar.sources.tables import small_table
@@ -33,12 +34,16 @@ DEFAULT_SHRINKAGE = 5.0
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """``mu`` and, per effect, a table of its key, ``n`` and ``b_<effect>``. Without ratings, ``mu`` is None."""
+    """``mu`` and, per effect, a table of its key, ``n`` and ``b_<effect>``. Without ratings, ``mu`` is None.
+
+    ``n_ratings``, if known, is the size of the log that was fitted. It only sizes the tasks of lookups.
+    """
 
     spark: SparkSession
     mu: float | None
     shrinkage: float
     tables: Mapping[str, DataFrame]
+    n_ratings: int = 0
 
     @property
     def mean(self) -> Column:
@@ -49,7 +54,11 @@ class EffectsModel:
         """Append every ``b_<effect>``. A key that was not fitted gives null or, with ``inner``, no row."""
         joined = rows
         for effect, table in self.tables.items():
-            joined = joined.join(table.drop("n"), EFFECT_KEYS[effect], how)
+            key = EFFECT_KEYS[effect]
+            if key in PERIOD_KEYS:
+                joined = joined.join(table.drop("n"), key, how)
+            else:
+                joined = join_counted(joined, table, key, self.n_ratings, how)
         return joined.select(*rows.columns, *(f"b_{effect}" for effect in self.tables))
 
     def prediction(self, effects: Iterable[str] | None = None, unseen_as_zero: bool = False) -> Column:
@@ -79,19 +88,20 @@ class EffectsModel:
 
     def extended(self, **tables: DataFrame) -> "EffectsModel":
         """This model with further effects, or with other tables for those it has."""
-        return EffectsModel(self.spark, self.mu, self.shrinkage, {**self.tables, **tables})
+        return replace(self, tables={**self.tables, **tables})
 
     def write(self, version: Version) -> None:
         """Write the model into a version that is being published."""
         version.write_all({f"{effect}_effects": table for effect, table in self.tables.items()})
-        version.write_values("parameters", mu=self.mu, shrinkage=self.shrinkage, effects=list(self.tables))
+        fit = {"mu": self.mu, "shrinkage": self.shrinkage, "n_ratings": self.n_ratings}
+        version.write_values("parameters", **fit, effects=list(self.tables))
 
     @classmethod
     def read(cls, version: Version) -> "EffectsModel":
         """Read the model that ``version`` holds."""
         parameters = version.read_values("parameters")
         tables = {effect: version.read(f"{effect}_effects") for effect in parameters["effects"]}
-        return cls(version.spark, parameters["mu"], parameters["shrinkage"], tables)
+        return cls(version.spark, parameters["mu"], parameters["shrinkage"], tables, parameters.get("n_ratings", 0))
 
     def save(self, folder: str) -> "EffectsModel":
         """Make this the current model of ``folder``, in one step, and return it as loaded back."""
@@ -115,8 +125,8 @@ def fit_effects(
     if shrinkage < 0:
         raise ValueError(f"shrinkage must not be negative, but is {shrinkage}")
     effects = MODEL_EFFECTS[model]
-    totals, own_mean = store_item_totals(ratings)
-    fitted = EffectsModel(ratings.sparkSession, own_mean if mu is None else mu, shrinkage, {})
+    totals, own_mean, n_ratings = _store_counted_totals(ratings)
+    fitted = EffectsModel(ratings.sparkSession, own_mean if mu is None else mu, shrinkage, {}, n_ratings)
     if "item" in effects:
         fitted = fitted.extended(item=totals.select("item_id", "n", item_effect(fitted.mean, shrinkage)))
     if "user" in effects:
@@ -140,8 +150,7 @@ def item_totals(ratings: DataFrame) -> DataFrame:
 
 def store_item_totals(ratings: DataFrame) -> tuple[DataFrame, float | None]:
     """:func:`item_totals` as a stored table, and the mean rating, from one scan."""
-    totals, overall = materialize_with_totals(item_totals(ratings), mu=F.expr("try_divide(sum(total), sum(n))"))
-    return totals, overall["mu"]
+    return _store_counted_totals(ratings)[:2]
 
 
 def overall_mean(totals: DataFrame) -> float | None:
@@ -160,6 +169,12 @@ def with_item_effects(totals: DataFrame, shrinkage: float) -> DataFrame:
     return totals.withColumn("mu", mu).select("*", item_effect(F.col("mu"), shrinkage))
 
 
+def _store_counted_totals(ratings: DataFrame) -> tuple[DataFrame, float | None, int]:
+    mu, n = F.expr("try_divide(sum(total), sum(n))"), F.zeroifnull(F.sum("n"))
+    totals, overall = materialize_with_totals(item_totals(ratings), mu=mu, n=n)
+    return totals, overall["mu"], overall["n"]
+
+
 def _calendar_effects(residuals: DataFrame, effects: Iterable[str], shrinkage: float) -> dict[str, DataFrame]:
     """Year and month effects from one total per calendar month, of which there are fewer than 120,000."""
     months = residuals.groupBy("year_idx", "month_idx").agg(F.count("*").alias("n"), F.sum("residual").alias("left"))

@@ -54,3 +54,17 @@ def test_votes_of_neighbours_are_summed_without_being_shuffled(spark, monkeypatc
     scores = scores[~scores.index.isin(rated.set_index(PAIR).index)].reset_index()
     scores = scores.sort_values(["user_id", "similarity", "neighbour_id"], ascending=[True, False, True])
     assert np.array_equal(found[[*PAIR, "score"]], scores.groupby("user_id").head(3))
+
+
+def test_no_task_of_the_effects_gets_all_ratings_of_a_hot_key(spark, hot_log, small_tasks, tmp_path):
+    asked = hot_log.union(table(spark, "ratings", [(None, 0, 3.0, -1), (0, None, 3.0, -2), (-5, -5, 3.0, -3)]))
+    with measured(spark) as tasks:
+        found = to_pandas(fit_effects(hot_log, "item_user", shrinkage=0).save(str(tmp_path)).predict(asked))
+    assert tasks.most_rows_read < ROWS / 6
+
+    rows = to_pandas(hot_log)
+    item_means = rows.groupby("item_id").rating.mean()
+    b_user = (rows.rating - rows.item_id.map(item_means)).groupby(rows.user_id).mean()
+    assert sorted(found.ts) == list(range(-3, ROWS))
+    assert np.allclose(found.b_item, found.item_id.map(item_means) - rows.rating.mean(), equal_nan=True)
+    assert np.allclose(found.b_user, found.user_id.map(b_user), equal_nan=True)

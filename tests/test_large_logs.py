@@ -56,6 +56,19 @@ def test_votes_of_neighbours_are_summed_without_being_shuffled(spark, monkeypatc
     assert np.array_equal(found[[*PAIR, "score"]], scores.groupby("user_id").head(3))
 
 
+def test_factors_do_not_depend_on_blocks_and_their_steps_shuffle_nothing(spark, hot_log, monkeypatch):
+    whole = FactorTrainer(hot_log).fit(rank=2)
+    monkeypatch.setattr("halfstar.operators.matrix.RATINGS_PER_BLOCK", 4_000)
+    trainer = FactorTrainer(hot_log)
+    with measured(spark) as tasks:
+        split = trainer.fit(rank=2)
+    assert tasks.shuffled_rows == 400
+    for side in ("user", "item"):
+        expected, found = (to_pandas(model.factors[side].orderBy(f"{side}_id")) for model in (whole, split))
+        for column in expected:
+            assert np.allclose(np.stack(found[column]), np.stack(expected[column]), rtol=0, atol=1e-9)
+
+
 def test_no_task_of_the_effects_gets_all_ratings_of_a_hot_key(spark, hot_log, small_tasks, tmp_path):
     asked = hot_log.union(table(spark, "ratings", [(None, 0, 3.0, -1), (0, None, 3.0, -2), (-5, -5, 3.0, -3)]))
     with measured(spark) as tasks:

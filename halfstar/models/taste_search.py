@@ -5,26 +5,38 @@ product of their lengths. All items are ordered by the most that they could appe
 user and cut into cells of a fixed size. A user probes the cells in that order, until no later item
 could beat the worst one on their list by more than a tolerance. Most stop after the first cell;
 someone who has rated much of it, or has an unusual taste, simply goes on.
+
+The ordered items are stored once, in blocks of cells. A task takes its share of the users, with what they
+rated, through all steps, so only their final lists become rows.
 """
 
 import math
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import dot
+from halfstar.functions.runs import expand, find
 from halfstar.functions.stars import clip
 from halfstar.models.factors import FactorModel
 from halfstar.models.recommend import RECOMMENDATIONS
-from halfstar.operators.joins import over_all_cores, with_catalog
-from halfstar.operators.ranking import number_rows, top_k_per_group
-from halfstar.sources.scratch import materialize
+from halfstar.operators.joins import ROWS_PER_TASK, as_lookup, narrowed_to, over_all_cores, with_catalog
+from halfstar.operators.ranking import number_rows
+from halfstar.sources.blocks import Batches, BlockFiles, group_into_blocks, in_small_batches
+from halfstar.sources.scratch import materialize, release
 
 CELL_ITEMS = 512
-USERS_PER_TASK = 4_096
+CELLS_PER_BLOCK = 64
+
+# Users of about the same length form a band. A few of them at a time are scored against a few items.
+USERS_PER_BAND = 2_048
+USERS_AT_ONCE = 128
+ITEMS_AT_ONCE = 1_024
 
 # In stars. At 0 the search is exact.
 TOLERANCE = 0.01
@@ -32,6 +44,26 @@ TOLERANCE = 0.01
 # Each step probes this many times the cells of all steps before it.
 GROWTH = 3
 
+_ITEMS = {"item_id": "int64", "b_item": "float64", "length": "float64", "item_factors": "float64"}
+
+
+@dataclass(frozen=True)
+class _Step:
+    """The ``places`` that a step probes, and the greatest effect, promise and length from there to the last item."""
+
+    places: range
+    effect: float
+    promise: float
+    longest: float
+
+    def ceiling(self, lengths: np.ndarray, typical: float) -> np.ndarray:
+        """The most that any of those items can appeal to users whose vectors have these ``lengths``.
+
+        That bound is convex in the length, so it lies below the chord up to ``typical`` and the steepest slope beyond.
+        """
+        beyond = lengths - typical
+        return self.promise + beyond * np.where(beyond > 0, self.longest, (self.promise - self.effect) / typical)
+
 
 def recommend_by_factors(
     model: FactorModel,
@@ -49,76 +81,131 @@ def recommend_by_factors(
         model.factors[side].withColumn("length", F.sqrt(dot(f"{side}_factors", f"{side}_factors", model.rank)))
         for side in ("user", "item")
     )
-    typical = users.agg(F.avg("length")).first()[0] or 1.0
+    n_users, mean_length = users.agg(F.count("*"), F.avg("length")).first()
+    typical, block_items = mean_length or 1.0, cell_items * CELLS_PER_BLOCK
     items = items.withColumn("promise", F.col("b_item") + typical * F.col("length"))
     items = number_rows(items, "place", F.desc("promise"), "item_id")
-    items = items.withColumn("cell", F.expr(f"place div {cell_items}"))
-    rated = ratings.join(items.select("item_id", "cell"), "item_id")
-    n_cells = math.ceil(items.count() / cell_items)
-
-    lists, carried, first = [], [], 0
-    while not lists or not users.isEmpty():
-        cells = range(first, max(1, min((GROWTH + 1) * first, n_cells)))
-        found = reduce(DataFrame.unionByName, [_probe(users, items, rated, cells, k), *carried])
-        best = materialize(top_k_per_group(found, "user_id", k, F.desc("appeal"), "item_id"))
-        if cells.stop >= n_cells:
-            lists.append(best)
-            break
-        worst = users.join(best.where(F.col("position") == k).select("user_id", "appeal"), "user_id", "left")
-        settled = F.col("appeal") + tolerance >= _ceiling(items.where(F.col("cell") >= cells.stop), typical)
-        users = materialize(worst.where(~settled.eqNullSafe(True)).drop("appeal"))
-        lists.append(best.join(users, "user_id", "left_anti"))
-        carried, first = [best.join(users, "user_id", "left_semi").drop("position")], cells.stop
-
-    titled = with_catalog(reduce(DataFrame.unionByName, lists), catalog, ["title"])
+    n_items = items.count()
+    steps, n_blocks = _plan_steps(items, n_items, cell_items), max(1, math.ceil(n_items / block_items))
+    block = F.expr(f"place div {block_items}")
+    blocks = group_into_blocks(items.select("place", *_ITEMS), block, n_blocks, _pack_items, _ITEMS)
+    files = BlockFiles.of(blocks, _ITEMS)
+
+    def search(batches: Batches) -> Batches:
+        visitors, rated = _users_and_rated(batches)
+        if not visitors:
+            return
+        lists = _Lists(visitors, rated, k)
+        for step in steps:
+            if not lists.keep_open(step.ceiling(lists.lengths, typical) - tolerance):
+                break
+            for span in _read_items(files, step.places, block_items):
+                lists.probe(*span)
+        yield from in_small_batches(lists.rows())
+
+    # Empty rather than null vectors, since Spark takes quadratic time to convert a run of null arrays to Arrow.
+    pairs = ratings.selectExpr("user_id", "item_id", "CAST(array() AS array<double>) AS user_factors").dropna()
+    rows = users.select("user_id", "b_user", "length", "user_factors").unionByName(pairs, allowMissingColumns=True)
+    schema = "user_id bigint, b_user double, position int, item_id bigint, appeal double"
+    found = materialize(over_all_cores(rows, n_users, "user_id").mapInArrow(search, schema))
+    release(blocks)
+
+    titles = narrowed_to(catalog.select("item_id", "title"), found, "item_id")
+    titled = with_catalog(found, as_lookup(titles, titles.count()), ["title"])
     prediction = clip(model.baseline.prediction(["user"]) + F.col("appeal"))
     return titled.select("user_id", "position", "item_id", "title", prediction.alias("prediction"))
 
 
-def _ceiling(later_items: DataFrame, typical: float) -> Column:
-    """The most that any of ``later_items`` can appeal to a user whose vector has this ``length``.
-
-    That bound is convex in the length, so it lies below the chord up to ``typical`` and the steepest slope beyond.
-    """
-    effect, promise, longest = later_items.agg(F.max("b_item"), F.max("promise"), F.max("length")).first()
-    beyond = F.col("length") - typical
-    return promise + beyond * F.when(beyond > 0, longest).otherwise((promise - effect) / typical)
-
-
-def _probe(users: DataFrame, items: DataFrame, rated: DataFrame, cells: range, k: int) -> DataFrame:
-    """Each user's ``k`` best unrated items in each of ``cells``. A task holds one cell and one part of the users."""
-    n_users = users.count()
-    n_parts, in_cells = 1 + n_users // USERS_PER_TASK, F.col("cell").between(cells[0], cells[-1])
-    taken = rated.where(in_cells).groupBy("user_id", "cell").agg(F.collect_set("item_id").alias("taken"))
-    each_cell = F.explode(F.sequence(F.lit(cells[0]).cast("bigint"), F.lit(cells[-1])))
-    visits = users.withColumn("cell", each_cell).join(taken, ["user_id", "cell"], "left")
-    visits = visits.withColumn("part", F.pmod(F.xxhash64("user_id"), n_parts))
-    tiles = users.sparkSession.range(n_parts).toDF("part").withColumn("cell", each_cell)
-    copies = tiles.join(materialize(items.where(in_cells).select("cell", "item_id", "b_item", "item_factors")), "cell")
-    left, right = (
-        over_all_cores(rows, n_users * len(cells), "cell", "part").groupBy("cell", "part") for rows in (visits, copies)
-    )
-    return left.cogroup(right).applyInArrow(
-        lambda visitors, cell: _best_unrated(visitors, cell, k),
-        "user_id bigint, b_user double, item_id bigint, appeal double",
-    )
-
-
-def _best_unrated(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    if not len(users) or not len(items):
-        return pa.table({})
-    items = items.sort_by("item_id")
-    item_ids, taken = items["item_id"].to_numpy(), users["taken"].combine_chunks()
-    # Unlike ``@``, this starts no threads to compete with the executor's other tasks.
-    appeal = np.einsum("uf,fi->ui", _matrix(users["user_factors"]), _matrix(items["item_factors"]).T.copy())
-    appeal += items["b_item"].to_numpy()
-    appeal[taken.value_parent_indices().to_numpy(), np.searchsorted(item_ids, taken.flatten().to_numpy())] = -np.inf
-
-    best = np.argpartition(appeal, -min(k, len(items)), axis=1)[:, -k:]
-    user, place = np.nonzero(np.isfinite(np.take_along_axis(appeal, best, axis=1)))
-    item = best[user, place]
-    listed = users.select(["user_id", "b_user"]).take(user)
-    return listed.append_column("item_id", [item_ids[item]]).append_column("appeal", [appeal[user, item]])
+def _plan_steps(items: DataFrame, n_items: int, cell_items: int) -> list[_Step]:
+    starts = [0]
+    while starts[-1] < n_items:
+        starts.append(min(n_items, max(cell_items, (GROWTH + 1) * starts[-1])))
+    step = sum(((F.col("place") >= start).cast("int") for start in starts[1:]), F.lit(0))
+    maxima = items.withColumn("step", step).groupBy("step").agg(F.max("b_item"), F.max("promise"), F.max("length"))
+    maxima = np.array(sorted(maxima.collect()))
+    return [_Step(range(*starts[at : at + 2]), *maxima[at:, 1:].max(axis=0)) for at in range(len(maxima))]
+
+
+def _pack_items(block: int, batches: Batches) -> dict[str, np.ndarray]:
+    items = pa.Table.from_batches(batches).sort_by("place")
+    return {name: _matrix(items[name]) if name == "item_factors" else items[name].to_numpy() for name in _ITEMS}
+
+
+def _read_items(files: BlockFiles, places: range, block_items: int) -> Iterator[Sequence[np.ndarray]]:
+    """The ids, effects, lengths and vectors of the items at ``places``, a block at a time and each in order of id."""
+    for block in range(places.start // block_items, math.ceil(places.stop / block_items)):
+        item_ids, effects, lengths, vectors = files.read(block, *_ITEMS)
+        start, stop = max(0, places.start - block * block_items), places.stop - block * block_items
+        order = start + np.argsort(item_ids[start:stop])
+        yield item_ids[order], effects[order], lengths[order], vectors.reshape(len(item_ids), -1)[order]
+
+
+def _users_and_rated(batches: Batches) -> tuple[pa.Table | None, pa.Table | None]:
+    """A task's users and their rated pairs. Repeats are dropped whenever many pairs have come in."""
+    users, rated, waiting = [], [], 0
+    for batch in map(pa.table, batches):
+        users.append(batch.filter(batch["item_id"].is_null()))
+        rated.append(batch.select(["user_id", "item_id"]).drop_null())
+        waiting += len(batch)
+        if waiting > 4 * ROWS_PER_TASK:
+            pairs = pa.concat_tables(rated).group_by(["user_id", "item_id"], use_threads=False)
+            rated, waiting = [pairs.aggregate([]).cast(rated[0].schema)], 0
+    return (pa.concat_tables(users), pa.concat_tables(rated)) if users else (None, None)
+
+
+class _Lists:
+    """The best unrated items found so far for one task's users, and which of those users are still searching."""
+
+    def __init__(self, users: pa.Table, rated: pa.Table, k: int):
+        self.lengths = users["length"].to_numpy()
+        self._users, self._vectors = users.select(["user_id", "b_user"]), _matrix(users["user_factors"])
+        self._appeals, self._item_ids = np.full((len(users), k), -np.inf), np.zeros((len(users), k), np.int64)
+        self._open = np.argsort(self.lengths)
+        raters = pd.Index(users["user_id"].to_numpy()).get_indexer(rated["user_id"].to_numpy())
+        order = np.argsort(raters)
+        self._rated = rated["item_id"].to_numpy()[order]
+        self._offsets = np.searchsorted(raters[order], np.arange(len(users) + 1))
+
+    def keep_open(self, enough: np.ndarray) -> int:
+        """End the search of each user whose worst listed appeal is ``enough``, and return how many go on."""
+        self._open = self._open[self._appeals[self._open, -1] < enough[self._open]]
+        return len(self._open)
+
+    def probe(self, item_ids: np.ndarray, effects: np.ndarray, lengths: np.ndarray, vectors: np.ndarray) -> None:
+        """Offer items, in order of id, to the open lists. A group of users scores those that could enter a list."""
+        for band in _cut(self._open, USERS_PER_BAND):
+            reach = effects + self.lengths[band[-1]] * lengths
+            for users in _cut(band[np.argsort(self._appeals[band, -1])], USERS_AT_ONCE):
+                sizes = self._offsets[users + 1] - self._offsets[users]
+                raters = np.repeat(np.arange(len(users)), sizes)
+                rated = self._rated[expand(self._offsets[users], sizes)]
+                for items in _cut(np.flatnonzero(reach >= self._appeals[users[0], -1]), ITEMS_AT_ONCE):
+                    # Unlike ``@``, this starts no threads to compete with the executor's other tasks.
+                    appeals = np.einsum("uf,fi->ui", self._vectors[users], vectors[items].T.copy())
+                    appeals += effects[items]
+                    taken, places = find(item_ids[items], rated)
+                    appeals[raters[taken], places] = -np.inf
+                    changed = appeals.max(axis=1) >= self._appeals[users, -1]
+                    self._merge(users[changed], item_ids[items], appeals[changed])
+
+    def rows(self) -> pa.RecordBatch:
+        """A row per listed item."""
+        user, place = np.nonzero(np.isfinite(self._appeals))
+        columns = {name: self._users[name].to_numpy()[user] for name in self._users.column_names}
+        listed = {"item_id": self._item_ids[user, place], "appeal": self._appeals[user, place]}
+        return pa.record_batch(columns | {"position": (place + 1).astype(np.int32)} | listed)
+
+    def _merge(self, users: np.ndarray, item_ids: np.ndarray, appeals: np.ndarray) -> None:
+        k = self._appeals.shape[1]
+        best = np.argpartition(appeals, -min(k, len(item_ids)), axis=1)[:, -k:]
+        item_ids = np.hstack([self._item_ids[users], item_ids[best]])
+        appeals = np.hstack([self._appeals[users], np.take_along_axis(appeals, best, axis=1)])
+        order = np.lexsort((item_ids, -appeals))[:, :k]
+        self._item_ids[users], self._appeals[users] = (np.take_along_axis(old, order, 1) for old in (item_ids, appeals))
+
+
+def _cut(indexes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (indexes[start : start + size] for start in range(0, len(indexes), size))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -69,6 +69,20 @@ def test_factors_do_not_depend_on_blocks_and_their_steps_shuffle_nothing(spark,
             assert np.allclose(np.stack(found[column]), np.stack(expected[column]), rtol=0, atol=1e-9)
 
 
+def test_a_deep_factor_search_is_exact_and_shuffles_no_candidates(spark):
+    ratings = made_up_log(spark, ROWS, n_users=3_000, n_items=1_000)
+    model = FactorTrainer(ratings).fit()
+    with measured(spark) as tasks:
+        found = to_pandas(recommend_by_factors(model, ratings, table(spark, "movies", []), tolerance=0, cell_items=4))
+    assert tasks.shuffled_rows < 2 * ROWS
+
+    users, items = (to_pandas(model.factors[side].orderBy(f"{side}_id")) for side in ("user", "item"))
+    scores, rated = np.stack(users.user_factors) @ np.stack(items.item_factors).T, to_pandas(ratings)
+    scores[users.user_id.searchsorted(rated.user_id), items.item_id.searchsorted(rated.item_id)] = -np.inf
+    best = items.item_id.to_numpy()[np.argsort(-scores - items.b_item.to_numpy())[:, :10]]
+    assert np.array_equal(found.sort_values(["user_id", "position"]).item_id, best.ravel())
+
+
 def test_no_task_of_the_effects_gets_all_ratings_of_a_hot_key(spark, hot_log, small_tasks, tmp_path):
     asked = hot_log.union(table(spark, "ratings", [(None, 0, 3.0, -1), (0, None, 3.0, -2), (-5, -5, 3.0, -3)]))
     with measured(spark) as tasks:

@@ -83,6 +83,13 @@ def test_a_deep_factor_search_is_exact_and_shuffles_no_candidates(spark):
     assert np.array_equal(found.sort_values(["user_id", "position"]).item_id, best.ravel())
 
 
+def test_factor_trials_share_one_layout_of_the_ratings(spark, hot_log, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with measured(spark) as tasks:
+        _, trials = search_factor_models(hot_log, hot_log.where("ts < 500"), [1, 2], [0.1])
+    assert rows_of(trials, "rank", "n") == [(1, 500), (2, 500)] and tasks.shuffled_rows < 4 * ROWS
+
+
 def test_no_task_of_the_effects_gets_all_ratings_of_a_hot_key(spark, hot_log, small_tasks, tmp_path):
     asked = hot_log.union(table(spark, "ratings", [(None, 0, 3.0, -1), (0, None, 3.0, -2), (-5, -5, 3.0, -3)]))
     with measured(spark) as tasks:

@@ -90,6 +90,17 @@ def test_factor_trials_share_one_layout_of_the_ratings(spark, hot_log, configure
     assert rows_of(trials, "rank", "n") == [(1, 500), (2, 500)] and tasks.shuffled_rows < 4 * ROWS
 
 
+def test_a_blend_over_a_large_catalog_is_stored_and_shuffles_no_similarities(spark, tmp_path):
+    ratings = made_up_log(spark, 2 * ROWS, n_users=300, n_items=neighbours.MAX_TILED_ITEMS + 1_000)
+    held = ratings.where("ts < 500")
+    with measured(spark) as tasks, publish(spark, str(tmp_path)) as version:
+        blend = fit_blend(ratings, held, min_users=2)
+        blend.write(version)
+    assert tasks.shuffled_bytes < 150 * 2 * ROWS
+    loaded = BlendModel.load(spark, str(tmp_path))
+    assert_same_table(loaded.predict(held).toArrow(), blend.predict(held).toArrow())
+
+
 def test_no_task_of_the_effects_gets_all_ratings_of_a_hot_key(spark, hot_log, small_tasks, tmp_path):
     asked = hot_log.union(table(spark, "ratings", [(None, 0, 3.0, -1), (0, None, 3.0, -2), (-5, -5, 3.0, -3)]))
     with measured(spark) as tasks:

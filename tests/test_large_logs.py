@@ -113,3 +113,17 @@ def test_no_task_of_the_effects_gets_all_ratings_of_a_hot_key(spark, hot_log, sm
     assert sorted(found.ts) == list(range(-3, ROWS))
     assert np.allclose(found.b_item, found.item_id.map(item_means) - rows.rating.mean(), equal_nan=True)
     assert np.allclose(found.b_user, found.user_id.map(b_user), equal_nan=True)
+
+
+def test_joint_effects_settle_without_shuffling_the_ratings_in_each_pass(spark, hot_log, small_tasks, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.matrix.RATINGS_PER_BLOCK", 4_000)
+    with measured(spark) as tasks:
+        effects = to_pandas(fit_jointly(hot_log).model.stacked()).set_index(["effect", "key_id"]).sort_index()
+    assert tasks.shuffled_rows < 4 * ROWS
+
+    rows = to_pandas(hot_log)
+    for side, other in (("item", "user"), ("user", "item")):
+        left = rows.rating - rows.rating.mean() - rows[f"{other}_id"].map(effects.b[other])
+        left = left.groupby(rows[f"{side}_id"])
+        assert left.size().to_dict() == effects.n[side].to_dict()
+        assert (left.sum() / (left.size() + 5) - effects.b[side]).abs().max() < 1e-4

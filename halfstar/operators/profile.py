@@ -2,17 +2,17 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from halfstar.functions.catalog import genre_list
 from halfstar.functions.stars import HALF_STARS, nearest_half_star
-from halfstar.operators.joins import count_by, label_short_list, with_catalog
+from halfstar.operators.joins import count_by, in_bounded_tasks, join_counted, label_short_list, with_catalog
 from halfstar.operators.pivot import Matrix, spread
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
 from halfstar.operators.ranking import top_k, top_with_ties
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.tables import small_table
 
 PREVIEW_ROWS = 6
@@ -175,16 +175,22 @@ def star_matrix(ratings: DataFrame) -> DataFrame:
 
 def genre_years(dated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ratings, distinct users, distinct items and mean per genre and year; no genre counts as a null one."""
-    genres = materialize(catalog.select("item_id", genre_list(F.col("genres")).alias("labels")))
+    genres = catalog.select("item_id", genre_list(F.col("genres")).alias("labels"))
+    items = count_by(dated, "item_id").join(genres, "item_id", "left")
+    items, totals = materialize_with_totals(items, n=F.zeroifnull(F.sum("n")))
 
-    def by_genre(rows: DataFrame) -> DataFrame:
-        return rows.join(genres, "item_id", "left").withColumn("genre", F.explode_outer("labels"))
+    def by_genre(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("genre", F.explode_outer("labels")).groupBy("genre", "year_idx")
 
-    item_years = dated.groupBy("item_id", "year_idx").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    volume = by_genre(item_years).groupBy("genre", "year_idx").agg(
+    item_years = in_bounded_tasks(dated, totals["n"], "item_id", "year_idx").groupBy("item_id", "year_idx")
+    item_years = item_years.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    volume = by_genre(item_years.join(items.drop("n"), "item_id", "left")).agg(
         F.sum("n").alias("n"), F.count("*").alias("n_items"), (F.sum("total") / F.sum("n")).alias("avg_rating")
     )
-    audience = by_genre(dated).groupBy("genre", "year_idx").agg(F.count_distinct("user_id").alias("n_users"))
+    visits = join_counted(dated.select("user_id", "item_id", "year_idx"), items, "item_id", totals["n"], "left")
+    # With a user's year in one task, that task finds their distinct genres alone and hands on only counts.
+    visits = in_bounded_tasks(visits, totals["n"], "user_id", "year_idx")
+    audience = by_genre(visits).agg(F.count_distinct("user_id").alias("n_users"))
     both = volume.unionByName(audience, allowMissingColumns=True).groupBy("genre", "year_idx")
     return both.agg(*(F.max(name).alias(name) for name in ("n", "n_users", "n_items", "avg_rating")))
 

@@ -127,3 +127,18 @@ def test_joint_effects_settle_without_shuffling_the_ratings_in_each_pass(spark,
         left = left.groupby(rows[f"{side}_id"])
         assert left.size().to_dict() == effects.n[side].to_dict()
         assert (left.sum() / (left.size() + 5) - effects.b[side]).abs().max() < 1e-4
+
+
+def test_no_task_of_the_genre_years_gets_all_ratings_of_a_hot_item(spark, hot_log, small_tasks):
+    dated = hot_log.withColumn("year_idx", F.expr("int(ts div 3 % 20)"))
+    movies = table(spark, "movies", [(item, "", "Drama|Space") for item in range(0, 400, 2)])
+    with measured(spark) as tasks:
+        found = {(genre, year): rest for genre, year, *rest in genre_years(dated, movies).collect()}
+    assert tasks.most_rows_read < ROWS / 6
+
+    rows, expected = to_pandas(dated), {}
+    for genre, year in product(["Drama", "Space", None], range(20)):
+        own = rows[(rows.year_idx == year) & (rows.item_id % 2 == (genre is None))]
+        figures = [len(own), own.user_id.nunique(), own.item_id.nunique(), own.rating.mean()]
+        expected[genre, year] = pytest.approx(figures)
+    assert found == expected

@@ -142,3 +142,14 @@ def test_no_task_of_the_genre_years_gets_all_ratings_of_a_hot_item(spark, hot_lo
         figures = [len(own), own.user_id.nunique(), own.item_id.nunique(), own.rating.mean()]
         expected[genre, year] = pytest.approx(figures)
     assert found == expected
+
+
+def test_no_task_of_the_unrated_lists_gets_all_ratings_of_a_hot_item(spark, hot_log, small_tasks):
+    users = materialize(joins.count_by(hot_log, "user_id"))
+    items = spark.range(400).selectExpr("id AS item_id", "-double(id) AS b_item")
+    with measured(spark) as tasks:
+        found = rows_of(first_unrated(users, items, hot_log, 2), *PAIR)
+    assert tasks.most_rows_read < ROWS / 6
+
+    rated = to_pandas(hot_log).groupby("user_id").item_id.agg(set)
+    assert found == [(user, item) for user, taken in rated.items() for item in sorted({*range(400)} - taken)[:2]]

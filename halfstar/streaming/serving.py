@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_day
 from halfstar.functions.stars import shrunk_mean
 from halfstar.models.effects import EffectsModel
-from halfstar.operators.joins import narrowed_to
+from halfstar.operators.joins import count_by, join_counted, narrowed_to
 from halfstar.operators.quality import with_time_features
 from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 from halfstar.streaming.feed import first_deliveries
 from halfstar.streaming.sinks import LiveTable, append_rows, fold_batches
@@ -38,7 +39,9 @@ def track_users(
     def update(events: DataFrame, stored: DataFrame) -> DataFrame:
         left = F.col("rating") - model.prediction(["item"], unseen_as_zero=True)
         items, past = narrowed_to(model.tables["item"], events, "item_id"), narrowed_to(stored, events, "user_id")
-        by_user = events.join(items.drop("n"), "item_id", "left").groupBy("user_id")
+        # A new release can fill the feed before the model has seen it, so the batch's own counts say what is busy.
+        counted = materialize(count_by(events, "item_id").join(items.drop("n"), "item_id", "left"))
+        by_user = join_counted(events, counted, "item_id", events.count(), "left").groupBy("user_id")
         changed = by_user.agg(F.count("*").alias("added"), F.sum(left).alias("left")).join(past, "user_id", "left")
         n, n_new = (F.zeroifnull(name) + F.col("added") for name in ("n", "n_new"))
         past_left = F.zeroifnull(F.col("b_user") * (F.col("n") + model.shrinkage))

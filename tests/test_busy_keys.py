@@ -16,6 +16,7 @@ NEW_ROWS = 9_000
 
 QUERIES = [
     "user_effects",
+    "stream_user_effects",
 ]
 
 

@@ -17,6 +17,7 @@ NEW_ROWS = 9_000
 QUERIES = [
     "user_effects",
     "stream_user_effects",
+    "item_user_model_error",
 ]
 
 

@@ -18,6 +18,7 @@ QUERIES = [
     "user_effects",
     "stream_user_effects",
     "item_user_model_error",
+    "cold_start_error",
 ]
 
 

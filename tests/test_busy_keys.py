@@ -59,3 +59,14 @@ def test_no_task_gets_all_rows_of_a_busy_key(spark, busy_dir, name):
         found = all_queries()[name](spark, busy_dir).toArrow()
     assert tasks.most_rows_read < ROWS / 6
     assert_same_table(found, by_sql(name, busy_dir))
+
+
+def test_no_task_of_the_bootstrap_gets_all_rows_of_a_busy_key(spark, busy_dir, monkeypatch):
+    monkeypatch.setattr("halfstar.models.bootstrap.ROWS_PER_BUCKET", 200)
+    with measured(spark) as tasks:
+        found = all_queries()["rmse_bootstrap_interval"](spark, busy_dir).first()
+    assert tasks.most_rows_read < ROWS / 6
+
+    (known,) = by_sql("cold_start_error", busy_dir).to_pylist()
+    assert (found.n, found.rmse) == pytest.approx((known["n"], known["rmse"]))
+    assert found.lower < found.rmse < found.upper

@@ -56,7 +56,7 @@ class EffectsModel:
         for effect, table in self.tables.items():
             key = EFFECT_KEYS[effect]
             if key in PERIOD_KEYS:
-                joined = joined.join(table.drop("n"), key, how)
+                joined = joined.join(F.broadcast(table.drop("n")), key, how)
             else:
                 joined = join_counted(joined, table, key, self.n_ratings, how)
         return joined.select(*rows.columns, *(f"b_{effect}" for effect in self.tables))

@@ -19,6 +19,7 @@ QUERIES = [
     "stream_user_effects",
     "item_user_model_error",
     "cold_start_error",
+    "overfitting_gap",
 ]
 
 

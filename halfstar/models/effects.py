@@ -130,11 +130,12 @@ def fit_effects(
     if "item" in effects:
         fitted = fitted.extended(item=totals.select("item_id", "n", item_effect(fitted.mean, shrinkage)))
     if "user" in effects:
-        b_user = shrunk_mean(F.sum("residual"), F.count("*"), shrinkage).alias("b_user")
-        users = fitted.with_residuals(ratings).groupBy("user_id").agg(F.count("*").alias("n"), b_user)
-        fitted = fitted.extended(user=materialize(users))
-    if "year" in effects:
-        fitted = fitted.extended(**_calendar_effects(fitted.with_residuals(ratings), effects[2:], shrinkage))
+        users, months = _store_residual_totals(fitted.with_residuals(ratings), by_month="year" in effects)
+        b_user = shrunk_mean(F.col("left"), F.col("n"), shrinkage).alias("b_user")
+        fitted = fitted.extended(user=users.select("user_id", "n", b_user))
+        if months is not None:
+            months = _less_user_effects(months, ratings, fitted)
+            fitted = fitted.extended(**_calendar_effects(months, effects[2:], shrinkage))
     return fitted
 
 
@@ -175,10 +176,28 @@ def _store_counted_totals(ratings: DataFrame) -> tuple[DataFrame, float | None,
     return totals, overall["mu"], overall["n"]
 
 
-def _calendar_effects(residuals: DataFrame, effects: Iterable[str], shrinkage: float) -> dict[str, DataFrame]:
+def _store_residual_totals(residuals: DataFrame, by_month: bool) -> tuple[DataFrame, DataFrame | None]:
+    """``n`` and the summed residual ``left`` per user and, if wanted, from the same pass per calendar month."""
+    totals = F.count("*").alias("n"), F.sum("residual").alias("left")
+    if not by_month:
+        return materialize(residuals.groupBy("user_id").agg(*totals)), None
+    dated = residuals.withColumns({key: F.when(F.col("user_id").isNotNull(), F.col(key)) for key in PERIOD_KEYS})
+    groups = dated.groupingSets([["user_id"], PERIOD_KEYS], "user_id", *PERIOD_KEYS)
+    both = materialize(groups.agg((F.grouping("user_id") == 1).alias("is_month"), *totals))
+    return both.where("NOT is_month"), both.where("is_month").select(*PERIOD_KEYS, "left")
+
+
+def _less_user_effects(months: DataFrame, ratings: DataFrame, model: EffectsModel) -> DataFrame:
+    """Per calendar month, ``n`` and what is ``left`` once each rating's user effect is taken off its total too."""
+    rated = join_counted(ratings.dropna(subset="item_id"), model.tables["user"], "user_id", model.n_ratings)
+    taken = F.sum(F.when(F.col("rating").isNotNull(), F.col("b_user"))).alias("taken")
+    both = rated.groupBy(*PERIOD_KEYS).agg(F.count("*").alias("n"), taken).join(F.broadcast(months), list(PERIOD_KEYS))
+    return both.select(*PERIOD_KEYS, "n", (F.col("left") - F.col("taken")).alias("left"))
+
+
+def _calendar_effects(totals: DataFrame, effects: Iterable[str], shrinkage: float) -> dict[str, DataFrame]:
     """Year and month effects from one total per calendar month, of which there are fewer than 120,000."""
-    months = residuals.groupBy("year_idx", "month_idx").agg(F.count("*").alias("n"), F.sum("residual").alias("left"))
-    months = months.toArrow().to_pandas()
+    months = totals.toArrow().to_pandas()
     tables = {}
     for effect in effects:
         key = EFFECT_KEYS[effect]
@@ -187,5 +206,5 @@ def _calendar_effects(residuals: DataFrame, effects: Iterable[str], shrinkage: f
         months = months.assign(left=months["left"] - months["n"] * months[key].map(b))
         rows = zip(sums.index, sums["n"], b)
         schema = f"{key} int, n bigint, b_{effect} double"
-        tables[effect] = small_table(residuals.sparkSession, rows, schema).coalesce(1)
+        tables[effect] = small_table(totals.sparkSession, rows, schema).coalesce(1)
     return tables

@@ -20,6 +20,7 @@ QUERIES = [
     "item_user_model_error",
     "cold_start_error",
     "overfitting_gap",
+    "effect_model_ladder",
 ]
 
 
@@ -71,3 +72,10 @@ def test_no_task_of_the_bootstrap_gets_all_rows_of_a_busy_key(spark, busy_dir, m
     (known,) = by_sql("cold_start_error", busy_dir).to_pylist()
     assert (found.n, found.rmse) == pytest.approx((known["n"], known["rmse"]))
     assert found.lower < found.rmse < found.upper
+
+
+def test_year_and_month_effects_take_one_more_shuffle_of_the_log(spark, busy_dir):
+    with measured(spark) as tasks:
+        found = all_queries()["time_effects"](spark, busy_dir).toArrow()
+    assert tasks.shuffled_rows < 2.5 * ROWS
+    assert_same_table(found, by_sql("time_effects", busy_dir))

@@ -21,6 +21,7 @@ QUERIES = [
     "cold_start_error",
     "overfitting_gap",
     "effect_model_ladder",
+    "effect_significance",
 ]
 
 

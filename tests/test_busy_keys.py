@@ -22,6 +22,7 @@ QUERIES = [
     "overfitting_gap",
     "effect_model_ladder",
     "effect_significance",
+    "item_user_year_model_error",
 ]
 
 

@@ -23,6 +23,7 @@ QUERIES = [
     "effect_model_ladder",
     "effect_significance",
     "item_user_year_model_error",
+    "full_model_error",
 ]
 
 

@@ -24,6 +24,7 @@ QUERIES = [
     "effect_significance",
     "item_user_year_model_error",
     "full_model_error",
+    "predict_ratings",
 ]
 
 

@@ -26,6 +26,7 @@ QUERIES = [
     "full_model_error",
     "predict_ratings",
     "final_model",
+    "monthly_residuals",
 ]
 
 

@@ -27,6 +27,7 @@ QUERIES = [
     "predict_ratings",
     "final_model",
     "monthly_residuals",
+    "refit_effect_tables",
 ]
 
 

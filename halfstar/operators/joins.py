@@ -117,11 +117,14 @@ def only_known(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFr
 def rows_not_in(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that equal no row of ``other``, null equalling null. Unmatched repeats all stay.
 
-    Hashes first narrow ``other``, usually much the larger table, to the rows that could match.
+    Hashes first narrow ``other``, usually much the larger table, to the rows that could match. If ``rows``
+    has many, a pass over hashes alone finds those that both tables have. ``other`` is streamed, never sorted.
     """
     digest = F.xxhash64(*rows.columns).alias("_digest")
     digests = materialize(rows.select(digest).distinct())
-    suspects = other.select(*rows.columns, digest).join(digests, "_digest", "left_semi").drop("_digest")
+    if digests.count() > FEW_KEYS:
+        digests = materialize(_with_digest_in(other.select(digest), digests, FEW_KEYS).distinct())
+    suspects = _with_digest_in(other.select(*rows.columns, digest), digests, MAX_BROADCAST_KEYS).drop("_digest")
     equal = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in rows.columns]
     return rows.alias("own").join(materialize(suspects.distinct()).alias("other"), equal, "left_anti")
 
@@ -177,3 +180,13 @@ def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     is what allows Spark to split the hot keys.
     """
     return rows.withColumn("_cluster", F.xxhash64(*keys)).hint("rebalance", "_cluster").drop("_cluster")
+
+
+def _with_digest_in(rows: DataFrame, digests: DataFrame, max_broadcast: int) -> DataFrame:
+    n_digests = digests.count()
+    if n_digests <= max_broadcast:
+        return rows.join(F.broadcast(digests), "_digest", "left_semi")
+    n_rows = rows.count() + n_digests
+    rows, digests = (in_bounded_tasks(side, n_rows, "_digest") for side in (rows, digests))
+    # The digests are distinct. Spark would move a semi join ahead of the shuffle that sizes its tasks.
+    return rows.join(digests.hint("shuffle_hash"), "_digest")

@@ -29,7 +29,7 @@ def refresh_and_promote(ratings: DataFrame, feed: DataFrame, probe: DataFrame, o
     key's effect. A tie keeps the current model.
     """
     spark, in_use = ratings.sparkSession, f"{output}/model"
-    together = ratings.unionByName(feed.dropDuplicates(["event_id"]).select(*RATING_COLUMNS))
+    together = ratings.unionByName(materialize(feed.dropDuplicates(["event_id"]).select(*RATING_COLUMNS)))
 
     def stored(name: str, rows: DataFrame) -> Version:
         def fit(version: Version) -> None:

@@ -28,6 +28,7 @@ QUERIES = [
     "final_model",
     "monthly_residuals",
     "refit_effect_tables",
+    "refresh_and_promote_model",
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import shrunk_mean
-from halfstar.operators.joins import PERIOD_KEYS, join_counted
+from halfstar.operators.joins import PERIOD_KEYS, bounded_tasks, join_counted
 from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.store import Version, current, publish
 from halfstar.sources.tables import small_table
@@ -118,24 +118,25 @@ class EffectsModel:
 def fit_effects(
     ratings: DataFrame, model: str = "all", shrinkage: float = DEFAULT_SHRINKAGE, mu: float | None = None
 ) -> EffectsModel:
-    """Fit one of ``MODEL_EFFECTS`` in at most three scans. Year and month need dated ratings.
+    """Fit one of ``MODEL_EFFECTS`` in at most three scans, after a count that sizes their tasks.
 
-    Pass ``mu`` to keep the mean of an earlier fit.
+    Year and month need dated ratings. Pass ``mu`` to keep the mean of an earlier fit.
     """
     if shrinkage < 0:
         raise ValueError(f"shrinkage must not be negative, but is {shrinkage}")
-    effects = MODEL_EFFECTS[model]
-    totals, own_mean, n_ratings = _store_counted_totals(ratings)
-    fitted = EffectsModel(ratings.sparkSession, own_mean if mu is None else mu, shrinkage, {}, n_ratings)
-    if "item" in effects:
-        fitted = fitted.extended(item=totals.select("item_id", "n", item_effect(fitted.mean, shrinkage)))
-    if "user" in effects:
-        users, months = _store_residual_totals(fitted.with_residuals(ratings), by_month="year" in effects)
-        b_user = shrunk_mean(F.col("left"), F.col("n"), shrinkage).alias("b_user")
-        fitted = fitted.extended(user=users.select("user_id", "n", b_user))
-        if months is not None:
-            months = _less_user_effects(months, ratings, fitted)
-            fitted = fitted.extended(**_calendar_effects(months, effects[2:], shrinkage))
+    effects, n_ratings = MODEL_EFFECTS[model], ratings.count()
+    with bounded_tasks(ratings.sparkSession, n_ratings):
+        totals, own_mean = store_item_totals(ratings)
+        fitted = EffectsModel(ratings.sparkSession, own_mean if mu is None else mu, shrinkage, {}, n_ratings)
+        if "item" in effects:
+            fitted = fitted.extended(item=totals.select("item_id", "n", item_effect(fitted.mean, shrinkage)))
+        if "user" in effects:
+            users, months = _store_residual_totals(fitted.with_residuals(ratings), by_month="year" in effects)
+            b_user = shrunk_mean(F.col("left"), F.col("n"), shrinkage).alias("b_user")
+            fitted = fitted.extended(user=users.select("user_id", "n", b_user))
+            if months is not None:
+                months = _less_user_effects(months, ratings, fitted)
+                fitted = fitted.extended(**_calendar_effects(months, effects[2:], shrinkage))
     return fitted
 
 
@@ -151,7 +152,8 @@ def item_totals(ratings: DataFrame) -> DataFrame:
 
 def store_item_totals(ratings: DataFrame) -> tuple[DataFrame, float | None]:
     """:func:`item_totals` as a stored table, and the mean rating, from one scan."""
-    return _store_counted_totals(ratings)[:2]
+    totals, overall = materialize_with_totals(item_totals(ratings), mu=F.expr("try_divide(sum(total), sum(n))"))
+    return totals, overall["mu"]
 
 
 def overall_mean(totals: DataFrame) -> float | None:
@@ -170,12 +172,6 @@ def with_item_effects(totals: DataFrame, shrinkage: float) -> DataFrame:
     return totals.withColumn("mu", mu).select("*", item_effect(F.col("mu"), shrinkage))
 
 
-def _store_counted_totals(ratings: DataFrame) -> tuple[DataFrame, float | None, int]:
-    mu, n = F.expr("try_divide(sum(total), sum(n))"), F.zeroifnull(F.sum("n"))
-    totals, overall = materialize_with_totals(item_totals(ratings), mu=mu, n=n)
-    return totals, overall["mu"], overall["n"]
-
-
 def _store_residual_totals(residuals: DataFrame, by_month: bool) -> tuple[DataFrame, DataFrame | None]:
     """``n`` and the summed residual ``left`` per user and, if wanted, from the same pass per calendar month."""
     totals = F.count("*").alias("n"), F.sum("residual").alias("left")

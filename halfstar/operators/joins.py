@@ -7,13 +7,14 @@ It only does so from hundreds of compressed megabytes, so lookups for a whole lo
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from halfstar.functions.arrays import array_sql
-from halfstar.session import concurrently
+from halfstar.session import at_least_tasks, concurrently
 from halfstar.sources.scratch import materialize, materialize_with_totals
 
 HEAVY_ROWS_PER_TASK = 200_000
@@ -166,6 +167,17 @@ def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.repartition(whole_waves(rows.sparkSession, n_rows / ROWS_PER_TASK), *keys)
 
 
+def bounded_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Size the scans and aggregates that run inside the block for about ``n_rows`` rows.
+
+    Otherwise a task that feeds a wide shuffle holds a whole split, which is many millions of narrow rows,
+    and the groups of an aggregate are merged by the same few tasks however many there are.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return nullcontext()
+    return at_least_tasks(spark, whole_waves(spark, n_rows / ROWS_PER_TASK))
+
+
 def whole_waves(spark: SparkSession, n_tasks: float) -> int:
     """At least ``n_tasks``, rounded up so that every core gets the same number."""
     cores = spark.sparkContext.defaultParallelism

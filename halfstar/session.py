@@ -3,7 +3,8 @@
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,12 @@ LOCAL_JVM_OPTIONS = (
     "-XX:MaxNewSize=512m",
 )
 
+TASK_COUNT_SETTINGS = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+
+_task_counts_lock = Lock()
+_open_blocks: list[SparkSession] = []
+_raised_counts: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; master, memory and shared folder come from ``spark-submit`` or ``settings``."""
@@ -84,6 +91,26 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return overridden_settings(spark, {key: settings[key] for key in settings if spark.conf.get(key, None) is None})
 
 
+@contextmanager
+def at_least_tasks(spark: SparkSession, n_tasks: int) -> Iterator[None]:
+    """Inside the block, Spark cuts file scans and shuffles into ``n_tasks`` parts or more, unless they would be tiny.
+
+    Blocks may overlap in several threads. The session gets its own settings back when the last one ends.
+    """
+    try:
+        with _task_counts_lock:
+            _open_blocks.append(spark)
+            raised = _raised_counts.setdefault(spark, ExitStack())
+            too_low = (key for key in TASK_COUNT_SETTINGS if int(spark.conf.get(key) or 0) < n_tasks)
+            raised.enter_context(overridden_settings(spark, dict.fromkeys(too_low, str(n_tasks))))
+        yield
+    finally:
+        with _task_counts_lock:
+            _open_blocks.remove(spark)
+            if spark not in _open_blocks:
+                _raised_counts.pop(spark).close()
+
+
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection.
 

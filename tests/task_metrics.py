@@ -15,6 +15,7 @@ class Tasks:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     most_rows_read: int = 0
+    most_rows_written: int = 0
 
 
 @contextmanager
@@ -29,6 +30,8 @@ def measured(spark: SparkSession) -> Iterator[Tasks]:
         tasks.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         tasks.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         tasks.most_rows_read = max(tasks.most_rows_read, metrics["Shuffle Read Metrics"]["Total Records Read"])
+        written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        tasks.most_rows_written = max(tasks.most_rows_written, written)
     assert tasks.shuffled_rows, "no task was measured"
 
 

@@ -178,6 +178,14 @@ def bounded_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[No
     return at_least_tasks(spark, whole_waves(spark, n_rows / ROWS_PER_TASK))
 
 
+def computed_in_bounded_tasks(summary: DataFrame, n_rows: int) -> DataFrame:
+    """A short ``summary`` of about ``n_rows`` rows. If they are many, it is stored now under :func:`bounded_tasks`."""
+    if n_rows <= ROWS_PER_TASK or summary.isStreaming:
+        return summary
+    with bounded_tasks(summary.sparkSession, n_rows):
+        return materialize(summary)
+
+
 def whole_waves(spark: SparkSession, n_tasks: float) -> int:
     """At least ``n_tasks``, rounded up so that every core gets the same number."""
     cores = spark.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from halfstar.functions.stars import rmse, strict_rmse
 from halfstar.models.effects import DEFAULT_SHRINKAGE, fit_effects, item_effect, item_totals, with_item_effects
 from halfstar.models.evaluation import nested_model_errors
 from halfstar.models.tuning import DEFAULT_GRID, item_curve
-from halfstar.operators.joins import count_by
+from halfstar.operators.joins import computed_in_bounded_tasks, count_by
 from halfstar.queries import sql
 from halfstar.queries.inputs import dated_log, dated_probe, valid_log
 from halfstar.queries.tuning import TUNE_ITEM_SQL
@@ -19,7 +19,8 @@ def _probe_error(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     model = fit_effects(dated_log(spark, data_dir), name, shrinkage=0.0)
     scored = model.predict(dated_probe(spark, data_dir), unseen="drop")
     error = rmse(F.col("prediction"), F.col("rating")).alias("rmse")
-    return scored.agg(F.lit(name).alias("model"), model.mean.alias("mu"), F.count("*").alias("n"), error)
+    summary = scored.agg(F.lit(name).alias("model"), model.mean.alias("mu"), F.count("*").alias("n"), error)
+    return computed_in_bounded_tasks(summary, model.n_ratings)
 
 
 def _probe_error_sql(name: str, effects: int) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalog import release_year
 from halfstar.functions.stars import best_first, nearest_half_star, rmse, shrunk_mean, strict_rmse
 from halfstar.models.effects import MODEL_EFFECTS, EffectsModel
-from halfstar.operators.joins import with_catalog
+from halfstar.operators.joins import computed_in_bounded_tasks, with_catalog
 from halfstar.operators.ranking import top_k_per_group
 from halfstar.sources.scratch import materialize
 
@@ -70,11 +70,12 @@ def errors_by_novelty(model: EffectsModel, held: DataFrame) -> DataFrame:
     new_user, new_item, rating = F.col("b_user").isNull(), F.col("b_item").isNull(), F.col("rating")
     segment = F.when(new_user & new_item, "both_new").when(new_user, "new_user").when(new_item, "new_item")
     segments = model.predict(held, unseen="zero").groupBy(segment.otherwise("known").alias("segment"))
-    return segments.agg(
+    errors = segments.agg(
         F.count("*").alias("n"),
         rmse(F.col("prediction"), rating).alias("rmse"),
         rmse(model.mean, rating).alias("rmse_mean"),
     )
+    return computed_in_bounded_tasks(errors, model.n_ratings)
 
 
 def ranking_gains(model: EffectsModel, held: DataFrame, depth: int = RANKING_DEPTH) -> DataFrame:

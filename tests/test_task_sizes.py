@@ -15,6 +15,7 @@ ROWS = 16_000
 QUERIES = [
     "user_effects",
     "item_user_model_error",
+    "cold_start_error",
 ]
 
 

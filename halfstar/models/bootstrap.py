@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import over_all_cores
+from halfstar.operators.joins import computed_in_bounded_tasks, over_all_cores
 from halfstar.operators.split import DEFAULT_SEED
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS
@@ -48,7 +48,7 @@ def rmse_interval(
     parts = parts.applyInArrow(resample, "resample bigint, n bigint, squares double")
     errors = parts.groupBy("resample").agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("n"))).alias("resampled"))
     tail = (1 - confidence) / 2
-    return errors.agg(
+    return computed_in_bounded_tasks(errors, n_distinct).agg(
         F.lit(n).cast("bigint").alias("n"),
         F.lit(exact).cast("double").alias("rmse"),
         F.percentile("resampled", tail).alias("lower"),

@@ -7,6 +7,7 @@ from halfstar.models.backtest import backtest_by_year
 from halfstar.models.bootstrap import rmse_interval
 from halfstar.models.effects import fit_effects
 from halfstar.models.tuning import errors_by_support
+from halfstar.operators.joins import bounded_tasks
 from halfstar.queries import sql
 from halfstar.queries.inputs import dated_log, dated_probe, valid_log, valid_probe
 
@@ -123,4 +124,5 @@ GROUP BY year_idx, n_train, mu"""
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% confidence interval around the item-user model's probe error."""
     model = fit_effects(valid_log(spark, data_dir), "item_user")
-    return rmse_interval(model.predict(valid_probe(spark, data_dir), unseen="drop"))
+    with bounded_tasks(spark, model.n_ratings):
+        return rmse_interval(model.predict(valid_probe(spark, data_dir), unseen="drop"))

@@ -78,3 +78,14 @@ def test_no_task_scans_or_merges_a_large_share_of_a_table(spark, sparse_dir, nam
         found = all_queries()[name](spark, sparse_dir).toArrow()
     assert max(tasks.most_rows_read, tasks.most_rows_written) < ROWS / 3
     assert_same_table(found, by_sql(name, sparse_dir))
+
+
+def test_no_task_of_the_bootstrap_holds_a_large_share_of_the_errors(spark, sparse_dir, monkeypatch):
+    monkeypatch.setattr("halfstar.models.bootstrap.ROWS_PER_BUCKET", 200)
+    with measured(spark) as tasks:
+        found = all_queries()["rmse_bootstrap_interval"](spark, sparse_dir).first()
+    assert max(tasks.most_rows_read, tasks.most_rows_written) < ROWS / 3
+
+    (known,) = (row for row in by_sql("cold_start_error", sparse_dir).to_pylist() if row["segment"] == "known")
+    assert (found.n, found.rmse) == pytest.approx((known["n"], known["rmse"]))
+    assert found.lower < found.rmse < found.upper

@@ -37,7 +37,8 @@ def nested_model_errors(model: EffectsModel, held: DataFrame, known_only: bool =
             )
         )
     scored = model.with_effects(held, "inner" if known_only else "left")
-    return scored.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    errors = scored.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return computed_in_bounded_tasks(errors, model.n_ratings)
 
 
 def effect_gains(model: EffectsModel, held: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def effect_gains(model: EffectsModel, held: DataFrame) -> DataFrame:
         std_error = F.try_divide(F.stddev_samp(gain), F.sqrt(F.count("*")))
         figures.append(F.struct(F.lit(effect), F.count("*"), F.avg(gain), std_error))
     gains = model.with_effects(held, "inner").agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    gains = computed_in_bounded_tasks(gains, model.n_ratings)
     gains = gains.toDF("effect", "n", "mean_gain", "std_error").withColumn("z", F.try_divide("mean_gain", "std_error"))
     return gains.withColumn("significant", F.coalesce(F.abs("z") > CRITICAL_Z, F.lit(False)))
 
@@ -57,12 +59,13 @@ def calibration(model: EffectsModel, held: DataFrame) -> DataFrame:
     """Mean prediction, mean rating and error for each half star of prediction, also beyond the scale."""
     prediction, rating = F.col("prediction"), F.col("rating")
     levels = model.predict(held, unseen="drop").groupBy(nearest_half_star(prediction).alias("stars"))
-    return levels.agg(
+    summary = levels.agg(
         F.count("*").alias("n"),
         F.avg(prediction).alias("avg_prediction"),
         F.avg(rating).alias("avg_rating"),
         rmse(prediction, rating).alias("rmse"),
     )
+    return computed_in_bounded_tasks(summary, model.n_ratings)
 
 
 def errors_by_novelty(model: EffectsModel, held: DataFrame) -> DataFrame:

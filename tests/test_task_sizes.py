@@ -16,6 +16,9 @@ QUERIES = [
     "user_effects",
     "item_user_model_error",
     "cold_start_error",
+    "effect_significance",
+    "rmse_with_coverage",
+    "prediction_calibration",
 ]
 
 

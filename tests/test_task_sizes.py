@@ -20,6 +20,7 @@ QUERIES = [
     "rmse_with_coverage",
     "prediction_calibration",
     "item_user_year_model_error",
+    "full_model_error",
 ]
 
 

@@ -21,6 +21,7 @@ QUERIES = [
     "prediction_calibration",
     "item_user_year_model_error",
     "full_model_error",
+    "predict_ratings",
 ]
 
 

@@ -22,6 +22,7 @@ QUERIES = [
     "item_user_year_model_error",
     "full_model_error",
     "predict_ratings",
+    "final_model",
 ]
 
 

@@ -80,8 +80,9 @@ BASELINE_ERROR_SQL = f"SELECT 'mean' AS model, stddev_pop(rating) AS rmse FROM {
 def training_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shrunk item-user model's error on the ratings it was fitted on."""
     ratings = valid_log(spark, data_dir)
-    scored = fit_effects(ratings, "item_user").predict(ratings)
-    return scored.agg(F.count("*").alias("n"), strict_rmse(F.col("prediction"), F.col("rating")).alias("rmse"))
+    model = fit_effects(ratings, "item_user")
+    error = strict_rmse(F.col("prediction"), F.col("rating")).alias("rmse")
+    return computed_in_bounded_tasks(model.predict(ratings).agg(F.count("*").alias("n"), error), model.n_ratings)
 
 
 TRAINING_ERROR_SQL = f"""
@@ -144,8 +145,10 @@ FROM scored"""
 def monthly_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the shrunk item-user model leaves on average in each calendar month: drift that it does not capture."""
     ratings = dated_log(spark, data_dir)
-    months = fit_effects(ratings, "item_user").with_residuals(ratings).groupBy("year_idx", "month_idx")
-    return months.agg(F.count("*").alias("n"), F.avg("residual").alias("avg_residual"))
+    model = fit_effects(ratings, "item_user")
+    months = model.with_residuals(ratings).groupBy("year_idx", "month_idx")
+    summary = months.agg(F.count("*").alias("n"), F.avg("residual").alias("avg_residual"))
+    return computed_in_bounded_tasks(summary, model.n_ratings)
 
 
 MONTHLY_RESIDUALS_SQL = f"""

@@ -23,6 +23,8 @@ QUERIES = [
     "full_model_error",
     "predict_ratings",
     "final_model",
+    "monthly_residuals",
+    "training_error",
 ]
 
 

@@ -132,7 +132,9 @@ def fit_effects(
         if "item" in effects:
             fitted = fitted.extended(item=totals.select("item_id", "n", item_effect(fitted.mean, shrinkage)))
         if "user" in effects:
-            users, months = _store_residual_totals(fitted.with_residuals(ratings), by_month="year" in effects)
+            rated = join_counted(ratings, fitted.tables["item"], "item_id", n_ratings, regrouped=True)
+            residuals = rated.withColumn("residual", F.col("rating") - fitted.prediction())
+            users, months = _store_residual_totals(residuals, by_month="year" in effects)
             b_user = shrunk_mean(F.col("left"), F.col("n"), shrinkage).alias("b_user")
             fitted = fitted.extended(user=users.select("user_id", "n", b_user))
             if months is not None:

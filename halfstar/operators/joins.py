@@ -25,6 +25,9 @@ ROWS_PER_TASK = 1_000_000
 ROWS_PER_KEY_PART = 100_000
 FEW_KEYS = 100_000
 
+# The rows that one task joins if it then keeps a running total for nearly each of them.
+GROUPS_PER_TASK = 250_000
+
 # Keys whose values the calendar bounds.
 PERIOD_KEYS = ("year_idx", "month_idx")
 
@@ -64,23 +67,28 @@ def as_lookup(table: DataFrame, n_keys: int) -> DataFrame:
     return F.broadcast(table) if n_keys <= MAX_BROADCAST_KEYS else table.hint("shuffle_hash")
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, n_rows: int, how: str = "inner") -> DataFrame:
+def join_counted(
+    rows: DataFrame, table: DataFrame, key: str, n_rows: int, how: str = "inner", regrouped: bool = False
+) -> DataFrame:
     """Append the other columns of ``table``, whose ``n`` says how many of ``n_rows`` rows have each ``key``.
 
     The tasks grow in number with ``n_rows``. A busy key is cut into parts that each get a copy of its
     row of ``table``, so neither the join nor a partial aggregate after it grows with the busiest key.
+    A result that will be ``regrouped`` by another key is joined in smaller tasks: the shuffle scatters
+    that key's rows, so in a long log a task holds nearly as many groups as it has rows.
     """
     if n_rows <= ROWS_PER_TASK or rows.isStreaming:
         return rows.join(table.drop("n"), key, how)
     if table.count() <= FEW_KEYS:
         return rows.join(F.broadcast(table.drop("n")), key, how)
-    parts = F.greatest(F.ceil(F.col("n") / ROWS_PER_KEY_PART), F.lit(1))
+    weight = math.ceil(ROWS_PER_TASK / GROUPS_PER_TASK) if regrouped else 1
+    parts = F.greatest(F.ceil(F.col("n") * weight / ROWS_PER_KEY_PART), F.lit(1))
     busy = F.broadcast(table.where(parts > 1).select(key, parts.alias("_parts")))
     numbers = (rows[place] for place, field in enumerate(rows.schema) if isinstance(field.dataType, NumericType))
     dealt = rows.withColumn("_part", F.xxhash64(key, *numbers)).join(busy, key, "left")
     dealt = dealt.withColumn("_part", F.zeroifnull(F.pmod("_part", "_parts"))).drop("_parts")
     copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("n")
-    dealt, copies = (in_bounded_tasks(side, n_rows, key, "_part") for side in (dealt, copies))
+    dealt, copies = (in_bounded_tasks(side, n_rows * weight, key, "_part") for side in (dealt, copies))
     return dealt.join(copies.hint("shuffle_hash"), [key, "_part"], how).drop("_part")
 
 

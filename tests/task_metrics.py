@@ -16,6 +16,7 @@ class Tasks:
     shuffled_rows: int = 0
     most_rows_read: int = 0
     most_rows_written: int = 0
+    most_rows_between_shuffles: int = 0
 
 
 @contextmanager
@@ -32,6 +33,8 @@ def measured(spark: SparkSession) -> Iterator[Tasks]:
         tasks.most_rows_read = max(tasks.most_rows_read, metrics["Shuffle Read Metrics"]["Total Records Read"])
         written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         tasks.most_rows_written = max(tasks.most_rows_written, written)
+        if metrics["Shuffle Read Metrics"]["Total Records Read"]:
+            tasks.most_rows_between_shuffles = max(tasks.most_rows_between_shuffles, written)
     assert tasks.shuffled_rows, "no task was measured"
 
 

@@ -35,6 +35,7 @@ LOCAL_JVM_OPTIONS = (
 )
 
 TASK_COUNT_SETTINGS = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+COALESCING_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 _task_counts_lock = Lock()
 _open_blocks: list[SparkSession] = []
@@ -93,8 +94,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
 
 @contextmanager
 def at_least_tasks(spark: SparkSession, n_tasks: int) -> Iterator[None]:
-    """Inside the block, Spark cuts file scans and shuffles into ``n_tasks`` parts or more, unless they would be tiny.
+    """Inside the block, Spark cuts shuffles, and file scans that are not tiny, into ``n_tasks`` parts or more.
 
+    Adaptive execution may not join the parts again: it goes by compressed bytes, not by the groups that they hold.
     Blocks may overlap in several threads. The session gets its own settings back when the last one ends.
     """
     try:
@@ -102,7 +104,8 @@ def at_least_tasks(spark: SparkSession, n_tasks: int) -> Iterator[None]:
             _open_blocks.append(spark)
             raised = _raised_counts.setdefault(spark, ExitStack())
             too_low = (key for key in TASK_COUNT_SETTINGS if int(spark.conf.get(key) or 0) < n_tasks)
-            raised.enter_context(overridden_settings(spark, dict.fromkeys(too_low, str(n_tasks))))
+            settings = {**dict.fromkeys(too_low, str(n_tasks)), COALESCING_SETTING: "false"}
+            raised.enter_context(overridden_settings(spark, settings))
         yield
     finally:
         with _task_counts_lock:

@@ -38,3 +38,11 @@ def test_a_lookup_task_holds_totals_for_a_bounded_number_of_users(tasks_of, monk
     monkeypatch.setattr(joins, "GROUPS_PER_TASK", 500)
     tasks = tasks_of("item_user_year_model_error", n_rows=16_000, n_users=8_000, n_items=4_000)
     assert 0 < tasks.most_rows_between_shuffles < 1.5 * joins.GROUPS_PER_TASK
+
+
+def test_adaptive_execution_does_not_gather_the_totals_of_a_refit(spark, tasks_of, configure):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    configure({coalescing: "true"})
+    tasks = tasks_of("refit_effect_tables", n_rows=15_000, n_users=8_000, n_items=4_000)
+    assert tasks.most_rows_read < 2 * ROWS_PER_TASK
+    assert spark.conf.get(coalescing) == "true"

@@ -28,6 +28,9 @@ FEW_KEYS = 100_000
 # The rows that one task joins if it then keeps a running total for nearly each of them.
 GROUPS_PER_TASK = 250_000
 
+# Parts are placed by hash, and large ones pile up in some tasks. So busy keys are cut this many times finer.
+FINER_PARTS = 10
+
 # Keys whose values the calendar bounds.
 PERIOD_KEYS = ("year_idx", "month_idx")
 
@@ -82,7 +85,8 @@ def join_counted(
     if table.count() <= FEW_KEYS:
         return rows.join(F.broadcast(table.drop("n")), key, how)
     weight = math.ceil(ROWS_PER_TASK / GROUPS_PER_TASK) if regrouped else 1
-    parts = F.greatest(F.ceil(F.col("n") * weight / ROWS_PER_KEY_PART), F.lit(1))
+    load = F.col("n") * weight / ROWS_PER_KEY_PART
+    parts = F.when(load > 1, F.ceil(load * FINER_PARTS)).otherwise(1)
     busy = F.broadcast(table.where(parts > 1).select(key, parts.alias("_parts")))
     numbers = (rows[place] for place, field in enumerate(rows.schema) if isinstance(field.dataType, NumericType))
     dealt = rows.withColumn("_part", F.xxhash64(key, *numbers)).join(busy, key, "left")

@@ -46,3 +46,8 @@ def test_adaptive_execution_does_not_gather_the_totals_of_a_refit(spark, tasks_o
     tasks = tasks_of("refit_effect_tables", n_rows=15_000, n_users=8_000, n_items=4_000)
     assert tasks.most_rows_read < 2 * ROWS_PER_TASK
     assert spark.conf.get(coalescing) == "true"
+
+
+def test_the_parts_of_busy_keys_do_not_pile_up_in_one_task(tasks_of):
+    tasks = tasks_of("full_model_error", n_rows=96_000, n_users=24, n_items=24)
+    assert tasks.most_rows_read < 1.5 * ROWS_PER_TASK
